@@ -1,7 +1,7 @@
 """The small tables behind distribution charts, computed from all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +45,12 @@ def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int = 10) ->
 
 
 def spread_grid(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str], bins: int = 20
+    df: DataFrame, pairs: Sequence[tuple[str, str]], classes: Mapping[str, Column], bins: int = 20
 ) -> DataFrame:
-    """Stand in for scatter charts: count each group's rows per cell of a grid over two columns.
+    """Stand in for scatter charts: count rows per cell of a grid over each pair of columns.
 
-    All groups share the grid, which spans each column's extremes. Empty cells are left out.
+    ``classes`` names the counts and gives the condition of each. The grid spans the columns'
+    extremes, and empty cells are left out.
     """
     columns = sorted({name for pair in pairs for name in pair})
     extremes = df.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).first()
@@ -58,17 +59,13 @@ def spread_grid(
         low, high = (F.lit(extreme).cast("double") for extreme in extremes[name])
         return F.when(df[name].isNotNull(), equal_width_bin(df[name], low, high, bins)).alias(name)
 
-    cells = [
-        F.struct(
-            F.lit(x).alias("x_column"),
-            F.lit(y).alias("y_column"),
-            F.col(x).alias("x_bin"),
-            F.col(y).alias("y_bin"),
-        )
-        for x, y in pairs
-    ]
-    placed = df.select(*by, *map(bin_of, columns)).select(F.inline(F.array(*cells)), *by)
-    return placed.dropna().groupBy(*placed.columns).agg(F.count("*").alias("row_count"))
+    binned = df.select(*map(bin_of, columns), *[held.alias(name) for name, held in classes.items()])
+    cells = [value for x, y in pairs for value in (F.lit(x), F.lit(y), F.col(x), F.col(y))]
+    cell_key = ("x_column", "y_column", "x_bin", "y_bin")
+    placed = binned.select(F.stack(F.lit(len(pairs)), *cells).alias(*cell_key), *classes).dropna(
+        subset=cell_key
+    )
+    return placed.groupBy(*cell_key).agg(*[F.count_if(name).alias(name) for name in classes])
 
 
 def density_curve(

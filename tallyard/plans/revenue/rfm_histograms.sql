@@ -1,21 +1,7 @@
-WITH cells AS (
-    SELECT unnest(['recency', 'frequency', 'monetary']) AS measure,
-           unnest([recency, frequency, monetary]) AS x
+WITH samples AS (
+    SELECT unnest(['recency', 'frequency', 'monetary']) AS sample_name,
+           unnest([recency, frequency, monetary]) AS x,
+           50 AS bins
     FROM ${rfm_measures}
-), ranges AS (
-    SELECT measure,
-           min(x) - if(min(x) = max(x), 0.5, 0) AS lo,
-           max(x) + if(min(x) = max(x), 0.5, 0) AS hi
-    FROM cells
-    GROUP BY measure
-), counts AS (
-    SELECT measure, least(49, floor((x - lo) / (hi - lo) * 50)) AS bin_no, count(*) AS row_count
-    FROM cells JOIN ranges USING (measure)
-    GROUP BY ALL
 )
-SELECT measure, bin_no::INT AS bin_no,
-       lo + bin_no * (hi - lo) / 50 AS bin_low,
-       lo + (bin_no + 1) * (hi - lo) / 50 AS bin_high,
-       coalesce(row_count, 0) AS row_count
-FROM (SELECT *, unnest(range(50)) AS bin_no FROM ranges)
-LEFT JOIN counts USING (measure, bin_no)
+SELECT * RENAME (sample_name AS measure) FROM ${equal_width_histogram}

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 TEXT_WIDTH = 255
 NO_VALUE = "No Value"
+CONNECTIONS = 8
 
 
 def read_query(
@@ -20,7 +21,7 @@ def read_query(
     query: str,
     *,
     split_by: str | None = None,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
     **options: str,
 ) -> DataFrame:
     """Read a query's result, over several connections if ``split_by`` names a whole number."""
@@ -54,24 +55,29 @@ def _transaction(spark: SparkSession, url: str, options: Mapping[str, str]) -> I
         connection.close()
 
 
-def replace_table(
-    df: DataFrame, url: str, table: str, *, widths: Mapping[str, int] | None = None, **options: str
+def _load(
+    df: DataFrame,
+    url: str,
+    table: str,
+    widths: Mapping[str, int] | None,
+    options: Mapping[str, str],
+    *,
+    replace: bool,
 ) -> None:
-    """Replace a table's rows, creating it with typed columns if it is new.
+    """Load a fresh staging table in parallel, then move its rows over in one transaction.
 
-    Executors load a fresh staging table in parallel and one transaction moves its rows over, so
-    readers see the old rows or the new ones. A task that is retried after its commit loads rows
-    twice; the row count exposes that, and the target is then left as it was.
+    A task that is retried after its commit stages its rows twice. The row count exposes that, and
+    the target is then left as it was.
     """
-    spark = df.sparkSession
-    staging = f"{table}_{uuid.uuid4().hex[:8]}"
+    spark, staging = df.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
     _writer(df.limit(0), widths).jdbc(url, table, "ignore", options)
     _writer(df.limit(0), widths).jdbc(url, staging, "error", options)
     try:
-        df.write.jdbc(url, staging, "append", options)
+        df.write.option("numPartitions", CONNECTIONS).jdbc(url, staging, "append", options)
         expected = df.count()
         with _transaction(spark, url, options) as statement:
-            statement.executeLargeUpdate(f"DELETE FROM {table}")
+            if replace:
+                statement.executeLargeUpdate(f"DELETE FROM {table}")
             moved = statement.executeLargeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
             if moved != expected:
                 raise RuntimeError(f"Staged {moved} rows for {table}, expected {expected}")
@@ -80,8 +86,15 @@ def replace_table(
             statement.execute(f"DROP TABLE {staging}")
 
 
+def replace_table(
+    df: DataFrame, url: str, table: str, *, widths: Mapping[str, int] | None = None, **options: str
+) -> None:
+    """Replace a table's rows all at once; a new table gets text columns of the given widths."""
+    _load(df, url, table, widths, options, replace=True)
+
+
 def append_rows(
     df: DataFrame, url: str, table: str, *, widths: Mapping[str, int] | None = None, **options: str
 ) -> None:
-    """Insert rows in batches, with ``No Value`` for null text. A new table is created first."""
-    _writer(df.fillna(NO_VALUE), widths).jdbc(url, table, "append", options)
+    """Add rows all at once, with ``No Value`` for null text; a new table is created first."""
+    _load(df.fillna(NO_VALUE), url, table, widths, options, replace=False)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyard.operators.columns import conform, snake_case
 from tallyard.operators.keyed import latest_per_key
+from tallyard.sources import folders
 
 # Quotes are doubled inside a quoted cell, and white space in a cell is data.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -127,7 +128,10 @@ def read_id_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.text(path).select(digits.try_cast("bigint").alias(column)).dropna()
 
 
-def read_whole_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file below ``path`` as one row of ``file_path`` and ``text``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("text"))
+def read_whole_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file below a folder as one row: its relative ``file_name`` and its ``body``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # The paths are URIs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.lit(len(folders.qualified(spark, folder)) + 2))
+    return files.select(relative.alias("file_name"), F.col("value").alias("body"))

@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out in full, with its scheme."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     file_system, resolved = _resolve(spark, path)

@@ -54,6 +54,11 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Locate a standard table, which may be one file or a folder, in a data folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder."""
-    return read_table(spark, f"{data_dir}/{table}.parquet", table)
+    """Read a standard table from a data folder."""
+    return read_table(spark, table_path(data_dir, table), table)

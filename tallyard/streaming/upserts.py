@@ -1,0 +1,58 @@
+"""Keyed Parquet tables that a stream can update without rewriting them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.operators.keyed import latest_per_key
+from tallyard.sources import folders
+
+# After this many batches the table is written whole, so that readers can skip earlier changes.
+BATCHES_PER_SNAPSHOT = 32
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Each batch's changed rows go to a folder of their own, and a key's newest row counts.
+
+    A repeated batch writes the same rows under the same number, which changes nothing. Readers
+    skip folders whose write did not finish.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace ``rows``, which have one row per key, and return them as stored."""
+        folder = self._write(rows, batch_id, "changes")
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self._write(self.read(before=batch_id + 1), batch_id, "snapshot")
+        return self.spark.read.schema(self.schema).parquet(folder).distinct()
+
+    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Read the table as it is, or as it was ``before`` a batch.
+
+        ``matching`` holds values of some key columns; other rows are dropped before any shuffle.
+        """
+        paths = []
+        for name in reversed(folders.child_names(self.spark, self.path)):
+            number, kind = name.split("-")
+            is_early = before is None or int(number) < before
+            if is_early and folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                paths.append(f"{self.path}/{name}")
+                if kind == "snapshot":
+                    break
+        versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+        if matching is not None:
+            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
+        return latest_per_key(versions, self.keys, ["batch_id"]).drop("batch_id")
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
+        folder = f"{self.path}/{batch_id:012d}-{kind}"
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        numbered.write.mode("append").parquet(folder)
+        return folder
