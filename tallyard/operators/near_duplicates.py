@@ -8,53 +8,73 @@ A signature samples the whole name, so frequent words such as "group" do not cro
 """
 
 import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.bands import recode
 from tallyard.functions.similarity import Texts
 from tallyard.functions.text import sorted_name
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup_join
 from tallyard.sources.scratch import pin
 
-# The classes that a signature keeps (m) by the edits allowed (k); any other k keeps one.
-KEPT_CLASSES = {1: 5, 2: 4, 3: 3, 4: 3, 5: 2, 6: 2}
+# Latin letters from frequent to rare. The order only evens out the classes; any is correct.
+LETTERS_BY_FREQUENCY = " earinlotscmudpghvbfkywzjxq"
 # The members of a crowded bucket are compared in slices of this size, each in its own task.
 SLICE_ROWS = 512
 
 
+def _kept_classes(edits: int) -> int:
+    """Keep as many classes as a modest number of signatures allows; long names need two."""
+    if edits > 4:
+        return 2 if edits < len(LETTERS_BY_FREQUENCY) else 1
+    return max(kept for kept in range(1, 6) if math.comb(edits + kept, kept) <= 9 * edits)
+
+
+def _reductions(forms: list[str], edits: int) -> Iterator[np.ndarray]:
+    """Yield, for each choice of classes, a hash of every form's letters in these classes."""
+    texts, kept = Texts(forms), _kept_classes(edits)
+    classes = edits + kept
+    rank = np.arange(max(texts.points.max(), 127) + 1)
+    rank[list(map(ord, LETTERS_BY_FREQUENCY))] = range(len(LETTERS_BY_FREQUENCY))
+    turn = rank[texts.points] % (2 * classes)
+    class_of = np.minimum(turn, 2 * classes - 1 - turn)
+    weights = np.random.PCG64(edits).random_raw(texts.lengths.max() + 1)
+    for choice_no, chosen in enumerate(itertools.combinations(range(classes), kept)):
+        is_kept = np.isin(class_of, chosen)
+        place = np.cumsum(is_kept)
+        place -= np.repeat((place - is_kept)[texts.starts], texts.lengths)
+        hashes = np.add.reduceat(weights[place] * texts.points * is_kept, texts.starts)
+        # Single classes share their buckets, or the many empty ones would repeat one comparison.
+        yield hashes + weights[0] + (choice_no if kept > 1 else 0)
+
+
 def _signatures(forms: DataFrame, threshold: int) -> DataFrame:
-    """Give each form's signatures, for the edit budgets of itself and of its longer partners."""
+    """Give each form's signatures, for its own edit budget and those of its longer partners."""
 
     def budget(length: Column) -> Column:
-        return F.floor(2 * length * (100 - threshold) / 100).cast("int")
-
-    length, k = F.length("form"), F.col("budget")
+        return F.floor(2 * length * (100 - threshold) / 100)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            budgets = batch["edits"].to_numpy()
+            for edits in np.unique(budgets).tolist():
+                rows = batch.filter(budgets == edits).select(["id", "form"])
+                hashes = np.sort(np.column_stack([*_reductions(rows["form"].to_pylist(), edits)]))
+                row, place = np.nonzero(np.diff(hashes, prepend=~hashes[:, :1]))
+                signatures = pa.array(hashes[row, place].view(np.int64))
+                yield rows.take(row).append_column("signature", signatures)
+
+    length = F.length("form")
     longest_partner = F.floor(length * (200 - threshold) / threshold)
-    choices = {
-        edits: F.from_json(
-            F.lit(str([list(kept) for kept in itertools.combinations(range(edits + m), m)])),
-            "array<array<int>>",
-        )
-        for edits, m in KEPT_CLASSES.items()
-    }
-    single_classes = F.transform(F.sequence(F.lit(0), k), lambda number: F.array(number))
-
-    def signature(kept: Column) -> Column:
-        reduced = F.filter("points", lambda point: F.array_contains(kept, point % F.col("classes")))
-        return F.xxhash64(k, reduced)
-
-    signatures = F.transform(F.coalesce(recode(k, choices), single_classes), signature)
     return (
-        forms.withColumn("points", F.transform(F.split("form", ""), F.ascii))
-        .withColumn("budget", F.explode(F.sequence(budget(length), budget(longest_partner))))
-        .where(k > 0)
-        .withColumn("classes", k + F.coalesce(recode(k, KEPT_CLASSES), F.lit(1)))
-        .select("id", "form", F.explode(F.array_distinct(signatures)).alias("signature"))
+        forms.withColumn("edits", F.explode(F.sequence(budget(length), budget(longest_partner))))
+        .where(F.col("edits") > 0)
+        .mapInArrow(sign, "id bigint, form string, signature bigint")
     )
 
 
@@ -65,7 +85,8 @@ def _is_linked(form: Column | str, other: Column | str, threshold: int) -> Colum
         total = texts.lengths[left] + texts.lengths[right]
         return pa.array(200 * texts.common(left, right) >= threshold * total)
 
-    return F.arrow_udf(compare, "boolean")(form, other)
+    # Marked so that the optimizer leaves the costly comparison after the cheap steps.
+    return F.arrow_udf(compare, "boolean").asNondeterministic()(form, other)
 
 
 def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
@@ -105,6 +126,7 @@ def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
         .where(100 * fewest_edits <= (100 - threshold) * (a_length + b_length))
         .select("a.id", "b.id", "a.form", "b.form")
         .toDF("a", "b", "a_form", "b_form")
+        .distinct()
         .where(_is_linked("a_form", "b_form", threshold))
     )
     pivot_links = members.where("is_near").select("id", "pivot_id")

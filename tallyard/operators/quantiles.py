@@ -44,7 +44,7 @@ def quartiles() -> list[Column]:
 
 
 def approximate_quartiles(
-    df: DataFrame, column: str, by: Sequence[str], accuracy: int = 10_000
+    df: DataFrame, column: str, by: Sequence[str], accuracy: int = 2_000
 ) -> DataFrame:
     """Estimate quartiles in one pass, to ``1 / accuracy`` of the ranks; the rest is exact."""
     summary = df.groupBy(*by).agg(

@@ -9,7 +9,6 @@ all audiences is one join on the behavior and one aggregation.
 import itertools
 import json
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,8 +18,9 @@ from tallyard.functions.text import number_like
 from tallyard.operators.joins import Lookup
 
 START, END = 0, -1
-# Circuits with at most this many ANDs, nearly all in practice, are judged with a bit per wire.
-MASKED_ANDS = 4
+# A circuit with at most this many ANDs, as nearly all have, gets a fixed slot per possible wire.
+# Spark aggregates such slots several times faster than the lists that larger circuits need.
+SMALL_CIRCUIT_ANDS = 4
 
 Combine = Callable[[Column, Column], Column]
 
@@ -133,19 +133,28 @@ def follow_wires(value: Column, both: Combine, either: Combine) -> Column:
     return F.aggregate(wires, F.slice(wires, 1, 0), pass_on, lambda passed: arrived(passed, END))
 
 
-def _wire_bit(source: int, target: int) -> int:
-    return 1 << (8 * source + target % 8)
+def _routes() -> list[list[tuple[int, int]]]:
+    """List the wires of every way from start to end that a small circuit can have."""
+    return [
+        list(itertools.pairwise((START, *stops, END)))
+        for count in range(SMALL_CIRCUIT_ANDS + 1)
+        for stops in itertools.combinations(range(1, SMALL_CIRCUIT_ANDS + 1), count)
+    ]
 
 
-def _connects(closed: Column) -> Column:
-    """Test a bit mask of closed wires against every route through the junctions."""
-    junctions = range(1, MASKED_ANDS + 1)
-    routes = [
-        sum(itertools.starmap(_wire_bit, itertools.pairwise((START, *stops, END))))
-        for count in range(MASKED_ANDS + 1)
-        for stops in itertools.combinations(junctions, count)
-    ]
-    return reduce(lambda a, b: a | b, [closed.bitwiseAND(route) == route for route in routes])
+def _slot(source: int | Column, target: int | Column) -> int | Column:
+    return 8 * source + target - END
+
+
+def _judge(
+    shown: DataFrame, wires: Lookup, subject: Sequence[str], small: Column, large: Column
+) -> DataFrame:
+    """Aggregate each subject's closed wires in each rule, in the way that suits the rule's size."""
+    closed = wires.join_to(shown, ["behavior_id"])
+    closed = closed.withColumn("slot", _slot(F.col("source"), F.col("target")))
+    is_small = F.col("ands") <= SMALL_CIRCUIT_ANDS
+    in_small = closed.where(is_small).groupBy("audience_id", *subject).agg(small)
+    return in_small.union(closed.where(~is_small).groupBy("audience_id", *subject).agg(large))
 
 
 def matching(shown: DataFrame, wires: Lookup, subject: Sequence[str]) -> DataFrame:
@@ -154,16 +163,28 @@ def matching(shown: DataFrame, wires: Lookup, subject: Sequence[str]) -> DataFra
     ``shown`` has ``behavior_id`` and the ``subject`` columns, such as a profile, or a profile and
     a month. Rows with a null are ignored, and repeats are merged before they are multiplied.
     """
+    masks = [sum(1 << _slot(*wire) for wire in route) for route in _routes()]
+    small = F.expr(" OR ".join(f"bit_or(shiftleft(1L, slot)) & {mask} = {mask}" for mask in masks))
+    large = follow_wires(F.lit(True), F.least, F.greatest)
     shown = shown.select("behavior_id", *subject).dropna().distinct()
-    closed = wires.join_to(shown, ["behavior_id"])
-    is_masked = F.col("ands") <= MASKED_ANDS
-    bit = F.expr("shiftleft(1L, 8 * source + pmod(target, 8))")
-    by_mask = closed.where(is_masked).groupBy("audience_id", *subject)
-    by_list = closed.where(~is_masked).groupBy("audience_id", *subject)
-    judged = by_mask.agg(_connects(F.bit_or(bit)).alias("holds")).unionByName(
-        by_list.agg(follow_wires(F.lit(True), F.least, F.greatest).alias("holds"))
-    )
-    return judged.where("holds").drop("holds")
+    return _judge(shown, wires, subject, small.alias("holds"), large).where("holds").drop("holds")
+
+
+def matching_since(shown: DataFrame, wires: Lookup, subject: Sequence[str], time: str) -> DataFrame:
+    """Like :func:`matching`, with the ``time`` from which on the rule holds.
+
+    ``shown`` has one row per subject and behavior, with the ``time`` of its first hit. An AND holds
+    from the later of two times and an OR from the earlier.
+    """
+
+    def closed_since(route: list[tuple[int, int]]) -> str:
+        times = [f"min(if(slot = {_slot(*wire)}, `{time}`, NULL))" for wire in route]
+        is_closed = " AND ".join(f"{each} IS NOT NULL" for each in times)
+        return f"if({is_closed}, greatest(NULL, {', '.join(times)}), NULL)"
+
+    small = F.expr(f"least({', '.join(map(closed_since, _routes()))})")
+    large = follow_wires(F.col(time), both=F.greatest, either=F.least)
+    return _judge(shown, wires, subject, small.alias(time), large).dropna(subset=time)
 
 
 def all_of(behavior_ids: Column) -> Column:

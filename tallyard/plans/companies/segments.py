@@ -1,8 +1,6 @@
 """Tagging businesses with a target segment, by naive Bayes over bands of their firmographics."""
 
 import json
-from functools import reduce
-from operator import add, mul
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,39 +68,35 @@ def band_businesses(businesses: DataFrame) -> DataFrame:
     return businesses.select("duns", *[band.alias(name) for name, band in _bands().items()])
 
 
-def _factors(feature: str, by_band: dict[int, tuple[float, ...]]) -> Column:
-    """Look up a band's likelihood in each segment; a null or unlisted band has no effect."""
-    table = F.from_json(
-        F.lit(json.dumps([{"band": band, "values": own} for band, own in by_band.items()])),
-        "array<struct<band int, values array<double>>>",
-    )
-    neutral = F.array_repeat(F.lit(1.0), len(PRIORS))
-    return F.coalesce(F.map_from_entries(table)[F.col(feature)], neutral).alias(feature)
+def _factors(band: Column, by_band: dict[int, tuple[float, ...]]) -> Column:
+    """Look up a band's likelihood in each segment; null for a null or unlisted band."""
+    table = json.dumps([{"band": listed, "values": values} for listed, values in by_band.items()])
+    entries = F.from_json(F.lit(table), "array<struct<band int, values array<double>>>")
+    return F.map_from_entries(entries)[band]
 
 
 def score_businesses(businesses: DataFrame, model: Likelihoods) -> DataFrame:
     """Give each row's six segment probabilities and its tag; null if no segment is possible.
 
-    The model becomes part of the expressions, so this needs no shuffle and works on a stream too.
+    A band that the model does not list has no effect. The model becomes part of the expressions,
+    so scoring needs no shuffle and works on a stream too.
     """
-    banded = band_businesses(businesses)
-    features = [name for name in banded.columns[1:] if name in model]
-    factors = banded.select("duns", *[_factors(name, model[name]) for name in features])
-
-    columns = {number: f"seg{number}_prob" for number in range(1, len(PRIORS) + 1)}
-    weights = [
-        reduce(mul, [factors[feature][at] for feature in features], F.lit(prior)).alias(name)
-        for at, (prior, name) in enumerate(zip(PRIORS, columns.values()))
-    ]
-    total = reduce(add, map(F.col, columns.values()))
-    shares = [round_half_even(F.try_divide(c, total), 3).alias(c) for c in columns.values()]
-    best = F.greatest(*columns.values())
-    tags = [(F.col(columns[number]) == best, tag) for number, tag in TARGETS.items()]
+    factors = [_factors(band, model.get(name, {})) for name, band in _bands().items()]
+    weights = F.aggregate(
+        F.array_compact(F.array(*factors)),
+        F.lit(list(PRIORS)),
+        lambda product, factor: F.zip_with(product, factor, lambda a, b: a * b),
+    )
+    own = {number: F.col("weights")[number - 1] for number in range(1, len(PRIORS) + 1)}
+    total = sum(own.values())
+    shares = {f"seg{n}_prob": round_half_even(F.try_divide(w, total), 3) for n, w in own.items()}
+    best = F.greatest(*shares)
+    tags = [(F.col(f"seg{number}_prob") == best, tag) for number, tag in TARGETS.items()]
     tag = first_that_holds([*tags, (best.isNotNull(), NOT_TARGETED)])
     return (
-        factors.select("duns", *weights)
-        .select("duns", *shares)
-        .select("duns", best.alias("pred_probability"), tag.alias("pred_segment"), *columns.values())
+        businesses.select("duns", weights.alias("weights"))
+        .withColumns(shares)
+        .select("duns", best.alias("pred_probability"), tag.alias("pred_segment"), *shares)
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, month_start, utc_instant
-from tallyard.operators.rules import follow_wires, rule_wires
+from tallyard.operators.keyed import rows_listed
+from tallyard.operators.rules import matching_since, rule_wires
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
 from tallyard.sources.replies import ENTRY_ORDER
 from tallyard.sources.scratch import pin, scratch_path
@@ -61,19 +62,14 @@ def run_stream_audience_entries(
         arrived = batch.select(*first_hits.keys, utc_instant(F.col("hit_ts")).alias("new_ts"))
         known = first_hits.read(before=batch_id, matching=arrived.select("profile_id"))
         earliest = F.least(F.min("first_ts"), F.min("new_ts"))
-        profiles = pin(
-            arrived.unionByName(known, allowMissingColumns=True)
-            .groupBy(*first_hits.keys)
-            .agg(earliest.alias("first_ts"), (~earliest.eqNullSafe(F.min("first_ts"))).alias("moved"))
-        )
-        entered = follow_wires(F.col("first_ts"), both=F.greatest, either=F.least)
-        judged = (
-            wires.join_to(profiles, ["behavior_id"])
-            .groupBy(*entries.keys)
-            .agg(entered.alias("entered_ts"), F.bool_or("moved").alias("moved"))
-        )
-        entries.upsert(judged.where("moved").drop("moved").dropna(), batch_id)
-        first_hits.upsert(profiles.where("moved").drop("moved"), batch_id)
+        has_moved = ~earliest.eqNullSafe(F.min("first_ts"))
+        merged = arrived.unionByName(known, allowMissingColumns=True).groupBy(*first_hits.keys)
+        merged = pin(merged.agg(earliest.alias("first_ts"), has_moved.alias("has_moved")))
+        moved = merged.where("has_moved").drop("has_moved")
+        affected = rows_listed(merged, moved, "profile_id")
+        entered = matching_since(affected, wires, ["profile_id"], "first_ts")
+        entries.upsert(entered.withColumnRenamed("first_ts", "entered_ts"), batch_id)
+        first_hits.upsert(moved, batch_id)
 
     catch_up_in_batches(_usable_hits(spark, hits), output, handle)
     return entries.read()
