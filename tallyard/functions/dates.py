@@ -46,8 +46,8 @@ def in_months(timestamp: Column, first: str, last: str) -> Column:
 
 def utc_instant(timestamp: Column) -> Column:
     """Turn a timestamp without zone that means UTC into an instant."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, timestamp))
+    since_epoch = timestamp - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
 def utc_clock(instant: Column) -> Column:

@@ -20,6 +20,8 @@ _ESCAPED_TSV = {
     "header": True,
     "sep": "\t",
     "quote": "",
+    # A line that starts with the comment character would be quoted, and none starts with this.
+    "comment": "\0",
     "nullValue": r"\N",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
