@@ -26,7 +26,7 @@ def band_reaching(value: Column, edges: Sequence[float]) -> Column:
 
 
 def band_exceeding(value: Column, edges: Sequence[float]) -> Column:
-    """Give 1 plus the number of ascending edges strictly below the value; null if it is negative."""
+    """Give 1 plus the number of ascending edges below the value; null if it is negative."""
     return _band(value, [value > edge for edge in edges])
 
 

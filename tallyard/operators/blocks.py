@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.evaluation import computed_once
 from tallyard.operators.ordering import with_running_sum
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
@@ -14,7 +15,7 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 
 def blocks_per_row(df: DataFrame, key: str, tokens: Column, size: int) -> DataFrame:
     """Cut each row's tokens into full blocks, numbered from 0, without a shuffle."""
-    rows = df.select(key, F.explode(F.array(tokens)).alias("tokens"))
+    rows = df.select(key, computed_once(tokens).alias("tokens"))
     slots = F.array_repeat(F.lit(0), F.floor(F.array_size("tokens") / size).cast("int"))
     blocks = F.transform(slots, lambda _, number: F.slice("tokens", number * size + 1, size))
     return rows.select(key, F.posexplode(blocks).alias("block_no", "tokens"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import Lookup
 from tallyard.sources.scratch import pin, pin_measured
 
 # A chain with at most this many links is gathered into one row and walked there.
@@ -49,9 +50,9 @@ def reached_links(links: DataFrame, by: str, start: str) -> DataFrame:
     logarithmic number of joins and are never gathered.
     """
     links = pin(links)
-    long_chains = pin(links.groupBy(by).count().where(F.col("count") > SHORT_CHAIN))
-    visited = _walk_in_place(links.join(long_chains, by, "left_anti"), by, start)
-    if not long_chains.isEmpty():
-        long_links = links.join(long_chains, by, "left_semi")
-        visited = visited.unionByName(_walk_by_doubling(long_links, by, start))
+    long_chains = Lookup(links.groupBy(by).count().where(F.col("count") > SHORT_CHAIN))
+    marked, is_long = long_chains.join_to(links, [by], "left"), F.col("count").isNotNull()
+    visited = _walk_in_place(marked.where(~is_long), by, start)
+    if long_chains.size:
+        visited = visited.unionByName(_walk_by_doubling(marked.where(is_long), by, start))
     return links.join(visited, [by, "node"], "left_semi")

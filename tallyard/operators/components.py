@@ -1,29 +1,59 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.sources.scratch import pin, pin_counted
 
+# A task joins up at most this many edges at a time.
+LOCAL_EDGES = 2_000_000
+
 
 def _simple(edges: DataFrame, a: str, b: str) -> DataFrame:
     ends = F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
     return edges.where(F.col(a) != F.col(b)).select(*ends).distinct()
 
 
+def _local_leaders(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Give each node the one with the lowest lot that these edges alone connect it to."""
+    a, b, lot_a, lot_b = (column.to_numpy() for column in pa.concat_batches(edges).columns)
+    _, first, ends = np.unique(np.append(lot_a, lot_b), return_index=True, return_inverse=True)
+    nodes, ends, leader = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(first))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+        ends = leader[ends]
+    return pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
+
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Let every node follow whichever of itself and its neighbors draws the lowest lot."""
+    """Let every node follow the lowest lot in its reach, which includes all its neighbors."""
 
-    def lot(node: Column | str) -> Column:
+    def lot(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    winner = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b")).alias("leader")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner)
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= LOCAL_EDGES:
+                yield _local_leaders(held)
+                held = []
+        if held:
+            yield _local_leaders(held)
+
+    drawn = edges.withColumns({"lot_a": lot("a"), "lot_b": lot("b")})
+    offers = drawn.mapInArrow(offer, "node bigint, leader bigint")
     return offers.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)`` with one node of its ``component``.
+    """Label each ``node`` of the ``bigint`` edges ``(a, b)`` with one node of its ``component``.
 
     Each step merges nodes into their leaders and is expected to remove at least a quarter of them,
     so even a long chain takes only logarithmically many steps. No node's neighbors are collected.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.sources.scratch import pin_measured
+from tallyard.sources.scratch import pin, pin_measured
 
 BROADCAST_BYTES = 64 * 2**20
 # A key counts as hot from this share of the rows, so there are at most 200 of them.
@@ -43,17 +43,27 @@ class Lookup:
         # A row's JSON text is a simple, generous measure of its size for every column type.
         size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
         self.table, measured = pin_measured(table, size=size)
-        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES
+        self.size = measured["size"] or 0
 
-    def join_to(self, large: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Inner or left join from ``large`` to this table."""
-        if self.is_small:
+    def join_to(
+        self, large: DataFrame, on: Sequence[str], how: str = "inner", *, costly: bool = False
+    ) -> DataFrame:
+        """Inner or left join from ``large`` to this table.
+
+        Salting reads ``large`` twice, so one that is ``costly`` to compute is stored first.
+        """
+        if self.size <= BROADCAST_BYTES:
             return large.join(F.broadcast(self.table), list(on), how)
-        return salted_join(large, self.table, on, how)
+        return salted_join(pin(large) if costly else large, self.table, on, how)
 
 
 def lookup_join(
-    large: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    large: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    costly: bool = False,
 ) -> DataFrame:
     """Join through a :class:`Lookup` that is needed only once."""
-    return Lookup(table).join_to(large, on, how)
+    return Lookup(table).join_to(large, on, how, costly=costly)

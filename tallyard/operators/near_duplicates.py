@@ -1,10 +1,11 @@
 """Grouping names that nearly agree, without comparing all pairs and without missing a link.
 
 Two linked names differ by at most ``k`` inserted or deleted characters, where ``k`` follows from
-their length. Deal the alphabet into ``k + m`` classes: at least ``m`` classes are untouched by those
-edits, and both names read the same when reduced to the letters of these. So a name's signatures are
-its reductions to every choice of ``m`` classes, and only names with a common signature are compared.
-A signature samples the whole name, so frequent words such as "group" do not crowd a bucket.
+their length. Deal the alphabet into ``k + m`` classes: at least ``m`` classes are untouched by
+those edits, and both names read the same when reduced to the letters of these. So a name's
+signatures are its reductions to every choice of ``m`` classes, and only names with a common
+signature are compared. A signature samples the whole name, so frequent words such as "group" do
+not crowd a bucket.
 """
 
 import itertools
@@ -20,12 +21,15 @@ from tallyard.functions.similarity import Texts
 from tallyard.functions.text import sorted_name
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup_join
-from tallyard.sources.scratch import pin
+from tallyard.operators.keyed import latest_per_key
+from tallyard.sources.scratch import pin, pin_measured
 
 # Latin letters from frequent to rare. The order only evens out the classes; any is correct.
 LETTERS_BY_FREQUENCY = " earinlotscmudpghvbfkywzjxq"
 # The members of a crowded bucket are compared in slices of this size, each in its own task.
 SLICE_ROWS = 512
+# Beyond this average, it pays to find the crowds before comparing.
+COMPARISONS_PER_MEMBER = 20
 
 
 def _kept_classes(edits: int) -> int:
@@ -89,48 +93,74 @@ def _is_linked(form: Column | str, other: Column | str, threshold: int) -> Colum
     return F.arrow_udf(compare, "boolean").asNondeterministic()(form, other)
 
 
-def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
-    """Give enough links ``(a, b)`` between the distinct ``form``s to connect all linked ones.
-
-    In each bucket all members are first compared with one of them. Those that link to it are
-    connected already and are not compared with each other, so a crowd of near copies costs one
-    comparison per member.
-    """
+def _compared_with_pivots(forms: DataFrame, threshold: int) -> DataFrame:
+    """Give the members of every shared bucket, and whether each links to the bucket's first."""
     entries = pin(_signatures(forms, threshold))
     buckets = entries.groupBy("signature").agg(
         F.count("*").alias("size"), F.min("id").alias("pivot_id")
     )
     pivots = forms.select(F.col("id").alias("pivot_id"), F.col("form").alias("pivot_form"))
     buckets = buckets.where(F.col("size") > 1).join(pivots, "pivot_id")
-    # Each edit flips one bit of this mask of the letters that occur an odd number of times.
-    parity = F.expr("aggregate(split(form, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))")
-    members = pin(
+    return (
         lookup_join(entries, buckets, ["signature"])
         .where(F.col("id") != F.col("pivot_id"))
-        .withColumns({"is_near": _is_linked("form", "pivot_form", threshold), "parity": parity})
+        .withColumn("in_core", _is_linked("form", "pivot_form", threshold))
         .drop("pivot_form")
     )
 
-    slices = F.ceil(F.col("size") / SLICE_ROWS)
-    crowded = members.where(F.col("size") > 2)
-    far = crowded.where(~F.col("is_near")).withColumn("slice", F.pmod(F.xxhash64("id"), slices))
-    everyone = crowded.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    a_length, b_length = F.length("a.form"), F.length("b.form")
-    fewest_edits = F.greatest(
-        F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))), F.abs(a_length - b_length)
+
+def _around_largest_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Make each bucket's core the connected part that has the most members in it."""
+    members = members.drop("part", "in_core").join(parts, "id", "left")
+    members = pin(members.withColumn("part", F.coalesce("part", "id")))
+    sizes = members.groupBy("signature", "part").count()
+    cores = latest_per_key(sizes, ["signature"], ["count", "part"])
+    cores = cores.select("signature", F.col("part").alias("core"))
+    in_core = F.col("part") == F.col("core")
+    return lookup_join(members, cores, ["signature"]).withColumn("in_core", in_core)
+
+
+def _links_beyond_cores(members: DataFrame, threshold: int) -> DataFrame:
+    """Compare each member outside its bucket's core with the members of the other parts there."""
+    # Each edit flips one bit of this mask of the letters that occur an odd number of times.
+    parity = F.expr("aggregate(split(form, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))")
+    members = members.where(F.col("size") > 2).withColumns(
+        {"parity": parity, "length": F.length("form")}
     )
-    other_links = (
-        far.alias("a")
-        .join(everyone.alias("b"), ["signature", "slice"])
-        .where(F.col("b.is_near") | (F.col("a.id") < F.col("b.id")))
-        .where(100 * fewest_edits <= (100 - threshold) * (a_length + b_length))
-        .select("a.id", "b.id", "a.form", "b.form")
-        .toDF("a", "b", "a_form", "b_form")
+    slices = F.ceil(F.col("size") / SLICE_ROWS)
+    outside = members.where(~F.col("in_core")).withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+    everyone = members.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    fewest_edits = F.expr("greatest(bit_count(a.parity ^ b.parity), abs(a.length - b.length))")
+    return (
+        outside.alias("a")
+        .join(everyone.alias("b").hint("merge"), ["signature", "slice"])
+        .where("a.part <> b.part AND (b.in_core OR a.id < b.id)")
+        .where(100 * fewest_edits <= (100 - threshold) * F.expr("a.length + b.length"))
+        .selectExpr("a.id AS a", "b.id AS b", "a.form AS a_form", "b.form AS b_form")
         .distinct()
         .where(_is_linked("a_form", "b_form", threshold))
+        .select("a", "b")
+    )
+
+
+def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
+    """Give enough links ``(a, b)`` between the ids of distinct forms to connect all linked ones.
+
+    Members of a bucket that are known to be connected, its core, are not compared with each other.
+    At first the core is whatever links to the bucket's first member. If that leaves many
+    comparisons, these links are followed through all buckets, which gathers a crowd of near copies
+    into one core, so that a crowd costs about one comparison per member.
+    """
+    members, measured = pin_measured(
+        _compared_with_pivots(forms, threshold),
+        comparisons=F.avg(F.when(F.col("in_core"), 0).otherwise(F.col("size"))),
     )
-    pivot_links = members.where("is_near").select("id", "pivot_id")
-    return other_links.select("a", "b").union(pivot_links)
+    links = members.where("in_core").selectExpr("id AS a", "pivot_id AS b")
+    members = members.withColumn("part", F.col("id"))
+    if (measured["comparisons"] or 0) > COMPARISONS_PER_MEMBER:
+        links = pin(connected_components(links).toDF("a", "b"))
+        members = _around_largest_parts(members, links.toDF("id", "part"))
+    return links.unionByName(_links_beyond_cores(members, threshold))
 
 
 def duplicate_groups(df: DataFrame, key: str, name: str, threshold: int = 95) -> DataFrame:
@@ -146,7 +176,7 @@ def duplicate_groups(df: DataFrame, key: str, name: str, threshold: int = 95) ->
     forms = pin(forms.agg(F.min(key).alias("id"), F.count("*").alias("copies")))
     components = connected_components(similar_forms(forms, threshold)).toDF("id", "component")
 
-    grouped = (
+    grouped = pin(
         forms.join(components, "id", "left")
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .withColumn("component", F.coalesce("component", "id"))
@@ -154,7 +184,7 @@ def duplicate_groups(df: DataFrame, key: str, name: str, threshold: int = 95) ->
     groups = grouped.groupBy("component").agg(
         F.min("id").alias("group_id"), F.sum("copies").alias("group_size")
     )
-    group_of_form = grouped.join(groups, "component").select("form", "group_id", "group_size")
+    group_of_form = lookup_join(grouped.select("form", "component"), groups, ["component"])
     return lookup_join(named, group_of_form, ["form"], "left").select(
         key,
         F.coalesce("group_id", key).alias("group_id"),

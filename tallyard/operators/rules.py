@@ -150,7 +150,7 @@ def _judge(
     shown: DataFrame, wires: Lookup, subject: Sequence[str], small: Column, large: Column
 ) -> DataFrame:
     """Aggregate each subject's closed wires in each rule, in the way that suits the rule's size."""
-    closed = wires.join_to(shown, ["behavior_id"])
+    closed = wires.join_to(shown, ["behavior_id"], costly=True)
     closed = closed.withColumn("slot", _slot(F.col("source"), F.col("target")))
     is_small = F.col("ands") <= SMALL_CIRCUIT_ANDS
     in_small = closed.where(is_small).groupBy("audience_id", *subject).agg(small)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_months, month_label, month_start
+from tallyard.operators.joins import lookup_join
 from tallyard.operators.rules import matching, narrowed, rule_leaves, rule_wires
 from tallyard.plans.audiences.taxonomy import classify
 from tallyard.plans.audiences.traffic import FIRST_MONTH, LAST_MONTH
@@ -33,8 +34,7 @@ def reach(audiences: DataFrame, hits: DataFrame, required_behavior: int = ANY_VI
     showed_it = hits.where(F.col("behavior_id") == required_behavior)
     showed_it = showed_it.select("profile_id", F.lit(True).alias("showed_it")).distinct()
     counts = (
-        members(audiences, hits)
-        .join(showed_it, "profile_id", "left")
+        lookup_join(members(audiences, hits), showed_it, ["profile_id"], "left", costly=True)
         .groupBy("audience_id")
         .agg(F.count("*").alias("reach"), F.count("showed_it").alias("narrowed_reach"))
     )
@@ -67,8 +67,7 @@ def group_reach(
     """Give the summed and the unduplicated reach of audiences whose names share attributes."""
     groups = classify(audiences).select("audience_id", *attributes)
     reached = (
-        members(audiences, hits)
-        .join(groups, "audience_id")
+        lookup_join(members(audiences, hits), groups, ["audience_id"], costly=True)
         .groupBy(*attributes, "profile_id")
         .count()
         .groupBy(*attributes)

@@ -3,7 +3,8 @@ WITH pages AS (
     FROM landed_payloads
     WHERE feed = 'listing' AND status_code = 200
 ), entries AS (
-    SELECT payload_id, fetched_ts, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+    SELECT payload_id, fetched_ts, unnest(entries) AS entry,
+           generate_subscripts(entries, 1) AS place
     FROM pages
 )
 SELECT TRY_CAST(entry ->> 'id' AS BIGINT) AS audience_id,

@@ -1,7 +1,7 @@
 """Estimates from small stored summaries of the behavior log.
 
 The log is read once to write the summaries; any number of questions can then be answered without
-it. Theta sketches can be intersected, as AND needs. HyperLogLog sketches only unite but are smaller.
+it. Theta sketches can be intersected, as AND needs; HyperLogLog sketches are smaller but cannot.
 """
 
 from pyspark.sql import DataFrame, SparkSession

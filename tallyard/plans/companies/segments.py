@@ -1,7 +1,5 @@
 """Tagging businesses with a target segment, by naive Bayes over bands of their firmographics."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tallyard.functions.bands import (
     recode,
     round_half_even,
 )
+from tallyard.functions.evaluation import computed_once
 from tallyard.operators.joins import lookup_join
 from tallyard.plans.companies.segment_model import PRIORS, Likelihoods, likelihoods_of
 from tallyard.plans.revenue.rfm import customer_measures, segment_customers
@@ -43,9 +42,10 @@ def _bands() -> dict[str, Column]:
     per_employee = F.when((employees == 0) & (revenue > 0), float("inf"))
     per_employee = per_employee.otherwise(F.try_divide(revenue, employees))
     here, started = F.col("employees_here"), F.col("year_started").cast("bigint")
+    parent_employees = F.col("domestic_ultimate_employee_size")
     age_band = band_exceeding(MODEL_YEAR - started, AGE_EDGES)
     return {
-        "ult_employee_band": band_reaching(F.col("domestic_ultimate_employee_size"), EMPLOYEE_EDGES),
+        "ult_employee_band": band_reaching(parent_employees, EMPLOYEE_EDGES),
         # The model has no band for the very largest sites.
         "here_band": F.when(here < EMPLOYEE_EDGES[-1], band_reaching(here, EMPLOYEE_EDGES)),
         "ult_revenue_band": band_reaching(F.col("domestic_ultimate_revenue"), PARENT_REVENUE_EDGES),
@@ -68,36 +68,37 @@ def band_businesses(businesses: DataFrame) -> DataFrame:
     return businesses.select("duns", *[band.alias(name) for name, band in _bands().items()])
 
 
-def _factors(band: Column, by_band: dict[int, tuple[float, ...]]) -> Column:
-    """Look up a band's likelihood in each segment; null for a null or unlisted band."""
-    table = json.dumps([{"band": listed, "values": values} for listed, values in by_band.items()])
-    entries = F.from_json(F.lit(table), "array<struct<band int, values array<double>>>")
-    return F.map_from_entries(entries)[band]
+def _weight(model: Likelihoods, segment: int) -> Column:
+    """Multiply a segment's prior by its likelihood at each feature's place in the model."""
+    factors = [f"{PRIORS[segment - 1]}D"]
+    for feature, bands in model.items():
+        listed = ", ".join(f"{likelihoods[segment - 1]}D" for likelihoods in bands.values())
+        factors.append(f"get(array(1D, {listed}), {feature})")
+    return F.expr(" * ".join(factors))
 
 
 def score_businesses(businesses: DataFrame, model: Likelihoods) -> DataFrame:
     """Give each row's six segment probabilities and its tag; null if no segment is possible.
 
-    A band that the model does not list has no effect. The model becomes part of the expressions,
-    so scoring needs no shuffle and works on a stream too.
+    The model becomes part of the expressions, so this needs no shuffle and works on a stream too.
     """
-    factors = [_factors(band, model.get(name, {})) for name, band in _bands().items()]
-    weights = F.aggregate(
-        F.array_compact(F.array(*factors)),
-        F.lit(list(PRIORS)),
-        lambda product, factor: F.zip_with(product, factor, lambda a, b: a * b),
-    )
-    own = {number: F.col("weights")[number - 1] for number in range(1, len(PRIORS) + 1)}
-    total = sum(own.values())
-    shares = {f"seg{n}_prob": round_half_even(F.try_divide(w, total), 3) for n, w in own.items()}
-    best = F.greatest(*shares)
-    tags = [(F.col(f"seg{number}_prob") == best, tag) for number, tag in TARGETS.items()]
-    tag = first_that_holds([*tags, (best.isNotNull(), NOT_TARGETED)])
-    return (
-        businesses.select("duns", weights.alias("weights"))
-        .withColumns(shares)
-        .select("duns", best.alias("pred_probability"), tag.alias("pred_segment"), *shares)
-    )
+    banded = band_businesses(businesses)
+    model = {feature: model[feature] for feature in banded.columns[1:] if feature in model}
+    # Place 0 stands for a null or unlisted band, whose factor is 1 in every segment.
+    places = {name: F.array_position(F.lit(list(own)), banded[name]) for name, own in model.items()}
+    rows = banded.withColumns({name: F.zeroifnull(at).cast("int") for name, at in places.items()})
+
+    columns = {segment: f"seg{segment}_prob" for segment in range(1, len(PRIORS) + 1)}
+    # As one step the generated code is too long for the JVM to compile, and six times slower.
+    for segment, name in columns.items():
+        rows = rows.withColumn(name, computed_once(_weight(model, segment)))
+    total = sum(map(F.col, columns.values()))
+    shares = {name: round_half_even(F.try_divide(name, total), 3) for name in columns.values()}
+
+    best = F.greatest(*shares).alias("pred_probability")
+    tags = [(F.col(columns[segment]) == best, tag) for segment, tag in TARGETS.items()]
+    tag = first_that_holds([*tags, (best.isNotNull(), NOT_TARGETED)]).alias("pred_segment")
+    return rows.withColumns(shares).select("duns", best, tag, *shares)
 
 
 def count_segments(scores: DataFrame) -> DataFrame:

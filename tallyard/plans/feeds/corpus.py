@@ -77,7 +77,8 @@ def run_corpus_prepare(
     with publish(spark, output) as release:
         cleaned = release.table("texts", clean_files(read_whole_texts(spark, texts), block_size))
         for split in SPLITS:
-            cleaned.where(F.col("split") == split).select("clean_text").write.text(release.path(split))
+            own = cleaned.where(F.col("split") == split)
+            own.select("clean_text").write.text(release.path(split))
         blocks = cleaned.groupBy("split").agg(F.sum("block_count").alias("block_count"))
         release.csv("block_counts", blocks)
 

@@ -100,7 +100,8 @@ def flat_records(pages: DataFrame) -> DataFrame:
 
 def rejected_records(pages: DataFrame) -> DataFrame:
     """List the records that :func:`flat_records` leaves out, with the reason."""
-    return _judged_records(pages).dropna(subset="reason").select("record_id", "payload_id", "reason")
+    rejected = _judged_records(pages).dropna(subset="reason")
+    return rejected.select("record_id", "payload_id", "reason")
 
 
 def pull_history(payloads: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def pull_history(payloads: DataFrame) -> DataFrame:
 
 
 def pull_outcomes(payloads: DataFrame) -> DataFrame:
-    """Follow each pull's page tokens and say whether it is ``complete``, ``broken`` or a ``loop``."""
+    """Follow each pull's page tokens to call it ``complete``, ``broken`` or a ``loop``."""
     payloads = payloads.where((F.col("feed") == "planner") & F.col("pull_id").isNotNull())
     replies = parse_replies(payloads, "planner", "records array<struct<id string>>, offset string")
     pages = good_replies(replies).dropna(subset="request_arg").select(
@@ -138,7 +139,8 @@ def pull_outcomes(payloads: DataFrame) -> DataFrame:
         F.sum(F.col("records") * F.col("is_next")).alias("record_count"),
     )
     never_started = {"outcome": "broken", "page_count": 0, "record_count": 0}
-    return payloads.select("pull_id").distinct().join(walks, "pull_id", "left").fillna(never_started)
+    pulls = payloads.select("pull_id").distinct()
+    return pulls.join(walks, "pull_id", "left").fillna(never_started)
 
 
 def planner_records_load(spark: SparkSession, data_dir: str) -> DataFrame:

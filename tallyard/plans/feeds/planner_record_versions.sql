@@ -14,7 +14,8 @@ SELECT pull_id, payload_id, fetched_ts, place,
        map(json_keys(record, '$.fields'), [
            CASE json_type(field)
                WHEN 'NULL' THEN 'No Value'
-               WHEN 'ARRAY' THEN coalesce(array_to_string(json_extract_string(field, '$[*]'), ', '), '')
+               WHEN 'ARRAY'
+                   THEN coalesce(array_to_string(json_extract_string(field, '$[*]'), ', '), '')
                ELSE json_extract_string(field, '$')
            END
            FOR field IN json_extract(record, '$.fields.*')

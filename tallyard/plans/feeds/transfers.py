@@ -16,7 +16,7 @@ def run_database_extract(
     split_by: str | None = None,
     connections: int = CONNECTIONS,
 ) -> None:
-    """Publish a query's result as the table ``extract``, read in ranges of a whole-number column."""
+    """Publish a query's result as the table ``extract``, read in ranges of ``split_by``."""
     rows = read_query(spark, jdbc_url, query, split_by=split_by, connections=connections)
     with publish(spark, output) as release:
         release.table("extract", rows.toDF(*map(snake_case, rows.columns)))

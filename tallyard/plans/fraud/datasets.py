@@ -34,7 +34,9 @@ def examples(transactions: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return transactions.select("txn_id", "is_fraud", feature_array(features))
 
 
-def with_split(rows: DataFrame, keys: Sequence[str] = ("txn_id",), seed: int = SPLIT_SEED) -> DataFrame:
+def with_split(
+    rows: DataFrame, keys: Sequence[str] = ("txn_id",), seed: int = SPLIT_SEED
+) -> DataFrame:
     """Add ``split``: ``test`` for a repeatable 30% of the rows, rounded up, else ``train``."""
     return rows.withColumn("split", split_label(rows, keys, TEST_SHARE, seed))
 
@@ -55,9 +57,9 @@ def oversampled(rows: DataFrame, seed: int = OVERSAMPLING_SEED) -> DataFrame:
     )
 
 
-def load_examples(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Read the standard transactions as :func:`examples`."""
-    return examples(load(spark, data_dir, "card_transactions"), features)
+def load_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the transactions of a data folder as :func:`examples`."""
+    return examples(load(spark, folder, "card_transactions"))
 
 
 def fraud_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

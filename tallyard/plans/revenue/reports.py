@@ -44,10 +44,10 @@ def read_reports(
     """
     declared = StructType.fromDDL(SCHEMAS["revenue_lines"])
     schema = StructType([declared[name] for name in columns]).toDDL()
-    layouts = [
-        read_csv(spark, files, schema, separator="\t" if "\t" in header else ",", rename=_column_for)
-        for header, files in files_by_header(spark, path).items()
-    ]
+    layouts = []
+    for header, files in files_by_header(spark, path).items():
+        separator = "\t" if "\t" in header else ","
+        layouts.append(read_csv(spark, files, schema, separator=separator, rename=_column_for))
     return reduce(DataFrame.unionByName, layouts)
 
 

@@ -5,7 +5,8 @@ WITH counts AS (
 ), learned AS (
     SELECT map(list(name), list(top_code)) AS modes, map(list(name), list(known)) AS codes
     FROM (
-        SELECT name, first(code ORDER BY n DESC, code) AS top_code, list(code ORDER BY code) AS known
+        SELECT name, first(code ORDER BY n DESC, code) AS top_code,
+               list(code ORDER BY code) AS known
         FROM counts
         GROUP BY name
     )

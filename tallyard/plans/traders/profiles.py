@@ -13,7 +13,11 @@ from tallyard.sources.releases import publish
 from tallyard.sources.tables import SCHEMAS, load
 
 LEGACY_ENCODING = "ISO-8859-1"
-TIDY_NAMES = {"home_area": "area_name", "est_income": "income", "total_value_traded": "value_traded"}
+TIDY_NAMES = {
+    "home_area": "area_name",
+    "est_income": "income",
+    "total_value_traded": "value_traded",
+}
 
 
 def measures(traders: DataFrame) -> list[str]:
@@ -132,7 +136,10 @@ def trader_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trader_table_cleanup(spark: SparkSession, *, profiles: str, output: str) -> None:
-    """Tidy ISO-8859-1 profile files into the table ``traders``; report its ``shape`` before and after."""
+    """Tidy ISO-8859-1 profile files into the table ``traders``.
+
+    The report ``shape`` has the numbers of rows and columns before and after.
+    """
     raw = read_profile_file(spark, profiles)
     with publish(spark, output) as release:
         tidied = release.table("traders", tidy(raw))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.evaluation import computed_once
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
@@ -33,7 +35,7 @@ def with_header(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """
     first_line = F.coalesce(F.split("body", r"\r?\n", 2)[0], F.lit(""))
     header = F.transform(_cells(F.replace(first_line, F.lit(" "))), _cell_text)
-    return files.withColumn("header", F.explode(F.array(header))).withColumn(
+    return files.withColumn("header", computed_once(header)).withColumn(
         "missing", F.array_except(F.lit(list(required)), "header")
     )
 
@@ -52,7 +54,7 @@ def read_lines(files: DataFrame, required: Sequence[str]) -> DataFrame:
         .select(*keep, "body", F.size("header").alias("width"), positions.alias("positions"))
         .select(*keep, "width", "positions", F.posexplode(F.split("body", r"\r?\n")))
         .where((F.col("pos") > 0) & (F.col("col") != ""))
-        .withColumn("cells", F.explode(F.array(_cells(F.col("col")))))
+        .withColumn("cells", computed_once(_cells(F.col("col"))))
     )
     cells = [
         _cell_text(F.try_element_at("cells", F.col("positions")[at])).alias(name)

@@ -20,7 +20,8 @@ from tallyard.streaming.upserts import UpsertTable
 COUNTS = "behavior_id bigint, ref_month string, hits bigint, monthly_uniques bigint"
 FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts timestamp"
 ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp"
-LISTED = "audience_id bigint, audience_name string, cpm double, uniques_30d double, payload_id bigint"
+LISTED = """
+    audience_id bigint, audience_name string, cpm double, uniques_30d double, payload_id bigint"""
 
 
 def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +56,9 @@ def run_stream_audience_entries(
     and an OR from the earlier, so a late hit can only add an entry or move one back.
     """
     wires = rule_wires(read_table(spark, audiences, "audiences"))
-    first_hits = UpsertTable(spark, f"{output}/first_hits", FIRST_HITS, ["profile_id", "behavior_id"])
+    first_hits = UpsertTable(
+        spark, f"{output}/first_hits", FIRST_HITS, ["profile_id", "behavior_id"]
+    )
     entries = UpsertTable(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -79,8 +82,13 @@ def run_stream_audience_upsert(spark: SparkSession, *, payloads: str, output: st
     """Keep each audience's name, price and size current; a late page never undoes a newer one."""
     entries = listing_entries(listing_pages(read_stream(spark, payloads, "landed_payloads")))
     version = F.struct(*ENTRY_ORDER, display_name(), "cpm", "uniques_30d")
-    newest = entries.dropna(subset="audience_id").groupBy("audience_id").agg(F.max(version).alias("v"))
-    newest = newest.select("audience_id", "v.audience_name", "v.cpm", "v.uniques_30d", "v.payload_id")
+    newest = (
+        entries.dropna(subset="audience_id")
+        .groupBy("audience_id")
+        .agg(F.max(version).alias("newest"))
+        .select("audience_id", "newest.*")
+        .drop("fetched_ts", "entry_no")
+    )
     table = UpsertTable(spark, f"{output}/audiences", LISTED, ["audience_id"])
     catch_up_in_batches(newest, output, table.upsert)
     return table.read()
@@ -105,4 +113,6 @@ def stream_audience_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_audience_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audience's current name, price and size, after streaming all listing pages."""
     payloads = table_path(data_dir, "landed_payloads")
-    return run_stream_audience_upsert(spark, payloads=payloads, output=scratch_path(spark, "stream"))
+    return run_stream_audience_upsert(
+        spark, payloads=payloads, output=scratch_path(spark, "stream")
+    )

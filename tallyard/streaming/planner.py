@@ -15,8 +15,8 @@ TOTALS = "planning_status string, event_count bigint, total_cost decimal(38,0)"
 
 
 def _contributions(records: DataFrame, sign: int) -> DataFrame:
-    cost = (sign * F.col("cost")).cast("decimal(38,0)")
-    return records.select("planning_status", F.lit(sign).alias("event_count"), cost.alias("total_cost"))
+    cost = (sign * F.col("cost")).cast("decimal(38,0)").alias("total_cost")
+    return records.select("planning_status", F.lit(sign).alias("event_count"), cost)
 
 
 def run_stream_planner_budget(spark: SparkSession, *, payloads: str, output: str) -> DataFrame:

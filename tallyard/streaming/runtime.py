@@ -11,8 +11,13 @@ from tallyard.sources.tables import SCHEMAS
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 BYTES_PER_BATCH = 64 * 2**30
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late rows always count, so state never expires and belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -40,15 +45,15 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True)
-    # Late rows always count, so state never expires and belongs on disk rather than on the heap.
-    is_chosen = spark.conf.get(_PROVIDER, None) is not None
-    if not is_chosen:
-        spark.conf.set(_PROVIDER, _ROCKSDB)
+    # A query copies the settings when it starts, so the session gets its own back at once.
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
         query = writer.start()
     finally:
-        if not is_chosen:
-            spark.conf.unset(_PROVIDER)
+        for name in unset:
+            spark.conf.unset(name)
     query.awaitTermination()
 
 

@@ -105,4 +105,6 @@ def audience_entries(audiences: list[dict], hits: list[dict], timed: bool = Fals
         if who is not None and time is not None:
             seen = first_hits[hit["behavior_id"]]
             seen[who] = min(time, seen.get(who, time))
-    return {a["audience_id"]: _entry_times(rule_items(a["rule_json"]), first_hits) for a in audiences}
+    return {
+        a["audience_id"]: _entry_times(rule_items(a["rule_json"]), first_hits) for a in audiences
+    }

@@ -84,7 +84,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: flo
     found = actual.collect() if isinstance(actual, DataFrame) else actual
     found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
     for left, right in zip(found, wanted):
-        same = len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        same = len(left) == len(right) and all(
+            _close(*pair, tolerance) for pair in zip(left, right)
+        )
         assert same, f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 

@@ -68,7 +68,9 @@ def pairs_of(entries: dict) -> list[tuple]:
 def test_operators_apply_left_to_right(spark):
     text = rule(leaf(1), leaf(2, "OR"), leaf(3, "AND"))
     audiences = frame(spark, "audiences", [{"audience_id": 5, "rule_json": text}])
-    hits = frame(spark, "profile_id bigint, behavior_id bigint", [(10, 1), (11, 1), (11, 3), (12, 3)])
+    hits = frame(
+        spark, "profile_id bigint, behavior_id bigint", [(10, 1), (11, 1), (11, 3), (12, 3)]
+    )
     assert_rows(membership.members(audiences, hits), [(5, 11)])
 
 
@@ -76,7 +78,9 @@ def test_operators_apply_left_to_right(spark):
 def test_members_of_odd_rules_equal_brute_force(spark, monkeypatch, odd_case, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     audiences, hits = odd_case
-    found = membership.members(frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits))
+    found = membership.members(
+        frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)
+    )
     assert_rows(found, pairs_of(brute_force.audience_entries(audiences, hits)))
 
 
@@ -124,9 +128,13 @@ def test_last_leaf_names_a_repeated_behavior(spark):
 def test_members_and_reach_of_the_stored_tables(spark, data_dir, stored):
     entries = brute_force.audience_entries(*stored)
     assert_rows(membership.audience_members(spark, data_dir), pairs_of(entries))
-    narrowed = [row.asDict() for row in membership.audience_narrowed_rules(spark, data_dir).collect()]
+    narrowed = [
+        row.asDict() for row in membership.audience_narrowed_rules(spark, data_dir).collect()
+    ]
     fewer = brute_force.audience_entries(narrowed, stored[1])
-    expected = [(audience, len(members), len(fewer[audience])) for audience, members in entries.items()]
+    expected = [
+        (audience, len(members), len(fewer[audience])) for audience, members in entries.items()
+    ]
     assert_rows(membership.audience_reach(spark, data_dir), expected)
     assert_rows(sketches.audience_reach_approx(spark, data_dir), [row[:2] for row in expected])
 
@@ -144,8 +152,12 @@ def test_each_month_is_judged_on_its_own_hits(spark, data_dir, stored):
 def test_group_reach_counts_shared_profiles_once(spark, data_dir, stored):
     entries, groups = brute_force.audience_entries(*stored), defaultdict(list)
     for row in taxonomy.audience_taxonomy(spark, data_dir).collect():
-        groups[tuple(row[name] for name in membership.REACH_GROUPS)].append(entries[row.audience_id])
-    expected = [(*key, len(own), sum(map(len, own)), len(set().union(*own))) for key, own in groups.items()]
+        groups[tuple(row[name] for name in membership.REACH_GROUPS)].append(
+            entries[row.audience_id]
+        )
+    expected = [
+        (*key, len(own), sum(map(len, own)), len(set().union(*own))) for key, own in groups.items()
+    ]
     assert_rows(membership.audience_taxonomy_reach(spark, data_dir), expected)
 
 
@@ -168,7 +180,9 @@ def test_jobs_publish_members_reach_and_narrowed_rules(spark, tiny_dir, tmp_path
     membership.run_audience_members(spark, audiences=audiences, hits=hits, output=exact)
     membership.run_audience_reach(spark, audiences=audiences, hits=hits, output=counts, behavior=77)
     sketches.run_behavior_summaries(spark, hits=hits, output=summaries)
-    sketches.run_audience_reach_approx(spark, audiences=audiences, summaries=summaries, output=estimates)
+    sketches.run_audience_reach_approx(
+        spark, audiences=audiences, summaries=summaries, output=estimates
+    )
 
     reach = current_table(spark, counts, "reach").collect()
     assert sum(row.reach for row in reach) == current_table(spark, exact, "members").count() > 0

@@ -15,7 +15,9 @@ from tests.support import (
     write_table,
 )
 
-AUDIENCES = [(1, 50, "one", None, None), (2, 50, "two", "", "{}"), (3, 51, "three", "01/01/2030", None)]
+AUDIENCES = [
+    (1, 50, "one", None, None), (2, 50, "two", "", "{}"), (3, 51, "three", "01/01/2030", None)
+]
 
 
 @pytest.fixture
@@ -53,7 +55,9 @@ def test_expire_job_changes_nothing_on_its_own_result(spark, tmp_path, paths):
     assert_rows(published_csv(spark, tmp_path, "former_dates"), [("1", None), ("3", "01/01/2030")])
     paths["audiences"] = current_path(spark, str(tmp_path), "audiences")
     upkeep.run_audience_expire(spark, ids=ids, expiry="12/31/2020", **paths)
-    dates = current_table(spark, str(tmp_path), "audiences").select("audience_id", "expiration_date")
+    dates = current_table(spark, str(tmp_path), "audiences").select(
+        "audience_id", "expiration_date"
+    )
     assert_rows(dates, [(1, "12/31/2020"), (2, ""), (3, "12/31/2020")])
 
 
@@ -91,7 +95,9 @@ def test_create_job_makes_each_audience_once(spark, tmp_path, paths):
     paths["audiences"] = current_path(spark, str(tmp_path), "audiences")
     creation.run_audience_create(spark, requests=requests, **paths)
 
-    created = appended_table(spark, str(tmp_path), "created", "request_id bigint, audience_id bigint")
+    created = appended_table(
+        spark, str(tmp_path), "created", "request_id bigint, audience_id bigint"
+    )
     assert_rows(created, [(8, 4), (9, 5), (5, 6)])
     table = current_table(spark, str(tmp_path), "audiences")
     assert_rows(table.select("audience_id"), [(key,) for key in range(1, 7)])
@@ -120,7 +126,9 @@ def test_created_rules_require_all_behaviors_in_order(spark, data_dir):
 
 
 def test_a_dot_in_a_name_pattern_stops_only_at_a_line_feed(spark):
-    names = ["3p|Account|Company|a\rb|c|", "3p|Account|Company|a\nb|", "1p|a+b|GBT|x - B1234|", "1P"]
+    names = [
+        "3p|Account|Company|a\rb|c|", "3p|Account|Company|a\nb|", "1p|a+b|GBT|x - B1234|", "1P"
+    ]
     df = frame(spark, "audience_id int, audience_name string", enumerate(names))
     found = taxonomy.classify(df, site="a+b").select("company", "gbt_lvl_10_cd", "audience_type")
     assert_rows(found, [("a\rb|c", "", "3P"), ("", "", "3P"), ("", "B1234", "1P"), ("", "", "1P")])
@@ -142,7 +150,9 @@ def test_refresh_job_publishes_the_map_from_its_staging_files(spark, tmp_path):
         {"id": "4"},
         {"id": "4.5", "name": "no whole number"},
     ]
-    pages = [payload(1, "listing", {"Audience": entries}), payload(2, "listing", {}, status_code=500)]
+    pages = [
+        payload(1, "listing", {"Audience": entries}), payload(2, "listing", {}, status_code=500)
+    ]
     stored = [
         {"audience_id": key, "company": company, "update_ts": datetime(2019, month, 1)}
         for key, company, month in [(1, "stale", 1), (1, "Corrected", 2), (8, "gone", 1)]

@@ -50,7 +50,9 @@ def test_records_job_types_fields_and_sets_aside_the_rest(spark, tmp_path):
     assert published_csv(spark, tmp_path, "export").count() == 1
     assert_rows(published_csv(spark, tmp_path, "counts"), [("3", "5")])
     assert_rows(published_csv(spark, tmp_path, "failed_pages"), [("4", "1", None, "invalid JSON")])
-    assert_rows(published_csv(spark, tmp_path, "rejected_records"), [("b", "3", "objective too long")])
+    assert_rows(
+        published_csv(spark, tmp_path, "rejected_records"), [("b", "3", "objective too long")]
+    )
 
 
 def test_history_job_appends_each_sighting_once(spark, tmp_path):
@@ -59,7 +61,9 @@ def test_history_job_appends_each_sighting_once(spark, tmp_path):
         payloads = write_table(tmp_path, "landed_payloads", pages, part=pull)
         for _ in range(2):
             planner.run_planner_history_append(spark, payloads=payloads, output=str(tmp_path))
-    history = appended_table(spark, str(tmp_path), "history", "pull_id bigint, planning_status string")
+    history = appended_table(
+        spark, str(tmp_path), "history", "pull_id bigint, planning_status string"
+    )
     assert_rows(history, [(0, "Draft"), (1, "Confirmed")])
 
 
@@ -89,7 +93,9 @@ def test_page_chains_end_complete_broken_or_in_a_loop(spark, monkeypatch, short_
 
 def test_blocks_of_a_document_drop_its_tail(spark):
     texts = [(1, " a\vb\xa0c\r\nd\fe f"), (2, "one"), (3, None), (4, "")]
-    found = blocks.blocks_per_row(frame(spark, "id int, text string", texts), "id", words("text"), 2)
+    found = blocks.blocks_per_row(
+        frame(spark, "id int, text string", texts), "id", words("text"), 2
+    )
     assert_rows(found, [(1, 0, ["a", "b\xa0c"]), (1, 1, ["d", "e"])])
 
 
@@ -98,7 +104,9 @@ def test_blocks_run_across_rows_but_not_across_groups(spark, many_partitions):
     rows = [(g, at, [100 * at + i for i in range(n)]) for g in lengths for at, n in enumerate(lengths[g])]
     df = frame(spark, "g string, at int, ids array<int>", [*rows, ("a", 99, None)])
     joined = {g: [i for own, _, ids in rows if own == g for i in ids] for g in lengths}
-    expected = [(g, n, ids[4 * n : 4 * n + 4]) for g, ids in joined.items() for n in range(len(ids) // 4)]
+    expected = [
+        (g, n, ids[4 * n : 4 * n + 4]) for g, ids in joined.items() for n in range(len(ids) // 4)
+    ]
     assert_rows(blocks.blocks_across_rows(df, "ids", ["at"], ["g"], 4), expected)
 
 

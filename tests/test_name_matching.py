@@ -28,7 +28,9 @@ MARKET = [
 
 def tables(spark, market=MARKET, master=MASTER):
     companies = [{"idm_comp": key, "company_name": name} for key, name in enumerate(master)]
-    return frame(spark, "market_names", enumerate(market)), frame(spark, "company_master", companies)
+    return frame(spark, "market_names", enumerate(market)), frame(
+        spark, "company_master", companies
+    )
 
 
 def expected_pairs(market=MARKET, master=MASTER):
@@ -50,7 +52,9 @@ def expected_shortlist(pairs, limit):
 
 
 @examples(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("ab é😀B", max_size=12) | st.text("ab ", min_size=60, max_size=72), max_size=4))
+@given(
+    st.lists(st.text("ab é😀B", max_size=12) | st.text("ab ", min_size=60, max_size=72), max_size=4)
+)
 def test_batch_scores_equal_the_definition(texts):
     left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
     _, scores = similarity.score_pairs(texts, list(map(brute_force.form, texts)), left, right, 0)
@@ -93,9 +97,13 @@ def test_blocking_handles_odd_names(spark):
 
 
 def test_each_line_gets_its_best_company_and_revenue(spark):
-    market = frame(spark, "market_names", [(1, "Acme"), (2, "Acme"), (3, None), (4, "Zzz"), (5, "Bolt")])
+    market = frame(
+        spark, "market_names", [(1, "Acme"), (2, "Acme"), (3, None), (4, "Zzz"), (5, "Bolt")]
+    )
     master = [(7, "Acme", "C2"), (3, "Acme", "C1"), (1, "Acme Labs", "C2"), (9, "Bolt", None)]
-    master = frame(spark, "idm_comp bigint, company_name string, gb_gc_cn string, industry string", master)
+    master = frame(
+        spark, "idm_comp bigint, company_name string, gb_gc_cn string, industry string", master
+    )
     lines = frame(spark, "gb_gc_cn string, revenue double", [("C1", 2.5), ("C1", 2.5), (None, 9.0)])
     assert_rows(
         names.best_accounts(market, master, lines),
@@ -110,7 +118,9 @@ def test_each_line_gets_its_best_company_and_revenue(spark):
 
 
 def test_ranking_restarts_from_the_saved_pairs(spark, tmp_path):
-    (tmp_path / "market.csv").write_text('Company Name,Industry\n" Velmóra, ""Steel""",x\n', "utf-8")
+    (tmp_path / "market.csv").write_text(
+        'Company Name,Industry\n" Velmóra, ""Steel""",x\n', "utf-8"
+    )
     (tmp_path / "master.csv").write_text(
         'Geo Level 1,IDM COMP,Company Name,Industry\nN,0,"Velmóra\nSteel",\nS,1,Velmora Steel Ltd,\n',
         "utf-8",
@@ -142,8 +152,9 @@ def respelled(seeds: list[str], copies: int) -> list[str]:
     return made
 
 
-@pytest.mark.parametrize("threshold", [95, 80])
-def test_duplicate_groups_miss_no_link(spark, monkeypatch, threshold):
+@pytest.mark.parametrize("threshold, comparisons", [(95, 1_000), (80, 1_000), (92, 0)])
+def test_duplicate_groups_miss_no_link(spark, monkeypatch, threshold, comparisons):
+    monkeypatch.setattr(near_duplicates, "COMPARISONS_PER_MEMBER", comparisons)
     monkeypatch.setattr(near_duplicates, "SLICE_ROWS", 3)
     seeds = ["Bolt Labs", "Velmora Steel Limited", "Tirran Consulting Partners Pty Ltd"]
     companies = MASTER + respelled(seeds, 30) + respelled([LONG_NAME, LONG_NAME * 4], 6)
@@ -155,7 +166,9 @@ def test_duplicate_groups_miss_no_link(spark, monkeypatch, threshold):
 
 def test_duplicate_groups_of_the_stored_master(spark, tiny_dir):
     master = {r["idm_comp"]: r["company_name"] for r in stored_rows(tiny_dir, "company_master")}
-    assert_rows(names.company_duplicate_groups(spark, tiny_dir), brute_force.duplicate_groups(master))
+    assert_rows(
+        names.company_duplicate_groups(spark, tiny_dir), brute_force.duplicate_groups(master)
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_repeated_edges(spark, many_partitions):

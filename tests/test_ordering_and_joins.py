@@ -19,7 +19,9 @@ def skewed_rows(count=600):
     """Give (group, id, value) rows of which half are in one group and a third share a value."""
     rng = random.Random(1)
     groups = ["hot"] * 3 + ["a", "b", None]
-    return [(rng.choice(groups), key, rng.choice([7, None, rng.randrange(50)])) for key in range(count)]
+    return [
+        (rng.choice(groups), key, rng.choice([7, None, rng.randrange(50)])) for key in range(count)
+    ]
 
 
 def test_running_sum_crosses_ranges_and_keeps_the_null_group(spark):
@@ -38,7 +40,9 @@ def test_running_sum_crosses_ranges_and_keeps_the_null_group(spark):
 
 def test_positions_split_a_frequent_value_by_key(spark):
     rows = skewed_rows()
-    placed = with_position(frame(spark, "g string, id int, v int", rows), [F.asc_nulls_last("v"), "id"])
+    placed = with_position(
+        frame(spark, "g string, id int, v int", rows), [F.asc_nulls_last("v"), "id"]
+    )
     ordered = sorted(rows, key=lambda row: (row[2] is None, row[2], row[1]))
     assert_rows(placed, [(*row, at, len(rows)) for at, row in enumerate(ordered)])
 
@@ -47,7 +51,9 @@ def test_last_known_value_is_carried_over_ranges_without_one(spark):
     rows = [("hot", key, {3: "first", 450: ""}.get(key)) for key in range(500)] + [("z", 9, None)]
     df = frame(spark, "g string, id int, v string", rows)
     carried = with_last_known(df, F.col("v"), ["id"], ["g"], "last").select("g", "id", "last")
-    expected = [("hot", key, "" if key > 450 else "first" if key > 3 else None) for key in range(500)]
+    expected = [
+        ("hot", key, "" if key > 450 else "first" if key > 3 else None) for key in range(500)
+    ]
     assert_rows(carried, [*expected, ("z", 9, None)])
 
 
@@ -97,7 +103,9 @@ def test_lookup_join_gives_the_plain_join(spark, monkeypatch, settings, limit):
     large = frame(spark, "g string, id int, v int", skewed_rows())
     table = frame(spark, "g string, label int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
     for how in ("inner", "left"):
-        assert_rows(joins.lookup_join(large, table, ["g"], how), large.join(table, "g", how).collect())
+        assert_rows(
+            joins.lookup_join(large, table, ["g"], how), large.join(table, "g", how).collect()
+        )
 
 
 def test_salted_join_spreads_a_hot_key(spark, settings):
@@ -111,9 +119,13 @@ def test_salted_join_spreads_a_hot_key(spark, settings):
 
 def test_keyed_changes(spark):
     table = frame(spark, "id int, name string, note string", [(1, "a", None), (2, "b", "x")])
-    changes = frame(spark, "id int, name string, at int", [(1, "old", 1), (1, None, 2), (9, "z", 1)])
+    changes = frame(
+        spark, "id int, name string, at int", [(1, "old", 1), (1, None, 2), (9, "z", 1)]
+    )
     latest = latest_per_key(changes, ["id"], ["at"]).drop("at")
-    assert_rows(update_by_key(table, latest, "id", "hit"), [(1, None, None, True), (2, "b", "x", False)])
+    assert_rows(
+        update_by_key(table, latest, "id", "hit"), [(1, None, None, True), (2, "b", "x", False)]
+    )
     assert_rows(keys_not_found(table, changes, "id"), [(9,)])
 
 

@@ -9,7 +9,9 @@ from tallyard import catalog
 from tests.support import assert_matches_sql
 
 REPORTS = catalog.reports()
-STATED = sorted({path.stem for path in Path(tallyard.__file__).parent.rglob("*.sql")} & set(REPORTS))
+STATED = sorted(
+    {path.stem for path in Path(tallyard.__file__).parent.rglob("*.sql")} & set(REPORTS)
+)
 
 
 @pytest.mark.parametrize("name", STATED)

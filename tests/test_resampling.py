@@ -16,7 +16,9 @@ POINTS = "id bigint, vector array<double>"
 
 
 def vectors(data_dir: str, is_fraud: int) -> dict[int, list[float]]:
-    rows = [row for row in stored_rows(data_dir, "card_transactions") if row["is_fraud"] == is_fraud]
+    rows = [
+        row for row in stored_rows(data_dir, "card_transactions") if row["is_fraud"] == is_fraud
+    ]
     return {row["txn_id"]: [row[name] for name in datasets.FEATURES] for row in rows}
 
 
@@ -91,8 +93,12 @@ def test_too_few_minority_rows_are_refused(spark):
 def test_undersampling_keeps_all_frauds_and_a_tenth_of_the_rest(spark, data_dir):
     frauds, normals = vectors(data_dir, 1), vectors(data_dir, 0)
     rows = datasets.fraud_undersample(spark, data_dir).collect()
-    assert Counter(row.is_fraud for row in rows) == {1: len(frauds), 0: math.ceil(len(normals) / 10)}
-    assert all((frauds if row.is_fraud else normals).pop(row.txn_id) == row.features for row in rows)
+    assert Counter(row.is_fraud for row in rows) == {
+        1: len(frauds), 0: math.ceil(len(normals) / 10)
+    }
+    assert all(
+        (frauds if row.is_fraud else normals).pop(row.txn_id) == row.features for row in rows
+    )
 
 
 def test_split_favours_no_class_even_after_undersampling(spark, data_root):
@@ -100,7 +106,9 @@ def test_split_favours_no_class_even_after_undersampling(spark, data_root):
     whole = datasets.fraud_train_test_split(spark, data_dir)
     for split in (whole, datasets.with_split(datasets.fraud_undersample(spark, data_dir))):
         sizes = {row[:2]: row[2] for row in split.groupBy("is_fraud", "split").count().collect()}
-        assert sizes[0, "test"] + sizes[1, "test"] == math.ceil(Fraction(3, 10) * sum(sizes.values()))
+        assert sizes[0, "test"] + sizes[1, "test"] == math.ceil(
+            Fraction(3, 10) * sum(sizes.values())
+        )
         frauds = sizes[1, "test"] + sizes[1, "train"]
         assert abs(sizes[1, "test"] - 0.3 * frauds) <= 2 * math.sqrt(frauds) + 1
 
@@ -111,8 +119,12 @@ def test_sampling_jobs_publish_their_rows_and_counts(spark, tiny_dir, tmp_path):
 
     datasets.run_fraud_train_test_split(spark, **paths)
     sets = {name: current_table(spark, str(tmp_path), name) for name in ("train", "test")}
-    assert_rows(published_csv(spark, tmp_path, "sizes"), [(n, str(s.count())) for n, s in sets.items()])
-    assert_rows(sets["train"].union(sets["test"]), spark.read.parquet(paths["transactions"]).collect())
+    assert_rows(
+        published_csv(spark, tmp_path, "sizes"), [(n, str(s.count())) for n, s in sets.items()]
+    )
+    assert_rows(
+        sets["train"].union(sets["test"]), spark.read.parquet(paths["transactions"]).collect()
+    )
 
     datasets.run_fraud_undersample(spark, **paths)
     counts = [("0", str(math.ceil(normals / 10))), ("1", str(frauds))]

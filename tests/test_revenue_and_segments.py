@@ -25,11 +25,15 @@ def lines_of(file: dict) -> list[tuple]:
     rows = []
     for number, cells in enumerate(csv.reader(lines, delimiter=separator), 2):
         if set(header) >= set(reports.HEADINGS) and 0 < len(cells) <= len(header):
-            *texts, year, month, revenue = (dict(zip(header, cells)).get(h, "") for h in reports.HEADINGS)
+            *texts, year, month, revenue = (
+                dict(zip(header, cells)).get(h, "") for h in reports.HEADINGS
+            )
             has_date = re.fullmatch(r"\d{4} \d{1,2}", f"{year} {month}") and 1 <= int(month) <= 12
             day = date(int(year), int(month), 28) if has_date else None
             amount = float(revenue) if re.fullmatch(r"-?\d+(\.\d+)?", revenue) else None
-            rows.append((file["payload_id"], number, *[text or None for text in texts], day, amount))
+            rows.append(
+                (file["payload_id"], number, *[text or None for text in texts], day, amount)
+            )
     return rows
 
 
@@ -51,10 +55,14 @@ def test_file_load_quarantines_and_loads_no_file_twice(spark, tmp_path):
     ]
     payloads = write_table(tmp_path, "landed_payloads", files[:1] + files[:2])
     reports.run_revenue_file_load(spark, payloads=payloads, output=str(tmp_path))
-    assert_rows(published_csv(spark, tmp_path, "quarantined_lines"), [("1", "a.csv", "6", "D,,,,,,,")])
+    assert_rows(
+        published_csv(spark, tmp_path, "quarantined_lines"), [("1", "a.csv", "6", "D,,,,,,,")]
+    )
     lacking = "GEO_LEVEL_2 BUSINESS_UNIT"
     assert_rows(published_csv(spark, tmp_path, "incomplete_files"), [("2", None, lacking)])
-    rejects = [(1, "a.csv", 6, "too many cells", "D,,,,,,,"), (2, None, 1, "missing columns", lacking)]
+    rejects = [
+        (1, "a.csv", 6, "too many cells", "D,,,,,,,"), (2, None, 1, "missing columns", lacking)
+    ]
     assert_rows(reports.revenue_file_rejects(spark, str(tmp_path)), rejects)
 
     write_table(tmp_path, "landed_payloads", files, part=1)
@@ -88,7 +96,9 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
 
 def test_approximate_scores_are_ordered_and_even(spark, data_dir):
     rows = rfm.rfm_segments_approx(spark, data_dir).collect()
-    assert_rows([row[:4] for row in rows], [row[:4] for row in rfm.rfm_segments(spark, data_dir).collect()])
+    assert_rows(
+        [row[:4] for row in rows], [row[:4] for row in rfm.rfm_segments(spark, data_dir).collect()]
+    )
     for score, measure, sign in (("r", "recency", -1), ("f", "frequency", 1), ("m", "monetary", 1)):
         scores = [own for _, own in sorted((sign * row[measure], row[score]) for row in rows)]
         assert scores == sorted(scores)
@@ -144,7 +154,9 @@ def test_built_in_likelihoods_sum_to_one_per_feature_and_segment():
 
 def test_scoring_job_reads_bought_headings_and_stops_at_missing_ones(spark, tiny_dir, tmp_path):
     table = load(spark, tiny_dir, "firmographics")
-    bought = table.withColumnsRenamed({"revenue_us_dollars": "Revenue (US Dollars)", "duns": "DUNS"})
+    bought = table.withColumnsRenamed(
+        {"revenue_us_dollars": "Revenue (US Dollars)", "duns": "DUNS"}
+    )
     write_csv(bought, str(tmp_path / "whole"))
     write_csv(bought.drop("DUNS", "year_started"), str(tmp_path / "short"))
     output = tmp_path / "out"

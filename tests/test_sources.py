@@ -31,13 +31,17 @@ def test_escaped_tsv_round_trip_is_exact(spark, tmp_path):
 def test_csv_round_trip_keeps_null_and_empty_text_apart(spark, tmp_path):
     rows = [(text, key) for key, text in enumerate(AWKWARD)]
     files.write_csv(frame(spark, "text string, key int", rows), str(tmp_path / "csv"))
-    assert_rows(files.read_csv(spark, str(tmp_path / "csv"), "text string, key int", multiline=True), rows)
+    assert_rows(
+        files.read_csv(spark, str(tmp_path / "csv"), "text string, key int", multiline=True), rows
+    )
 
 
 def test_csv_columns_are_matched_by_name_and_missing_ones_are_all_named(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes("Note,Revenue (US Dollars),Area/Name\nx,12,Lumé\ny,junk,\n".encode("latin-1"))
-    df = files.read_csv(spark, str(path), "area_name string, revenue_us_dollars int", encoding="ISO-8859-1")
+    df = files.read_csv(
+        spark, str(path), "area_name string, revenue_us_dollars int", encoding="ISO-8859-1"
+    )
     assert_rows(df, [("Lumé", 12), (None, None)])
     with pytest.raises(MissingColumnsError, match="duns, year_started"):
         files.read_csv(spark, str(path), "duns bigint, note string, year_started int")
@@ -47,7 +51,9 @@ def test_whole_texts_are_named_relative_to_their_folder(spark, tmp_path):
     folder = tmp_path / "my texts+"
     (folder / "validation").mkdir(parents=True)
     (folder / "validation" / "a b%.txt").write_bytes(b"one\r\n\r\ntwo")
-    assert_rows(files.read_whole_texts(spark, str(folder)), [("validation/a b%.txt", "one\r\n\r\ntwo")])
+    assert_rows(
+        files.read_whole_texts(spark, str(folder)), [("validation/a b%.txt", "one\r\n\r\ntwo")]
+    )
 
 
 def test_only_whole_valid_json_with_status_200_is_a_reply(spark):
@@ -76,7 +82,9 @@ def test_times_do_not_depend_on_the_session_zone(spark, settings):
     clock = F.lit("2019-03-10 02:30:00").cast("timestamp_ntz")
     texts = ["2019-03-10T02:30:00.000Z", "2019-03-10T02:30:00", "2019-03-10T04:30:00+02:00"]
     instants = [dates.utc_instant(clock), *[dates.parse_instant(F.lit(text)) for text in texts]]
-    row = spark.range(1).select(*map(F.unix_seconds, instants), dates.utc_clock(instants[0]) == clock)
+    row = spark.range(1).select(
+        *map(F.unix_seconds, instants), dates.utc_clock(instants[0]) == clock
+    )
     assert_rows(row, [(*[1552185000] * 4, True)])
     unreadable = [dates.parse_instant(F.lit(text)) for text in ("", "12:00", "2019-13-01", "soon")]
     assert_rows(spark.range(1).select(*unreadable), [(None,) * 4])
@@ -133,7 +141,9 @@ def test_database_table_is_replaced_extended_and_read_in_ranges(spark, tmp_path,
 
 
 def test_failed_database_load_keeps_the_old_rows(spark, jdbc_url):
-    database.replace_table(frame(spark, "CODE string", [("1P",)]), jdbc_url, "t", widths={"CODE": 2})
+    database.replace_table(
+        frame(spark, "CODE string", [("1P",)]), jdbc_url, "t", widths={"CODE": 2}
+    )
     with pytest.raises(Exception, match="truncation"):
         database.replace_table(frame(spark, "CODE string", [("too long",)]), jdbc_url, "t")
     assert_rows(database.read_query(spark, jdbc_url, "SELECT * FROM t"), [("1P",)])

@@ -141,7 +141,9 @@ def test_unsupported_tests_give_only_their_counts(spark, yes, no):
 
 
 def test_attendance_job_applies_the_significance_level(spark, tmp_path):
-    lines = ["Qtr4 Revenue,ATTENDED?,Qtr3 Revenue", "4,YES,1", ",YES,7", "1,NO,", "3,NO,x", "9,no,9"]
+    lines = [
+        "Qtr4 Revenue,ATTENDED?,Qtr3 Revenue", "4,YES,1", ",YES,7", "1,NO,", "3,NO,x", "9,no,9"
+    ]
     (tmp_path / "extract.csv").write_text("\n".join(lines))
     attendance.run_attendance_t_test(
         spark, extract=str(tmp_path / "extract.csv"), output=str(tmp_path), alpha=0.1
@@ -170,7 +172,9 @@ def test_merged_density_is_within_a_percent_of_the_true_one(spark, data_dir):
         values, curve = customers[measure].to_numpy(float), curves[curves.measure == measure]
         h = values.std(ddof=1) * len(values) ** -0.2
         x = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 100)
-        true = np.exp(-(((x[:, None] - values) / h) ** 2) / 2).mean(1) / (h * math.sqrt(2 * math.pi))
+        true = np.exp(-(((x[:, None] - values) / h) ** 2) / 2).mean(1) / (
+            h * math.sqrt(2 * math.pi)
+        )
         assert curve.x.tolist() == pytest.approx(x)
         assert curve.density.tolist() == pytest.approx(true, abs=0.01 * true.max())
 
@@ -202,7 +206,9 @@ def test_charts_of_constant_and_tiny_groups(spark):
     )
     boxes = [("flat", 2, 2.0, 2.0, 2.0, 2.0, 2.0, 0), ("tail", 4, 0.0, 0.0, 0.0, 25.0, 25.0, 1)]
     assert_rows(charts.box_summary(df, "x", ["g"]), boxes)
-    assert_rows(charts.density_curve(df, "x", ["g"], margin=2).groupBy("g").count(), [("tail", 100)])
+    assert_rows(
+        charts.density_curve(df, "x", ["g"], margin=2).groupBy("g").count(), [("tail", 100)]
+    )
 
 
 def test_reports_cover_classes_that_are_never_predicted_or_never_true(spark):
@@ -223,7 +229,9 @@ def test_reports_cover_classes_that_are_never_predicted_or_never_true(spark):
 
 
 def test_roc_area_counts_a_tie_as_half_and_needs_both_classes(spark):
-    df = frame(spark, "y int, p int, s double", [(1, 1, 0.9), (1, 0, 0.4), (0, 0, 0.4), (0, 0, 0.1)])
+    df = frame(
+        spark, "y int, p int, s double", [(1, 1, 0.9), (1, 0, 0.4), (0, 0, 0.4), (0, 0, 0.1)]
+    )
     both = (1, 0, 1, 2, 0.75, 1.0, 0.5, 2 / 3, 0.75, 0.875)
     assert_rows(metrics.scored_metrics(df, "y", "p", "s"), [both])
     only_normal = (0, 0, 0, 2, 1.0, 0.0, 0.0, 0.0, None, None)

@@ -53,7 +53,9 @@ def test_monthly_uniques_survive_a_stop(deliver_and_interrupt, tiny_dir):
 
 
 def test_listing_upserts_survive_a_stop(deliver_and_interrupt, tiny_dir):
-    table = deliver_and_interrupt(audiences.run_stream_audience_upsert, "payloads", "landed_payloads")
+    table = deliver_and_interrupt(
+        audiences.run_stream_audience_upsert, "payloads", "landed_payloads"
+    )
     assert_matches_sql(table, "stream_audience_upsert", tiny_dir)
 
 
@@ -84,8 +86,12 @@ def test_late_credit_removes_a_customer_and_a_new_month_ages_the_others(spark, t
     def line(customer: str, month: str, revenue: str) -> dict:
         return dict(gb_gc_cn=customer, rev_year="2019", rev_month=month, revenue=Decimal(revenue))
 
-    lines = write_table(tmp_path, "revenue_lines", [line("A", "1", "10000"), line("B", "1", "20000")])
-    run = partial(customers.run_stream_rfm_measures, spark, lines=lines, output=str(tmp_path / "out"))
+    lines = write_table(
+        tmp_path, "revenue_lines", [line("A", "1", "10000"), line("B", "1", "20000")]
+    )
+    run = partial(
+        customers.run_stream_rfm_measures, spark, lines=lines, output=str(tmp_path / "out")
+    )
     assert_rows(run(), [("A", 0, 1, 10000.0), ("B", 0, 1, 20000.0)])
     write_table(tmp_path, "revenue_lines", [line("A", "01", "-0.01"), line("C", "2", "5")], part=1)
     assert_rows(run(), [("B", 31, 1, 20000.0)])
@@ -97,7 +103,9 @@ def test_edited_record_leaves_its_former_status(spark, tmp_path):
         page = {"payload_id": day, "feed": "planner", "fetched_ts": datetime(2022, 1, day)}
         page |= {"status_code": 200, "body": json.dumps({"records": [record]})}
         payloads = write_table(tmp_path, "landed_payloads", [page], part=day)
-        return planner.run_stream_planner_budget(spark, payloads=payloads, output=str(tmp_path / "o"))
+        return planner.run_stream_planner_budget(
+            spark, payloads=payloads, output=str(tmp_path / "o")
+        )
 
     assert_rows(deliver(2, "Draft", 10), [("Draft", 1, 10)])
     assert_rows(deliver(3, "Confirmed", 12), [("Confirmed", 1, 12)])
@@ -138,7 +146,9 @@ def test_upsert_table_reads_from_its_snapshot_and_ignores_unfinished_writes(
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"])
     assert table.read().count() == 0
-    for batch_id, rows in [(0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "b")]), (2, [(3, "c")])]:
+    for batch_id, rows in [
+        (0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "b")]), (2, [(3, "c")])
+    ]:
         assert_rows(table.upsert(frame(spark, table.schema, rows), batch_id), rows)
     unfinished = tmp_path / f"{3:012d}-changes"
     unfinished.mkdir()
