@@ -16,6 +16,7 @@ from tallyard import catalog
 from tallyard.operators.columns import MissingColumnsError
 from tallyard.session import build_session
 from tallyard.sources.releases import publish
+from tallyard.sources.scratch import temporary_tables
 
 
 def _report(spark: SparkSession, *, name: str, data_dir: str, output: str | None) -> None:
@@ -79,7 +80,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyard").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        job(build_session(), **options)
+        with temporary_tables(spark):
+            job(spark, **options)
     except MissingColumnsError as error:
         parser.exit(1, f"{error}\n")

@@ -1,13 +1,16 @@
 """Joins for a large side on which a single key may hold much of the table."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallyard.sources.scratch import pin, pin_measured
 
-BROADCAST_BYTES = 64 * 2**20
+# A table this small is broadcast whatever the session's threshold; it is no larger than a task.
+TINY_BYTES = 64 * 2**10
 # A key counts as hot from this share of the rows, so there are at most 200 of them.
 HOT_SHARE = 0.005
 MAX_SALTS = 1024
@@ -32,17 +35,34 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Give the most bytes that may be broadcast, by ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return max(int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit), TINY_BYTES)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Measure a row in memory: a word per field and one for null flags, plus what varies."""
+    size = F.lit(8 * (1 + len(df.columns)))
+    for field in df.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(df[field.name]))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            # An element takes a word in memory and at least two characters as JSON.
+            size += 4 * F.zeroifnull(F.octet_length(F.to_json(df[field.name])))
+    return size
+
+
 class Lookup:
     """A table that is computed and measured once, to be joined to large tables.
 
-    It is broadcast if it proves to be small, so that the large side is not shuffled at all, and
-    goes through :func:`salted_join` otherwise.
+    It is broadcast if it proves to be within :func:`broadcast_limit`, so that the large side is
+    not shuffled at all, and goes through :func:`salted_join` otherwise.
     """
 
     def __init__(self, table: DataFrame):
-        # A row's JSON text is a simple, generous measure of its size for every column type.
-        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-        self.table, measured = pin_measured(table, size=size)
+        self.table, measured = pin_measured(table, size=F.sum(_row_bytes(table)))
         self.size = measured["size"] or 0
 
     def join_to(
@@ -52,7 +72,7 @@ class Lookup:
 
         Salting reads ``large`` twice, so one that is ``costly`` to compute is stored first.
         """
-        if self.size <= BROADCAST_BYTES:
+        if self.size <= broadcast_limit(large.sparkSession):
             return large.join(F.broadcast(self.table), list(on), how)
         return salted_join(pin(large) if costly else large, self.table, on, how)
 

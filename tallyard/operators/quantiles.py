@@ -6,16 +6,16 @@ operators count equal values first and rank the counts range by range instead.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyard.operators.columns import melt
 from tallyard.operators.ordering import with_position, with_running_sum
-from tallyard.operators.sampling import bounded_sample
+from tallyard.operators.sampling import uniform
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# With this many rows, the standard error of a quarter's share is below 0.14 percentage points.
-SAMPLE_ROWS = 100_000
+# With this many rows, the standard error of a quarter's share is below 0.2 percentage points.
+SAMPLE_ROWS = 50_000
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -71,26 +71,17 @@ class QuartileCuts:
     def exact(cls, df: DataFrame, measures: Sequence[str], key: str) -> "QuartileCuts":
         """Rank all rows by each measure and then by their unique ``key``."""
         ranked = with_position(melt(df, measures, [key]), ["value", key], ["column_name"])
-        return cls._from_positions(ranked, measures, key)
-
-    @classmethod
-    def estimated(cls, df: DataFrame, measures: Sequence[str], key: str) -> "QuartileCuts":
-        """Rank a repeatable sample of bounded size, which spares sorting the table."""
-        sample = bounded_sample(df, [key], df.count(), SAMPLE_ROWS)
-        measure = Window.partitionBy("column_name")
-        position = F.row_number().over(measure.orderBy("value", key)) - 1
-        ranked = melt(sample, measures, [key]).withColumns(
-            {"position": position, "total": F.count("*").over(measure)}
-        )
-        return cls._from_positions(ranked, measures, key)
-
-    @classmethod
-    def _from_positions(cls, ranked: DataFrame, measures: Sequence[str], key: str):
         ends = F.array(*[F.floor((F.col("total") - 1) * p) for p in QUARTILES.values()])
         found = ranked.withColumn("end", F.explode(ends)).where(F.col("position") == F.col("end"))
         rows = found.select("column_name", "value", key).collect()
         return cls({name: [r for r in rows if r.column_name == name] for name in measures}, key)
 
+    @classmethod
+    def estimated(cls, df: DataFrame, measures: Sequence[str], key: str) -> "QuartileCuts":
+        """Rank a repeatable sample of about ``SAMPLE_ROWS``, which spares sorting the table."""
+        is_sampled = uniform([key], 0, "quartiles") * df.count() < SAMPLE_ROWS
+        return cls.exact(df.where(is_sampled), measures, key)
+
     def score(self, measure: str, *, split_ties: bool) -> Column:
         """Score from 1 for the lowest quarter to 4 for the highest.
 

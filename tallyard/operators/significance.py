@@ -190,26 +190,26 @@ def k_squared_test(df: DataFrame, column: str, alpha: float = ALPHA) -> DataFram
 
 
 def anderson_darling(df: DataFrame, column: str) -> DataFrame:
-    """Test the whole ordered sample for normality, with a row per significance level."""
-    values = df.select(F.col(column).cast("double").alias("value")).dropna()
-    count, mean, deviation = values.agg(F.count("*"), F.avg("value"), F.stddev("value")).first()
-    statistic = critical = F.lit(None).cast("double")
-    if count >= 4 and deviation > 0:
-        z, weight = (F.col("value") - mean) / deviation, F.col("weight")
-        # The mean of (2i - 1) / n over the positions i that a run of equal values takes.
-        share = (2 * F.col("before") + weight) / count
-        term = -weight * (1 + share * log_normal_tail(-z) + (2 - share) * log_normal_tail(z))
-        terms = ranked_values(values, "value", []).select(term.alias("term"))
-        statistic = F.lit(terms.agg(F.sum("term")).first()[0])
-        critical = round_half_even(F.col("limit") / (1 + 4 / count - 25 / count**2), 3)
-    limits = F.map_from_arrays(
-        F.lit(list(ANDERSON_DARLING_LIMITS)), F.lit(list(ANDERSON_DARLING_LIMITS.values()))
+    """Test the whole ordered sample for normality, with a row per significance level.
+
+    This takes 4 values that are not all equal.
+    """
+    mean, deviation = df.agg(F.avg(column), F.stddev_samp(column)).first()
+    z, weight = F.try_divide(F.col("value") - mean, F.lit(deviation)), F.col("weight")
+    # The mean of (2i - 1) / n over the positions i that a run of equal values takes.
+    share = (2 * F.col("before") + weight) / F.col("n")
+    term = -weight * (1 + share * log_normal_tail(-z) + (2 - share) * log_normal_tail(z))
+    totals = ranked_values(df, column, []).withColumn("term", term).agg(
+        F.zeroifnull(F.sum(weight)).alias("n"), F.when(
+            F.sum(weight) >= 4, F.sum("term")
+        ).alias("a2")
     )
-    levels = df.sparkSession.range(1, numPartitions=1)
-    return levels.select(F.explode(limits).alias("significance_pct", "limit")).select(
-        "significance_pct",
-        F.lit(count).cast("bigint").alias("n"),
-        statistic.alias("a2"),
-        critical.alias("critical_value"),
-        (statistic < critical).alias("gaussian"),
+
+    limits = F.create_map(*[F.lit(x) for level in ANDERSON_DARLING_LIMITS.items() for x in level])
+    n, a2 = F.col("n"), F.col("a2")
+    critical = F.when(a2.isNotNull(), round_half_even(F.col("limit") / (1 + 4 / n - 25 / n**2), 3))
+    return totals.select("*", F.explode(limits).alias("significance_pct", "limit")).select(
+        "significance_pct", n, a2, critical.alias(
+            "critical_value"
+        ), (a2 < critical).alias("gaussian")
     )

@@ -11,7 +11,7 @@ from tallyard.functions.dates import report_date
 from tallyard.functions.text import number_like
 from tallyard.operators.keyed import rows_not_listed
 from tallyard.sources import delimited
-from tallyard.sources.files import files_by_header, read_csv
+from tallyard.sources.files import EXTRA_CELL, files_by_header, read_csv
 from tallyard.sources.releases import appended_table, publish
 from tallyard.sources.replies import delivered_files
 from tallyard.sources.scratch import pin
@@ -40,15 +40,16 @@ def read_reports(
     """Read exported reports as ``columns`` of ``revenue_lines``.
 
     Files may be comma- or tab-separated and order their columns differently; spaces in headings
-    are ignored.
+    are ignored. ``has_extra_cells`` marks the lines that are longer than their header.
     """
     declared = StructType.fromDDL(SCHEMAS["revenue_lines"])
-    schema = StructType([declared[name] for name in columns]).toDDL()
+    schema = StructType([declared[name] for name in columns]).add(EXTRA_CELL, "string").toDDL()
     layouts = []
     for header, files in files_by_header(spark, path).items():
         separator = "\t" if "\t" in header else ","
         layouts.append(read_csv(spark, files, schema, separator=separator, rename=_column_for))
-    return reduce(DataFrame.unionByName, layouts)
+    lines = reduce(DataFrame.unionByName, layouts)
+    return lines.select(*columns, F.col(EXTRA_CELL).isNotNull().alias("has_extra_cells"))
 
 
 def incomplete_files(files: DataFrame) -> DataFrame:

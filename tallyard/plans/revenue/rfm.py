@@ -17,7 +17,7 @@ from tallyard.operators.columns import melt
 from tallyard.operators.quantiles import QuartileCuts
 from tallyard.plans.revenue.reports import read_reports
 from tallyard.sources.releases import publish
-from tallyard.sources.scratch import pin_measured
+from tallyard.sources.scratch import pin, pin_measured
 from tallyard.sources.tables import load
 
 MONTHLY_FLOOR = Decimal(10_000)
@@ -183,11 +183,14 @@ def run_rfm_segments(
 ) -> None:
     """Segment the customers of comma- or tab-separated revenue reports.
 
-    Publishes the table ``customers`` and the reports ``levels`` and ``unusable_lines``.
+    Publishes the table ``customers`` and the reports ``levels``, ``malformed_lines`` and
+    ``unusable_lines``.
     """
-    lines = read_reports(spark, reports, ["gb_gc_cn", "rev_year", "rev_month", "revenue"])
+    read = pin(read_reports(spark, reports, ["gb_gc_cn", "rev_year", "rev_month", "revenue"]))
+    lines = read.where(~F.col("has_extra_cells")).drop("has_extra_cells")
     segments = segment_customers(customer_measures(lines, floor, offset_days))
     with publish(spark, output) as release:
         release.table("customers", with_double_money(segments))
         release.csv("levels", summarize_levels(segments))
+        release.csv("malformed_lines", read.where("has_extra_cells").select(*lines.columns))
         release.csv("unusable_lines", unusable_lines(lines))

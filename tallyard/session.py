@@ -4,20 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(
     name: str = "tallyard", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The master and all sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    """Start or join a session; the ``DEFAULTS`` apply only where nothing else has been set."""
+    spark = SparkSession.builder.appName(name).config(map=STARTUP | (settings or {})).getOrCreate()
+    for setting, value in DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

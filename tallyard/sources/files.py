@@ -11,6 +11,8 @@ from tallyard.operators.columns import conform, snake_case
 from tallyard.operators.keyed import latest_per_key
 from tallyard.sources import folders
 
+EXTRA_CELL = "extra_cell"
+
 # Quotes are doubled inside a quoted cell, and white space in a cell is data.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no cell holds, an empty cell is null but a quoted one is empty text.
@@ -50,11 +52,16 @@ def read_csv(
     ``rename`` turns a heading into a column name. Other columns are ignored, a missing one stops
     the read unless it is ``optional``, and a cell that does not fit its type becomes null. All
     files must have the same header. ``multiline`` allows line breaks in quoted cells, at the price
-    of one task per file.
+    of one task per file. A column named ``EXTRA_CELL`` in the schema gets the first cell beyond
+    the header's width, by which malformed lines can be told.
     """
     options = _CSV_IN | {"sep": separator, "encoding": encoding, "multiLine": multiline}
     cells = spark.read.options(**options, enforceSchema=False).csv(path)
-    return conform(cells.toDF(*map(rename, cells.columns)), schema, optional)
+    names = [rename(heading.removeprefix("\ufeff")) for heading in cells.columns]
+    if EXTRA_CELL in StructType.fromDDL(schema).names:
+        names.append(EXTRA_CELL)
+        cells = spark.read.options(**options).csv(path, _text_schema(names))
+    return conform(cells.toDF(*names), schema, optional)
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:

@@ -28,6 +28,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its contents, if it is there."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.delete(resolved, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, resolved = _resolve(spark, path)

@@ -7,11 +7,17 @@ table also gives the optimizer its true size and lets later steps read only the
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.sources import folders
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+# The randomly named folders that this process has made, oldest first.
+_made: list[str] = []
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -33,7 +39,23 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name a folder that does not exist yet, below one folder per Spark application."""
     application = spark.sparkContext.applicationId
-    return f"{checkpoint_folder(spark)}/tallyard-{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_folder(spark)}/tallyard-{application}/{label}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process made inside the block.
+
+    DataFrames that were built inside the block cannot be used after it.
+    """
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            folders.remove_tree(spark, _made.pop())
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

@@ -5,21 +5,24 @@ from pathlib import Path
 
 import pytest
 
+from tallyard.operators import joins
 from tallyard.session import build_session
+from tallyard.sources import scratch
+from tests.support import assert_scalable
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tallyard-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -42,6 +45,18 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(autouse=True)
+def checked_plans(monkeypatch):
+    """Check the plan of every intermediate table that a test causes."""
+    store = scratch.store
+
+    def check_and_store(df, path):
+        assert_scalable(df)
+        return store(df, path)
+
+    monkeypatch.setattr(scratch, "store", check_and_store)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -56,6 +71,14 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch, settings):
+    """Run a test as it is, and again as if no table were small enough to broadcast."""
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "TINY_BYTES", -1)
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def many_partitions(settings):
     """Keep small shuffles apart, so that a few rows cross partitions as a large table would."""

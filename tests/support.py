@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import json
 import math
+import re
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -60,6 +63,19 @@ def published_csv(spark: SparkSession, output: Path, name: str, separator: str =
     return spark.read.csv(path, header=True, sep=separator, escape='"', multiLine=True)
 
 
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable(df: DataFrame) -> None:
+    """Fail on a cross join, a row-at-a-time Python function or a window over a whole table."""
+    plan = plan_of(df)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan), plan
+
+
 def run_sql(statement: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
@@ -81,8 +97,10 @@ def _close(left, right, tolerance: float) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """Compare as multisets of rows, allowing doubles a relative ``tolerance``."""
-    found = actual.collect() if isinstance(actual, DataFrame) else actual
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
+    if isinstance(actual, DataFrame):
+        assert_scalable(actual)
+        actual = actual.collect()
+    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for left, right in zip(found, wanted):
         same = len(left) == len(right) and all(
             _close(*pair, tolerance) for pair in zip(left, right)

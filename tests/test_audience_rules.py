@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators import joins
 from tallyard.operators.rules import matching_since, rule_wires
 from tallyard.plans.audiences import membership, sketches, taxonomy
 from tallyard.sources.releases import current_path, current_table
@@ -45,8 +44,9 @@ def odd_case():
     rules += [None, "", "{}", rule(), rule(leaf(1))[:-3], rule(*deep)]
     rules += [rule(leaf(0), *[leaf(at % 7, ("AND", "OR")[at % 3 == 0]) for at in range(150)])]
     audiences = [{"audience_id": key, "rule_json": text} for key, text in enumerate(rules)]
+    new_year = datetime(2019, 1, 1)
     hits = [
-        {"profile_id": who, "behavior_id": behavior, "hit_ts": datetime(2019, 1, 1) + timedelta(day)}
+        {"profile_id": who, "behavior_id": behavior, "hit_ts": new_year + timedelta(day)}
         for who in range(128)
         for behavior in range(7)
         for day in rng.sample(range(99), 2)
@@ -74,9 +74,7 @@ def test_operators_apply_left_to_right(spark):
     assert_rows(membership.members(audiences, hits), [(5, 11)])
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
-def test_members_of_odd_rules_equal_brute_force(spark, monkeypatch, odd_case, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+def test_members_of_odd_rules_equal_brute_force(spark, either_join, odd_case):
     audiences, hits = odd_case
     found = membership.members(
         frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)

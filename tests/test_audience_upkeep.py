@@ -108,7 +108,10 @@ def test_create_job_makes_each_audience_once(spark, tmp_path, paths):
 def test_created_rules_require_all_behaviors_in_order(spark, data_dir):
     def rule(ids: list[int]) -> str:
         items = [
-            {"operator": "AND" if at else None, "complexAudienceBehavior": {"behavior": {"id": str(i)}}}
+            {
+                "operator": "AND" if at else None,
+                "complexAudienceBehavior": {"behavior": {"id": str(i)}},
+            }
             for at, i in enumerate(ids)
         ]
         return json.dumps({"component": items}, separators=(",", ":"))

@@ -101,7 +101,11 @@ def test_blocks_of_a_document_drop_its_tail(spark):
 
 def test_blocks_run_across_rows_but_not_across_groups(spark, many_partitions):
     lengths = {"a": [0, 1, 9, 2, 4, 0, 3, 1, 1], "b": [3], "c": [4]}
-    rows = [(g, at, [100 * at + i for i in range(n)]) for g in lengths for at, n in enumerate(lengths[g])]
+    rows = [
+        (g, at, [100 * at + i for i in range(n)])
+        for g in lengths
+        for at, n in enumerate(lengths[g])
+    ]
     df = frame(spark, "g string, at int, ids array<int>", [*rows, ("a", 99, None)])
     joined = {g: [i for own, _, ids in rows if own == g for i in ids] for g in lengths}
     expected = [

@@ -16,9 +16,10 @@ from tests.support import assert_rows, frame, published_csv, stored_rows
 # All company names here are made up for the test.
 LONG_NAME = "Orlane Joint Venture for Foods, Timber, Engineering, Cement, Freight and Textiles"
 MASTER = [
-    "Velmora Steel Ltd", "Velmora Steel Ltd", "VELMORA STEEL", "Steel Velmora Ltd.", "Velmóra Steel",
-    "Velmora Velmora Steel", "Bank", "Tirran Bank Group", "森谷峰泉 物流", "森谷峰 物流", "𝒜cme 😀 Labs",
-    "???", "", None, " ", LONG_NAME, LONG_NAME.replace("Timber", "Timbre"), "A_1 Tools²",
+    "Velmora Steel Ltd", "Velmora Steel Ltd", "VELMORA STEEL", "Steel Velmora Ltd.",
+    "Velmóra Steel", "Velmora Velmora Steel", "Bank", "Tirran Bank Group", "森谷峰泉 物流",
+    "森谷峰 物流", "𝒜cme 😀 Labs", "???", "", None, " ", "A_1 Tools²",
+    LONG_NAME, LONG_NAME.replace("Timber", "Timbre"),
 ]
 MARKET = [
     "Velmora Steel", "Velmora Steel", "bank", "Bank", "森谷峰泉", "𝒜cme Labs", "???", "", None,
@@ -122,7 +123,8 @@ def test_ranking_restarts_from_the_saved_pairs(spark, tmp_path):
         'Company Name,Industry\n" Velmóra, ""Steel""",x\n', "utf-8"
     )
     (tmp_path / "master.csv").write_text(
-        'Geo Level 1,IDM COMP,Company Name,Industry\nN,0,"Velmóra\nSteel",\nS,1,Velmora Steel Ltd,\n',
+        'Geo Level 1,IDM COMP,Company Name,Industry\n'
+        'N,0,"Velmóra\nSteel",\nS,1,Velmora Steel Ltd,\n',
         "utf-8",
     )
     lists = {name: str(tmp_path / f"{name}.csv") for name in ("market", "master")}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.operators import joins, quantiles, sampling
 from tallyard.operators.keyed import keys_not_found, latest_per_key, update_by_key
 from tallyard.operators.ordering import first_rows, with_last_known, with_position, with_running_sum
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -96,10 +96,7 @@ def test_estimated_quarters_are_even_when_the_table_exceeds_the_sample(spark):
     assert sizes == pytest.approx(dict.fromkeys(range(1, 5), 100_000), abs=4_000)
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
-def test_lookup_join_gives_the_plain_join(spark, monkeypatch, settings, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_lookup_join_gives_the_plain_join(spark, either_join):
     large = frame(spark, "g string, id int, v int", skewed_rows())
     table = frame(spark, "g string, label int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
     for how in ("inner", "left"):
@@ -108,6 +105,13 @@ def test_lookup_join_gives_the_plain_join(spark, monkeypatch, settings, limit):
         )
 
 
+def test_only_a_table_within_the_sessions_threshold_is_broadcast(spark, settings):
+    lookup = joins.Lookup(spark.range(2_000).withColumn("text", F.repeat(F.lit("x"), 1_000)))
+    for threshold, is_salted in [("3MB", False), ("1m", True), ("-1", True)]:
+        settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+        assert ("_salt" in plan_of(lookup.join_to(spark.range(9), ["id"]))) == is_salted
+
+
 def test_salted_join_spreads_a_hot_key(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     large = spark.range(9_000).withColumn("key", F.greatest(F.col("id") - 6_000, F.lit(0)))

@@ -1,19 +1,92 @@
-"""Every report that has a DuckDB statement returns the statement's rows."""
+"""Every report that has a DuckDB statement returns the statement's rows, also on odd tables."""
 
+import random
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 import tallyard
 from tallyard import catalog
-from tests.support import assert_matches_sql
+from tallyard.sources.tables import SCHEMAS
+from tests.support import assert_matches_sql, plan_of, stored_rows, write_table
 
 REPORTS = catalog.reports()
-STATED = sorted(
-    {path.stem for path in Path(tallyard.__file__).parent.rglob("*.sql")} & set(REPORTS)
+STATEMENTS = {path.stem for path in Path(tallyard.__file__).parent.rglob("*.sql")}
+
+# Deliberately corrupted values, made up for the test.
+ODD_VALUES = {
+    str: [None, "", " ", "2019\n", "１２", "001", "12 ", 'A"b,c', "\\", "\t", "😀", "\uffff", "Y"],
+    int: [None, 0, -1, 200, 2**31 - 1],
+    float: [None, 0.0, -1.5, 1e9, 1e-7],
+    Decimal: [None, Decimal("10000"), Decimal("9999.99"), Decimal("-0.01")],
+    datetime: [None, datetime(2019, 7, 31, 23, 59, 59, 999_999), datetime(2019, 8, 1)],
+}
+CLEAN_TABLES = {"card_transactions", "segment_model"}
+NEVER_ODD = {
+    "audience_map": {"audience_id", "update_ts"},
+    "audience_requests": {"request_id", "list_name"},
+    "audiences": {"audience_id", "client_id", "audience_name"},
+    "behavior_hits": {"hit_id", "received_ts"},
+    "company_master": {"idm_comp"},
+    "documents": {"doc_id"},
+    "firmographics": {"duns"},
+    "landed_payloads": {"payload_id", "feed", "fetched_ts", "body"},
+    "market_names": {"line_no"},
+    "revenue_lines": set(),
+    "traders": {"trader_id", "churn_risk"},
+}
+
+
+def spoiled(table: str, row: dict) -> dict:
+    """Replace some of a row's values; copies of a row stay copies."""
+    rng = random.Random(repr(row))
+    return row | {
+        column: rng.choice(ODD_VALUES.get(type(value), [None]))
+        for column, value in row.items()
+        if column not in NEVER_ODD[table] and rng.random() < 0.08
+    }
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, data_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for table in SCHEMAS:
+        rows = stored_rows(data_dir, table)
+        write_table(
+            folder, table, rows if table in CLEAN_TABLES else [spoiled(table, r) for r in rows]
+        )
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS & set(REPORTS)))
+@pytest.mark.parametrize(
+    "tables", ["data_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.slow)]
 )
+def test_report_matches_its_statement(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(REPORTS[name](spark, folder), name, folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(REPORTS[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize(
+    "name, pushed, unread",
+    [
+        ("customer_extract", "EqualTo(gb_gc_cn,AC0000000)", "Exchange"),
+        ("behavior_monthly_uniques", "GreaterThanOrEqual(hit_ts,2019-02-01", "received_ts"),
+        ("mailbox_verdicts", "EqualTo(feed,mailbox)", "body"),
+        ("monthly_uniques_report", "In(request_arg", "behavior_ids"),
+        ("segment_scores", "Scan parquet", "Exchange"),
+    ],
+)
+def test_scans_are_filtered_and_pruned(spark, data_dir, name, pushed, unread):
+    plan = plan_of(REPORTS[name](spark, data_dir))
+    assert pushed in plan and unread not in plan

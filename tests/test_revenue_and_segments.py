@@ -47,7 +47,8 @@ def test_delivered_files_load_like_the_csv_module(spark, data_dir):
 def test_file_load_quarantines_and_loads_no_file_twice(spark, tmp_path):
     # The junk cells and broken lines are made up for the test.
     body = f'{HEADER}\r\n"A,""1""", m ,"",u,2020,03,-1.5\r\n\r\nB,m\nC,m,b,u,2020,13,1e3\nD,,,,,,,'
-    tabs = "REVENUE\t MONTH\tYEAR\tUT_10\tBUSINESS_UNIT\tGEO_LEVEL_2\tGB_GC_CN\n7\t1\t2020\tu\tb\tm,n\tE"
+    tabs = "REVENUE\t MONTH\tYEAR\tUT_10\tBUSINESS_UNIT\tGEO_LEVEL_2\tGB_GC_CN\n"
+    tabs += "7\t1\t2020\tu\tb\tm,n\tE"
     files = [
         payload(1, "revenue_file", body, request_arg="a.csv"),
         payload(2, "revenue_file", "GB_GC_CN,UT_10,YEAR,MONTH,REVENUE\nA,u,2020,1,5"),
@@ -81,6 +82,7 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
     folder = tmp_path / "monthly reports"
     folder.mkdir()
     (folder / "a.csv").write_text(f"{HEADER}\nA,,,,2019,1,60\nA,,,,2019,01,40\n,,,,2019,1,9\n")
+    (folder / "c.csv").write_text(f"{HEADER}\nD,,,,2019,12,1,000\n")
     (folder / "b.txt").write_text(
         "REVENUE\t MONTH\tYEAR \tGB_GC_CN\n500\t2\t2019\tB\n1\t3\t2019\tC\n900\tQ3\t2019\tB\n"
     )
@@ -92,6 +94,7 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
     assert_rows(current_table(spark, str(tmp_path), "customers"), expected)
     unusable = published_csv(spark, tmp_path, "unusable_lines").select("revenue", "reason")
     assert_rows(unusable, [("9.00", "no customer"), ("900.00", "no valid month")])
+    assert_rows(published_csv(spark, tmp_path, "malformed_lines"), [("D", "2019", "12", "1.00")])
 
 
 def test_approximate_scores_are_ordered_and_even(spark, data_dir):

@@ -1,6 +1,7 @@
 import itertools
 import uuid
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tallyard import catalog, cli
 from tallyard.functions import dates
 from tallyard.operators.columns import MissingColumnsError
 from tallyard.plans.feeds import transfers
-from tallyard.sources import database, files, releases, replies, scratch
+from tallyard.sources import database, files, folders, releases, replies, scratch
 from tests.support import assert_rows, frame, published_csv
 
 # Deliberately awkward text, made up for the round trips.
@@ -19,7 +20,8 @@ AWKWARD = [None, *map("".join, itertools.product(PIECES, repeat=3))]
 
 def test_escaped_tsv_round_trip_is_exact(spark, tmp_path):
     schema = "text string, key bigint, x double, at timestamp_ntz, last string"
-    rows = [(text, key, 0.1 + key, datetime(2019, 3, 10, 2, 30), text) for key, text in enumerate(AWKWARD)]
+    at = datetime(2019, 3, 10, 2, 30)
+    rows = [(text, key, 0.1 + key, at, text) for key, text in enumerate(AWKWARD)]
     rows += [("a\0b", None, None, None, " ")]
     df = frame(spark, schema, rows)
     files.write_escaped_tsv(df, str(tmp_path / "tsv"))
@@ -117,6 +119,19 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in pinned.inputFiles())
 
 
+def test_only_tables_made_inside_the_block_are_removed(spark):
+    kept = scratch.pin(spark.range(2))
+    with scratch.temporary_tables(spark):
+        inner_file = scratch.pin(kept).inputFiles()[0]
+    assert kept.count() == 2 and not folders.exists(spark, inner_file)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.fixture
 def jdbc_url():
     """Name a database that lives in the memory of the test's own process."""
