@@ -53,6 +53,6 @@ def reached_links(links: DataFrame, by: str, start: str) -> DataFrame:
     long_chains = Lookup(links.groupBy(by).count().where(F.col("count") > SHORT_CHAIN))
     marked, is_long = long_chains.join_to(links, [by], "left"), F.col("count").isNotNull()
     visited = _walk_in_place(marked.where(~is_long), by, start)
-    if long_chains.size:
+    if not long_chains.is_empty:
         visited = visited.unionByName(_walk_by_doubling(marked.where(is_long), by, start))
     return links.join(visited, [by, "node"], "left_semi")

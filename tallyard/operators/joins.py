@@ -58,12 +58,15 @@ class Lookup:
     """A table that is computed and measured once, to be joined to large tables.
 
     It is broadcast if it proves to be within :func:`broadcast_limit`, so that the large side is
-    not shuffled at all, and goes through :func:`salted_join` otherwise.
+    not shuffled at all, and goes through :func:`salted_join` otherwise. Any further ``aggregates``
+    are ``measured`` along with the size.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table, measured = pin_measured(table, size=F.sum(_row_bytes(table)))
-        self.size = measured["size"] or 0
+    def __init__(self, table: DataFrame, **aggregates: Column):
+        size = F.zeroifnull(F.sum(_row_bytes(table)))
+        self.table, self.measured = pin_measured(table, size=size, **aggregates)
+        self.is_empty = self.measured["size"] == 0
+        self.is_small = self.measured["size"] <= broadcast_limit(table.sparkSession)
 
     def join_to(
         self, large: DataFrame, on: Sequence[str], how: str = "inner", *, costly: bool = False
@@ -72,7 +75,7 @@ class Lookup:
 
         Salting reads ``large`` twice, so one that is ``costly`` to compute is stored first.
         """
-        if self.size <= broadcast_limit(large.sparkSession):
+        if self.is_small:
             return large.join(F.broadcast(self.table), list(on), how)
         return salted_join(pin(large) if costly else large, self.table, on, how)
 

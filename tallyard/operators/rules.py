@@ -1,28 +1,21 @@
 """Audience rules: nested AND/OR lists of behaviors, read left to right without precedence.
 
-A rule is flattened once into the wires of a switching circuit. Each behavior is a wire between two
-junctions; AND puts wires in series and OR in parallel. A profile matches if the wires of its
-behaviors connect ``START`` to ``END``. That turns rules of any depth into plain rows, so judging
-all audiences is one join on the behavior and one aggregation.
+A rule is flattened into the wires of a switching circuit. Each behavior is a wire between two
+junctions; AND puts wires in series and OR in parallel. The rule holds if the wires of a profile's
+behaviors connect ``START`` to ``END``. For ``a OR b AND c``, both ``a`` and ``b`` lead from the
+start to junction 1, and ``c`` from there to the end. Rules of any depth thus become plain rows.
 """
 
 import itertools
 import json
-from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import number_like
-from tallyard.operators.joins import Lookup
 
 START, END = 0, -1
-# A circuit with at most this many ANDs, as nearly all have, gets a fixed slot per possible wire.
-# Spark aggregates such slots several times faster than the lists that larger circuits need.
-SMALL_CIRCUIT_ANDS = 4
-
-Combine = Callable[[Column, Column], Column]
 
 _LEAF = pa.struct(
     {"id": pa.string(), "name": pa.string(), "source": pa.int32(), "target": pa.int32()}
@@ -89,7 +82,8 @@ def rule_leaves(audiences: DataFrame) -> DataFrame:
     flatten = F.arrow_udf(_leaves, "array<struct<id string, name string, source int, target int>>")
     rules = audiences.select("audience_id", flatten("rule_json").alias("leaves"))
     rules = rules.withColumn("ands", F.array_max("leaves.source"))
-    return rules.select("audience_id", "ands", F.posexplode_outer("leaves")).select(
+    # After a plain explode, Spark would add a filter that calls the Python function a second time.
+    leaves = rules.select("audience_id", "ands", F.posexplode_outer("leaves")).select(
         "audience_id",
         F.col("pos").alias("leaf_no"),
         number_like(F.col("col.id"), "-?[0-9]+", "bigint").alias("behavior_id"),
@@ -97,94 +91,8 @@ def rule_leaves(audiences: DataFrame) -> DataFrame:
         "col.source",
         "col.target",
         "ands",
-    ).dropna(subset="behavior_id")
-
-
-def rule_wires(audiences: DataFrame) -> Lookup:
-    """Prepare all rules for joining by ``behavior_id``."""
-    return Lookup(rule_leaves(audiences).drop("leaf_no", "behavior_name"))
-
-
-def follow_wires(value: Column, both: Combine, either: Combine) -> Column:
-    """Aggregate one rule's closed wires, each with a ``value``, to the value that reaches the end.
-
-    ``both`` combines values in series and ``either`` values in parallel. The result is null if the
-    circuit is open. A group holds at most one row per leaf of its rule.
-    """
-
-    def arrived(passed: Column, junction: Column | int) -> Column:
-        values = F.filter(passed, lambda wire: wire["target"] == junction)["value"]
-        return F.aggregate(
-            values,
-            F.get(passed, -1)["value"],
-            lambda merged, other: F.when(merged.isNull(), other).otherwise(either(merged, other)),
-        )
-
-    def pass_on(passed: Column, wire: Column) -> Column:
-        is_fed = F.array_contains(passed["target"], wire["source"])
-        in_series = wire.withField("value", both(arrived(passed, wire["source"]), wire["value"]))
-        return (
-            F.when(wire["source"] == START, F.array_append(passed, wire))
-            .when(is_fed, F.array_append(passed, in_series))
-            .otherwise(passed)
-        )
-
-    wires = F.sort_array(F.collect_list(F.struct("source", "target", value.alias("value"))))
-    return F.aggregate(wires, F.slice(wires, 1, 0), pass_on, lambda passed: arrived(passed, END))
-
-
-def _routes() -> list[list[tuple[int, int]]]:
-    """List the wires of every way from start to end that a small circuit can have."""
-    return [
-        list(itertools.pairwise((START, *stops, END)))
-        for count in range(SMALL_CIRCUIT_ANDS + 1)
-        for stops in itertools.combinations(range(1, SMALL_CIRCUIT_ANDS + 1), count)
-    ]
-
-
-def _slot(source: int | Column, target: int | Column) -> int | Column:
-    return 8 * source + target - END
-
-
-def _judge(
-    shown: DataFrame, wires: Lookup, subject: Sequence[str], small: Column, large: Column
-) -> DataFrame:
-    """Aggregate each subject's closed wires in each rule, in the way that suits the rule's size."""
-    closed = wires.join_to(shown, ["behavior_id"], costly=True)
-    closed = closed.withColumn("slot", _slot(F.col("source"), F.col("target")))
-    is_small = F.col("ands") <= SMALL_CIRCUIT_ANDS
-    in_small = closed.where(is_small).groupBy("audience_id", *subject).agg(small)
-    return in_small.union(closed.where(~is_small).groupBy("audience_id", *subject).agg(large))
-
-
-def matching(shown: DataFrame, wires: Lookup, subject: Sequence[str]) -> DataFrame:
-    """Give ``audience_id`` and ``subject`` for every rule that a subject's behaviors satisfy.
-
-    ``shown`` has ``behavior_id`` and the ``subject`` columns, such as a profile, or a profile and
-    a month. Rows with a null are ignored, and repeats are merged before they are multiplied.
-    """
-    masks = [sum(1 << _slot(*wire) for wire in route) for route in _routes()]
-    small = F.expr(" OR ".join(f"bit_or(shiftleft(1L, slot)) & {mask} = {mask}" for mask in masks))
-    large = follow_wires(F.lit(True), F.least, F.greatest)
-    shown = shown.select("behavior_id", *subject).dropna().distinct()
-    return _judge(shown, wires, subject, small.alias("holds"), large).where("holds").drop("holds")
-
-
-def matching_since(shown: DataFrame, wires: Lookup, subject: Sequence[str], time: str) -> DataFrame:
-    """Like :func:`matching`, with the ``time`` from which on the rule holds.
-
-    ``shown`` has one row per subject and behavior, with the ``time`` of its first hit. An AND holds
-    from the later of two times and an OR from the earlier.
-    """
-
-    def closed_since(route: list[tuple[int, int]]) -> str:
-        times = [f"min(if(slot = {_slot(*wire)}, `{time}`, NULL))" for wire in route]
-        is_closed = " AND ".join(f"{each} IS NOT NULL" for each in times)
-        return f"if({is_closed}, greatest(NULL, {', '.join(times)}), NULL)"
-
-    small = F.expr(f"least({', '.join(map(closed_since, _routes()))})")
-    large = follow_wires(F.col(time), both=F.greatest, either=F.least)
-    return _judge(shown, wires, subject, small.alias(time), large).dropna(subset=time)
+    )
+    return leaves.dropna(subset="behavior_id")
 
 
 def all_of(behavior_ids: Column) -> Column:

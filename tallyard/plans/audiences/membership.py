@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_months, month_label, month_start
+from tallyard.operators.circuits import matching
 from tallyard.operators.joins import lookup_join
-from tallyard.operators.rules import matching, narrowed, rule_leaves, rule_wires
+from tallyard.operators.rules import narrowed, rule_leaves
 from tallyard.plans.audiences.taxonomy import classify
 from tallyard.plans.audiences.traffic import FIRST_MONTH, LAST_MONTH
 from tallyard.sources.releases import publish
@@ -26,7 +27,7 @@ def behaviors_in_rules(audiences: DataFrame) -> DataFrame:
 
 def members(audiences: DataFrame, hits: DataFrame) -> DataFrame:
     """Pair each audience with the profiles whose hits, at any time, satisfy its rule."""
-    return matching(hits, rule_wires(audiences), ["profile_id"])
+    return matching(hits, rule_leaves(audiences), ["profile_id"])
 
 
 def reach(audiences: DataFrame, hits: DataFrame, required_behavior: int = ANY_VISIT) -> DataFrame:
@@ -54,7 +55,7 @@ def monthly_members(
     monthly = hits.where(in_months(F.col("hit_ts"), first, last))
     monthly = monthly.withColumn("month", month_start(F.col("hit_ts")))
     return (
-        matching(monthly, rule_wires(audiences), ["profile_id", "month"])
+        matching(monthly, rule_leaves(audiences), ["profile_id", "month"])
         .groupBy("audience_id", "month")
         .agg(F.count("*").alias("monthly_uniques"))
         .select("audience_id", month_label(F.col("month")).alias("ref_month"), "monthly_uniques")

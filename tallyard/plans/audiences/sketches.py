@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_start
-from tallyard.operators.rules import follow_wires, rule_wires
+from tallyard.operators.circuits import follow_wires
+from tallyard.operators.joins import lookup_join
+from tallyard.operators.keyed import rows_listed
+from tallyard.operators.rules import rule_leaves
 from tallyard.sources.releases import current_table, publish
 from tallyard.sources.scratch import pin
 from tallyard.sources.tables import load, read_table
@@ -40,9 +43,9 @@ def estimate_reach(audiences: DataFrame, sketches: DataFrame) -> DataFrame:
         both=F.theta_intersection,
         either=lambda left, right: F.theta_union(left, right, LOG_SKETCH_ENTRIES),
     )
+    leaves = pin(rule_leaves(audiences).select("audience_id", "behavior_id", "source", "target"))
     estimates = (
-        rule_wires(audiences)
-        .join_to(sketches, ["behavior_id"])
+        lookup_join(leaves, rows_listed(sketches, leaves, "behavior_id"), ["behavior_id"])
         .groupBy("audience_id")
         .agg(F.theta_sketch_estimate(profiles).alias("reach_estimate"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import parse_instant
+from tallyard.functions.evaluation import computed_once
 from tallyard.functions.text import number_like
 from tallyard.operators.chains import reached_links
 from tallyard.operators.keyed import latest_per_key
@@ -61,12 +62,10 @@ def planner_pages(payloads: DataFrame, columns: Sequence[str] = FIELD_COLUMNS) -
     return parse_replies(payloads, "planner", f"records array<struct<{record}>>")
 
 
-def _field_text(column: str) -> str:
-    field = f"entry.fields.`{COLUMNS[column]}`"
-    return f"""
-        CASE WHEN is_variant_null({field}) THEN '{NO_VALUE}' ELSE coalesce(
-            array_join(try_cast({field} AS array<string>), ', '), cast({field} AS string), ''
-        ) END AS {column}"""
+def _field_text(field: Column) -> Column:
+    items = F.array_join(field.try_cast("array<string>"), ", ")
+    text = F.coalesce(items, field.cast("string"), F.lit(""))
+    return F.when(F.is_variant_null(field), NO_VALUE).otherwise(text)
 
 
 def record_versions(pages: DataFrame, columns: Sequence[str] = FIELD_COLUMNS) -> DataFrame:
@@ -74,9 +73,17 @@ def record_versions(pages: DataFrame, columns: Sequence[str] = FIELD_COLUMNS) ->
 
     An absent field is empty text, a JSON null is ``No Value``, and a list is joined by commas.
     """
-    records = reply_entries(pages, "records").where(F.col("entry.id").isNotNull())
-    identity = "entry.id AS record_id", "entry.createdTime AS createtime"
-    return records.selectExpr("pull_id", *ENTRY_ORDER, *identity, *map(_field_text, columns))
+    entry = F.col("entry")
+    fields = F.array(*[entry["fields"][COLUMNS[column]] for column in columns])
+    records = reply_entries(pages, "records").where(entry["id"].isNotNull()).select(
+        "pull_id",
+        *ENTRY_ORDER,
+        entry["id"].alias("record_id"),
+        entry["createdTime"].alias("createtime"),
+        computed_once(F.transform(fields, _field_text)).alias("texts"),
+    )
+    texts = {column: records["texts"][at] for at, column in enumerate(columns)}
+    return records.withColumns(texts).drop("texts")
 
 
 def whole_number(column: str) -> Column:
@@ -188,7 +195,10 @@ def run_planner_records_load(
 
 
 def run_planner_history_append(spark: SparkSession, *, payloads: str, output: str) -> None:
-    """Add to the table ``history`` the pulls and records that it does not have yet."""
+    """Add to the table ``history`` the pulls and records that it does not have yet.
+
+    Earlier rows are never rewritten, so run it once a pull's pages have landed.
+    """
     seen = pull_history(read_table(spark, payloads, "landed_payloads"))
     known = appended_table(spark, output, "history", seen.schema.toDDL())
     with publish(spark, output) as release:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, month_start, utc_instant
+from tallyard.operators.circuits import matching_since
 from tallyard.operators.keyed import rows_listed
-from tallyard.operators.rules import matching_since, rule_wires
+from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
 from tallyard.sources.replies import ENTRY_ORDER
 from tallyard.sources.scratch import pin, scratch_path
@@ -55,7 +56,7 @@ def run_stream_audience_entries(
     Only a profile's first hit on each behavior matters. An AND holds from the later of two times
     and an OR from the earlier, so a late hit can only add an entry or move one back.
     """
-    wires = rule_wires(read_table(spark, audiences, "audiences"))
+    leaves = pin(rule_leaves(read_table(spark, audiences, "audiences")))
     first_hits = UpsertTable(
         spark, f"{output}/first_hits", FIRST_HITS, ["profile_id", "behavior_id"]
     )
@@ -70,7 +71,7 @@ def run_stream_audience_entries(
         merged = pin(merged.agg(earliest.alias("first_ts"), has_moved.alias("has_moved")))
         moved = merged.where("has_moved").drop("has_moved")
         affected = rows_listed(merged, moved, "profile_id")
-        entered = matching_since(affected, wires, ["profile_id"], "first_ts")
+        entered = matching_since(affected, leaves, ["profile_id"], "first_ts")
         entries.upsert(entered.withColumnRenamed("first_ts", "entered_ts"), batch_id)
         first_hits.upsert(moved, batch_id)
 

@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators.rules import matching_since, rule_wires
+from tallyard.operators import circuits
+from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences import membership, sketches, taxonomy
 from tallyard.sources.releases import current_path, current_table
 from tests import brute_force
-from tests.support import assert_rows, frame, stored_rows
+from tests.support import assert_rows, frame, plan_of, stored_rows
 
 
 def leaf(behavior: int, operator: str | None = None, name: str | None = None) -> dict:
@@ -86,10 +87,20 @@ def test_entry_times_of_odd_rules_equal_brute_force(spark, odd_case):
     audiences, hits = odd_case
     first_hits = frame(spark, "behavior_hits", hits).dropna(subset=["profile_id", "hit_ts"])
     first_hits = first_hits.groupBy("profile_id", "behavior_id").agg(F.min("hit_ts").alias("since"))
-    wires = rule_wires(frame(spark, "audiences", audiences))
+    leaves = rule_leaves(frame(spark, "audiences", audiences))
     entries = brute_force.audience_entries(audiences, hits, timed=True)
     expected = [(audience, who, entries[audience][who]) for audience, who in pairs_of(entries)]
-    assert_rows(matching_since(first_hits, wires, ["profile_id"], "since"), expected)
+    assert_rows(circuits.matching_since(first_hits, leaves, ["profile_id"], "since"), expected)
+
+
+def test_broad_behaviors_are_checked_only_for_candidates(spark, monkeypatch, either_join, odd_case):
+    monkeypatch.setattr(circuits, "BROAD_SHARE", 0.01)
+    audiences, hits = odd_case
+    hits = hits + [hit for hit in hits if hit["behavior_id"] in (0, 1)] * 60
+    tables = frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)
+    found = membership.members(*tables)
+    assert plan_of(found).count("Union") > 2
+    assert_rows(found, pairs_of(brute_force.audience_entries(audiences, hits)))
 
 
 def test_small_sketches_give_the_exact_reach_of_odd_rules(spark, odd_case):
