@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a single file."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.isFile(resolved)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """List a folder in name order; a folder that is not there has no children."""
     file_system, resolved = _resolve(spark, path)

@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyard.sources import folders
 from tallyard.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so that a failure loses little work.
-BYTES_PER_BATCH = 64 * 2**30
+FILES_PER_BATCH = 4_000
 
 # Late rows always count, so state never expires and belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -22,10 +23,11 @@ STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the Parquet files that land at ``path`` with the schema of a standard table."""
-    # A stream's path must be a folder or a pattern; as a pattern it may also name a single file.
-    folder, separator, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(f"{folder}{separator}{{{name}}}")
+    if folders.is_file(spark, path):
+        # A stream takes only a folder or a pattern; this pattern matches just the file.
+        path += "{,}"
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(path)
 
 
 def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
