@@ -57,6 +57,6 @@ def utc_clock(instant: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date or time, taking UTC where it names no zone; null if unreadable."""
-    candidates = [text, F.concat(text, F.lit("Z")), F.concat(text, F.lit("T00:00:00Z"))]
-    zoned, unzoned, day = (candidate.try_cast("timestamp") for candidate in candidates)
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.coalesce(unzoned, day, zoned))
+    utc = F.when(text.rlike(r"[T ][0-9:.]+\z"), "Z").when(~text.contains(":"), "T00:00:00Z")
+    instant = F.concat_ws("", text, utc).try_cast("timestamp")
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"), instant)

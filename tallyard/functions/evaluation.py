@@ -1,5 +1,8 @@
-"""Control over when Spark evaluates an expression."""
+"""Control over when Spark evaluates an expression, and over how much a task takes at a time."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,15 @@ def computed_once(value: Column) -> Column:
     with its neighbors into one generated method. It does neither across a generator.
     """
     return F.explode(F.array(value))
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather a task's Arrow batches into tables of about ``rows`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)

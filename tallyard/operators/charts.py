@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.bands import equal_width_bin
 from tallyard.functions.distributions import flush_to_zero, t_quantile
 from tallyard.operators.joins import Lookup, lookup_join
-from tallyard.operators.quantiles import quartiles, ranked_values
+from tallyard.operators.quantiles import exact_quartiles, value_counts
 
 # Further than this many bandwidths away, a Gaussian kernel is exactly 0 in double precision.
 KERNEL_REACH = 39
@@ -125,12 +125,11 @@ def box_summary(df: DataFrame, column: str, by: Sequence[str], reach: float = 1.
 
     A whisker ends at the last value within ``reach`` box heights of the box.
     """
-    ranked = ranked_values(df.dropna(subset=list(by)), column, by)
-    boxes = ranked.groupBy(*by).agg(*quartiles())
+    counts = value_counts(df.dropna(subset=list(by)), column, by)
     value, q1, q3 = map(F.col, ("value", "q1", "q3"))
     inside = value.between(q1 - reach * (q3 - q1), q3 + reach * (q3 - q1))
     return (
-        lookup_join(ranked.select(*by, "value", "weight"), boxes, by)
+        lookup_join(counts, exact_quartiles(counts, by), by)
         .groupBy(*by, "q1", "median", "q3")
         .agg(
             F.sum("weight").alias("n"),

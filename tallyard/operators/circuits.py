@@ -2,26 +2,30 @@
 
 A subject, such as a profile, closes the wires of the behaviors it has shown, and meets a rule if
 they connect its start to its end. So judging is a join on the behavior and one aggregation per
-audience and subject, whose groups are never larger than a rule.
+rule and subject, whose groups are never larger than a rule. The join multiplies the rows, so they
+are brought together by subject before they multiply.
+
+For nearly all rules the aggregation is a bitwise OR of clauses. Only the intricate ones, which have
+too many clauses for that, are judged by following their wires.
 """
 
-import itertools
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import Lookup, lookup_join
-from tallyard.operators.partitioning import task_count
-from tallyard.operators.rules import END, START
+from tallyard.operators.joins import Lookup, lookup_join, salted_join
+from tallyard.operators.partitioning import has_hot_key, task_count
+from tallyard.operators.rules import ALL_CLAUSES, END, RULE_KEY, START
 from tallyard.sources.scratch import pin
 
-# A circuit with at most this many ANDs, as nearly all have, gets a fixed slot per possible wire.
-# Spark aggregates such slots several times faster than the lists that larger circuits need.
-SMALL_CIRCUIT_ANDS = 4
 # Broad behaviors are worth two more joins once they would make up this share of the joined rows.
 BROAD_SHARE = 0.5
-JOINED_ROWS_PER_TASK = (50_000, 5_000_000)
+# About the most wires that travel in one row.
+BUNDLE_WIRES = 1_000
+JOINED_ROWS_PER_TASK = (50_000, 500_000)
 
 Combine = Callable[[Column, Column], Column]
 
@@ -53,106 +57,162 @@ def follow_wires(value: Column, both: Combine, either: Combine) -> Column:
     return F.when((F.min("source") == START) & (F.min("target") == END), at_end)
 
 
-def _sized_wires(leaves: DataFrame, hits: DataFrame) -> Lookup:
+def _sized_wires(leaves: DataFrame, hits: DataFrame, rule: Sequence[str]) -> DataFrame:
     """Give the wires of the rules that can hold at all, and mark those on broad behaviors.
 
     Take the rarest wire of every route through a rule; the most frequent of these is the rule's
     bottleneck. A wire far more frequent than that is broad: no route consists of such wires alone.
     """
     sizes = hits.groupBy("behavior_id").agg(F.count("*").alias("hits"))
-    rules = leaves.join(sizes, "behavior_id").groupBy("audience_id", "ands").agg(
-        follow_wires(F.col("hits"), both=F.least, either=F.greatest).alias("bottleneck"),
-        F.collect_list(F.struct("behavior_id", "source", "target", "hits")).alias("wires"),
-    )
-    wires = (
-        rules.where(F.col("bottleneck").isNotNull())
+    wire = F.struct("behavior_id", "source", "target", "clauses", "hits")
+    return (
+        leaves.join(sizes, "behavior_id")
+        .groupBy(*rule)
+        .agg(
+            follow_wires(F.col("hits"), both=F.least, either=F.greatest).alias("bottleneck"),
+            F.collect_list(wire).alias("wires"),
+        )
+        .where(F.col("bottleneck").isNotNull())
         .withColumn("broad_above", F.col("bottleneck") * F.array_size("wires"))
-        .select("audience_id", "ands", "broad_above", F.inline("wires"))
+        .select(*rule, "broad_above", F.inline("wires"))
         .withColumn("is_broad", F.col("hits") > F.col("broad_above"))
         .drop("broad_above")
     )
-    broad_rows = F.sum(F.when(F.col("is_broad"), F.col("hits")))
-    return Lookup(wires, rows=F.zeroifnull(F.sum("hits")), broad_rows=F.zeroifnull(broad_rows))
 
 
-def _via_candidates(shown: DataFrame, wires: DataFrame, subject: Sequence[str]) -> DataFrame:
-    """Check a rule's broad wires only for the subjects that close another of its wires.
-
-    If many rules require one broad behavior, such as any visit, a plain join would pair every
-    visitor with every such rule.
-    """
-    closed = lookup_join(shown, wires.where(~F.col("is_broad")), ["behavior_id"])
-    candidates = closed.select("audience_id", *subject)
-    checks = lookup_join(candidates, wires.where("is_broad"), ["audience_id"]).distinct()
-    return closed.unionByName(checks.join(shown, [*subject, "behavior_id"]))
-
-
-def _closed_wires(shown: DataFrame, wires: Lookup, subject: Sequence[str]) -> DataFrame:
-    """Pair subjects with the wires they close, partitioned for the aggregation that follows."""
-
-    def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
-        return df.repartition(task_count(df.sparkSession, rows, *JOINED_ROWS_PER_TASK), *keys)
+def _measured(wires: DataFrame) -> Lookup:
+    return Lookup(
+        wires,
+        rows=F.zeroifnull(F.sum("hits")),
+        broad_rows=F.zeroifnull(F.sum(F.when(F.col("is_broad"), F.col("hits")))),
+        intricate=F.count_if(F.col("clauses").isNull()),
+    )
 
-    rows, broad_rows = wires.measured["rows"], wires.measured["broad_rows"]
-    if broad_rows > BROAD_SHARE * rows:
-        closed = _via_candidates(pin(shown), wires.table, subject)
-        return spread(closed, 2 * (rows - broad_rows), "audience_id", *subject)
-    if wires.is_small:
-        # Rows move before the join multiplies them. No subject closes more than all the wires.
-        return wires.join_to(spread(shown, rows, *subject), ["behavior_id"])
-    return spread(wires.join_to(shown, ["behavior_id"], costly=True), rows, "audience_id", *subject)
 
+@dataclass(frozen=True)
+class _Pairing:
+    """The ways to pair subjects with the wires they close, ready for grouping by ``keys``.
 
-def _routes() -> list[list[tuple[int, int]]]:
-    """List the wires of every way from start to end that a small circuit can have."""
-    return [
-        list(itertools.pairwise((START, *stops, END)))
-        for count in range(SMALL_CIRCUIT_ANDS + 1)
-        for stops in itertools.combinations(range(1, SMALL_CIRCUIT_ANDS + 1), count)
-    ]
+    ``hits`` is the stored log, which is cheap to measure, and ``shown`` the same without repeats.
+    """
 
+    hits: DataFrame
+    shown: DataFrame
+    subject: Sequence[str]
+    rule: Sequence[str]
+
+    @property
+    def keys(self) -> list[str]:
+        """Name the columns that identify one rule and one subject."""
+        return [*self.subject, "shard", *self.rule]
+
+    def closed_wires(self, wires: Lookup, *carried: str) -> DataFrame:
+        """Pair in the way that suits the measured wires, keeping their ``carried`` columns."""
+        rows, broad_rows = wires.measured["rows"], wires.measured["broad_rows"]
+        if broad_rows > BROAD_SHARE * rows:
+            return self._via_candidates(wires.table, self._tasks(2 * (rows - broad_rows)))
+        if wires.is_small:
+            return self._via_broadcast(wires, self._tasks(rows))
+        return self._via_bundles(wires.table, carried, self._tasks(rows))
+
+    def closed_intricate_wires(self, wires: Lookup) -> DataFrame:
+        """Pair with only the wires that have no clauses, keeping their two ends."""
+        intricate = _measured(wires.table.where(F.col("clauses").isNull()))
+        return self.closed_wires(intricate, "source", "target")
+
+    def _tasks(self, rows: int) -> int:
+        return task_count(self.hits.sparkSession, rows, *JOINED_ROWS_PER_TASK)
+
+    def _via_broadcast(self, wires: Lookup, tasks: int) -> DataFrame:
+        """Send the few wires to every task. No subject can close more than all of them."""
+        used = F.broadcast(wires.table.select("behavior_id"))
+        shown = self.shown.join(used, "behavior_id", "left_semi").repartition(tasks, *self.subject)
+        return wires.join_to(shown, ["behavior_id"]).withColumn("shard", F.lit(0))
+
+    def _via_bundles(self, wires: DataFrame, carried: Sequence[str], tasks: int) -> DataFrame:
+        """Join and move each behavior's wires as one row, and unpack them where they are judged.
+
+        The rules are divided into as many shards as keep these bundles small. For a hot subject,
+        such as a crawler, every rule is a shard of its own.
+        """
+        (widest,) = wires.groupBy("behavior_id").count().agg(F.max("count")).first()
+        shard = F.pmod(F.xxhash64(*self.rule), math.ceil((widest or 1) / BUNDLE_WIRES))
+        bundles = wires.groupBy("behavior_id", shard.alias("shard")).agg(
+            F.collect_list(F.struct(*self.rule, *carried)).alias("wires")
+        )
+        met = salted_join(self.shown, bundles, ["behavior_id"], hot_in=self.hits)
 
-def _slot(source: int | Column, target: int | Column) -> int | Column:
-    return 8 * source + target - END
+        taken_apart = F.explode_outer(F.when(has_hot_key(self.hits, self.subject), F.col("wires")))
+        wire, is_whole = F.col("wire"), F.col("wire").isNull()
+        own_shard = F.xxhash64(*[wire[name] for name in self.rule])
+        return (
+            met.withColumn("wire", taken_apart)
+            .withColumn("shard", F.when(is_whole, F.col("shard")).otherwise(own_shard))
+            .withColumn("wires", F.when(is_whole, F.col("wires")).otherwise(F.array(wire)))
+            .repartition(tasks, *self.subject, "shard")
+            .select(*self.shown.columns, "shard", F.inline("wires"))
+        )
 
+    def _via_candidates(self, wires: DataFrame, tasks: int) -> DataFrame:
+        """Check a rule's broad wires only for the subjects that close another of its wires.
 
-def _judge(closed: DataFrame, subject: Sequence[str], small: Column, large: Column) -> DataFrame:
-    """Aggregate each subject's closed wires in each rule, in the way that suits the rule's size."""
-    closed = closed.withColumn("slot", _slot(F.col("source"), F.col("target")))
-    is_small = F.col("ands") <= SMALL_CIRCUIT_ANDS
-    in_small = closed.where(is_small).groupBy("audience_id", *subject).agg(small)
-    return in_small.union(closed.where(~is_small).groupBy("audience_id", *subject).agg(large))
+        If many rules require one broad behavior, such as any visit, a plain join would pair every
+        visitor with every such rule.
+        """
+        shown, pair = pin(self.shown), [*self.rule, *self.subject]
+        closed = pin(lookup_join(shown, wires.where(~F.col("is_broad")), ["behavior_id"]))
+        checks = lookup_join(closed.select(*pair), wires.where("is_broad"), self.rule).distinct()
+        closed = closed.unionByName(checks.join(shown, [*self.subject, "behavior_id"]))
+        return closed.repartition(tasks, *pair).withColumn("shard", F.lit(0))
 
 
-def matching(hits: DataFrame, leaves: DataFrame, subject: Sequence[str]) -> DataFrame:
-    """Give ``audience_id`` and ``subject`` for every rule that a subject's behaviors satisfy.
+def matching(
+    hits: DataFrame, leaves: DataFrame, subject: Sequence[str], rule: Sequence[str] = RULE_KEY
+) -> DataFrame:
+    """Give the ``rule`` and ``subject`` columns for every rule that a subject's behaviors satisfy.
 
     ``hits`` has ``behavior_id`` and the ``subject`` columns, such as a profile, or a profile and
     a month. Rows with a null are ignored, and repeats are merged before they are multiplied.
     """
     hits = hits.select("behavior_id", *subject).dropna()
-    closed = _closed_wires(hits.distinct(), _sized_wires(leaves, hits), subject)
-    masks = [sum(1 << _slot(*wire) for wire in route) for route in _routes()]
-    small = F.expr(" OR ".join(f"bit_or(shiftleft(1L, slot)) & {mask} = {mask}" for mask in masks))
-    large = follow_wires(F.lit(True), both=F.least, either=F.greatest)
-    return _judge(closed, subject, small.alias("holds"), large).where("holds").drop("holds")
+    pairing = _Pairing(hits, hits.distinct(), subject, rule)
 
+    def met(closed: DataFrame, holds: Column) -> DataFrame:
+        judged = closed.groupBy(*pairing.keys).agg(holds.alias("holds"))
+        return judged.where("holds").select(*rule, *subject)
 
-def matching_since(
-    first_hits: DataFrame, leaves: DataFrame, subject: Sequence[str], time: str
-) -> DataFrame:
-    """Like :func:`matching`, with the ``time`` from which on the rule holds.
+    wires = _measured(_sized_wires(leaves, hits, rule))
+    found = met(pairing.closed_wires(wires, "clauses"), F.bit_or("clauses") == ALL_CLAUSES)
+    if not wires.measured["intricate"]:
+        return found
+    connects = follow_wires(F.lit(True), both=F.least, either=F.greatest)
+    return found.union(met(pairing.closed_intricate_wires(wires), connects))
 
-    ``first_hits`` has one row per subject and behavior, with the ``time`` of its first hit. An AND
-    holds from the later of two times and an OR from the earlier.
-    """
 
-    def closed_since(route: list[tuple[int, int]]) -> str:
-        times = [f"min(if(slot = {_slot(*wire)}, `{time}`, NULL))" for wire in route]
-        is_closed = " AND ".join(f"{each} IS NOT NULL" for each in times)
-        return f"if({is_closed}, greatest(NULL, {', '.join(times)}), NULL)"
+def newly_matching(first_hits: DataFrame, leaves: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """Like :func:`matching`, with the time ``since`` which the rule holds.
 
-    closed = _closed_wires(first_hits, _sized_wires(leaves, first_hits), subject)
-    small = F.expr(f"least({', '.join(map(closed_since, _routes()))})")
-    large = follow_wires(F.col(time), both=F.greatest, either=F.least)
-    return _judge(closed, subject, small.alias(time), large).dropna(subset=time)
+    ``first_hits`` has one row per subject and behavior, with the time of its first hit as
+    ``first_ts`` and whether that time ``is_new``. Matches that rest on no new time are left out.
+    """
+    pairing = _Pairing(first_hits, first_hits, subject, RULE_KEY)
+    wires = _measured(_sized_wires(leaves, first_hits, RULE_KEY))
+
+    in_time = Window.partitionBy(*pairing.keys).orderBy("first_ts", "is_new")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    met_before = F.zeroifnull(F.bit_or("clauses").over(earlier))
+    met_now = met_before.bitwiseOR(F.col("clauses"))
+    is_new = F.col("is_new") | F.bool_or("is_new").over(earlier)
+    found = (
+        pairing.closed_wires(wires, "clauses")
+        .withColumn("enters", (met_before != ALL_CLAUSES) & (met_now == ALL_CLAUSES) & is_new)
+        .where("enters")
+        .select(*RULE_KEY, *subject, F.col("first_ts").alias("since"))
+    )
+    if not wires.measured["intricate"]:
+        return found
+    # An AND holds from the later of two times and an OR from the earlier.
+    since = follow_wires(F.col("first_ts"), both=F.greatest, either=F.least)
+    followed = pairing.closed_intricate_wires(wires).groupBy(*pairing.keys)
+    followed = followed.agg(F.when(F.bool_or("is_new"), since).alias("since"))
+    return found.unionByName(followed.dropna(subset="since").drop("shard"))

@@ -47,7 +47,7 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
 
     One grouped operator then serves all columns in a single pass.
     """
-    doubles = [f"CAST(`{name}` AS DOUBLE) AS `{name}`" for name in columns]
-    wide = df.selectExpr(*[f"`{name}`" for name in keep], *doubles)
-    stacked = wide.unpivot(list(keep), list(columns), "column_name", "value")
-    return stacked.where(F.col("value").isNotNull())
+    doubles = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in columns)
+    stacked = df.select(*keep, F.posexplode(F.expr(f"array({doubles})")).alias("_no", "value"))
+    name = F.get(F.lit(list(columns)), "_no").alias("column_name")
+    return stacked.where(F.col("value").isNotNull()).select(*keep, name, "value")

@@ -7,20 +7,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.sources.scratch import pin, pin_counted
+from tallyard.functions.evaluation import in_chunks
+from tallyard.operators.joins import Lookup, lookup_join
+from tallyard.sources.scratch import pin_counted
 
 # A task joins up at most this many edges at a time.
 LOCAL_EDGES = 2_000_000
 
 
-def _simple(edges: DataFrame, a: str, b: str) -> DataFrame:
-    ends = F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-    return edges.where(F.col(a) != F.col(b)).select(*ends).distinct()
+def _simple(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _local_leaders(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
     """Give each node the one with the lowest lot that these edges alone connect it to."""
-    a, b, lot_a, lot_b = (column.to_numpy() for column in pa.concat_batches(edges).columns)
+    a, b, lot_a, lot_b = (column.to_numpy() for column in edges.columns)
     _, first, ends = np.unique(np.append(lot_a, lot_b), return_index=True, return_inverse=True)
     nodes, ends, leader = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(first))
     while (ends[0] != ends[1]).any():
@@ -38,36 +40,35 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
         return F.xxhash64(F.lit(step), node)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= LOCAL_EDGES:
-                yield _local_leaders(held)
-                held = []
-        if held:
-            yield _local_leaders(held)
+        return map(_local_leaders, in_chunks(batches, LOCAL_EDGES))
 
     drawn = edges.withColumns({"lot_a": lot("a"), "lot_b": lot("b")})
     offers = drawn.mapInArrow(offer, "node bigint, leader bigint")
     return offers.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("component"))
 
 
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    """Replace both ends of every edge by their leaders. One node may have most of the edges."""
+    half = leaders.join_to(edges.toDF("node", "b"), ["node"]).select("component", "b")
+    whole = leaders.join_to(half.toDF("a", "node"), ["node"], hot_in=edges.toDF("a", "node"))
+    return whole.select("a", F.col("component").alias("b"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the ``bigint`` edges ``(a, b)`` with one node of its ``component``.
 
     Each step merges nodes into their leaders and is expected to remove at least a quarter of them,
     so even a long chain takes only logarithmically many steps. No node's neighbors are collected.
     """
-    edges, remaining = pin_counted(_simple(edges, "a", "b"))
+    edges, remaining = pin_counted(_simple(edges))
     steps = []
     while remaining:
-        leaders = pin(_leaders(edges, len(steps)))
-        steps.append(leaders)
-        merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges, remaining = pin_counted(_simple(merged, "new_a", "new_b"))
+        leaders = Lookup(_leaders(edges, len(steps)))
+        steps.append(leaders.table)
+        edges, remaining = pin_counted(_simple(_contracted(edges, leaders)))
 
     labels = steps.pop() if steps else edges.toDF("node", "component")
-    for leaders in reversed(steps):
-        followed = leaders.join(labels.toDF("component", "final"), "component", "left")
+    for step in reversed(steps):
+        followed = lookup_join(step, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -7,32 +7,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyard.sources.scratch import pin, pin_measured
+from tallyard.operators.partitioning import has_hot_key, shuffle_partitions
+from tallyard.sources.scratch import pin_measured
 
 # A table this small is broadcast whatever the session's threshold; it is no larger than a task.
 TINY_BYTES = 64 * 2**10
-# A key counts as hot from this share of the rows, so there are at most 200 of them.
-HOT_SHARE = 0.005
-MAX_SALTS = 1024
+# A hot key is dealt into this many shares per task, up to the limit.
+SALTS_PER_TASK, MAX_SALTS = 4, 4096
 
 
 def salted_join(
-    large: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+    large: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left shuffle join that spreads each hot key of ``large`` over many tasks.
 
-    One pass finds the hot keys. Their rows are dealt out by a hash of the whole row, which a
-    retried task repeats exactly, and their partners in ``other`` are copied to every share.
+    The rows of a hot key are dealt out, and their partners in ``other`` are copied to every share.
+    Finding the hot keys takes a pass over ``large``; if that is costly to compute, name as
+    ``hot_in`` the stored table from which it gets its keys.
     """
-    key_hash = F.xxhash64(*on)
-    hot_keys = large.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    partitions = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_keys), min(4 * partitions, MAX_SALTS)).otherwise(1)
-    # Equal keys must hash alike on both sides, which takes equal types.
+    shares = min(SALTS_PER_TASK * shuffle_partitions(large.sparkSession), MAX_SALTS)
+    salts = F.when(has_hot_key(large if hot_in is None else hot_in, on), shares).otherwise(1)
+    # The partition's number spreads even exact copies, and is the same in a retried task.
+    dealt = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *large.columns), salts))
     other = other.withColumns({name: other[name].cast(large.schema[name].dataType) for name in on})
-    dealt = large.withColumn("_salt", F.pmod(F.hash(*large.columns), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    # Left to itself, Spark goes by the size of compressed files and might broadcast too much.
+    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -66,18 +71,24 @@ class Lookup:
         size = F.zeroifnull(F.sum(_row_bytes(table)))
         self.table, self.measured = pin_measured(table, size=size, **aggregates)
         self.is_empty = self.measured["size"] == 0
-        self.is_small = self.measured["size"] <= broadcast_limit(table.sparkSession)
+
+    @property
+    def is_small(self) -> bool:
+        """Tell whether the session allows broadcasting the table."""
+        return self.measured["size"] <= broadcast_limit(self.table.sparkSession)
 
     def join_to(
-        self, large: DataFrame, on: Sequence[str], how: str = "inner", *, costly: bool = False
+        self,
+        large: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        hot_in: DataFrame | None = None,
     ) -> DataFrame:
-        """Inner or left join from ``large`` to this table.
-
-        Salting reads ``large`` twice, so one that is ``costly`` to compute is stored first.
-        """
+        """Inner or left join from ``large`` to this table."""
         if self.is_small:
             return large.join(F.broadcast(self.table), list(on), how)
-        return salted_join(pin(large) if costly else large, self.table, on, how)
+        return salted_join(large, self.table, on, how, hot_in=hot_in)
 
 
 def lookup_join(
@@ -86,7 +97,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    costly: bool = False,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join through a :class:`Lookup` that is needed only once."""
-    return Lookup(table).join_to(large, on, how, costly=costly)
+    return Lookup(table).join_to(large, on, how, hot_in=hot_in)

@@ -67,18 +67,18 @@ def _signatures(forms: DataFrame, threshold: int) -> DataFrame:
         for batch in batches:
             budgets = batch["edits"].to_numpy()
             for edits in np.unique(budgets).tolist():
-                rows = batch.filter(budgets == edits).select(["id", "form"])
+                rows = batch.filter(budgets == edits)
                 hashes = np.sort(np.column_stack([*_reductions(rows["form"].to_pylist(), edits)]))
                 row, place = np.nonzero(np.diff(hashes, prepend=~hashes[:, :1]))
-                signatures = pa.array(hashes[row, place].view(np.int64))
-                yield rows.take(row).append_column("signature", signatures)
+                signatures = hashes[row, place].view(np.int64)
+                yield pa.record_batch({"id": rows["id"].take(row), "signature": signatures})
 
     length = F.length("form")
     longest_partner = F.floor(length * (200 - threshold) / threshold)
     return (
         forms.withColumn("edits", F.explode(F.sequence(budget(length), budget(longest_partner))))
         .where(F.col("edits") > 0)
-        .mapInArrow(sign, "id bigint, form string, signature bigint")
+        .mapInArrow(sign, "id bigint, signature bigint")
     )
 
 
@@ -104,6 +104,7 @@ def _compared_with_pivots(forms: DataFrame, threshold: int) -> DataFrame:
     return (
         lookup_join(entries, buckets, ["signature"])
         .where(F.col("id") != F.col("pivot_id"))
+        .join(forms.select("id", "form"), "id")
         .withColumn("in_core", _is_linked("form", "pivot_form", threshold))
         .drop("pivot_form")
     )

@@ -1,89 +1,125 @@
 """Exact positions and running aggregates for groups that are too large for one task.
 
-A window puts each group, or the whole table, into a single task. Here the rows are cut into ranges
-of the sort order, so a large group spans many of them. Each range is handled alone and corrected
-by the aggregate of the ranges before it, which takes one small row per range.
+A window puts each group, or the whole table, into a single task. Here a sample cuts the sort order
+into ranges, so that a large group spans many of them, and the window runs within each range. A
+range starts with one added row, its head, which holds the aggregate of the group's earlier ranges.
+
+The rows are shuffled once but read several times, so store an input that is costly to compute. The
+order is ascending with nulls first, and must leave no ties within a group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-
-from tallyard.sources.scratch import pin
-
-_BOOKKEEPING = ("_table", "_range", "_in_range", "_earlier_ranges", "_earlier_rows", "_all_ranges")
-
-
-def _running(
-    df: DataFrame,
-    aggregate: Callable[[Column | str], Column],
-    value: Column,
-    order_by: Sequence[str | Column],
+from pyspark.sql.types import ArrayType
+
+from tallyard.functions.evaluation import computed_once
+from tallyard.operators.partitioning import shuffle_partitions
+from tallyard.operators.sampling import bounded_sample
+
+# Several ranges per task even out their sizes. MAX_RANGES bounds the sample and the borders.
+RANGES_PER_TASK = 8
+MAX_RANGES = 2**15
+LEAST_RANGE_ROWS = 20_000
+SAMPLE_PER_RANGE = 4
+
+
+def _in_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_range``, a number that rises with the ``keys``, and ``_table``, which is constant."""
+    rows = df.count()
+    wanted = min(rows // LEAST_RANGE_ROWS, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
+    halvings = min(max(wanted, 1), MAX_RANGES).bit_length() - 1
+    ranged = df.withColumns({"_key": F.struct(*keys), "_range": F.lit(0)})
+    if halvings:
+        drawn = bounded_sample(ranged.select("_key"), ["_key"], rows, SAMPLE_PER_RANGE << halvings)
+        sample = [text for (text,) in drawn.orderBy("_key").select(F.to_json("_key")).collect()]
+        for parts in (2**level for level in range(halvings)):
+            middles = [sample[(2 * part + 1) * len(sample) // (2 * parts)] for part in range(parts)]
+            as_json = F.lit(f"[{','.join(middles)}]")
+            middle = F.get(F.from_json(as_json, ArrayType(drawn.schema[0].dataType)), "_range")
+            half = (F.col("_key") >= middle).cast("int")
+            ranged = ranged.withColumn("_range", 2 * F.col("_range") + half)
+    place = computed_once(F.struct("_range", F.lit(0).alias("_table")))
+    return ranged.select(*df.columns, place.alias("_place")).select(*df.columns, "_place.*")
+
+
+def _preceding(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _after_heads(
+    ranged: DataFrame,
+    heads: DataFrame,
+    aggregates: Mapping[str, Column],
+    order_by: Sequence[str],
     by: Sequence[str],
 ) -> DataFrame:
-    """Add the aggregate over the ``_earlier_rows`` of a range, ``_earlier_ranges`` and all."""
-    # Range borders come from a sample, so they are fixed by storing the result.
-    ranged = df.repartitionByRange(*by, *order_by)
-    ranged = pin(ranged.withColumns({"_table": F.lit(0), "_range": F.spark_partition_id()}))
-    group = list(by) or ["_table"]
-
-    def preceding(partition: Sequence[str], order: Sequence[str | Column]) -> Window:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    # A struct compares its null fields as equal, so null is a group like any other.
-    range_key = F.struct(*group, "_range").alias("_range_key")
-    ranges = (
-        ranged.groupBy(*group, "_range")
-        .agg(aggregate(value).alias("_in_range"))
-        .select(
-            range_key,
-            aggregate("_in_range").over(preceding(group, ["_range"])).alias("_earlier_ranges"),
-            aggregate("_in_range").over(Window.partitionBy(*group)).alias("_all_ranges"),
-        )
+    """Give each row the ``aggregates`` over the head and the earlier rows of its range."""
+    earlier = _preceding(["_range", *by], ["_is_row", *order_by])
+    return (
+        ranged.withColumn("_is_row", F.lit(True))
+        .unionByName(heads, allowMissingColumns=True)
+        .withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
+        .where("_is_row")
+        .drop("_table", "_range", "_is_row")
     )
-    earlier_rows = aggregate(value).over(preceding([*group, "_range"], order_by))
-    rows = ranged.select("*", range_key, earlier_rows.alias("_earlier_rows"))
-    return rows.join(ranges, "_range_key").drop("_range_key")
 
 
 def with_running_sum(
     df: DataFrame,
     weight: Column,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     by: Sequence[str] = (),
+    *,
     before: str = "before",
     total: str = "total",
+    near: Sequence[float] = (),
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's earlier rows, and over the whole group.
 
-    ``order_by`` must leave no ties within a group.
+    If only some quantiles are wanted, name their probabilities in ``near``. The ranges that hold
+    none of them are then left out before the shuffle.
     """
-    running = _running(df, F.sum, weight, order_by, by)
-    earlier = F.zeroifnull("_earlier_ranges") + F.zeroifnull("_earlier_rows")
-    return running.withColumns({before: earlier, total: F.col("_all_ranges")}).drop(*_BOOKKEEPING)
+    ranged = _in_ranges(df, [*by, *order_by]).withColumn(before, F.zeroifnull(weight))
+    sizes = ranged.groupBy("_table", *by, "_range").agg(F.sum(before).alias("_size"))
+    heads = sizes.withColumns(
+        {
+            before: F.zeroifnull(F.sum("_size").over(_preceding(["_table", *by], ["_range"]))),
+            total: F.sum("_size").over(Window.partitionBy("_table", *by)),
+        }
+    )
+    if near:
+        first, last = F.col(before) - 1, F.col(before) + F.col("_size")
+        is_near = F.exists(F.lit([*near]), lambda p: (p * (F.col(total) - 1)).between(first, last))
+        # These are at most MAX_RANGES numbers, however many groups there are.
+        needed = heads.where(is_near).select("_range").distinct()
+        ranged = ranged.join(F.broadcast(needed), "_range", "left_semi")
+    aggregates = {before: F.sum(before), total: F.first(total)}
+    return _after_heads(ranged, heads.drop("_size"), aggregates, order_by, by)
 
 
 def with_position(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    by: Sequence[str] = (),
-    position: str = "position",
-    total: str = "total",
+    df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), *, near: Sequence[float] = ()
 ) -> DataFrame:
-    """Add each row's position in its group, counted from 0, and the size of the group."""
-    return with_running_sum(df, F.lit(1), order_by, by, position, total)
+    """Add each row's ``position`` in its group, counted from 0, and the group's ``total`` rows."""
+    return with_running_sum(df, F.lit(1), order_by, by, before="position", near=near)
 
 
-def with_last_known(
-    df: DataFrame, value: Column, order_by: Sequence[str], by: Sequence[str], name: str
+def with_running_max(
+    df: DataFrame, values: Mapping[str, Column], order_by: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the group's earlier rows."""
-    stamped = F.when(value.isNotNull(), F.struct(*order_by, value.alias("_value")))
-    running = _running(df, F.max, stamped, order_by, by)
-    last = F.coalesce("_earlier_rows", "_earlier_ranges")["_value"]
-    return running.withColumn(name, last).drop(*_BOOKKEEPING)
+    """Add under each name the greatest of its ``values`` among the group's earlier rows."""
+    ranged = _in_ranges(df, [*by, *order_by]).withColumns(dict(values))
+    greatest = {name: F.max(name) for name in values}
+    earlier = _preceding(["_table", *by], ["_range"])
+    heads = (
+        ranged.groupBy("_table", *by, "_range")
+        .agg(*[value.alias(name) for name, value in greatest.items()])
+        .withColumns({name: value.over(earlier) for name, value in greatest.items()})
+        .dropna(how="all", subset=list(values))
+    )
+    return _after_heads(ranged, heads, greatest, order_by, by)
 
 
 def first_rows(df: DataFrame, order_by: Sequence[Column], count: int, rank: str) -> DataFrame:

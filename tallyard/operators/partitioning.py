@@ -1,8 +1,20 @@
-"""Sizing shuffles whose next step does far more work than their bytes suggest."""
+"""Sizing shuffles, and finding the keys that would hold one up."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Beyond the session's shuffle partitions, a shuffle gets at most this many tasks per core.
+MAX_TASKS_PER_CORE = 16
+# A key is hot from one task's fair share of the rows, kept within these limits.
+LEAST_HOT_SHARE, MOST_HOT_SHARE = 0.0001, 0.005
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Give the number of tasks that the session uses for an ordinary shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
@@ -12,4 +24,16 @@ def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_tas
     comparison of many pairs to a few tasks.
     """
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(work / least_per_task)), math.ceil(work / most_per_task))
+    wanted = max(1, min(cores, math.ceil(work / least_per_task)), math.ceil(work / most_per_task))
+    return min(wanted, max(shuffle_partitions(spark), MAX_TASKS_PER_CORE * cores))
+
+
+def has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Build a condition that holds for every hot key of ``df``, and maybe for a few others.
+
+    This reads the keys once, shuffles nothing and finds at most ``1 / LEAST_HOT_SHARE`` keys. The
+    condition fits any table whose key columns have the same names and types.
+    """
+    share = min(max(1 / shuffle_partitions(df.sparkSession), LEAST_HOT_SHARE), MOST_HOT_SHARE)
+    key_hash = F.xxhash64(*keys)
+    return key_hash.isin(df.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.columns import melt, numeric_columns
-from tallyard.operators.quantiles import quartiles, ranked_values
+from tallyard.operators.quantiles import QUARTILES, exact_quartiles, value_counts
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -14,24 +14,25 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Unlike in ``DataFrame.summary``, the quartiles are exact. Columns without values give no row.
     """
-    values = melt(df, columns)
-    moments = values.groupBy("column_name").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
-    )
-    order_statistics = (
-        ranked_values(values, "value", ["column_name"])
+    counts = value_counts(melt(df, columns), "value", ["column_name"])
+    value, weight, n = F.col("value"), F.col("weight"), F.sum("weight")
+    # The median is within one deviation of the mean, so squares taken from it hardly cancel.
+    offset = value - F.col("median")
+    squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / n
+    # The quartiles are one row per column, whatever the size of the table.
+    return (
+        counts.join(F.broadcast(exact_quartiles(counts, ["column_name"])), "column_name")
         .groupBy("column_name")
         .agg(
+            n.alias("n"),
             F.count("*").alias("distinct_values"),
-            F.min("value").alias("min_value"),
-            *quartiles(),
-            F.max("value").alias("max_value"),
+            (F.sum(weight * value) / n).alias("mean"),
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
+            F.min(value).alias("min_value"),
+            *[F.max(name).alias(name) for name in QUARTILES],
+            F.max(value).alias("max_value"),
         )
     )
-    return moments.join(order_statistics, "column_name").select(
-        "column_name", "n", "distinct_values", "mean", "std",
-        "min_value", "q1", "median", "q3", "max_value",
-    )
 
 
 def column_profile(df: DataFrame) -> DataFrame:

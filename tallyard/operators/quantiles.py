@@ -1,7 +1,7 @@
 """Quantiles and quartile scores.
 
 Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. These
-operators count equal values first and rank the counts range by range instead.
+operators count equal values first, and then sort only the ranges of values around a quartile.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyard.operators.columns import melt
 from tallyard.operators.ordering import with_position, with_running_sum
 from tallyard.operators.sampling import uniform
+from tallyard.sources.scratch import pin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # With this many rows, the standard error of a quarter's share is below 0.2 percentage points.
@@ -19,28 +20,22 @@ SAMPLE_ROWS = 50_000
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Give each group's distinct non-null values as ``value``, with their ``weight``."""
+    """Store and give each group's distinct non-null values as ``value``, with their ``weight``."""
     values = df.select(*by, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    return values.groupBy(*by, "value").agg(F.count("*").alias("weight"))
+    return pin(values.groupBy(*by, "value").agg(F.count("*").alias("weight")))
 
 
-def ranked_values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Add to :func:`value_counts` the numbers of smaller values (``before``) and of all (``n``)."""
-    counts = value_counts(df, column, by)
-    return with_running_sum(counts, F.col("weight"), ["value"], by, total="n")
+def exact_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give the linearly interpolated ``q1``, ``median`` and ``q3`` of :func:`value_counts`."""
 
+    def quantile(probability: float) -> Column:
+        position = (F.col("total") - 1) * probability
+        lower = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
+        upper = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
 
-def quantile(probability: float) -> Column:
-    """Aggregate :func:`ranked_values` to an exact, linearly interpolated quantile."""
-    position = (F.col("n") - 1) * probability
-    lower = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
-
-
-def quartiles() -> list[Column]:
-    """Aggregate :func:`ranked_values` to ``q1``, ``median`` and ``q3``."""
-    return [quantile(probability).alias(name) for name, probability in QUARTILES.items()]
+    ranked = with_running_sum(counts, F.col("weight"), ["value"], by, near=[*QUARTILES.values()])
+    return ranked.groupBy(*by).agg(*[quantile(p).alias(name) for name, p in QUARTILES.items()])
 
 
 def approximate_quartiles(
@@ -69,8 +64,9 @@ class QuartileCuts:
 
     @classmethod
     def exact(cls, df: DataFrame, measures: Sequence[str], key: str) -> "QuartileCuts":
-        """Rank all rows by each measure and then by their unique ``key``."""
-        ranked = with_position(melt(df, measures, [key]), ["value", key], ["column_name"])
+        """Find the cuts in the order of each measure and then of the unique ``key``."""
+        values = melt(df, measures, [key])
+        ranked = with_position(values, ["value", key], ["column_name"], near=[*QUARTILES.values()])
         ends = F.array(*[F.floor((F.col("total") - 1) * p) for p in QUARTILES.values()])
         found = ranked.withColumn("end", F.explode(ends)).where(F.col("position") == F.col("end"))
         rows = found.select("column_name", "value", key).collect()
@@ -78,9 +74,9 @@ class QuartileCuts:
 
     @classmethod
     def estimated(cls, df: DataFrame, measures: Sequence[str], key: str) -> "QuartileCuts":
-        """Rank a repeatable sample of about ``SAMPLE_ROWS``, which spares sorting the table."""
+        """Take the cuts of a repeatable sample of about ``SAMPLE_ROWS``."""
         is_sampled = uniform([key], 0, "quartiles") * df.count() < SAMPLE_ROWS
-        return cls.exact(df.where(is_sampled), measures, key)
+        return cls.exact(pin(df.where(is_sampled)), measures, key)
 
     def score(self, measure: str, *, split_ties: bool) -> Column:
         """Score from 1 for the lowest quarter to 4 for the highest.

@@ -4,23 +4,42 @@ A rule is flattened into the wires of a switching circuit. Each behavior is a wi
 junctions; AND puts wires in series and OR in parallel. The rule holds if the wires of a profile's
 behaviors connect ``START`` to ``END``. For ``a OR b AND c``, both ``a`` and ``b`` lead from the
 start to junction 1, and ``c`` from there to the end. Rules of any depth thus become plain rows.
+
+The same rule is also a list of clauses that must all be met, each by any one of its behaviors: here
+``a or b`` and ``c``. If the clauses fit into the bits of one word, as they nearly always do, every
+wire is also given the bits of the clauses that it meets.
 """
 
-import itertools
 import json
+from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyard.functions.text import number_like
 
 START, END = 0, -1
+RULE_KEY = ("audience_id",)
+MAX_CLAUSES = 63
+# The bits that no clause uses are set in every wire, so a rule is met when all bits are.
+ALL_CLAUSES = -1
 
 _LEAF = pa.struct(
-    {"id": pa.string(), "name": pa.string(), "source": pa.int32(), "target": pa.int32()}
+    {
+        "id": pa.string(),
+        "name": pa.string(),
+        "source": pa.int32(),
+        "target": pa.int32(),
+        "clauses": pa.int64(),
+    }
 )
 
+_Wire = tuple[dict, int, int]
+_Split = tuple[int, int, int]
+
 
 def _items(rule_json: str | None) -> list[dict]:
     """Read a rule's top list; a null or unreadable rule has no items."""
@@ -31,66 +50,93 @@ def _items(rule_json: str | None) -> list[dict]:
     return items if isinstance(items, list) else []
 
 
-def _wire_up(items: list[dict]) -> list[dict]:
-    """List the leaves in written order, with junctions numbered so that wires lead upwards."""
-    new_junction = itertools.count(1)
-    numbers = {START: START}
-    leaves, pending = [], [({"component": items}, START, END)] if items else []
+def _wire_up(items: list[dict]) -> tuple[list[_Wire], list[_Split]]:
+    """List the behaviors with their two ends, and each AND's junction between its two ends."""
+    wires, splits = [], []
+    pending = [({"component": items}, START, END)] if items else []
     while pending:
         item, source, target = pending.pop()
         if not item.get("component"):
-            numbers.setdefault(source, len(numbers))
-            leaves.append((item["complexAudienceBehavior"]["behavior"], source, target))
+            wires.append((item["complexAudienceBehavior"]["behavior"], source, target))
             continue
         first, *others = item["component"]
         # The last item combines with all that precede it, so the list is peeled from its end.
         for other in reversed(others):
             if other.get("operator") == "AND":
-                junction = next(new_junction)
+                junction = len(splits) + 1
+                splits.append((source, junction, target))
                 pending.append((other, junction, target))
                 target = junction
             else:
                 pending.append((other, source, target))
         pending.append((first, source, target))
+    return wires, splits
+
+
+def _clauses(splits: list[_Split]) -> list[set[tuple[int, int]]] | None:
+    """List each clause as the pairs of ends whose wires meet it; None if there are too many."""
+    between = defaultdict(lambda: [set()])
+
+    def clauses_of(*ends: int) -> list[set]:
+        return [clause | {ends} for clause in between[ends]]
+
+    for source, junction, target in reversed(splits):
+        in_series = clauses_of(source, junction) + clauses_of(junction, target)
+        between[source, target] = [a | b for a in between[source, target] for b in in_series]
+        if len(between[source, target]) > MAX_CLAUSES:
+            return None
+    return clauses_of(START, END)
+
+
+def _leaves_of(rule_json: str | None) -> list[dict]:
+    """List a rule's leaves in written order, with junctions numbered so that wires lead upwards."""
+    wires, splits = _wire_up(_items(rule_json))
+    clauses, numbers = _clauses(splits), {}
+    for _, source, _ in wires:
+        numbers.setdefault(source, len(numbers))
+
+    def bits(*ends: int) -> int:
+        return ~sum(1 << at for at, clause in enumerate(clauses) if ends not in clause)
+
     return [
         {
             "id": str(behavior.get("id")),
             "name": None if behavior.get("name") is None else str(behavior["name"]),
             "source": numbers[source],
             "target": numbers.get(target, END),
+            "clauses": None if clauses is None else bits(source, target),
         }
-        for behavior, source, target in leaves
+        for behavior, source, target in wires
     ]
 
 
 def _leaves(rules: pa.Array) -> pa.Array:
-    def leaves_of(rule_json: str | None) -> list[dict]:
+    def leaves_or_none(rule_json: str | None) -> list[dict]:
         try:
-            return _wire_up(_items(rule_json))
+            return _leaves_of(rule_json)
         except (AttributeError, KeyError, TypeError):
             return []
 
-    return pa.array(map(leaves_of, rules.to_pylist()), pa.list_(_LEAF))
+    return pa.array(map(leaves_or_none, rules.to_pylist()), pa.list_(_LEAF))
 
 
-def rule_leaves(audiences: DataFrame) -> DataFrame:
+def rule_leaves(audiences: DataFrame, rule: Sequence[str] = RULE_KEY) -> DataFrame:
     """Flatten each ``rule_json`` to a row per leaf; null, unreadable and empty rules have none.
 
-    A row has ``leaf_no`` in written order, ``behavior_id``, ``behavior_name``, the ``source`` and
-    ``target`` of its wire, and the number of ``ands`` in the whole rule.
+    A row has the columns that name its ``rule``, ``leaf_no`` in written order, ``behavior_id``,
+    ``behavior_name``, the ``source`` and ``target`` of its wire, and the bits of the ``clauses``
+    that it meets, which are null if the rule has too many.
     """
-    flatten = F.arrow_udf(_leaves, "array<struct<id string, name string, source int, target int>>")
-    rules = audiences.select("audience_id", flatten("rule_json").alias("leaves"))
-    rules = rules.withColumn("ands", F.array_max("leaves.source"))
+    flatten = F.arrow_udf(_leaves, from_arrow_type(pa.list_(_LEAF)))
     # After a plain explode, Spark would add a filter that calls the Python function a second time.
-    leaves = rules.select("audience_id", "ands", F.posexplode_outer("leaves")).select(
-        "audience_id",
+    leaves = audiences.select(*rule, F.posexplode_outer(flatten("rule_json"))).select(
+        *rule,
         F.col("pos").alias("leaf_no"),
         number_like(F.col("col.id"), "-?[0-9]+", "bigint").alias("behavior_id"),
         F.col("col.name").alias("behavior_name"),
         "col.source",
         "col.target",
-        "ands",
+        "col.clauses",
     )
     return leaves.dropna(subset="behavior_id")
 

@@ -19,7 +19,8 @@ from tallyard.functions.distributions import (
     t_two_tails,
 )
 from tallyard.operators.ordering import with_running_sum
-from tallyard.operators.quantiles import ranked_values
+from tallyard.operators.quantiles import value_counts
+from tallyard.sources.scratch import pin
 
 ALPHA = 0.05
 # Anderson-Darling critical values for a large normal sample, by significance in percent.
@@ -122,7 +123,8 @@ def rank_sum(df: DataFrame, column: str, in_first: Column, by: Sequence[str] = (
         .agg(F.count_if(in_first).alias("a"), F.count_if(~in_first).alias("b"))
     )
     a, b = F.col("a"), F.col("b")
-    return with_running_sum(counts, b, [column], by).groupBy(*by).agg(
+    ranked = with_running_sum(pin(counts), b, [column], by)
+    return ranked.groupBy(*by).agg(
         F.zeroifnull(F.sum(a)).alias("n_a"),
         F.zeroifnull(F.sum(b)).alias("n_b"),
         F.sum(a * (F.col("before") + b / 2)).alias("u_a"),
@@ -197,19 +199,21 @@ def anderson_darling(df: DataFrame, column: str) -> DataFrame:
     mean, deviation = df.agg(F.avg(column), F.stddev_samp(column)).first()
     z, weight = F.try_divide(F.col("value") - mean, F.lit(deviation)), F.col("weight")
     # The mean of (2i - 1) / n over the positions i that a run of equal values takes.
-    share = (2 * F.col("before") + weight) / F.col("n")
+    share = (2 * F.col("before") + weight) / F.col("total")
     term = -weight * (1 + share * log_normal_tail(-z) + (2 - share) * log_normal_tail(z))
-    totals = ranked_values(df, column, []).withColumn("term", term).agg(
-        F.zeroifnull(F.sum(weight)).alias("n"), F.when(
-            F.sum(weight) >= 4, F.sum("term")
-        ).alias("a2")
+    ranked = with_running_sum(value_counts(df, column, []), weight, ["value"])
+    totals = ranked.withColumn("term", term).agg(
+        F.zeroifnull(F.sum(weight)).alias("n"),
+        F.when(F.sum(weight) >= 4, F.sum("term")).alias("a2"),
     )
 
     limits = F.create_map(*[F.lit(x) for level in ANDERSON_DARLING_LIMITS.items() for x in level])
     n, a2 = F.col("n"), F.col("a2")
     critical = F.when(a2.isNotNull(), round_half_even(F.col("limit") / (1 + 4 / n - 25 / n**2), 3))
     return totals.select("*", F.explode(limits).alias("significance_pct", "limit")).select(
-        "significance_pct", n, a2, critical.alias(
-            "critical_value"
-        ), (a2 < critical).alias("gaussian")
+        "significance_pct",
+        n,
+        a2,
+        critical.alias("critical_value"),
+        (a2 < critical).alias("gaussian"),
     )

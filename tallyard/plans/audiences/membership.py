@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_months, month_label, month_start
 from tallyard.operators.circuits import matching
-from tallyard.operators.joins import lookup_join
+from tallyard.operators.joins import Lookup, lookup_join
 from tallyard.operators.rules import narrowed, rule_leaves
-from tallyard.plans.audiences.taxonomy import classify
+from tallyard.plans.audiences.taxonomy import name_attributes
 from tallyard.plans.audiences.traffic import FIRST_MONTH, LAST_MONTH
 from tallyard.sources.releases import publish
 from tallyard.sources.tables import load, read_table
@@ -35,7 +35,7 @@ def reach(audiences: DataFrame, hits: DataFrame, required_behavior: int = ANY_VI
     showed_it = hits.where(F.col("behavior_id") == required_behavior)
     showed_it = showed_it.select("profile_id", F.lit(True).alias("showed_it")).distinct()
     counts = (
-        lookup_join(members(audiences, hits), showed_it, ["profile_id"], "left", costly=True)
+        lookup_join(members(audiences, hits), showed_it, ["profile_id"], "left", hot_in=hits)
         .groupBy("audience_id")
         .agg(F.count("*").alias("reach"), F.count("showed_it").alias("narrowed_reach"))
     )
@@ -66,16 +66,23 @@ def group_reach(
     audiences: DataFrame, hits: DataFrame, attributes: Sequence[str] = REACH_GROUPS
 ) -> DataFrame:
     """Give the summed and the unduplicated reach of audiences whose names share attributes."""
-    groups = classify(audiences).select("audience_id", *attributes)
+    parsed = name_attributes(F.col("audience_name"))
+    named = audiences.select("audience_id", "rule_json", *[parsed[a].alias(a) for a in attributes])
+    groups = Lookup(
+        named.groupBy(*attributes).agg(
+            F.count("*").alias("audience_count"), F.min("audience_id").alias("group_id")
+        )
+    )
+    # The group travels with each rule, so that the many members need no join.
+    rule = ["audience_id", "group_id"]
     reached = (
-        lookup_join(members(audiences, hits), groups, ["audience_id"], costly=True)
-        .groupBy(*attributes, "profile_id")
+        matching(hits, rule_leaves(groups.join_to(named, attributes), rule), ["profile_id"], rule)
+        .groupBy("group_id", "profile_id")
         .count()
-        .groupBy(*attributes)
+        .groupBy("group_id")
         .agg(F.sum("count").alias("gross_reach"), F.count("*").alias("net_reach"))
     )
-    sizes = groups.groupBy(*attributes).agg(F.count("*").alias("audience_count"))
-    return sizes.join(reached, list(attributes), "left").fillna(0)
+    return groups.table.join(reached, "group_id", "left").drop("group_id").fillna(0)
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -23,9 +23,15 @@ def monthly_uniques(hits: DataFrame, first: str = FIRST_MONTH, last: str = LAST_
 
 def daily_calendar(hits: DataFrame) -> DataFrame:
     """Count hits and profiles on every day from the first to the last, so outages show as zeros."""
-    dated = hits.where(F.col("hit_ts").isNotNull()).withColumn("hit_date", F.to_date("hit_ts"))
-    counts = dated.groupBy("hit_date").agg(
-        F.count_distinct("hit_id").alias("hits"), F.count_distinct("profile_id").alias("profiles")
+    ids = F.posexplode(F.array("hit_id", "profile_id")).alias("kind", "id")
+    dated = hits.select(F.to_date("hit_ts").alias("hit_date"), ids).dropna()
+    # Neighboring ids share a row as the bits of one word, which shrinks the shuffle up to 64 times.
+    words = dated.groupBy("hit_date", "kind", F.shiftright("id", 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(id & 63))))").alias("ids")
+    )
+    counts = words.groupBy("hit_date").agg(
+        F.sum(F.when(F.col("kind") == 0, F.col("ids"))).alias("hits"),
+        F.sum(F.when(F.col("kind") == 1, F.col("ids"))).alias("profiles"),
     )
     span = F.sequence(F.to_date(F.min("hit_ts")), F.to_date(F.max("hit_ts")))
     days = hits.agg(span.alias("days")).select(F.explode("days").alias("hit_date"))

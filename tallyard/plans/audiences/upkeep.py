@@ -7,7 +7,6 @@ it once. The jobs leave their inputs alone, so a stopped run can simply be repea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup_join
 from tallyard.operators.keyed import (
     keys_not_found,
     latest_per_key,
@@ -15,7 +14,7 @@ from tallyard.operators.keyed import (
     rows_not_listed,
     update_by_key,
 )
-from tallyard.operators.ordering import with_last_known
+from tallyard.operators.ordering import with_running_max
 from tallyard.sources.files import read_csv_positions
 from tallyard.sources.releases import publish
 from tallyard.sources.tables import load, read_table
@@ -64,26 +63,30 @@ def request_outcomes(audiences: DataFrame, requests: DataFrame) -> DataFrame:
     ``name_before`` is the audience's name after all earlier renames.
     """
     requests = on_list(requests, "delete", "rename", "expire")
-    requests = requests.select("request_id", "list_name", KEY, "new_name")
-    deletes = on_list(requests, "delete").groupBy(KEY).agg(F.min("request_id").alias("deleted_by"))
-    targets = rows_listed(audiences, requests, KEY).select(KEY, "audience_name")
-    targets = targets.withColumn("is_known", F.lit(True)).join(deletes, KEY, "left")
-
-    is_rename = F.col("list_name") == "rename"
-    new_name = F.when(is_rename, F.col("new_name"))
-    history = with_last_known(requests, new_name, ["request_id"], [KEY], "earlier_name")
-    is_there = F.col("is_known") & (F.col("request_id") <= F.coalesce("deleted_by", "request_id"))
+    # An audience's history opens with its own row, which sorts first as it has no request_id.
+    events = audiences.select(KEY, F.col("audience_name").alias("new_name")).unionByName(
+        requests.select(KEY, "new_name", "request_id", "list_name"), allowMissingColumns=True
+    )
+    is_opening, is_rename = F.col("request_id").isNull(), F.col("list_name") == "rename"
+    gives_name = is_opening | (is_rename & F.col("new_name").isNotNull())
+    so_far = {
+        "is_deleted": F.when(is_opening, False).when(F.col("list_name") == "delete", True),
+        "last_naming": F.when(gives_name, F.struct("request_id", "new_name")),
+    }
+    history = with_running_max(events, so_far, ["request_id"], [KEY])
+
+    is_there = ~F.col("is_deleted")
     outcome = (
-        F.when(is_there & is_rename & F.col("new_name").isNull(), "skipped")
+        F.when(is_there & is_rename & ~gives_name, "skipped")
         .when(is_there, "applied")
         .otherwise("not_found")
     )
-    return lookup_join(history, targets, [KEY], "left").select(
+    return history.where(~is_opening).select(
         "request_id",
         "list_name",
         KEY,
         outcome.alias("outcome"),
-        F.when(is_there, F.coalesce("earlier_name", "audience_name")).alias("name_before"),
+        F.when(is_there, F.col("last_naming.new_name")).alias("name_before"),
     )
 
 

@@ -10,6 +10,7 @@ from tallyard.operators.columns import melt, numeric_columns
 from tallyard.operators.ordering import with_position
 from tallyard.sources.files import read_csv
 from tallyard.sources.releases import publish
+from tallyard.sources.scratch import pin
 from tallyard.sources.tables import SCHEMAS, load
 
 LEGACY_ENCODING = "ISO-8859-1"
@@ -55,10 +56,10 @@ def slice_by_value_traded(
         return F.expr(f"total * {share.numerator} div {share.denominator}")
 
     narrow = traders.select(*traders.columns[:2], "total_value_traded")
-    order = [F.asc_nulls_last("total_value_traded"), "trader_id"]
-    placed = with_position(narrow, order, position="row_position")
-    inside = (F.col("row_position") >= bound(start)) & (F.col("row_position") < bound(stop))
-    return placed.where(inside).select("row_position", *narrow.columns)
+    marked = narrow.withColumn("is_null", F.col("total_value_traded").isNull())
+    placed = with_position(marked, ["is_null", "total_value_traded", "trader_id"])
+    inside = (F.col("position") >= bound(start)) & (F.col("position") < bound(stop))
+    return placed.where(inside).select(F.col("position").alias("row_position"), *narrow.columns)
 
 
 def trader_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def trader_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def trader_group_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of every numeric column by churn risk and marital status, in numbered groups."""
     traders, keys = load(spark, data_dir, "traders"), ["churn_risk", "marital_status"]
-    sums = profiling.group_sums(traders, keys, measures(traders))
+    sums = pin(profiling.group_sums(traders, keys, measures(traders)))
     group_no = (F.col("position") + 1).cast("int").alias("group_no")
     return with_position(sums, keys).select(*keys, group_no, *sums.columns[len(keys) :])
 

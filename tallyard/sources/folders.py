@@ -1,7 +1,11 @@
 """The few file-system calls that DataFrames lack, on any storage that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+_MARKER = "_COMPLETE"
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,13 +38,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Remove a folder with its contents, if it is there."""
-    file_system, resolved = _resolve(spark, path)
-    file_system.delete(resolved, True)
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that everything in a folder has been written."""
+    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
+    file_system.create(marker, False).close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, resolved = _resolve(spark, path)
-    file_system.create(resolved, False).close()
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether :func:`mark_complete` was reached for a folder."""
+    return exists(spark, f"{folder}/{_MARKER}")
+
+
+class TemporaryFolder:
+    """A new, randomly named folder, which goes when the program ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

@@ -20,7 +20,6 @@ from tallyard.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_COMPLETE"
 _NAME = re.compile(r"release-([0-9]{8})-\w+")
 
 
@@ -53,7 +52,7 @@ def publish(spark: SparkSession, output: str) -> Iterator[Release]:
     number = 1 + max((int(match[1]) for match in _started(spark, output)), default=0)
     release = Release(f"{output}/release-{number:08d}-{uuid.uuid4().hex[:8]}")
     yield release
-    folders.touch(spark, release.path(_MARKER))
+    folders.mark_complete(spark, release.folder)
     log.info("Published %s", release.folder)
 
 
@@ -61,7 +60,7 @@ def complete_releases(spark: SparkSession, output: str) -> Iterator[Release]:
     """Yield the complete releases of ``output``, newest first."""
     for match in reversed(_started(spark, output)):
         release = Release(f"{output}/{match[0]}")
-        if folders.exists(spark, release.path(_MARKER)):
+        if folders.is_complete(spark, release.folder):
             yield release
 
 

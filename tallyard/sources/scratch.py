@@ -2,6 +2,7 @@
 
 They cut lineage and outlive any executor. Unlike a cached or checkpointed DataFrame, a written
 table also gives the optimizer its true size and lets later steps read only the columns they need.
+They lie in a folder that this program has made for itself, and go when it ends.
 """
 
 import re
@@ -9,15 +10,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.sources import folders
+from tallyard.sources.folders import TemporaryFolder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
-# The randomly named folders that this process has made, oldest first.
-_made: list[str] = []
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -36,26 +38,32 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    shared, application = checkpoint_folder(spark), spark.sparkContext.applicationId
+    if (shared, application) not in _application_folders:
+        made = TemporaryFolder(spark, shared, f"tallyard-{application}")
+        _application_folders[shared, application] = made
+    return _block_folder.get() or _application_folders[shared, application]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Name a folder that does not exist yet, below one folder per Spark application."""
-    application = spark.sparkContext.applicationId
-    path = f"{checkpoint_folder(spark)}/tallyard-{application}/{label}-{uuid.uuid4().hex}"
-    _made.append(path)
-    return path
+    """Name a folder that does not exist yet."""
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders that this process made inside the block.
+    """On leaving, remove the intermediate tables that this thread made inside the block.
 
     DataFrames that were built inside the block cannot be used after it.
     """
-    earlier = len(_made)
+    folder = TemporaryFolder(spark, _current_folder(spark).path, "block")
+    outer = _block_folder.set(folder)
     try:
         yield
     finally:
-        while len(_made) > earlier:
-            folders.remove_tree(spark, _made.pop())
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

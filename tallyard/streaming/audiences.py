@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, month_start, utc_instant
-from tallyard.operators.circuits import matching_since
-from tallyard.operators.keyed import rows_listed
+from tallyard.operators.circuits import newly_matching
 from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
 from tallyard.sources.replies import ENTRY_ORDER
@@ -19,8 +18,8 @@ from tallyard.streaming.runtime import catch_up_in_batches, first_arrivals, read
 from tallyard.streaming.upserts import UpsertTable
 
 COUNTS = "behavior_id bigint, ref_month string, hits bigint, monthly_uniques bigint"
-FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts timestamp"
-ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp"
+FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts timestamp_ntz"
+ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp_ntz"
 LISTED = """
     audience_id bigint, audience_name string, cpm double, uniques_30d double, payload_id bigint"""
 
@@ -32,16 +31,18 @@ def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
 
 def run_stream_monthly_uniques(spark: SparkSession, *, hits: str, output: str) -> DataFrame:
     """Keep the exact hits and unique profiles per behavior and month current."""
-    ref_month = month_label(month_start(F.col("hit_ts"))).alias("ref_month")
+    month = month_start(F.col("hit_ts")).alias("month")
     # Each hit offers two ids to count, so one deduplication serves both figures.
     ids = F.posexplode(F.array("hit_id", "profile_id")).alias("kind", "id")
     counts = (
-        first_arrivals(_usable_hits(spark, hits).select("behavior_id", ref_month, ids))
-        .groupBy("behavior_id", "ref_month")
+        first_arrivals(_usable_hits(spark, hits).select("behavior_id", month, ids))
+        .groupBy("behavior_id", "month")
         .agg(
             F.count_if(F.col("kind") == 0).alias("hits"),
             F.count_if(F.col("kind") == 1).alias("monthly_uniques"),
         )
+        .withColumn("ref_month", month_label(F.col("month")))
+        .drop("month")
     )
     table = UpsertTable(spark, f"{output}/counts", COUNTS, ["behavior_id", "ref_month"])
     catch_up_in_batches(counts, output, table.upsert)
@@ -63,20 +64,18 @@ def run_stream_audience_entries(
     entries = UpsertTable(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*first_hits.keys, utc_instant(F.col("hit_ts")).alias("new_ts"))
+        arrived = batch.select(*first_hits.keys, F.col("hit_ts").alias("new_ts"))
         known = first_hits.read(before=batch_id, matching=arrived.select("profile_id"))
         earliest = F.least(F.min("first_ts"), F.min("new_ts"))
-        has_moved = ~earliest.eqNullSafe(F.min("first_ts"))
+        is_new = ~earliest.eqNullSafe(F.min("first_ts"))
         merged = arrived.unionByName(known, allowMissingColumns=True).groupBy(*first_hits.keys)
-        merged = pin(merged.agg(earliest.alias("first_ts"), has_moved.alias("has_moved")))
-        moved = merged.where("has_moved").drop("has_moved")
-        affected = rows_listed(merged, moved, "profile_id")
-        entered = matching_since(affected, leaves, ["profile_id"], "first_ts")
-        entries.upsert(entered.withColumnRenamed("first_ts", "entered_ts"), batch_id)
-        first_hits.upsert(moved, batch_id)
+        merged = pin(merged.agg(earliest.alias("first_ts"), is_new.alias("is_new")))
+        entered = newly_matching(merged, leaves, ["profile_id"])
+        entries.upsert(entered.withColumnRenamed("since", "entered_ts"), batch_id)
+        first_hits.upsert(merged.where("is_new").drop("is_new"), batch_id)
 
     catch_up_in_batches(_usable_hits(spark, hits), output, handle)
-    return entries.read()
+    return entries.read().withColumn("entered_ts", utc_instant(F.col("entered_ts")))
 
 
 def run_stream_audience_upsert(spark: SparkSession, *, payloads: str, output: str) -> DataFrame:

@@ -6,11 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyard.functions.evaluation import in_chunks
 from tallyard.sources import folders
+from tallyard.sources.scratch import temporary_tables
 from tallyard.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 FILES_PER_BATCH = 4_000
+# A task removes the copies among this many rows at a time.
+THINNED_ROWS = 2_000_000
 
 # Late rows always count, so state never expires and belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -18,6 +22,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -33,14 +38,15 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
 def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Pass each distinct row, or one row per key, on once, however late and often it comes.
 
-    A streaming ``distinct`` does not combine rows before its shuffle, so the copies within each
-    Arrow batch are removed first and a much repeated row cannot swamp one task.
+    A streaming ``distinct`` does not combine rows before its shuffle, so each task removes its own
+    copies first and a much repeated row cannot swamp one task. It also sorts what is left, as the
+    state store finds neighboring keys much faster than scattered ones.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+        for chunk in in_chunks(batches, THINNED_ROWS):
+            distinct = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
+            yield from distinct.sort_by(chunk.column_names[0]).to_batches(10_000)
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
@@ -67,7 +73,12 @@ def catch_up_in_batches(
     Progress is kept in ``<output>/checkpoint``. After a stop, the unfinished batch comes again
     with the same number and the same rows.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     _catch_up(stream.sparkSession, writer, output)
 
 

@@ -1,11 +1,13 @@
 """Keyed Parquet tables that a stream can update without rewriting them."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import lookup_join
 from tallyard.operators.keyed import latest_per_key
 from tallyard.sources import folders
 
@@ -17,8 +19,8 @@ BATCHES_PER_SNAPSHOT = 32
 class UpsertTable:
     """Each batch's changed rows go to a folder of their own, and a key's newest row counts.
 
-    A repeated batch writes the same rows under the same number, which changes nothing. Readers
-    skip folders whose write did not finish.
+    A repeated batch writes the same rows into a new folder. Readers take one complete folder per
+    batch, so neither a repeat nor a write that did not finish changes anything.
     """
 
     spark: SparkSession
@@ -31,28 +33,35 @@ class UpsertTable:
         folder = self._write(rows, batch_id, "changes")
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
             self._write(self.read(before=batch_id + 1), batch_id, "snapshot")
-        return self.spark.read.schema(self.schema).parquet(folder).distinct()
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Read the table as it is, or as it was ``before`` a batch.
 
-        ``matching`` holds values of some key columns; other rows are dropped before any shuffle.
+        ``matching`` holds values of some key columns, and only the rows that have them are merged.
         """
-        paths = []
+        paths = self._folders(before)
+        versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+        if paths and matching is not None:
+            versions = lookup_join(versions, matching.distinct(), matching.columns)
+        if len(paths) > 1:
+            versions = latest_per_key(versions, self.keys, ["batch_id"])
+        return versions.drop("batch_id")
+
+    def _folders(self, before: int | None) -> list[str]:
+        """List one folder per batch, back to the last snapshot."""
+        found = {}
         for name in reversed(folders.child_names(self.spark, self.path)):
-            number, kind = name.split("-")
-            is_early = before is None or int(number) < before
-            if is_early and folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                paths.append(f"{self.path}/{name}")
+            number, kind, _ = name.split("-")
+            is_wanted = number not in found and (before is None or int(number) < before)
+            if is_wanted and folders.is_complete(self.spark, f"{self.path}/{name}"):
+                found[number] = f"{self.path}/{name}"
                 if kind == "snapshot":
                     break
-        versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
-        if matching is not None:
-            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
-        return latest_per_key(versions, self.keys, ["batch_id"]).drop("batch_id")
+        return list(found.values())
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
-        folder = f"{self.path}/{batch_id:012d}-{kind}"
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        numbered.write.mode("append").parquet(folder)
+        folder = f"{self.path}/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+        folders.mark_complete(self.spark, folder)
         return folder

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyard.operators import joins
+from tallyard.operators import joins, ordering
 from tallyard.session import build_session
 from tallyard.sources import scratch
 from tests.support import assert_scalable
@@ -80,6 +80,7 @@ def either_join(request, monkeypatch, settings):
 
 
 @pytest.fixture
-def many_partitions(settings):
-    """Keep small shuffles apart, so that a few rows cross partitions as a large table would."""
+def many_partitions(monkeypatch, settings):
+    """Make a few rows cross partitions and ranges, as those of a large table would."""
+    monkeypatch.setattr(ordering, "LEAST_RANGE_ROWS", 2)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")

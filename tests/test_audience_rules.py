@@ -44,6 +44,10 @@ def odd_case():
     rules = [rule(*random_items(rng, 3)) for _ in range(150)]
     rules += [None, "", "{}", rule(), rule(leaf(1))[:-3], rule(*deep)]
     rules += [rule(leaf(0), *[leaf(at % 7, ("AND", "OR")[at % 3 == 0]) for at in range(150)])]
+    # Chains with just as many clauses as fit a word and one more, and alternatives with far more.
+    rules += [rule(leaf(0), *[leaf(at % 3, "AND") for at in range(ands)]) for ands in (62, 63)]
+    pairs = [[leaf(at), leaf((at + 2) % 7, "AND")] for at in range(7)]
+    rules += [rule(leaf(8), *[{"operator": "OR", "component": pair} for pair in pairs])]
     audiences = [{"audience_id": key, "rule_json": text} for key, text in enumerate(rules)]
     new_year = datetime(2019, 1, 1)
     hits = [
@@ -75,30 +79,58 @@ def test_operators_apply_left_to_right(spark):
     assert_rows(membership.members(audiences, hits), [(5, 11)])
 
 
+def odd_tables(spark, audiences: list[dict], hits: list[dict]) -> tuple:
+    return frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)
+
+
+def test_only_rules_with_too_many_clauses_lack_them(spark, odd_case):
+    audiences, _ = odd_case
+    leaves = rule_leaves(frame(spark, "audiences", audiences[-3:]))
+    has_clauses = leaves.select("audience_id", F.col("clauses").isNotNull()).distinct()
+    assert [row[1] for row in sorted(has_clauses.collect())] == [True, False, False]
+
+
 def test_members_of_odd_rules_equal_brute_force(spark, either_join, odd_case):
-    audiences, hits = odd_case
-    found = membership.members(
-        frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)
-    )
-    assert_rows(found, pairs_of(brute_force.audience_entries(audiences, hits)))
+    found = membership.members(*odd_tables(spark, *odd_case))
+    assert_rows(found, pairs_of(brute_force.audience_entries(*odd_case)))
 
 
-def test_entry_times_of_odd_rules_equal_brute_force(spark, odd_case):
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+def test_sharded_bundles_and_hot_profiles_change_no_member(
+    spark, monkeypatch, either_join, odd_case
+):
+    monkeypatch.setattr(circuits, "BUNDLE_WIRES", 40)
+    monkeypatch.setattr(circuits, "JOINED_ROWS_PER_TASK", (1, 50_000))
+    monkeypatch.setattr(circuits, "has_hot_key", lambda *_: F.col("profile_id") > 100)
+    found = membership.members(*odd_tables(spark, *odd_case))
+    assert_rows(found, pairs_of(brute_force.audience_entries(*odd_case)))
+
+
+def test_entries_that_rest_on_new_hits_equal_brute_force(spark, either_join, odd_case):
     audiences, hits = odd_case
-    first_hits = frame(spark, "behavior_hits", hits).dropna(subset=["profile_id", "hit_ts"])
-    first_hits = first_hits.groupBy("profile_id", "behavior_id").agg(F.min("hit_ts").alias("since"))
-    leaves = rule_leaves(frame(spark, "audiences", audiences))
-    entries = brute_force.audience_entries(audiences, hits, timed=True)
-    expected = [(audience, who, entries[audience][who]) for audience, who in pairs_of(entries)]
-    assert_rows(circuits.matching_since(first_hits, leaves, ["profile_id"], "since"), expected)
+
+    def entries(own: list[dict]) -> set[tuple]:
+        times = brute_force.audience_entries(audiences, own, timed=True)
+        return {(audience, who, times[audience][who]) for audience, who in pairs_of(times)}
+
+    rules, log = odd_tables(spark, audiences, hits)
+    first_hits = log.dropna(subset=["profile_id", "hit_ts"]).groupBy("profile_id", "behavior_id")
+    first_hits = first_hits.agg(F.min("hit_ts").alias("first_ts"))
+
+    def found(is_new):
+        marked = first_hits.withColumn("is_new", is_new)
+        return circuits.newly_matching(marked, rule_leaves(rules), ["profile_id"])
+
+    assert_rows(found(F.lit(True)), entries(hits))
+    changed = entries(hits) - entries([hit for hit in hits if hit["behavior_id"] != 4])
+    assert changed <= set(found(F.col("behavior_id") == 4).collect()) < entries(hits)
 
 
 def test_broad_behaviors_are_checked_only_for_candidates(spark, monkeypatch, either_join, odd_case):
     monkeypatch.setattr(circuits, "BROAD_SHARE", 0.01)
     audiences, hits = odd_case
     hits = hits + [hit for hit in hits if hit["behavior_id"] in (0, 1)] * 60
-    tables = frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)
-    found = membership.members(*tables)
+    found = membership.members(*odd_tables(spark, audiences, hits))
     assert plan_of(found).count("Union") > 2
     assert_rows(found, pairs_of(brute_force.audience_entries(audiences, hits)))
 

@@ -7,9 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.operators import joins, quantiles, sampling
+from tallyard.operators import joins, partitioning, quantiles, sampling
 from tallyard.operators.keyed import keys_not_found, latest_per_key, update_by_key
-from tallyard.operators.ordering import first_rows, with_last_known, with_position, with_running_sum
+from tallyard.operators.ordering import (
+    first_rows,
+    with_position,
+    with_running_max,
+    with_running_sum,
+)
 from tests.support import assert_rows, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -40,17 +45,37 @@ def test_running_sum_crosses_ranges_and_keeps_the_null_group(spark):
 
 def test_positions_split_a_frequent_value_by_key(spark):
     rows = skewed_rows()
-    placed = with_position(
-        frame(spark, "g string, id int, v int", rows), [F.asc_nulls_last("v"), "id"]
-    )
-    ordered = sorted(rows, key=lambda row: (row[2] is None, row[2], row[1]))
+    placed = with_position(frame(spark, "g string, id int, v int", rows), ["v", "id"])
+    ordered = sorted(rows, key=lambda row: (row[2] is not None, row[2], row[1]))
     assert_rows(placed, [(*row, at, len(rows)) for at, row in enumerate(ordered)])
 
 
+def test_positions_follow_code_points_whatever_the_borders_hold(spark):
+    # Deliberately awkward text, made up for the test.
+    pieces = ["", '"', "\\", "\n", "a", "B", "é", "\uffff", "😀"]
+    texts = sorted({first + second for first in pieces for second in pieces})
+    placed = with_position(frame(spark, "text string", zip(texts)), ["text"])
+    assert_rows(placed, [(text, at, len(texts)) for at, text in enumerate(texts)])
+
+
+def test_a_group_that_holds_the_whole_table_is_sorted_by_many_tasks(spark):
+    placed = with_position(spark.range(50_000).withColumn("g", F.lit("hot")), ["id"], ["g"])
+    tasks = placed.where("position = id").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [rows for _, rows in tasks]
+    assert sum(sizes) == 50_000 and max(sizes) < 15_000
+
+
+def test_only_the_ranges_near_a_wanted_quantile_are_sorted(spark):
+    rows = with_position(spark.range(50_000), ["id"], near=[0.5]).collect()
+    assert all(row.position == row.id and row.total == 50_000 for row in rows)
+    assert {24_999, 25_000} <= {row.id for row in rows} and len(rows) < 5_000
+
+
 def test_last_known_value_is_carried_over_ranges_without_one(spark):
     rows = [("hot", key, {3: "first", 450: ""}.get(key)) for key in range(500)] + [("z", 9, None)]
     df = frame(spark, "g string, id int, v string", rows)
-    carried = with_last_known(df, F.col("v"), ["id"], ["g"], "last").select("g", "id", "last")
+    stamped = {"last": F.when(F.col("v").isNotNull(), F.struct("id", "v"))}
+    carried = with_running_max(df, stamped, ["id"], ["g"]).select("g", "id", "last.v")
     expected = [
         ("hot", key, "" if key > 450 else "first" if key > 3 else None) for key in range(500)
     ]
@@ -66,10 +91,10 @@ def test_first_rows_are_numbered_and_may_be_fewer(spark):
 
 def test_exact_quartiles_equal_numpy(spark):
     rows = [*skewed_rows(), ("single", 0, 4), ("pair", 0, 1), ("pair", 1, 2)]
-    ranked = quantiles.ranked_values(frame(spark, "g string, id int, v int", rows), "v", ["g"])
+    counts = quantiles.value_counts(frame(spark, "g string, id int, v int", rows), "v", ["g"])
     samples = {g: [v for h, _, v in rows if h == g and v is not None] for g, _, _ in rows}
     expected = [(g, *np.quantile(own, [0.25, 0.5, 0.75]).tolist()) for g, own in samples.items()]
-    assert_rows(ranked.groupBy("g").agg(*quantiles.quartiles()), expected)
+    assert_rows(quantiles.exact_quartiles(counts, ["g"]), expected)
 
 
 @pytest.mark.parametrize("count", [2, 5, 102])
@@ -112,15 +137,22 @@ def test_only_a_table_within_the_sessions_threshold_is_broadcast(spark, settings
         assert ("_salt" in plan_of(lookup.join_to(spark.range(9), ["id"]))) == is_salted
 
 
-def test_salted_join_spreads_a_hot_key(spark, settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    large = spark.range(9_000).withColumn("key", F.greatest(F.col("id") - 6_000, F.lit(0)))
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
+def test_salted_join_spreads_a_hot_key(spark, columns):
+    key = F.greatest(F.col("id") - 6_000, F.lit(0))
+    large = spark.range(9_000, numPartitions=48).withColumn("key", key).select(columns)
     other = spark.range(3_000).select(F.col("id").cast("int").alias("key"))
     joined = joins.salted_join(large, other, ["key"])
     sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9_000 and max(sizes) < 3_000
 
 
+def test_task_count_grows_with_the_work_up_to_what_the_cluster_can_use(spark, settings):
+    settings("spark.sql.shuffle.partitions", "50000")
+    counts = [partitioning.task_count(spark, work, 10, 100) for work in (0, 10, 10**6, 10**15)]
+    assert counts == [1, 1, 10_000, 50_000]
+
+
 def test_keyed_changes(spark):
     table = frame(spark, "id int, name string, note string", [(1, "a", None), (2, "b", "x")])
     changes = frame(

@@ -150,7 +150,7 @@ def test_upsert_table_reads_from_its_snapshot_and_ignores_unfinished_writes(
         (0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "b")]), (2, [(3, "c")])
     ]:
         assert_rows(table.upsert(frame(spark, table.schema, rows), batch_id), rows)
-    unfinished = tmp_path / f"{3:012d}-changes"
+    unfinished = tmp_path / f"{3:012d}-changes-stopped"
     unfinished.mkdir()
     # A deliberately broken file, as a stopped write could leave it.
     (unfinished / "part-0.parquet").write_text("cut off")
