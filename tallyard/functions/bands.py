@@ -1,6 +1,7 @@
 """Expressions that coarsen numbers and codes."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def band_exceeding(value: Column, edges: Sequence[float]) -> Column:
     return _band(value, [value > edge for edge in edges])
 
 
+def range_label(value: Column, edges: Sequence[int], spell: Callable[[int], str]) -> Column:
+    """Name the :func:`band_reaching` of a value in words, such as ``25 to less than 100``."""
+    spelled = list(map(spell, edges))
+    inner = [f"{low} to less than {high}" for low, high in itertools.pairwise(spelled)]
+    labels = [f"Less than {spelled[0]}", *inner, f"{spelled[-1]} and above"]
+    return F.get(F.lit(labels), band_reaching(value, edges) - 1)
+
+
 def recode(value: Column, codes: Mapping) -> Column:
     """Translate listed values; all others give null."""
     return first_that_holds((value == code, result) for code, result in codes.items())

@@ -8,7 +8,7 @@ The rows are shuffled once but read several times, so store an input that is cos
 order is ascending with nulls first, and must leave no ties within a group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,25 +21,33 @@ from tallyard.operators.sampling import bounded_sample
 # Several ranges per task even out their sizes. MAX_RANGES bounds the sample and the borders.
 RANGES_PER_TASK = 8
 MAX_RANGES = 2**15
-LEAST_RANGE_ROWS = 20_000
-SAMPLE_PER_RANGE = 4
+SAMPLE_PER_RANGE = 8
+# A table of up to this many rows is not worth sampling, and forms a single range.
+SMALL_TABLE_ROWS = 50_000
+
+
+def _halvings(keys: DataFrame) -> Iterator[Column]:
+    """Yield arrays of sampled keys: the middle of the table, those of its halves, and so on."""
+    rows = keys.count()
+    if rows <= SMALL_TABLE_ROWS:
+        return
+    ranges = min(RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_RANGES)
+    drawn = bounded_sample(keys, ["_key"], rows, SAMPLE_PER_RANGE * ranges)
+    # As JSON, keys of any type become a constant in one step.
+    sample = [text for (text,) in drawn.orderBy("_key").select(F.to_json("_key")).collect()]
+    parts = 2
+    while parts <= ranges:
+        middles = ",".join(sample[odd * len(sample) // parts] for odd in range(1, parts, 2))
+        yield F.from_json(F.lit(f"[{middles}]"), ArrayType(keys.schema["_key"].dataType))
+        parts *= 2
 
 
 def _in_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_range``, a number that rises with the ``keys``, and ``_table``, which is constant."""
-    rows = df.count()
-    wanted = min(rows // LEAST_RANGE_ROWS, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
-    halvings = min(max(wanted, 1), MAX_RANGES).bit_length() - 1
     ranged = df.withColumns({"_key": F.struct(*keys), "_range": F.lit(0)})
-    if halvings:
-        drawn = bounded_sample(ranged.select("_key"), ["_key"], rows, SAMPLE_PER_RANGE << halvings)
-        sample = [text for (text,) in drawn.orderBy("_key").select(F.to_json("_key")).collect()]
-        for parts in (2**level for level in range(halvings)):
-            middles = [sample[(2 * part + 1) * len(sample) // (2 * parts)] for part in range(parts)]
-            as_json = F.lit(f"[{','.join(middles)}]")
-            middle = F.get(F.from_json(as_json, ArrayType(drawn.schema[0].dataType)), "_range")
-            half = (F.col("_key") >= middle).cast("int")
-            ranged = ranged.withColumn("_range", 2 * F.col("_range") + half)
+    for middles in _halvings(ranged.select("_key")):
+        in_upper_half = F.col("_key") >= F.get(middles, "_range")
+        ranged = ranged.withColumn("_range", 2 * F.col("_range") + in_upper_half.cast("int"))
     place = computed_once(F.struct("_range", F.lit(0).alias("_table")))
     return ranged.select(*df.columns, place.alias("_place")).select(*df.columns, "_place.*")
 

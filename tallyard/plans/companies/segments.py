@@ -7,6 +7,7 @@ from tallyard.functions.bands import (
     band_exceeding,
     band_reaching,
     first_that_holds,
+    range_label,
     recode,
     round_half_even,
 )
@@ -68,6 +69,27 @@ def band_businesses(businesses: DataFrame) -> DataFrame:
     return businesses.select("duns", *[band.alias(name) for name, band in _bands().items()])
 
 
+def label_businesses(businesses: DataFrame) -> DataFrame:
+    """Give each row's ``duns`` and its ranges of employees and revenue in words, for reports."""
+
+    def employees(column: str) -> Column:
+        return range_label(F.col(column), EMPLOYEE_EDGES, "{:,}".format)
+
+    def spell_dollars(amount: int) -> str:
+        return f"${amount // 10**9} bil" if amount >= 10**9 else f"${amount // 10**6} mil"
+
+    def dollars(column: str) -> Column:
+        return range_label(F.col(column), PARENT_REVENUE_EDGES, spell_dollars)
+
+    return businesses.select(
+        "duns",
+        employees("domestic_ultimate_employee_size").alias("ult_employee_range"),
+        employees("employees_here").alias("here_range"),
+        dollars("domestic_ultimate_revenue").alias("ult_revenue_range"),
+        dollars("revenue_us_dollars").alias("revenue_range"),
+    )
+
+
 def _weight(model: Likelihoods, segment: int) -> Column:
     """Multiply a segment's prior by its likelihood at each feature's place in the model."""
     factors = [f"{PRIORS[segment - 1]}D"]
@@ -131,6 +153,11 @@ def firmographic_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_businesses(load(spark, data_dir, "firmographics"))
 
 
+def firmographic_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of employees and revenue of each business and of its parent, in words."""
+    return label_businesses(load(spark, data_dir, "firmographics"))
+
+
 def segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's probabilities of the six segments and its target segment."""
     model = likelihoods_of(load(spark, data_dir, "segment_model"))

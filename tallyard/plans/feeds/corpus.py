@@ -35,6 +35,12 @@ def clean_files(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
+def _default_vocabulary() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a vocabulary, or the folder of {VOCABULARY_FILE} in TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def subword_blocks(
     cleaned: DataFrame, order_by: str, vocabulary: str | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -43,7 +49,7 @@ def subword_blocks(
     Texts follow each other in the given order, each closed by an end-of-text token; empty ones are
     skipped. The vocabulary defaults to the byte-level one in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    vocabulary = vocabulary or _default_vocabulary()
     ids = subword_ids(cleaned.sparkSession, F.col("clean_text"), vocabulary, END_OF_TEXT)
     texts = cleaned.where(F.col("clean_text") != "")
     encoded = pin(texts.select("split", order_by, ids.alias("token_ids")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.bands import first_that_holds
 from tallyard.functions.dates import report_date
+from tallyard.functions.evaluation import computed_once
 from tallyard.operators.charts import density_curve, histogram
 from tallyard.operators.columns import melt
 from tallyard.operators.quantiles import QuartileCuts
@@ -35,14 +36,14 @@ LEVELS = (
 
 
 def _dated(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("report_date", report_date(F.col("rev_year"), F.col("rev_month")))
+    day = report_date(F.col("rev_year"), F.col("rev_month"))
+    return lines.withColumn("report_date", computed_once(day))
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """List the report lines that lack a customer or a valid month, with the reason."""
-    reason = F.when(F.col("gb_gc_cn").isNull(), "no customer").when(
-        F.col("report_date").isNull(), "no valid month"
-    )
+    needed = {"gb_gc_cn": "no customer", "report_date": "no valid month"}
+    reason = first_that_holds((F.col(name).isNull(), why) for name, why in needed.items())
     return _dated(lines).select(*lines.columns, reason.alias("reason")).dropna(subset="reason")
 
 

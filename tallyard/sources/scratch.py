@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyard.sources.folders import TemporaryFolder
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 

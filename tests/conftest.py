@@ -82,5 +82,5 @@ def either_join(request, monkeypatch, settings):
 @pytest.fixture
 def many_partitions(monkeypatch, settings):
     """Make a few rows cross partitions and ranges, as those of a large table would."""
-    monkeypatch.setattr(ordering, "LEAST_RANGE_ROWS", 2)
+    monkeypatch.setattr(ordering, "SMALL_TABLE_ROWS", 0)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
