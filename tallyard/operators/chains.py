@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import Lookup
+from tallyard.operators.joins import Lookup, salted_join
 from tallyard.sources.scratch import pin, pin_measured
 
 # A chain with at most this many links is gathered into one row and walked there.
@@ -32,10 +32,9 @@ def _walk_by_doubling(links: DataFrame, by: str, start: str) -> DataFrame:
         reached = measured["reached"]
         arrivals = state.where("is_reached").select(by, "next", F.lit(True)).distinct()
         onward = state.select(by, "node", "next").toDF(by, "next", "after_next")
-        # Links that have run off the end skip the join, where they would all be one key.
-        open_links = state.dropna(subset="next").join(onward, [by, "next"], "left")
+        # As links grow, more and more of them lead to the chain's end or into its loop.
         state = (
-            open_links.unionByName(state.where(F.col("next").isNull()), allowMissingColumns=True)
+            salted_join(state, onward, [by, "next"], "left")
             .join(arrivals.toDF(by, "node", "arrives"), [by, "node"], "left")
             .select(by, "node", "after_next", F.coalesce("arrives", "is_reached"))
             .toDF(by, "node", "next", "is_reached")

@@ -66,7 +66,7 @@ def _sized_wires(leaves: DataFrame, hits: DataFrame, rule: Sequence[str]) -> Dat
     sizes = hits.groupBy("behavior_id").agg(F.count("*").alias("hits"))
     wire = F.struct("behavior_id", "source", "target", "clauses", "hits")
     return (
-        leaves.join(sizes, "behavior_id")
+        lookup_join(leaves, sizes, ["behavior_id"])
         .groupBy(*rule)
         .agg(
             follow_wires(F.col("hits"), both=F.least, either=F.greatest).alias("bottleneck"),

@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tallyard.operators.partitioning import has_hot_key, shuffle_partitions
 from tallyard.sources.scratch import pin_measured
 
+# Spark's own default is lower, as it must allow for estimates from compressed files.
+DEFAULT_LIMIT = "64m"
 # A table this small is broadcast whatever the session's threshold; it is no larger than a task.
 TINY_BYTES = 64 * 2**10
 # A hot key is dealt into this many shares per task, up to the limit.
@@ -42,7 +44,7 @@ def salted_join(
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Give the most bytes that may be broadcast, by ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return max(int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit), TINY_BYTES)
 

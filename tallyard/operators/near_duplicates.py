@@ -84,10 +84,13 @@ def _signatures(forms: DataFrame, threshold: int) -> DataFrame:
 
 def _is_linked(form: Column | str, other: Column | str, threshold: int) -> Column:
     def compare(forms: pa.Array, others: pa.Array) -> pa.Array:
-        texts, left = Texts(forms.to_pylist() + others.to_pylist()), np.arange(len(forms))
-        right = left + len(forms)
+        # Two forms that share many signatures come many times, but are compared once.
+        both = pa.concat_arrays([forms, others]).dictionary_encode()
+        numbers = both.indices.to_numpy().reshape(2, -1)
+        (left, right), pair_no = np.unique(numbers, axis=1, return_inverse=True)
+        texts = Texts(both.dictionary.to_pylist())
         total = texts.lengths[left] + texts.lengths[right]
-        return pa.array(200 * texts.common(left, right) >= threshold * total)
+        return pa.array((200 * texts.common(left, right) >= threshold * total)[pair_no.ravel()])
 
     # Marked so that the optimizer leaves the costly comparison after the cheap steps.
     return F.arrow_udf(compare, "boolean").asNondeterministic()(form, other)
@@ -129,8 +132,9 @@ def _links_beyond_cores(members: DataFrame, threshold: int) -> DataFrame:
         {"parity": parity, "length": F.length("form")}
     )
     slices = F.ceil(F.col("size") / SLICE_ROWS)
-    outside = members.where(~F.col("in_core")).withColumn("slice", F.pmod(F.xxhash64("id"), slices))
-    everyone = members.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    everyone = members.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+    each_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    outside = members.where(~F.col("in_core")).withColumn("slice", each_slice)
     fewest_edits = F.expr("greatest(bit_count(a.parity ^ b.parity), abs(a.length - b.length))")
     return (
         outside.alias("a")

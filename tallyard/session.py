@@ -13,7 +13,6 @@ STARTUP = {
 }
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -10,16 +10,20 @@ from tallyard.session import build_session
 from tallyard.sources import scratch
 from tests.support import assert_scalable
 
+# Tests run many short queries, for which the JVM's optimizing compiler never pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """Give a local session that tries a failed task once more, as a cluster would."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tallyard-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_COMPILER}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -29,9 +29,8 @@ MARKET = [
 
 def tables(spark, market=MARKET, master=MASTER):
     companies = [{"idm_comp": key, "company_name": name} for key, name in enumerate(master)]
-    return frame(spark, "market_names", enumerate(market)), frame(
-        spark, "company_master", companies
-    )
+    listed = frame(spark, "market_names", enumerate(market))
+    return listed, frame(spark, "company_master", companies)
 
 
 def expected_pairs(market=MARKET, master=MASTER):
@@ -72,7 +71,7 @@ def test_large_alphabets_are_handled_in_blocks(monkeypatch):
 
 
 @pytest.mark.parametrize("tile", [1_000, 3], ids=["one tile", "many tiles"])
-def test_plausible_pairs_equal_brute_force(spark, monkeypatch, tile):
+def test_plausible_pairs_equal_brute_force(spark, monkeypatch, either_join, tile):
     monkeypatch.setattr(matching, "TILE_WANTED", tile)
     monkeypatch.setattr(matching, "TILE_KNOWN", tile)
     assert_rows(names.plausible_pairs(*tables(spark)), expected_pairs())
@@ -92,11 +91,17 @@ def test_blocking_finds_nearly_all_strong_pairs_with_their_exact_scores(spark, d
     assert len(found) >= 0.95 * len(strong) > 0
 
 
-def test_blocking_handles_odd_names(spark):
+def test_blocking_handles_odd_names(spark, either_join):
     strong = [pair for pair in expected_pairs() if pair[-1] >= 85]
     assert_rows(names.strong_pairs(*tables(spark)), strong)
 
 
+@pytest.mark.parametrize("market, master", [([None], MASTER), (MARKET, [])])
+def test_an_empty_side_gives_no_pairs(spark, market, master):
+    assert_rows(names.plausible_pairs(*tables(spark, market, master)), [])
+    assert_rows(names.strong_pairs(*tables(spark, market, master)), [])
+
+
 def test_each_line_gets_its_best_company_and_revenue(spark):
     market = frame(
         spark, "market_names", [(1, "Acme"), (2, "Acme"), (3, None), (4, "Zzz"), (5, "Bolt")]
@@ -173,7 +178,7 @@ def test_duplicate_groups_of_the_stored_master(spark, tiny_dir):
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_repeated_edges(spark, many_partitions):
+def test_components_of_a_long_chain_a_hub_and_repeated_edges(spark, many_partitions, either_join):
     edges = [(at, at + 1) for at in range(300)] + [(1_000, 1_001 + at) for at in range(300)]
     edges += [(-5, -6), (-6, -5), (-5, -5)]
     labels = dict(connected_components(frame(spark, "a bigint, b bigint", edges)).collect())

@@ -77,6 +77,26 @@ def test_report_matches_its_statement(spark, request, tables, name):
     assert_matches_sql(REPORTS[name](spark, folder), name, folder)
 
 
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audience_monthly_uniques",
+        "audience_reach",
+        "audience_request_outcomes",
+        "audience_taxonomy_reach",
+        "fraud_feature_auc",
+        "segment_rfm_matrix",
+        "trader_box_summary",
+        "trader_rows_by_position",
+    ],
+)
+def test_report_is_the_same_by_the_routes_for_large_tables(
+    spark, odd_dir, either_join, many_partitions, name
+):
+    assert_matches_sql(REPORTS[name](spark, odd_dir), name, odd_dir)
+
+
 @pytest.mark.parametrize(
     "name, pushed, unread",
     [

@@ -93,9 +93,8 @@ def test_too_few_minority_rows_are_refused(spark):
 def test_undersampling_keeps_all_frauds_and_a_tenth_of_the_rest(spark, data_dir):
     frauds, normals = vectors(data_dir, 1), vectors(data_dir, 0)
     rows = datasets.fraud_undersample(spark, data_dir).collect()
-    assert Counter(row.is_fraud for row in rows) == {
-        1: len(frauds), 0: math.ceil(len(normals) / 10)
-    }
+    sizes = Counter(row.is_fraud for row in rows)
+    assert sizes == {1: len(frauds), 0: math.ceil(len(normals) / 10)}
     assert all(
         (frauds if row.is_fraud else normals).pop(row.txn_id) == row.features for row in rows
     )
@@ -106,9 +105,8 @@ def test_split_favours_no_class_even_after_undersampling(spark, data_root):
     whole = datasets.fraud_train_test_split(spark, data_dir)
     for split in (whole, datasets.with_split(datasets.fraud_undersample(spark, data_dir))):
         sizes = {row[:2]: row[2] for row in split.groupBy("is_fraud", "split").count().collect()}
-        assert sizes[0, "test"] + sizes[1, "test"] == math.ceil(
-            Fraction(3, 10) * sum(sizes.values())
-        )
+        tested = sizes[0, "test"] + sizes[1, "test"]
+        assert tested == math.ceil(Fraction(3, 10) * sum(sizes.values()))
         frauds = sizes[1, "test"] + sizes[1, "train"]
         assert abs(sizes[1, "test"] - 0.3 * frauds) <= 2 * math.sqrt(frauds) + 1
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.functions import distributions
-from tallyard.operators import charts, metrics, significance
+from tallyard.operators import charts, metrics, profiling, significance
 from tallyard.plans.companies import attendance
 from tallyard.plans.fraud import exploration
 from tallyard.plans.revenue import rfm
@@ -172,9 +172,8 @@ def test_merged_density_is_within_a_percent_of_the_true_one(spark, data_dir):
         values, curve = customers[measure].to_numpy(float), curves[curves.measure == measure]
         h = values.std(ddof=1) * len(values) ** -0.2
         x = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 100)
-        true = np.exp(-(((x[:, None] - values) / h) ** 2) / 2).mean(1) / (
-            h * math.sqrt(2 * math.pi)
-        )
+        kernels = np.exp(-(((x[:, None] - values) / h) ** 2) / 2)
+        true = kernels.mean(axis=1) / (h * math.sqrt(2 * math.pi))
         assert curve.x.tolist() == pytest.approx(x)
         assert curve.density.tolist() == pytest.approx(true, abs=0.01 * true.max())
 
@@ -192,6 +191,18 @@ def test_approximate_quartiles_are_within_a_thousandth_of_the_ranks(spark, data_
             assert (values <= estimate).sum() >= (p - 0.001) * row.n - 1
 
 
+def test_describe_is_exact_for_huge_offsets_ties_and_single_values(spark, many_partitions):
+    huge = [1e15 + step for step in (0, 1, 1, 1, 2, 7, 7, 40)]
+    rows = [(x, 3 if at == 0 else None, None) for at, x in enumerate(huge)]
+    df = frame(spark, "huge double, single int, never double", rows)
+    spread = statistics.fmean(huge), statistics.stdev(huge)
+    expected = [
+        ("huge", 8, 5, *spread, *np.quantile(huge, [0, 0.25, 0.5, 0.75, 1]).tolist()),
+        ("single", 1, 1, 3.0, None, *[3.0] * 5),
+    ]
+    assert_rows(profiling.describe(df, df.columns), expected, tolerance=1e-15)
+
+
 def test_charts_of_constant_and_tiny_groups(spark):
     rows = [("flat", 2.0), ("flat", 2.0), ("none", None), *[("tail", x) for x in (0.0, 0, 0, 100)]]
     df = frame(spark, "g string, x double", rows)
