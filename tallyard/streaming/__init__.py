@@ -1 +1,6 @@
-"""Jobs that keep their results current as new files land."""
+"""Jobs that keep their results current as new files land.
+
+A job works off the files that have landed, keeps its progress below ``output`` and returns the
+stored result. Running it again continues where it stopped. Given ``every``, such as ``5 minutes``,
+it instead looks for new files at that interval until it is stopped, and keeps its state loaded.
+"""

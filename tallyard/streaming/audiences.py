@@ -1,8 +1,4 @@
-"""Audience figures that follow the live behavior log and the service's listing.
-
-Each job catches up with the files that have landed, keeps its progress below ``output`` and returns
-the stored result. Running it again continues where it stopped.
-"""
+"""Audience figures that follow the live behavior log and the service's listing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +25,9 @@ def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
     return hits.dropna(subset=["profile_id", "behavior_id", "hit_ts"])
 
 
-def run_stream_monthly_uniques(spark: SparkSession, *, hits: str, output: str) -> DataFrame:
+def run_stream_monthly_uniques(
+    spark: SparkSession, *, hits: str, output: str, every: str | None = None
+) -> DataFrame:
     """Keep the exact hits and unique profiles per behavior and month current."""
     month = month_start(F.col("hit_ts")).alias("month")
     # Each hit offers two ids to count, so one deduplication serves both figures.
@@ -45,12 +43,12 @@ def run_stream_monthly_uniques(spark: SparkSession, *, hits: str, output: str) -
         .drop("month")
     )
     table = UpsertTable(spark, f"{output}/counts", COUNTS, ["behavior_id", "ref_month"])
-    catch_up_in_batches(counts, output, table.upsert)
+    catch_up_in_batches(counts, output, table.upsert, every)
     return table.read()
 
 
 def run_stream_audience_entries(
-    spark: SparkSession, *, audiences: str, hits: str, output: str
+    spark: SparkSession, *, audiences: str, hits: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Add profiles to audiences as their hits arrive, with the time each first qualified.
 
@@ -74,11 +72,13 @@ def run_stream_audience_entries(
         entries.upsert(entered.withColumnRenamed("since", "entered_ts"), batch_id)
         first_hits.upsert(merged.where("is_new").drop("is_new"), batch_id)
 
-    catch_up_in_batches(_usable_hits(spark, hits), output, handle)
+    catch_up_in_batches(_usable_hits(spark, hits), output, handle, every)
     return entries.read().withColumn("entered_ts", utc_instant(F.col("entered_ts")))
 
 
-def run_stream_audience_upsert(spark: SparkSession, *, payloads: str, output: str) -> DataFrame:
+def run_stream_audience_upsert(
+    spark: SparkSession, *, payloads: str, output: str, every: str | None = None
+) -> DataFrame:
     """Keep each audience's name, price and size current; a late page never undoes a newer one."""
     entries = listing_entries(listing_pages(read_stream(spark, payloads, "landed_payloads")))
     version = F.struct(*ENTRY_ORDER, display_name(), "cpm", "uniques_30d")
@@ -90,7 +90,7 @@ def run_stream_audience_upsert(spark: SparkSession, *, payloads: str, output: st
         .drop("fetched_ts", "entry_no")
     )
     table = UpsertTable(spark, f"{output}/audiences", LISTED, ["audience_id"])
-    catch_up_in_batches(newest, output, table.upsert)
+    catch_up_in_batches(newest, output, table.upsert, every)
     return table.read()
 
 
@@ -112,7 +112,5 @@ def stream_audience_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_audience_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audience's current name, price and size, after streaming all listing pages."""
-    payloads = table_path(data_dir, "landed_payloads")
-    return run_stream_audience_upsert(
-        spark, payloads=payloads, output=scratch_path(spark, "stream")
-    )
+    payloads, output = table_path(data_dir, "landed_payloads"), scratch_path(spark, "stream")
+    return run_stream_audience_upsert(spark, payloads=payloads, output=output)

@@ -1,8 +1,4 @@
-"""Customer value and target segments that follow new report lines and data files.
-
-Each job catches up with the files that have landed, keeps its progress below ``output`` and returns
-the stored result. Running it again continues where it stopped.
-"""
+"""Customer value and target segments that follow new report lines and data files."""
 
 from decimal import Decimal
 
@@ -27,7 +23,12 @@ CUSTOMERS = "gb_gc_cn string, last_day int, frequency bigint, monetary decimal(3
 
 
 def run_stream_rfm_measures(
-    spark: SparkSession, *, lines: str, output: str, floor: Decimal = rfm.MONTHLY_FLOOR
+    spark: SparkSession,
+    *,
+    lines: str,
+    output: str,
+    floor: Decimal = rfm.MONTHLY_FLOOR,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each customer's recency, frequency and monetary value current.
 
@@ -43,19 +44,24 @@ def run_stream_rfm_measures(
         customers.upsert(rfm.customer_totals(months.read(matching=touched), floor), batch_id)
 
     monthly = rfm.monthly_revenue(read_stream(spark, lines, "revenue_lines"))
-    catch_up_in_batches(monthly, output, handle)
+    catch_up_in_batches(monthly, output, handle, every)
     totals = customers.read()
     return rfm.with_double_money(rfm.measures_on(totals, totals.agg(F.max("last_day")).scalar()))
 
 
 def run_stream_segment_tags(
-    spark: SparkSession, *, businesses: str, output: str, model: str | None = None
+    spark: SparkSession,
+    *,
+    businesses: str,
+    output: str,
+    model: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Tag each business with its target segment once, when it first arrives."""
     likelihoods = likelihoods_of(read_table(spark, model, "segment_model") if model else None)
     new = first_arrivals(read_stream(spark, businesses, "firmographics"), ["duns"])
     tags = score_businesses(new, likelihoods).select("duns", "pred_segment", "pred_probability")
-    return catch_up_appending(tags, output, "tags")
+    return catch_up_appending(tags, output, "tags", every)
 
 
 def stream_rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:

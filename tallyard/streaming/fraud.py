@@ -17,14 +17,16 @@ def _adopt(spark: SparkSession, model: RandomForestClassificationModel, output:
         model.save(release.path("forest"))
 
 
-def _score_arrivals(spark: SparkSession, payments: str, output: str) -> DataFrame:
+def _score_arrivals(
+    spark: SparkSession, payments: str, output: str, every: str | None = None
+) -> DataFrame:
     model = RandomForestClassificationModel.load(current_path(spark, f"{output}/model", "forest"))
     scores = with_score(model, examples(read_stream(spark, payments, "card_transactions")))
-    return catch_up_appending(scores.drop("features"), output, "scores")
+    return catch_up_appending(scores.drop("features"), output, "scores", every)
 
 
 def run_stream_fraud_scores(
-    spark: SparkSession, *, model: str, payments: str, output: str
+    spark: SparkSession, *, model: str, payments: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Score each landed payment once with a saved forest, and return all scores so far.
 
@@ -33,7 +35,7 @@ def run_stream_fraud_scores(
     """
     if not any(complete_releases(spark, f"{output}/model")):
         _adopt(spark, RandomForestClassificationModel.load(model), output)
-    return _score_arrivals(spark, payments, output)
+    return _score_arrivals(spark, payments, output, every)
 
 
 def stream_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:

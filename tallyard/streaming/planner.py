@@ -19,11 +19,12 @@ def _contributions(records: DataFrame, sign: int) -> DataFrame:
     return records.select("planning_status", F.lit(sign).alias("event_count"), cost)
 
 
-def run_stream_planner_budget(spark: SparkSession, *, payloads: str, output: str) -> DataFrame:
+def run_stream_planner_budget(
+    spark: SparkSession, *, payloads: str, output: str, every: str | None = None
+) -> DataFrame:
     """Keep the number and cost of events per planning status current, and return them.
 
-    A batch takes its records' former versions out of the totals and puts the new ones in. Running
-    the job again continues where it stopped.
+    A batch takes its records' former versions out of the totals and puts the new ones in.
     """
     records = UpsertTable(spark, f"{output}/records", RECORDS, ["record_id"])
     totals = UpsertTable(spark, f"{output}/totals", TOTALS, ["planning_status"])
@@ -47,7 +48,7 @@ def run_stream_planner_budget(spark: SparkSession, *, payloads: str, output: str
         .agg(F.max(F.struct(*ENTRY_ORDER, "planning_status", cost)).alias("newest"))
         .select("record_id", "newest.planning_status", "newest.cost")
     )
-    catch_up_in_batches(newest, output, handle)
+    catch_up_in_batches(newest, output, handle, every)
     in_use = totals.read().where(F.col("event_count") > 0)
     return in_use.withColumn("total_cost", F.col("total_cost").cast("bigint"))
 

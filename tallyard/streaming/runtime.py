@@ -40,7 +40,7 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
 
     A streaming ``distinct`` does not combine rows before its shuffle, so each task removes its own
     copies first and a much repeated row cannot swamp one task. It also sorts what is left, as the
-    state store finds neighboring keys much faster than scattered ones.
+    state store finds neighboring keys faster than scattered ones.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,8 +51,11 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True)
+def _catch_up(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+) -> None:
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
     # A query copies the settings when it starts, so the session gets its own back at once.
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
@@ -66,7 +69,7 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> Non
 
 
 def catch_up_in_batches(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> None:
     """Hand each batch's new or changed rows to ``handle`` until all landed files are done.
 
@@ -79,11 +82,11 @@ def catch_up_in_batches(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    _catch_up(stream.sparkSession, writer, output)
+    _catch_up(stream.sparkSession, writer, output, every)
 
 
-def catch_up_appending(stream: DataFrame, output: str, name: str) -> DataFrame:
+def catch_up_appending(stream: DataFrame, output: str, name: str, every: str | None) -> DataFrame:
     """Append each row exactly once to the Parquet table ``<output>/<name>``, and return that."""
     spark, path = stream.sparkSession, f"{output}/{name}"
-    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), output)
+    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), output, every)
     return spark.read.schema(stream.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Keyed Parquet tables that a stream can update without rewriting them."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,16 +12,18 @@ from tallyard.operators.joins import lookup_join
 from tallyard.operators.keyed import latest_per_key
 from tallyard.sources import folders
 
-# After this many batches the table is written whole, so that readers can skip earlier changes.
-BATCHES_PER_SNAPSHOT = 32
+# This many batches are merged into one folder, this many of those into the next, and so on. Both
+# the folders to read and the times that a row is rewritten grow with the logarithm of the batches.
+MERGED_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch's changed rows go to a folder of their own, and a key's newest row counts.
 
-    A repeated batch writes the same rows into a new folder. Readers take one complete folder per
-    batch, so neither a repeat nor a write that did not finish changes anything.
+    A folder is named for the last batch in it and the number of batches that it spans. Readers take
+    each batch from one complete folder, so neither a repeated batch nor a write that did not finish
+    changes anything.
     """
 
     spark: SparkSession
@@ -30,17 +33,22 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, which have one row per key, and return them as stored."""
-        folder = self._write(rows, batch_id, "changes")
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._write(self.read(before=batch_id + 1), batch_id, "snapshot")
+        folder = self._write(rows, batch_id, span=1)
+        done, span = batch_id + 1, 1
+        while done % (span * MERGED_FOLDERS) == 0:
+            span *= MERGED_FOLDERS
+        if span > 1:
+            self._write(self.read(since=done - span, before=done), batch_id, span)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Read the table as it is, or as it was ``before`` a batch.
+    def read(
+        self, *, since: int = 0, before: float = math.inf, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """Read the table as it is, or what the batches from ``since`` until ``before`` made of it.
 
         ``matching`` holds values of some key columns, and only the rows that have them are merged.
         """
-        paths = self._folders(before)
+        paths = self._folders(since, before)
         versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
         if paths and matching is not None:
             versions = lookup_join(versions, matching.distinct(), matching.columns)
@@ -48,20 +56,18 @@ class UpsertTable:
             versions = latest_per_key(versions, self.keys, ["batch_id"])
         return versions.drop("batch_id")
 
-    def _folders(self, before: int | None) -> list[str]:
-        """List one folder per batch, back to the last snapshot."""
-        found = {}
+    def _folders(self, since: int, before: float) -> list[str]:
+        """Cover the batches from the newest back, always with the widest complete folder."""
+        paths = []
         for name in reversed(folders.child_names(self.spark, self.path)):
-            number, kind, _ = name.split("-")
-            is_wanted = number not in found and (before is None or int(number) < before)
-            if is_wanted and folders.is_complete(self.spark, f"{self.path}/{name}"):
-                found[number] = f"{self.path}/{name}"
-                if kind == "snapshot":
-                    break
-        return list(found.values())
+            last, span = map(int, name.split("-")[:2])
+            if since <= last < before and folders.is_complete(self.spark, f"{self.path}/{name}"):
+                paths.append(f"{self.path}/{name}")
+                before = last + 1 - span
+        return paths
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
-        folder = f"{self.path}/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, batch_id: int, span: int) -> str:
+        folder = f"{self.path}/{batch_id:09d}-{span:09d}-{uuid.uuid4().hex[:8]}"
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folder)
         folders.mark_complete(self.spark, folder)
         return folder

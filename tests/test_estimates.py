@@ -21,7 +21,7 @@ def test_uniques_ignore_repeats_and_nulls_and_count_a_returning_profile_once(spa
     hits += [(profile, 9, january) for profile in range(40_000)]
     write_table(tmp_path, "behavior_hits", [(at, *hit) for at, hit in enumerate(hits)])
     exact = {(7, "2019-01"): 1, (7, "2019-02"): 2, (7, "all"): 2}
-    exact |= {(key, period): n for key, n in ((-1, 1), (9, 40_000)) for period in ("2019-01", "all")}
+    exact |= {(-1, "2019-01"): 1, (-1, "all"): 1, (9, "2019-01"): 40_000, (9, "all"): 40_000}
     rows = sketches.behavior_uniques_approx(spark, str(tmp_path)).collect()
     assert {row[:2]: row[2] for row in rows} == pytest.approx(exact, rel=0.05)
 

@@ -10,8 +10,9 @@ from tallyard import catalog, cli
 from tallyard.functions import dates
 from tallyard.operators.columns import MissingColumnsError
 from tallyard.plans.feeds import transfers
+from tallyard.plans.traders import profiles
 from tallyard.sources import database, files, folders, releases, replies, scratch
-from tests.support import assert_rows, frame, published_csv
+from tests.support import arrow_table, assert_rows, frame, published_csv
 
 # Deliberately awkward text, made up for the round trips.
 PIECES = ["", " ", "\t", "\n", "\r\n", "\\", "t", "N", '"', ",", "#", "é😀"]
@@ -49,6 +50,18 @@ def test_csv_columns_are_matched_by_name_and_missing_ones_are_all_named(spark, t
         files.read_csv(spark, str(path), "duns bigint, note string, year_started int")
 
 
+def test_legacy_profile_job_drops_only_rows_with_a_gap_in_a_kept_column(spark, tmp_path):
+    header = ",".join(arrow_table("traders", []).column_names)
+    lines = [header, "1,Low,,,,Lumé ,30,,5.5,,7", "2,Low,F,S,Y,,30,1,5,2,7", "3,Low,,,,A,x,1,5,2,7"]
+    (tmp_path / "in.csv").write_bytes("\n".join(lines).encode("latin-1"))
+    paths = {"profiles": str(tmp_path / "in.csv"), "output": str(tmp_path)}
+    profiles.run_trader_table_cleanup(spark, **paths)
+    tidied = releases.current_table(spark, str(tmp_path), "traders")
+    assert_rows(tidied, [(1, "Lumé ", 30, 5.5, 7.0, "profile_file")])
+    shapes = [("before", "3", "11"), ("after", "1", "6")]
+    assert_rows(published_csv(spark, tmp_path, "shape"), shapes)
+
+
 def test_whole_texts_are_named_relative_to_their_folder(spark, tmp_path):
     folder = tmp_path / "my texts+"
     (folder / "validation").mkdir(parents=True)

@@ -2,9 +2,12 @@
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,9 +77,9 @@ def test_late_hits_move_audience_entries_back(spark, deliver_and_interrupt, tiny
     rows = deliver_and_interrupt(job, "hits", "behavior_hits", audiences=rules).collect()
     tables = stored_rows(tiny_dir, "audiences"), stored_rows(tiny_dir, "behavior_hits")
     expected = [
-        (audience, who, time.replace(tzinfo=UTC))
+        (audience, who, since.replace(tzinfo=UTC))
         for audience, members in brute_force.audience_entries(*tables, timed=True).items()
-        for who, time in members.items()
+        for who, since in members.items()
     ]
     assert_rows([(*row[:2], row.entered_ts.astimezone(UTC)) for row in rows], expected)
     assert_rows(audiences.stream_audience_entries(spark, tiny_dir), rows)
@@ -97,6 +100,24 @@ def test_late_credit_removes_a_customer_and_a_new_month_ages_the_others(spark, t
     assert_rows(run(), [("B", 31, 1, 20000.0)])
 
 
+def test_a_job_with_an_interval_follows_new_files_until_it_is_stopped(spark, tmp_path):
+    hit = {"hit_id": 1, "profile_id": 5, "behavior_id": 7, "hit_ts": datetime(2019, 2, 3)}
+    paths = {"hits": write_table(tmp_path, "behavior_hits", [hit]), "output": str(tmp_path / "out")}
+    later = write_table(tmp_path / "later", "behavior_hits", [hit, hit | {"hit_id": 2}], part=1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(audiences.run_stream_monthly_uniques, spark, **paths, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(later, "part-1.parquet").rename(Path(paths["hits"], "part-1.parquet"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(7, "20190201", 2, 1)])
+
+
 def test_edited_record_leaves_its_former_status(spark, tmp_path):
     def deliver(day: int, status: str, cost: int):
         record = {"id": "r", "fields": {"Planning Status": status, "Total Cost": cost}}
@@ -140,21 +161,22 @@ def test_payments_are_scored_once_and_always_by_the_first_model(spark, tiny_dir,
     assert_rows(fraud.stream_fraud_scores(spark, tiny_dir), in_batch.collect())
 
 
-def test_upsert_table_reads_from_its_snapshot_and_ignores_unfinished_writes(
+def test_upsert_table_reads_merged_folders_and_ignores_unfinished_writes(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(upserts, "MERGED_FOLDERS", 2)
     table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"])
     assert table.read().count() == 0
-    for batch_id, rows in [
-        (0, [(1, "a"), (2, "a")]), (1, [(2, "b")]), (1, [(2, "b")]), (2, [(3, "c")])
-    ]:
+    batches = {0: [(1, "a"), (2, "a")], 1: [(2, "b")], 2: [(3, "c")], 3: [], 4: [(1, "e")]}
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+        rows = batches[batch_id]
         assert_rows(table.upsert(frame(spark, table.schema, rows), batch_id), rows)
-    unfinished = tmp_path / f"{3:012d}-changes-stopped"
+    unfinished = tmp_path / f"{5:09d}-{1:09d}-stopped"
     unfinished.mkdir()
     # A deliberately broken file, as a stopped write could leave it.
     (unfinished / "part-0.parquet").write_text("cut off")
 
-    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
-    assert not any(f"{0:012d}-changes" in path for path in table.read().inputFiles())
+    assert_rows(table.read(), [(1, "e"), (2, "b"), (3, "c")])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert_rows(table.read(before=3), [(1, "a"), (2, "b"), (3, "c")])
     assert_rows(table.read(before=1), [(1, "a"), (2, "a")])
