@@ -1 +1 @@
-"""Column expressions: text, dates, bands, JSON, probabilities and name similarity."""
+"""Column expressions: text, dates, bands, probabilities and name similarity."""

@@ -56,11 +56,11 @@ def read_lines(files: DataFrame, required: Sequence[str]) -> DataFrame:
         .where((F.col("pos") > 0) & (F.col("col") != ""))
         .withColumn("cells", computed_once(_cells(F.col("col"))))
     )
-    texts = F.transform("positions", lambda at: _cell_text(F.try_element_at("cells", at)))
-    return lines.withColumn("texts", texts).select(
+    cells = [F.try_element_at("cells", F.col("positions")[at]) for at in range(len(required))]
+    return lines.withColumns(dict(zip(required, cells))).select(
         *keep,
         (F.col("pos") + 1).alias("line_no"),
         F.col("col").alias("line"),
         (F.size("cells") > F.col("width")).alias("has_extra_cells"),
-        *[F.col("texts")[at].alias(name) for at, name in enumerate(required)],
+        *[_cell_text(F.col(name)).alias(name) for name in required],
     )
