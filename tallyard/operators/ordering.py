@@ -18,8 +18,10 @@ from tallyard.functions.evaluation import computed_once
 from tallyard.operators.partitioning import shuffle_partitions
 from tallyard.operators.sampling import bounded_sample
 
-# Several ranges per task even out their sizes. MAX_RANGES bounds the sample and the borders.
+# Many small ranges even out the tasks, and leave little to sort around a wanted quantile.
+RANGE_ROWS = 8_000
 RANGES_PER_TASK = 8
+# This bounds the sample and the borders, however large the table.
 MAX_RANGES = 2**15
 SAMPLE_PER_RANGE = 8
 # A table of up to this many rows is not worth sampling, and forms a single range.
@@ -31,7 +33,8 @@ def _halvings(keys: DataFrame) -> Iterator[Column]:
     rows = keys.count()
     if rows <= SMALL_TABLE_ROWS:
         return
-    ranges = min(RANGES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_RANGES)
+    wanted = max(rows // RANGE_ROWS, RANGES_PER_TASK * shuffle_partitions(keys.sparkSession))
+    ranges = min(wanted, MAX_RANGES)
     drawn = bounded_sample(keys, ["_key"], rows, SAMPLE_PER_RANGE * ranges)
     # As JSON, keys of any type become a constant in one step.
     sample = [text for (text,) in drawn.orderBy("_key").select(F.to_json("_key")).collect()]
