@@ -20,16 +20,22 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
-    """Give each node the one with the lowest lot that these edges alone connect it to."""
-    a, b, lot_a, lot_b = (column.to_numpy() for column in edges.columns)
-    _, first, ends = np.unique(np.append(lot_a, lot_b), return_index=True, return_inverse=True)
-    nodes, ends, leader = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(first))
+def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """Give each of ``count`` numbered nodes the least that the columns of ``ends`` connect it to."""
+    leader = np.arange(count)
     while (ends[0] != ends[1]).any():
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
         while (leader != leader[leader]).any():
             leader = leader[leader]
         ends = leader[ends]
+    return leader
+
+
+def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
+    """Give each node the one with the lowest lot that these edges alone connect it to."""
+    a, b, lot_a, lot_b = (column.to_numpy() for column in edges.columns)
+    _, first, ends = np.unique(np.append(lot_a, lot_b), return_index=True, return_inverse=True)
+    nodes, leader = np.append(a, b)[first], least_connected(ends.reshape(2, -1), len(first))
     return pa.record_batch({"node": nodes, "leader": nodes[leader]})
 
 
