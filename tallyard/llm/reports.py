@@ -1,22 +1,58 @@
 """Each corpus operator applied to a folder of standard tables, with one result row per input row."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.llm.decontamination import find_passages
+from tallyard.llm.embeddings import link_embeddings
+from tallyard.llm.jaccard import jaccard_join
 from tallyard.llm.license_templates import MENTIONS
 from tallyard.llm.licenses import scan_licenses
 from tallyard.llm.lines import apply_bitmaps, keep_bitmaps
 from tallyard.llm.mixing import Mix, cycled_weights, plan_mix
+from tallyard.llm.quality import fit_quality
 from tallyard.llm.secret_scan import PATTERNS, scan_secrets
 from tallyard.llm.sharding import write_shards
-from tallyard.llm.tables import load, whole_text
+from tallyard.llm.tables import load, row_key, whole_text
+from tallyard.llm.toxicity import ToxicityModel, fit_toxicity
+from tallyard.operators.joins import lookup_join
 from tallyard.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = 5, 2, 1
 
 
+@dataclass(frozen=True)
+class Task:
+    """A column of ``labels`` to learn, the fold of documents kept back, and the score to reach."""
+
+    label: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def is_held_out(self) -> Column:
+        """Tell whether a document's label is kept from the model."""
+        return F.crc32(F.col("doc_id").cast("string")) % self.folds == self.held_out_fold
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Give the ``doc_id`` and ``label`` of the documents that may be learnt from."""
+        labels = load(spark, data_dir, "labels").where(~self.is_held_out())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
+
+    def predictions(self, docs: DataFrame, score: Column) -> DataFrame:
+        """Give every document's score and verdict, and whether it was held out."""
+        scored = docs.select("doc_id", self.is_held_out().alias("held_out"), score.alias("score"))
+        return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
+
+
+TOXICITY = Task("toxic", folds=4, held_out_fold=2, threshold=0.3)
+QUALITY = Task("quality", folds=3, held_out_fold=1, threshold=0.5)
+
+
 def _distinct_joined(values: Column) -> Column:
-    return F.array_join(F.sort_array(F.array_distinct(values)), ",")
+    return F.array_join(F.sort_array(F.array_distinct(values)).cast("array<string>"), ",")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +123,47 @@ def standard_mix(docs: DataFrame) -> Mix:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the standard mix takes of every document, beside its source's target."""
     return standard_mix(load(spark, data_dir, "documents")).amounts()
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents whose five-word shingles have a Jaccard index of 0.8 or more."""
+    return jaccard_join(load(spark, data_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that are linked by cosines of 0.98 or more."""
+    return link_embeddings(load(spark, data_dir, "embeddings"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model to the labelled documents that are not held out."""
+    return fit_toxicity(load(spark, data_dir, "documents"), TOXICITY.training_labels(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; the labels of a quarter of them are held out."""
+    score = toxicity_model(spark, data_dir).score(F.col("text"))
+    return TOXICITY.predictions(load(spark, data_dir, "documents"), score)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; the labels of a third of them are held out."""
+    docs = load(spark, data_dir, "documents")
+    model = fit_quality(docs, QUALITY.training_labels(spark, data_dir))
+    return QUALITY.predictions(docs, model.score(F.col("text")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, which ones, and how closely."""
+    docs = load(spark, data_dir, "documents")
+    passages = find_passages(docs, load(spark, data_dir, "benchmark"))
+    found = passages.groupBy("row_key").agg(
+        _distinct_joined(F.collect_set("item_id")).alias("items"),
+        F.max("similarity").alias("similarity"),
+    )
+    return lookup_join(docs.select("doc_id", row_key()), found, ["row_key"], "left").select(
+        "doc_id",
+        F.isnotnull("similarity").alias("contaminated"),
+        F.zeroifnull("similarity").alias("similarity"),
+        F.coalesce("items", F.lit("")).alias("items"),
+    )

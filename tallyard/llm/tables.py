@@ -1,8 +1,9 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables, and ways to refer to their rows without moving the texts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import Lookup
 from tallyard.sources import tables
 
 SCHEMAS = {
@@ -11,6 +12,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int, toxic int",
 }
+TEXT_BROADCAST_BYTES = 64 * 2**20
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -21,3 +23,21 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def whole_text() -> Column:
     """Give the ``text`` column with an empty text in place of a null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def row_key() -> Column:
+    """Digest a row's ``doc_id`` and ``text`` to 128 bits, which are never null."""
+    both = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text())
+    return F.unhex(F.md5(both)).alias("row_key")
+
+
+class TextLookup(Lookup):
+    """A table to be joined to whole texts.
+
+    Shuffling texts costs so much more than an ordinary join that the table is broadcast up to a
+    measured size of ``TEXT_BROADCAST_BYTES``, even where the session's limit is lower.
+    """
+
+    @property
+    def is_small(self) -> bool:
+        return super().is_small or self.measured["size"] <= TEXT_BROADCAST_BYTES
