@@ -34,9 +34,12 @@ def _summary(function: Callable) -> str:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     # Both Sequence[str] and "str | None" have the type of a single value as their first argument.
     value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-    is_required = parameter.default is parameter.empty
+    option, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+    if value_type is bool:
+        parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=datetime.fromisoformat if value_type is datetime else value_type,
         nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         required=is_required,

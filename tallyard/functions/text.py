@@ -17,6 +17,11 @@ def number_like(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(full_match(text, pattern), text.try_cast(data_type))
 
 
+def whole_valued(text: Column, data_type: str = "bigint") -> Column:
+    """Read a whole number, also one written like ``30000.0``; anything else gives null."""
+    return F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0+)?\z", 1).try_cast(data_type)
+
+
 def zero_pad(text: Column, width: int) -> Column:
     """Pad on the left with zeros; unlike ``lpad``, never cut longer text."""
     return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)

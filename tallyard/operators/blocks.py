@@ -1,7 +1,6 @@
 """Cutting token sequences into blocks of equal length, as language models take them."""
 
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +47,14 @@ def blocks_across_rows(
 def subword_ids(spark: SparkSession, text: Column, vocabulary: str, end_token: str) -> Column:
     """Encode whole texts with a ``tokenizers`` JSON file and close each with ``end_token``.
 
-    The spelling of a special token inside a text is encoded as ordinary text.
+    The file may lie on any storage that Spark reads. The spelling of a special token inside a text
+    is encoded as ordinary text.
     """
-    if Path(vocabulary).stat().st_size > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{vocabulary} is too large to be a vocabulary")
-    definition = spark.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
+    file = spark.read.format("binaryFile").load(vocabulary)
+    found = file.where(F.col("length") <= MAX_VOCABULARY_BYTES).select("content").first()
+    if found is None:
+        raise ValueError(f"{vocabulary} is empty or too large to be a vocabulary")
+    definition = spark.sparkContext.broadcast(found.content.decode("utf-8"))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer

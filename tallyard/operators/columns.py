@@ -1,11 +1,14 @@
 """Operators on a table's column list."""
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+
+from tallyard.functions.text import whole_valued
 
 
 class MissingColumnsError(ValueError):
@@ -28,12 +31,33 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnsError(missing)
 
 
-def conform(df: DataFrame, schema: str, optional: Sequence[str] = ()) -> DataFrame:
-    """Select and type the columns of ``schema``; unfit values and absent optionals become null."""
+def _typed(text: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        return whole_valued(text, field.dataType.simpleString())
+    value = text.try_cast(field.dataType)
+    return F.when(F.abs(value) < math.inf, value) if isinstance(field.dataType, NumericType) else value
+
+
+def conform(
+    df: DataFrame, schema: str, optional: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Type the text columns of ``schema``, and pass on those named in ``keep``.
+
+    Absent ``optional`` columns become null. So do the cells that do not fit their type, and
+    ``unfit_cells`` lists the ``column`` and ``text`` of each of them that is not empty.
+    """
     declared = StructType.fromDDL(schema)
-    df = df.withColumns({name: F.lit(None) for name in optional if name not in df.columns})
+    absent = {name: F.lit(None).cast("string") for name in optional if name not in df.columns}
+    df = df.withColumns(absent)
     require_columns(df, declared.names)
-    return df.select(*[df[field.name].try_cast(field.dataType) for field in declared])
+    values = {field.name: _typed(df[field.name], field) for field in declared}
+
+    def if_unfit(name: str) -> Column:
+        cell = F.struct(F.lit(name).alias("column"), df[name].alias("text"))
+        return F.when(values[name].isNull() & (df[name] != ""), cell)
+
+    unfit = F.array_compact(F.array(*map(if_unfit, values))).alias("unfit_cells")
+    return df.select(*[value.alias(name) for name, value in values.items()], *keep, unfit)
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

@@ -73,9 +73,11 @@ class QuartileCuts:
         return cls({name: [r for r in rows if r.column_name == name] for name in measures}, key)
 
     @classmethod
-    def estimated(cls, df: DataFrame, measures: Sequence[str], key: str) -> "QuartileCuts":
-        """Take the cuts of a repeatable sample of about ``SAMPLE_ROWS``."""
-        is_sampled = uniform([key], 0, "quartiles") * df.count() < SAMPLE_ROWS
+    def estimated(
+        cls, df: DataFrame, measures: Sequence[str], key: str, sample_rows: int = SAMPLE_ROWS
+    ) -> "QuartileCuts":
+        """Take the cuts of a repeatable sample of about ``sample_rows``; exact for fewer rows."""
+        is_sampled = uniform([key], 0, "quartiles") * df.count() < sample_rows
         return cls.exact(pin(df.where(is_sampled)), measures, key)
 
     def score(self, measure: str, *, split_ties: bool) -> Column:

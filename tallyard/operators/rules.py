@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyard.functions.json_text import load_nested
 from tallyard.functions.text import number_like
 
 START, END = 0, -1
@@ -41,11 +42,18 @@ _Wire = tuple[dict, int, int]
 _Split = tuple[int, int, int]
 
 
+def _load(rule_json: str) -> object:
+    try:
+        return json.loads(rule_json)
+    except RecursionError:
+        return load_nested(rule_json)
+
+
 def _items(rule_json: str | None) -> list[dict]:
     """Read a rule's top list; a null or unreadable rule has no items."""
     try:
-        items = json.loads(rule_json)["component"]
-    except (TypeError, ValueError, KeyError, RecursionError):
+        items = _load(rule_json)["component"]
+    except (TypeError, ValueError, KeyError):
         return []
     return items if isinstance(items, list) else []
 
@@ -154,17 +162,12 @@ def all_of(behavior_ids: Column) -> Column:
 
 
 def narrowed(rule_json: Column, behavior_id: int) -> Column:
-    """Append a required, purchased behavior to a rule; a rule without items gives null."""
+    """Append a required, purchased behavior to the text of a rule, which is not parsed.
+
+    Text that does not begin and end like a rule with items gives null.
+    """
     behavior = {"behavior": {"id": str(behavior_id)}, "purchased": True}
-    term = {"operator": "AND", "complexAudienceBehavior": behavior}
-
-    def append_term(rules: pa.Array) -> pa.Array:
-        texts = [
-            json.dumps({"component": [*items, term]}, ensure_ascii=False, separators=(",", ":"))
-            if items
-            else None
-            for items in map(_items, rules.to_pylist())
-        ]
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(append_term, "string")(rule_json)
+    term = json.dumps({"operator": "AND", "complexAudienceBehavior": behavior}, separators=",:")
+    unclosed = r'(?s)\A\s*(\{\s*"component"\s*:\s*\[\s*\{.*\})\s*\]\s*\}\s*\z'
+    items = F.nullif(F.regexp_extract(rule_json, unclosed, 1), F.lit(""))
+    return F.concat(items, F.lit(f",{term}]}}"))

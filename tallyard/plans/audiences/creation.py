@@ -7,12 +7,13 @@ from tallyard.operators.keyed import rows_not_listed
 from tallyard.operators.ordering import with_position
 from tallyard.operators.rules import all_of
 from tallyard.plans.audiences.upkeep import on_list
+from tallyard.sources import folders
 from tallyard.sources.releases import appended_table, publish
 from tallyard.sources.tables import load, read_table
 
 CREATED_SCHEMA = """
     request_id bigint, audience_id bigint, client_id bigint, audience_name string,
-    overlap_only boolean, generate_apr boolean, rule_json string"""
+    overlap_only boolean, generate_apr boolean, rule_json string, added_to string"""
 
 
 def _judged(requests: DataFrame) -> DataFrame:
@@ -54,16 +55,20 @@ def audience_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audience_create(spark: SparkSession, *, audiences: str, requests: str, output: str) -> None:
     """Create the requested audiences that no earlier run has created.
 
-    Publishes the table ``audiences``, adds to the table ``created``, which remembers the id that
-    each request was given, and reports ``rejected_requests``.
+    Publishes the table ``audiences``, adds to the table ``created`` and reports
+    ``rejected_requests``. ``created`` remembers each request's id and the input that it was added
+    to. A later run on that same input includes the audience again; any other input is taken to be
+    a later state of the table, so an audience that it lacks stays deleted.
     """
-    table = read_table(spark, audiences, "audiences")
+    table, input_path = read_table(spark, audiences, "audiences"), folders.qualified(spark, audiences)
     lines = read_table(spark, requests, "audience_requests")
     earlier = appended_table(spark, output, "created", CREATED_SCHEMA)
     taken = table.select("audience_id").unionByName(earlier.select("audience_id"))
     with publish(spark, output) as release:
-        new = release.table("created", create(rows_not_listed(lines, earlier, "request_id"), taken))
-        additions = rows_not_listed(earlier.unionByName(new), table, "audience_id")
+        new = create(rows_not_listed(lines, earlier, "request_id"), taken)
+        new = release.table("created", new.withColumn("added_to", F.lit(input_path)))
+        additions = earlier.where(F.col("added_to") == input_path).unionByName(new)
+        additions = rows_not_listed(additions, table, "audience_id")
         extended = table.unionByName(additions, allowMissingColumns=True)
         release.table("audiences", extended.select(*table.columns))
         release.csv("rejected_requests", rejected_requests(lines))

@@ -76,14 +76,15 @@ def run_monthly_uniques_report(
     """Report the service's monthly figures for the audiences in text files of one id per line.
 
     Publishes the tab-separated folder ``monthly_stats_<last month>``, unless there is no figure at
-    all, and the report ``missing_figures``.
+    all, and the reports ``missing_figures`` and ``unreadable_ids``.
     """
     months = month_labels(first_month, last_month)
-    listed = read_id_lines(spark, ids, "audience_id")
+    lines = read_id_lines(spark, ids, "audience_id")
     replies = read_table(spark, payloads, "landed_payloads")
-    figures, count = pin_counted(reported_uniques(replies, listed, months))
+    figures, count = pin_counted(reported_uniques(replies, lines.rows, months))
     with publish(spark, output) as release:
-        release.csv("missing_figures", months_without_figure(figures, listed, months))
+        release.csv("missing_figures", months_without_figure(figures, lines.rows, months))
+        release.csv("unreadable_ids", lines.unfit_cells.drop("column"))
         if count:
             release.csv(f"monthly_stats_{months[-1]}", figures.toDF(*REPORT_HEADINGS), "\t")
         else:

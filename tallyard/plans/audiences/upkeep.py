@@ -7,6 +7,8 @@ it once. The jobs leave their inputs alone, so a stopped run can simply be repea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.text import whole_valued
+from tallyard.operators.joins import lookup_join
 from tallyard.operators.keyed import (
     keys_not_found,
     latest_per_key,
@@ -16,7 +18,8 @@ from tallyard.operators.keyed import (
 )
 from tallyard.operators.ordering import with_running_max
 from tallyard.sources.files import read_csv_positions
-from tallyard.sources.releases import publish
+from tallyard.sources.releases import Release, publish
+from tallyard.sources.scratch import pin
 from tallyard.sources.tables import load, read_table
 
 KEY = "audience_id"
@@ -90,6 +93,32 @@ def request_outcomes(audiences: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def with_ids(lines: DataFrame) -> DataFrame:
+    """Read each line's ``id_text``, in which 400 may be typed as ``400.0``; else the id is null."""
+    return lines.withColumn(KEY, whole_valued(F.col("id_text")))
+
+
+def rejected_lines(audiences: DataFrame, lines: DataFrame, order: str = "request_id") -> DataFrame:
+    """Give the hand-typed lines that cannot be carried out, each list taken alone and in ``order``.
+
+    A line has a ``list_name``, an ``id_text`` and a ``new_name``. The added ``reason`` is the first
+    of ``missing_id``, ``unreadable_id``, ``not_found`` (also if an earlier line deleted the
+    audience) and ``missing_name`` that applies.
+    """
+    read = with_ids(lines.fillna("", "id_text"))
+    deletions = on_list(read, "delete").groupBy(KEY).agg(F.min(order).alias("deleted_by"))
+    existing = rows_listed(audiences, read, KEY).select(KEY, F.lit(True).alias("exists"))
+    judged = lookup_join(read, existing.join(deletions, KEY, "left"), [KEY], "left")
+    is_gone = (F.col("list_name") == "delete") & (F.col(order) > F.col("deleted_by"))
+    reason = (
+        F.when(F.col("id_text") == "", "missing_id")
+        .when(F.col(KEY).isNull(), "unreadable_id")
+        .when(F.col("exists").isNull() | is_gone, "not_found")
+        .when((F.col("list_name") == "rename") & F.col("new_name").isNull(), "missing_name")
+    )
+    return judged.select(*lines.columns, reason.alias("reason")).dropna(subset="reason")
+
+
 def _tables(spark: SparkSession, data_dir: str, *list_names: str) -> tuple[DataFrame, DataFrame]:
     requests = load(spark, data_dir, "audience_requests")
     return load(spark, data_dir, "audiences"), on_list(requests, *list_names)
@@ -115,50 +144,71 @@ def audience_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_outcomes(*_tables(spark, data_dir, "delete", "rename", "expire"))
 
 
-def _read_ids(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_positions(spark, path, "audience_id bigint", {KEY: 1})
+def _read_list(spark: SparkSession, path: str, list_name: str, multiline: bool) -> DataFrame:
+    lines = read_csv_positions(spark, path, {"id_text": 1, "new_name": 3}, multiline=multiline)
+    return pin(with_ids(lines).withColumn("list_name", F.lit(list_name)))
 
 
-def run_audience_delete(spark: SparkSession, *, audiences: str, ids: str, output: str) -> None:
+def _report_failures(release: Release, audiences: DataFrame, listed: DataFrame) -> None:
+    release.csv("not_found", keys_not_found(audiences, listed, KEY))
+    rejected = rejected_lines(audiences, listed, "line_order")
+    release.csv("rejected_lines", rejected.select("file", "id_text", "reason"))
+
+
+def run_audience_delete(
+    spark: SparkSession, *, audiences: str, ids: str, output: str, multiline: bool = False
+) -> None:
     """Delete the audiences whose ids are in column 1 of a CSV list.
 
-    Publishes the table ``audiences`` and the reports ``deleted`` and ``not_found``.
+    Publishes the table ``audiences`` and the reports ``deleted``, ``not_found`` and
+    ``rejected_lines``. With ``multiline``, cells may hold line breaks.
     """
-    table, listed = read_table(spark, audiences, "audiences"), _read_ids(spark, ids)
+    table = read_table(spark, audiences, "audiences")
+    listed = _read_list(spark, ids, "delete", multiline)
     with publish(spark, output) as release:
         release.table("audiences", delete(table, listed))
         release.csv("deleted", rows_listed(table, listed, KEY).select(KEY, "audience_name"))
-        release.csv("not_found", keys_not_found(table, listed, KEY))
+        _report_failures(release, table, listed)
 
 
-def run_audience_rename(spark: SparkSession, *, audiences: str, names: str, output: str) -> None:
+def run_audience_rename(
+    spark: SparkSession, *, audiences: str, names: str, output: str, multiline: bool = False
+) -> None:
     """Rename audiences from a CSV list with the id in column 1 and the new name in column 3.
 
-    Publishes the table ``audiences`` and the reports ``former_names`` and ``not_found``.
+    Publishes the table ``audiences`` and the reports ``former_names``, ``not_found`` and
+    ``rejected_lines``. With ``multiline``, cells may hold line breaks.
     """
     table = read_table(spark, audiences, "audiences")
-    positions = {KEY: 1, "new_name": 3}
-    listed = read_csv_positions(spark, names, "audience_id bigint, new_name string", positions)
+    listed = _read_list(spark, names, "rename", multiline)
     result = rename(table.withColumn("former_name", F.col("audience_name")), listed, "line_order")
     with publish(spark, output) as release:
         release.table("audiences", result.select(*table.columns))
         renamed = result.where("renamed")
         release.csv("former_names", renamed.select(KEY, "former_name", "audience_name"))
-        release.csv("not_found", keys_not_found(table, listed, KEY))
+        _report_failures(release, table, listed)
 
 
 def run_audience_expire(
-    spark: SparkSession, *, audiences: str, ids: str, output: str, expiry: str = DEFAULT_EXPIRY
+    spark: SparkSession,
+    *,
+    audiences: str,
+    ids: str,
+    output: str,
+    expiry: str = DEFAULT_EXPIRY,
+    multiline: bool = False,
 ) -> None:
     """Set an expiry date on the audiences whose ids are in column 1 of a CSV list.
 
-    Publishes the table ``audiences`` and the reports ``former_dates`` and ``not_found``.
+    Publishes the table ``audiences`` and the reports ``former_dates``, ``not_found`` and
+    ``rejected_lines``. With ``multiline``, cells may hold line breaks.
     """
-    table, listed = read_table(spark, audiences, "audiences"), _read_ids(spark, ids)
+    table = read_table(spark, audiences, "audiences")
+    listed = _read_list(spark, ids, "expire", multiline)
     with publish(spark, output) as release:
         release.table("audiences", expire(table, listed, expiry).drop("listed"))
         release.csv("former_dates", rows_listed(table, listed, KEY).select(KEY, "expiration_date"))
-        release.csv("not_found", keys_not_found(table, listed, KEY))
+        _report_failures(release, table, listed)
 
 
 def run_audience_request_outcomes(

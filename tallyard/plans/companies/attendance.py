@@ -106,10 +106,12 @@ def run_attendance_t_test(
     """Test a CSV attendance extract, with the checks that say whether to trust the t test.
 
     Publishes the reports ``t_test``, ``t_test_by_market``, ``anova``, ``mann_whitney``,
-    ``k_squared`` and ``anderson_darling``.
+    ``k_squared``, ``anderson_darling`` and ``unfit_cells``.
     """
-    sample = pin(targets(read_csv(spark, extract, EXTRACT_SCHEMA, optional=("geo_level_2",))))
+    read = read_csv(spark, extract, EXTRACT_SCHEMA, optional=("geo_level_2",))
+    sample = pin(targets(read.rows))
     with publish(spark, output) as release:
+        release.csv("unfit_cells", read.unfit_cells)
         release.csv("t_test", compare_means(sample, alpha))
         release.csv("t_test_by_market", compare_means_by_market(sample, alpha))
         release.csv("anova", compare_variances(sample, alpha))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import parse_instant
 from tallyard.functions.evaluation import computed_once
+from tallyard.functions.json_text import quote_long_numbers
 from tallyard.functions.text import number_like
 from tallyard.operators.chains import reached_links
 from tallyard.operators.keyed import latest_per_key
@@ -52,6 +53,10 @@ COLUMNS = {
 FIELD_COLUMNS = tuple(column for column, field in COLUMNS.items() if field)
 NUMBER_COLUMNS = ("total_cost", "expected_responses")
 HISTORY_KEY = ["pull_id", "record_id"]
+HISTORY_FIELDS = ["planning_status", "landing_market"]
+HISTORY_SCHEMA = """
+    pull_id bigint, record_id string, planning_status string, landing_market string,
+    fetched_ts timestamp_ntz, payload_id bigint, entry_no int"""
 FIRST_TOKEN = "0"
 
 
@@ -59,6 +64,7 @@ def planner_pages(payloads: DataFrame, columns: Sequence[str] = FIELD_COLUMNS) -
     """Parse the planner feed, skipping all fields but those behind ``columns``."""
     fields = ", ".join(f"`{COLUMNS[column]}` variant" for column in columns)
     record = f"id string, createdTime string, fields struct<{fields}>"
+    payloads = payloads.withColumn("body", quote_long_numbers(F.col("body")))
     return parse_replies(payloads, "planner", f"records array<struct<{record}>>")
 
 
@@ -111,11 +117,21 @@ def rejected_records(pages: DataFrame) -> DataFrame:
     return rejected.select("record_id", "payload_id", "reason")
 
 
+def _last_sightings(payloads: DataFrame) -> DataFrame:
+    pages = planner_pages(payloads.dropna(subset="pull_id"), HISTORY_FIELDS)
+    newest = latest_per_key(record_versions(pages, HISTORY_FIELDS), HISTORY_KEY, ENTRY_ORDER)
+    return newest.select(*HISTORY_KEY, *HISTORY_FIELDS, *ENTRY_ORDER)
+
+
 def pull_history(payloads: DataFrame) -> DataFrame:
     """Give the status and market of each record as each pull last saw them."""
-    columns = ["planning_status", "landing_market"]
-    versions = record_versions(planner_pages(payloads.dropna(subset="pull_id"), columns), columns)
-    return latest_per_key(versions, HISTORY_KEY, ENTRY_ORDER).select(*HISTORY_KEY, *columns)
+    return _last_sightings(payloads).drop(*ENTRY_ORDER)
+
+
+def stored_history(spark: SparkSession, output: str) -> DataFrame:
+    """Read what :func:`run_planner_history_append` has stored, as :func:`pull_history` gives it."""
+    versions = appended_table(spark, output, "history", HISTORY_SCHEMA)
+    return latest_per_key(versions, HISTORY_KEY, ENTRY_ORDER).drop(*ENTRY_ORDER)
 
 
 def pull_outcomes(payloads: DataFrame) -> DataFrame:
@@ -195,11 +211,14 @@ def run_planner_records_load(
 
 
 def run_planner_history_append(spark: SparkSession, *, payloads: str, output: str) -> None:
-    """Add to the table ``history`` the pulls and records that it does not have yet.
+    """Add to the table ``history`` each pull's sightings that are newer than those it has.
 
-    Earlier rows are never rewritten, so run it once a pull's pages have landed.
+    Earlier rows are never rewritten, so a page that lands late can add a second row for a pull and
+    record. Read the table with :func:`stored_history`, which takes the newest.
     """
-    seen = pull_history(read_table(spark, payloads, "landed_payloads"))
-    known = appended_table(spark, output, "history", seen.schema.toDDL())
+    seen = _last_sightings(read_table(spark, payloads, "landed_payloads"))
+    known = appended_table(spark, output, "history", HISTORY_SCHEMA)
+    seen_at, known_at = (F.struct(*[side[name] for name in ENTRY_ORDER]) for side in (seen, known))
+    is_no_news = [*[seen[name] == known[name] for name in HISTORY_KEY], seen_at <= known_at]
     with publish(spark, output) as release:
-        release.table("history", seen.join(known, HISTORY_KEY, "left_anti"))
+        release.table("history", seen.join(known, is_no_news, "left_anti"))

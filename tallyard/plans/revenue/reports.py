@@ -1,7 +1,6 @@
 """Getting revenue reports into typed tables, from exports on disk or from delivered files."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from tallyard.functions.dates import report_date
 from tallyard.functions.text import number_like
+from tallyard.operators.columns import conform
 from tallyard.operators.keyed import rows_not_listed
 from tallyard.sources import delimited
-from tallyard.sources.files import EXTRA_CELL, files_by_header, read_csv
+from tallyard.sources.files import TypedLines
 from tallyard.sources.releases import appended_table, publish
 from tallyard.sources.replies import delivered_files
 from tallyard.sources.scratch import pin
@@ -29,27 +29,21 @@ HEADINGS = {
 }
 
 
-def _column_for(heading: str) -> str:
-    compact = heading.replace(" ", "")
-    return HEADINGS.get(compact, compact)
-
-
 def read_reports(
     spark: SparkSession, path: str, columns: Sequence[str] = tuple(HEADINGS.values())
-) -> DataFrame:
-    """Read exported reports as ``columns`` of ``revenue_lines``.
+) -> tuple[TypedLines, DataFrame]:
+    """Read exported reports as ``columns`` of ``revenue_lines``, and give their malformed lines.
 
     Files may be comma- or tab-separated and order their columns differently; spaces in headings
-    are ignored. ``has_extra_cells`` marks the lines that are longer than their header.
+    are ignored. A line is malformed if it has more cells than its header, even empty ones.
     """
+    headings = [heading for heading, column in HEADINGS.items() if column in columns]
+    lines = delimited.read_folder(spark, path, headings).withColumnsRenamed(HEADINGS)
+    lines = pin(lines.withColumn("line", F.when(F.col("has_extra_cells"), F.col("line"))))
     declared = StructType.fromDDL(SCHEMAS["revenue_lines"])
-    schema = StructType([declared[name] for name in columns]).add(EXTRA_CELL, "string").toDDL()
-    layouts = []
-    for header, files in files_by_header(spark, path).items():
-        separator = "\t" if "\t" in header else ","
-        layouts.append(read_csv(spark, files, schema, separator=separator, rename=_column_for))
-    lines = reduce(DataFrame.unionByName, layouts)
-    return lines.select(*columns, F.col(EXTRA_CELL).isNotNull().alias("has_extra_cells"))
+    schema = StructType([declared[name] for name in columns]).toDDL()
+    typed = conform(lines.where("NOT has_extra_cells"), schema, keep=["file"])
+    return TypedLines(typed), lines.where("has_extra_cells").select("file", "line")
 
 
 def incomplete_files(files: DataFrame) -> DataFrame:

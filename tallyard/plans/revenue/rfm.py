@@ -15,10 +15,10 @@ from tallyard.functions.dates import report_date
 from tallyard.functions.evaluation import computed_once
 from tallyard.operators.charts import density_curve, histogram
 from tallyard.operators.columns import melt
-from tallyard.operators.quantiles import QuartileCuts
+from tallyard.operators.quantiles import SAMPLE_ROWS, QuartileCuts
 from tallyard.plans.revenue.reports import read_reports
 from tallyard.sources.releases import publish
-from tallyard.sources.scratch import pin, pin_measured
+from tallyard.sources.scratch import pin_measured
 from tallyard.sources.tables import load
 
 MONTHLY_FLOOR = Decimal(10_000)
@@ -104,9 +104,9 @@ def segment_customers(measures: DataFrame) -> DataFrame:
     )
 
 
-def score_customers_approximately(measures: DataFrame) -> DataFrame:
-    """Add near-quartile scores whose borders come from a sample, without ranking all customers."""
-    cuts = QuartileCuts.estimated(measures, MEASURES, "gb_gc_cn")
+def score_customers_approximately(measures: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Score every customer by the quartiles of about ``sample_rows`` of them, or of all if fewer."""
+    cuts = QuartileCuts.estimated(measures, MEASURES, "gb_gc_cn", sample_rows)
     scored = _scored(measures, cuts, split_monetary_ties=True)
     return scored.withColumn("rfm_score", F.col("r") + F.col("f") + F.col("m"))
 
@@ -184,14 +184,14 @@ def run_rfm_segments(
 ) -> None:
     """Segment the customers of comma- or tab-separated revenue reports.
 
-    Publishes the table ``customers`` and the reports ``levels``, ``malformed_lines`` and
-    ``unusable_lines``.
+    Publishes the table ``customers`` and the reports ``levels``, ``malformed_lines``,
+    ``unfit_cells`` and ``unusable_lines``.
     """
-    read = pin(read_reports(spark, reports, ["gb_gc_cn", "rev_year", "rev_month", "revenue"]))
-    lines = read.where(~F.col("has_extra_cells")).drop("has_extra_cells")
-    segments = segment_customers(customer_measures(lines, floor, offset_days))
+    read, malformed = read_reports(spark, reports, ["gb_gc_cn", "rev_year", "rev_month", "revenue"])
+    segments = segment_customers(customer_measures(read.rows, floor, offset_days))
     with publish(spark, output) as release:
         release.table("customers", with_double_money(segments))
         release.csv("levels", summarize_levels(segments))
-        release.csv("malformed_lines", read.where("has_extra_cells").select(*lines.columns))
-        release.csv("unusable_lines", unusable_lines(lines))
+        release.csv("malformed_lines", malformed)
+        release.csv("unfit_cells", read.unfit_cells)
+        release.csv("unusable_lines", unusable_lines(read.rows))

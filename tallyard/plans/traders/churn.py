@@ -81,11 +81,13 @@ def churn_spread_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_churn_forest(spark: SparkSession, *, traders: str, output: str, seed: int = 0) -> None:
     """Predict the churn risk of the traders in CSV files.
 
-    Publishes the table ``predictions`` and, for the test rows, the reports ``confusion_matrix``,
-    ``class_report`` and ``class_frequencies``.
+    Publishes the table ``predictions``, the report ``unfit_cells`` and, for the test rows, the
+    reports ``confusion_matrix``, ``class_report`` and ``class_frequencies``.
     """
-    predictions = predict_risk(pin(read_csv(spark, traders, SCHEMAS["traders"])), seed)
+    read = read_csv(spark, traders, SCHEMAS["traders"])
+    predictions = predict_risk(pin(read.rows), seed)
     with publish(spark, output) as release:
+        release.csv("unfit_cells", read.unfit_cells)
         tested = release.table("predictions", predictions).where(F.col("split") == "test")
         compared = tested, "churn_risk", "predicted_risk"
         release.csv("confusion_matrix", metrics.confusion_matrix(*compared))

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 TEXT_WIDTH = 255
@@ -73,8 +74,10 @@ def _load(
     _writer(df.limit(0), widths).jdbc(url, table, "ignore", options)
     _writer(df.limit(0), widths).jdbc(url, staging, "error", options)
     try:
-        df.write.option("numPartitions", CONNECTIONS).jdbc(url, staging, "append", options)
-        expected = df.count()
+        written = Observation()
+        counted = df.observe(written, F.count("*").alias("rows"))
+        counted.write.option("numPartitions", CONNECTIONS).jdbc(url, staging, "append", options)
+        expected = written.get["rows"]
         with _transaction(spark, url, options) as statement:
             if replace:
                 statement.executeLargeUpdate(f"DELETE FROM {table}")

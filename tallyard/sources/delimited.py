@@ -1,13 +1,20 @@
-"""Delimited files that arrive as text in a column, each with a header of its own."""
+"""Comma- and tab-separated files that each have a header of their own.
+
+They may arrive as text in a column or lie in a folder. Cells may be quoted, but hold no line breaks.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.evaluation import computed_once
+from tallyard.operators.columns import MissingColumnsError
+from tallyard.operators.joins import Lookup
+from tallyard.operators.keyed import latest_per_key
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_LAYOUT = ["is_tsv", "width", "positions"]
 
 
 def _split(line: Column, separator: str) -> Column:
@@ -18,8 +25,7 @@ def _split(line: Column, separator: str) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    is_tsv = F.col("file_name").endswith(".tsv")
-    return F.when(is_tsv, _split(line, "\t")).otherwise(_split(line, ","))
+    return F.when(F.col("is_tsv"), _split(line, "\t")).otherwise(_split(line, ","))
 
 
 def _cell_text(cell: Column) -> Column:
@@ -28,39 +34,76 @@ def _cell_text(cell: Column) -> Column:
     return F.when(~cell.isin("", '""'), F.when(quoted, inner).otherwise(cell))
 
 
+def _with_layout(
+    files: DataFrame, first_line: Column, is_tsv: Column, required: Sequence[str]
+) -> DataFrame:
+    """Add how a header, read without its spaces, places the ``required`` cells or is missing them."""
+    header = F.transform(_cells(F.replace(first_line, F.lit(" "))), _cell_text)
+    headed = files.withColumn("is_tsv", is_tsv).withColumn("header", computed_once(header))
+    return headed.withColumns(
+        {
+            "width": F.size("header"),
+            "positions": F.array(*[F.array_position("header", name).cast("int") for name in required]),
+            "missing": F.array_except(F.lit(list(required)), "header"),
+        }
+    )
+
+
+def _with_cells(lines: DataFrame, keep: Sequence[str], required: Sequence[str]) -> DataFrame:
+    split = lines.where(F.col("line") != "").withColumn("cells", computed_once(_cells(F.col("line"))))
+    cells = [F.try_element_at("cells", F.col("positions")[at]) for at in range(len(required))]
+    return split.withColumns(dict(zip(required, cells))).select(
+        *keep,
+        "line",
+        (F.size("cells") > F.col("width")).alias("has_extra_cells"),
+        *[_cell_text(F.col(name)).alias(name) for name in required],
+    )
+
+
 def with_header(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add each file's ``header``, without spaces, and the ``required`` names that are ``missing``.
 
     ``files`` has a ``body`` and a ``file_name``, which ends in ``.tsv`` if tabs separate the cells.
     """
     first_line = F.coalesce(F.split("body", r"\r?\n", 2)[0], F.lit(""))
-    header = F.transform(_cells(F.replace(first_line, F.lit(" "))), _cell_text)
-    return files.withColumn("header", computed_once(header)).withColumn(
-        "missing", F.array_except(F.lit(list(required)), "header")
-    )
+    return _with_layout(files, first_line, F.col("file_name").endswith(".tsv"), required)
 
 
 def read_lines(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Give the non-empty lines after the header of every file that has all ``required`` columns.
 
     A row has the file's other columns, ``line_no``, the ``line``, whether it ``has_extra_cells``,
-    and the required cells as text. Missing and empty cells are null. Cells hold no line breaks.
+    and the required cells as text. Missing and empty cells are null.
     """
     keep = [name for name in files.columns if name != "body"]
-    positions = F.array(*[F.array_position("header", name).cast("int") for name in required])
     lines = (
         with_header(files, required)
         .where(F.size("missing") == 0)
-        .select(*keep, "body", F.size("header").alias("width"), positions.alias("positions"))
-        .select(*keep, "width", "positions", F.posexplode(F.split("body", r"\r?\n")))
-        .where((F.col("pos") > 0) & (F.col("col") != ""))
-        .withColumn("cells", computed_once(_cells(F.col("col"))))
-    )
-    cells = [F.try_element_at("cells", F.col("positions")[at]) for at in range(len(required))]
-    return lines.withColumns(dict(zip(required, cells))).select(
-        *keep,
-        (F.col("pos") + 1).alias("line_no"),
-        F.col("col").alias("line"),
-        (F.size("cells") > F.col("width")).alias("has_extra_cells"),
-        *[_cell_text(F.col(name)).alias(name) for name in required],
+        .select(*keep, *_LAYOUT, F.posexplode(F.split("body", r"\r?\n")).alias("pos", "line"))
+        .where(F.col("pos") > 0)
+        .withColumn("line_no", F.col("pos") + 1)
     )
+    return _with_cells(lines, [*keep, "line_no"], required)
+
+
+def read_folder(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """Like :func:`read_lines` for files of any number and size at ``path``, each named as ``file``.
+
+    A tab in its header makes a file tab-separated. A file without a required column stops the read.
+    """
+    text = spark.read.text(path)
+    file = F.col("_metadata.file_path").alias("file")
+    # Within one block of one file, the ids rise with the lines.
+    earliness = (-F.monotonically_increasing_id()).alias("earliness")
+    first_blocks = text.where(F.col("_metadata.file_block_start") == 0)
+    first_lines = first_blocks.select(file, F.col("value").alias("first_line"), earliness)
+    headers = latest_per_key(first_lines, ["file"], ["earliness"])
+    headers = _with_layout(headers, F.col("first_line"), F.col("first_line").contains("\t"), required)
+    gaps = F.max(F.array_join("missing", " "))
+    layouts = Lookup(headers.select("file", "first_line", "missing", *_LAYOUT), gaps=gaps)
+    if layouts.is_empty:
+        raise FileNotFoundError(f"{path} holds no file with a header")
+    if layouts.measured["gaps"]:
+        raise MissingColumnsError(layouts.measured["gaps"].split())
+    lines = layouts.join_to(text.select(file, F.col("value").alias("line")), ["file"])
+    return _with_cells(lines.where("line <> first_line"), ["file"], required)

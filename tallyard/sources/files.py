@@ -1,18 +1,15 @@
 """Delimited and plain text files. Writers create new folders and never replace one."""
 
-from collections.abc import Callable, Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyard.operators.columns import conform, snake_case
-from tallyard.operators.keyed import latest_per_key
 from tallyard.sources import folders
 
-EXTRA_CELL = "extra_cell"
-
 # Quotes are doubled inside a quoted cell, and white space in a cell is data.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no cell holds, an empty cell is null but a quoted one is empty text.
@@ -32,67 +29,64 @@ _ESCAPED_TSV = {
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
 
 
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+@dataclass(frozen=True)
+class TypedLines:
+    """The ``lines`` of some files: their typed cells, their ``file`` and their ``unfit_cells``."""
+
+    lines: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """Give the typed cells alone; those that did not fit are null."""
+        return self.lines.drop("file", "unfit_cells")
+
+    @property
+    def unfit_cells(self) -> DataFrame:
+        """Report the ``file``, ``column`` and ``text`` of every cell that did not fit its type."""
+        return self.lines.select("file", F.inline("unfit_cells"))
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
 
 
 def read_csv(
     spark: SparkSession,
-    path: str | list[str],
+    path: str,
     schema: str,
     *,
-    separator: str = ",",
     encoding: str = "UTF-8",
     multiline: bool = False,
-    rename: Callable[[str], str] = snake_case,
     optional: tuple[str, ...] = (),
-) -> DataFrame:
-    """Read files with a header into the declared ``schema``, matching columns by name.
+) -> TypedLines:
+    """Read files with one and the same header into the declared ``schema``.
 
-    ``rename`` turns a heading into a column name. Other columns are ignored, a missing one stops
-    the read unless it is ``optional``, and a cell that does not fit its type becomes null. All
-    files must have the same header. ``multiline`` allows line breaks in quoted cells, at the price
-    of one task per file. A column named ``EXTRA_CELL`` in the schema gets the first cell beyond
-    the header's width, by which malformed lines can be told.
+    Headings are matched in snake case. Other columns are ignored, and a missing one stops the read
+    unless it is ``optional``. ``multiline`` allows line breaks in quoted cells, at the price of one
+    task per file.
     """
-    options = _CSV_IN | {"sep": separator, "encoding": encoding, "multiLine": multiline}
-    cells = spark.read.options(**options, enforceSchema=False).csv(path)
-    names = [rename(heading.removeprefix("\ufeff")) for heading in cells.columns]
-    if EXTRA_CELL in StructType.fromDDL(schema).names:
-        names.append(EXTRA_CELL)
-        cells = spark.read.options(**options).csv(path, _text_schema(names))
-    return conform(cells.toDF(*names), schema, optional)
-
-
-def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group the files at ``path`` by their first line, so that each layout can be read apart."""
-    first_blocks = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    # Within one block of one file, the ids rise with the lines.
-    earliness = (-F.monotonically_increasing_id()).alias("earliness")
-    lines = first_blocks.select("_metadata.file_path", "value", earliness)
-    headers = latest_per_key(lines, ["file_path"], ["earliness"])
-    layouts = headers.groupBy("value").agg(F.collect_list("file_path")).collect()
-    if not layouts:
-        raise FileNotFoundError(f"{path} holds no file with a header")
-    return {header: sorted(map(unquote, files)) for header, files in layouts}
+    options = _CSV_IN | {"encoding": encoding, "multiLine": multiline, "enforceSchema": False}
+    cells = spark.read.options(**options).csv(path)
+    names = [snake_case(heading.removeprefix("\ufeff")) for heading in cells.columns]
+    # No heading starts with an underscore once it is in snake case.
+    named = cells.select("*", _file()).toDF(*names, "_file")
+    return TypedLines(conform(named, schema, optional, ["_file"]).withColumnRenamed("_file", "file"))
 
 
 def read_csv_positions(
-    spark: SparkSession, path: str, schema: str, positions: Mapping[str, int]
+    spark: SparkSession, path: str, positions: Mapping[str, int], *, multiline: bool = False
 ) -> DataFrame:
-    """Read hand-made lists by column position (from 1), whatever their header line says.
+    """Read the text of hand-made lists by column position (from 1), whatever their header says.
 
-    The added ``line_order`` column sorts the rows by file name and then by line.
+    The added ``line_order`` column sorts the rows by their ``file`` and then by line.
     """
-    names = [f"cell_{number}" for number in range(1, max(positions.values()) + 1)]
-    cells = spark.read.options(**_CSV_IN, multiLine=True).schema(_text_schema(names)).csv(path)
-    # A multi-line file is read by one task, so the ids rise with its lines.
-    line_order = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    typed = [
-        F.col(f"cell_{positions[field.name]}").try_cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
-    return cells.select(*typed, line_order.alias("line_order"))
+    numbers = range(1, max(positions.values()) + 1)
+    schema = StructType([StructField(f"cell_{number}", StringType()) for number in numbers])
+    cells = spark.read.options(**_CSV_IN, multiLine=multiline).schema(schema).csv(path)
+    # Within one block of one file, the ids rise with the lines.
+    order = F.struct(_file(), "_metadata.file_block_start", F.monotonically_increasing_id())
+    named = [F.col(f"cell_{position}").alias(name) for name, position in positions.items()]
+    return cells.select(*named, _file(), order.alias("line_order"))
 
 
 def write_csv(df: DataFrame, path: str, *, separator: str = ",", encoding: str = "UTF-8") -> None:
@@ -131,10 +125,11 @@ def read_escaped_tsv(spark: SparkSession, path: str, schema: StructType) -> Data
     return cells.select(*typed).toDF(*schema.names)
 
 
-def read_id_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Read one whole-number id per line, ignoring white space around it and other lines."""
-    digits = F.regexp_extract("value", r"(?U)\A\s*([0-9]+)\s*\z", 1)
-    return spark.read.text(path).select(digits.try_cast("bigint").alias(column)).dropna()
+def read_id_lines(spark: SparkSession, path: str, column: str) -> TypedLines:
+    """Read one whole-number id per line, ignoring white space around it and blank lines."""
+    text = F.regexp_replace("value", r"(?U)\A\s+|\s+\z", "").alias(column)
+    lines = spark.read.text(path).select(text, _file()).where(F.col(column) != "")
+    return TypedLines(conform(lines, f"{column} bigint", keep=["file"]))
 
 
 def read_whole_texts(spark: SparkSession, folder: str) -> DataFrame:

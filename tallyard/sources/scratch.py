@@ -6,7 +6,6 @@ They lie in a folder that this program has made for itself, and go when it ends.
 """
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyard.sources.folders import TemporaryFolder
 
-_LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
@@ -25,14 +24,16 @@ _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", d
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that MLlib can checkpoint there too.
 
-    Only a single-machine session without the setting falls back to a temporary folder.
+    Only a session that runs in one process may leave the setting out. It then gets a folder among
+    that process's temporary files, which goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyard-")
+        temporary = spark._jvm.System.getProperty("java.io.tmpdir")
+        folder = TemporaryFolder(spark, f"file:{temporary}", "tallyard").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.functions.json_text import load_nested
 from tallyard.operators import circuits
 from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences import membership, sketches, taxonomy
@@ -79,6 +80,33 @@ def test_operators_apply_left_to_right(spark):
     assert_rows(membership.members(audiences, hits), [(5, 11)])
 
 
+def test_a_rule_of_ten_thousand_levels_is_read_and_narrowed(spark):
+    level = f'{{"operator":"OR","component":[{json.dumps(leaf(1))},'
+    deep = f'{{"component":[{level * 10_000}{json.dumps(leaf(2, "OR"))}{"]}" * 10_000}]}}'
+    rules = [(5, 1, deep), (6, 1, deep[:-1]), (7, 1, rule())]
+    audiences = frame(spark, "audience_id bigint, client_id bigint, rule_json string", rules)
+    uses = [(5, 1, None, 10_000), (5, 2, None, 1)]
+    assert_rows(membership.behaviors_in_rules(audiences), uses)
+    narrowed = membership.narrowed_rules(audiences, 3)
+    assert narrowed.dropna().count() == 1
+    hits = frame(spark, "profile_id bigint, behavior_id bigint", [(10, 2), (11, 2), (11, 3)])
+    assert_rows(membership.members(narrowed, hits), [(5, 11)])
+
+
+def test_parsing_from_the_inside_out_agrees_with_the_json_module():
+    def outcome(load, text: str) -> object:
+        try:
+            return load(text)
+        except ValueError:
+            return ValueError
+
+    whole = json.dumps({"a": [[], {"]": '\\"{[ NaN'}, -1.5, None], "": [[True], "é"]})
+    # The damaged texts are made up for the test.
+    damaged = [whole[:at] + sign + whole[at + 1 :] for at in range(len(whole)) for sign in ' "]}[']
+    for text in [whole, "7", "", *damaged]:
+        assert outcome(load_nested, text) == outcome(json.loads, text)
+
+
 def odd_tables(spark, audiences: list[dict], hits: list[dict]) -> tuple:
     return frame(spark, "audiences", audiences), frame(spark, "behavior_hits", hits)
 

@@ -39,6 +39,15 @@ def test_delete_job(spark, tmp_path, paths):
     assert_rows(published_csv(spark, tmp_path, "not_found"), [("99",)])
 
 
+def test_every_line_of_a_list_is_carried_out_or_reported(spark, tmp_path, paths):
+    ids = text_file(tmp_path, "Id,Remark\n3.0\n12x\n3\n,blank\n99\n1.5\n")
+    upkeep.run_audience_delete(spark, ids=ids, **paths)
+    assert_rows(current_table(spark, str(tmp_path), "audiences"), AUDIENCES[:2])
+    rejected = [("12x", "unreadable_id"), ("3", "not_found"), (None, "missing_id")]
+    rejected += [("99", "not_found"), ("1.5", "unreadable_id")]
+    assert_rows(published_csv(spark, tmp_path, "rejected_lines").drop("file"), rejected)
+
+
 def test_rename_job_takes_the_last_line_with_a_name(spark, tmp_path, paths):
     names = text_file(tmp_path, 'Id,Old,New\n1,x,z\n1,x," a, b"\n1,x,\n2,x,""\n99,x,y\n')
     upkeep.run_audience_rename(spark, names=names, **paths)
@@ -46,6 +55,8 @@ def test_rename_job_takes_the_last_line_with_a_name(spark, tmp_path, paths):
     assert_rows(table.select("audience_id", "audience_name"), [(1, " a, b"), (2, ""), (3, "three")])
     former = published_csv(spark, tmp_path, "former_names").drop("audience_name")
     assert_rows(former, [("1", "one"), ("2", "two")])
+    rejected = published_csv(spark, tmp_path, "rejected_lines").drop("file")
+    assert_rows(rejected, [("1", "missing_name"), ("99", "not_found")])
     assert_rows(published_csv(spark, tmp_path, "not_found"), [("99",)])
 
 
@@ -105,6 +116,22 @@ def test_create_job_makes_each_audience_once(spark, tmp_path, paths):
     assert_rows(published_csv(spark, tmp_path, "rejected_requests"), reasons)
 
 
+def test_a_deleted_audience_is_not_created_again(spark, tmp_path, paths):
+    def create(number: int) -> None:
+        request = number, "create", None, None, "new", 50, [7]
+        requests = write_table(tmp_path, "audience_requests", [request], part=number)
+        creation.run_audience_create(spark, requests=requests, **paths)
+        paths["audiences"] = current_path(spark, str(tmp_path), "audiences")
+
+    create(1)
+    deleted = paths | {"output": str(tmp_path / "deleted")}
+    upkeep.run_audience_delete(spark, ids=text_file(tmp_path, "Id\n4\n"), **deleted)
+    paths["audiences"] = current_path(spark, deleted["output"], "audiences")
+    create(2)
+    ids = spark.read.parquet(paths["audiences"]).select("audience_id")
+    assert_rows(ids, [(1,), (2,), (3,), (5,)])
+
+
 def test_created_rules_require_all_behaviors_in_order(spark, data_dir):
     def rule(ids: list[int]) -> str:
         items = [
@@ -194,6 +221,7 @@ def test_uniques_job_reports_figures_and_gaps(spark, tmp_path):
     assert report.columns == ["Audience ID", "Monthly Uniques", "Month"]
     assert_rows(report, [("7", "8", "20190301")])
     assert_rows(published_csv(spark, tmp_path, "missing_figures"), [("7", "20190201")])
+    assert_rows(published_csv(spark, tmp_path, "unreadable_ids").select("text"), [("not an id",)])
 
     statistics.run_monthly_uniques_report(spark, **arguments, last_month="2019-02")
     assert not list(tmp_path.glob("*/monthly_stats_20190201"))

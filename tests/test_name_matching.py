@@ -133,7 +133,7 @@ def test_ranking_restarts_from_the_saved_pairs(spark, tmp_path):
         "utf-8",
     )
     lists = {name: str(tmp_path / f"{name}.csv") for name in ("market", "master")}
-    names.run_company_match_top5(spark, **lists, output=str(tmp_path))
+    names.run_company_match_top5(spark, **lists, output=str(tmp_path), multiline=True)
     assert published_csv(spark, tmp_path / "ranks", "shortlist").count() == 2
 
     names.run_company_match_ranking(

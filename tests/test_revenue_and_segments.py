@@ -5,13 +5,14 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyard.operators.columns import MissingColumnsError
 from tallyard.plans.companies import segment_model, segments
 from tallyard.plans.revenue import reports, rfm, totals
 from tallyard.sources.files import write_csv
 from tallyard.sources.releases import appended_table, current_table
-from tallyard.sources.tables import load, table_path
+from tallyard.sources.tables import SCHEMAS, load, table_path
 from tests.support import assert_rows, frame, payload, published_csv, stored_rows, write_table
 
 HEADER = "GB_GC_CN,GEO_LEVEL_2,BUSINESS_UNIT,UT_10,YEAR,MONTH,REVENUE"
@@ -82,7 +83,8 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
     folder = tmp_path / "monthly reports"
     folder.mkdir()
     (folder / "a.csv").write_text(f"{HEADER}\nA,,,,2019,1,60\nA,,,,2019,01,40\n,,,,2019,1,9\n")
-    (folder / "c.csv").write_text(f"{HEADER}\nD,,,,2019,12,1,000\n")
+    malformed = ["D,,,,2019,12,1,000", "B,,,,2019,1,20000,,junk"]
+    (folder / "c.csv").write_text("\n".join([HEADER, *malformed, 'A,,,,2019,1,"20,000"']))
     (folder / "b.txt").write_text(
         "REVENUE\t MONTH\tYEAR \tGB_GC_CN\n500\t2\t2019\tB\n1\t3\t2019\tC\n900\tQ3\t2019\tB\n"
     )
@@ -94,7 +96,12 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
     assert_rows(current_table(spark, str(tmp_path), "customers"), expected)
     unusable = published_csv(spark, tmp_path, "unusable_lines").select("revenue", "reason")
     assert_rows(unusable, [("9.00", "no customer"), ("900.00", "no valid month")])
-    assert_rows(published_csv(spark, tmp_path, "malformed_lines"), [("D", "2019", "12", "1.00")])
+    assert_rows(published_csv(spark, tmp_path, "malformed_lines").select("line"), zip(malformed))
+    assert_rows(published_csv(spark, tmp_path, "unfit_cells").drop("file"), [("revenue", "20,000")])
+
+    (folder / "d.csv").write_text("GB_GC_CN,REVENUE\nA,1\n")
+    with pytest.raises(MissingColumnsError, match="YEAR, MONTH"):
+        rfm.run_rfm_segments(spark, reports=str(folder), output=str(tmp_path))
 
 
 def test_approximate_scores_are_ordered_and_even(spark, data_dir):
@@ -155,6 +162,28 @@ def test_built_in_likelihoods_sum_to_one_per_feature_and_segment():
         assert list(map(sum, zip(*bands.values()))) == pytest.approx([1] * 6, abs=1e-3)
 
 
+def test_numbers_with_a_zero_fraction_score_like_whole_numbers(spark, tmp_path):
+    cells = ["30000", "2000000000", "120", "30000", "N", "7", "90000000", "1990", "1", "3"]
+    business = dict(zip(StructType.fromDDL(SCHEMAS["firmographics"]).names, ["1", *cells]))
+    exported = {name: f"{cell}.0" if cell.isdigit() else cell for name, cell in business.items()}
+    spoiled = business | {"duns": "2", "revenue_us_dollars": "9e7"}
+    lines = [business, *[row.values() for row in (business, exported, spoiled)]]
+    (tmp_path / "in.csv").write_text("\n".join(map(",".join, lines)))
+    paths = {"businesses": str(tmp_path / "in.csv"), "output": str(tmp_path)}
+
+    segments.run_segment_scores(spark, **paths)
+    plain, with_fraction = published_csv(spark, tmp_path, "scores").where("duns = 1").collect()
+    assert plain == with_fraction and plain.pred_segment is not None
+    unfit = [("revenue_us_dollars", "9e7")]
+    assert_rows(published_csv(spark, tmp_path, "unfit_cells").drop("file"), unfit)
+
+    segments.run_firmographic_file_load(spark, **paths)
+    loaded = current_table(spark, str(tmp_path), "firmographics")
+    expected = [(90_000_000, []), (90_000_000, []), (None, ["revenue_us_dollars=9e7"])]
+    assert_rows(loaded.select("revenue_us_dollars", "unfit_cells"), expected)
+    assert_rows(published_csv(spark, tmp_path, "unfit_cells").drop("file"), unfit)
+
+
 def test_scoring_job_reads_bought_headings_and_stops_at_missing_ones(spark, tiny_dir, tmp_path):
     table = load(spark, tiny_dir, "firmographics")
     bought = table.withColumnsRenamed(

@@ -34,22 +34,42 @@ def test_escaped_tsv_round_trip_is_exact(spark, tmp_path):
 def test_csv_round_trip_keeps_null_and_empty_text_apart(spark, tmp_path):
     rows = [(text, key) for key, text in enumerate(AWKWARD)]
     files.write_csv(frame(spark, "text string, key int", rows), str(tmp_path / "csv"))
-    assert_rows(
-        files.read_csv(spark, str(tmp_path / "csv"), "text string, key int", multiline=True), rows
-    )
+    read = files.read_csv(spark, str(tmp_path / "csv"), "text string, key int", multiline=True)
+    assert_rows(read.rows, rows)
 
 
 def test_csv_columns_are_matched_by_name_and_missing_ones_are_all_named(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes("Note,Revenue (US Dollars),Area/Name\nx,12,Lumé\ny,junk,\n".encode("latin-1"))
-    df = files.read_csv(
+    read = files.read_csv(
         spark, str(path), "area_name string, revenue_us_dollars int", encoding="ISO-8859-1"
     )
-    assert_rows(df, [("Lumé", 12), (None, None)])
+    assert_rows(read.rows, [("Lumé", 12), (None, None)])
     with pytest.raises(MissingColumnsError, match="duns, year_started"):
         files.read_csv(spark, str(path), "duns bigint, note string, year_started int")
 
 
+def test_every_cell_is_either_read_exactly_or_reported(spark, tmp_path):
+    # The junk cells are made up for the test.
+    lines = ["30000.0,1e3,a", "-9007199254740993.00,,", '"20,000",NaN,', '7.5,"",', f"{2**63},x,"]
+    path = tmp_path / "in.csv"
+    path.write_text("\n".join(["whole,real,File", *lines]))
+    read = files.read_csv(spark, str(path), "whole bigint, real double")
+    assert_rows(read.rows, [(30000, 1000.0), (-(2**53) - 1, None), *[(None, None)] * 3])
+    unfit = [("whole", "20,000"), ("real", "NaN"), ("whole", "7.5"), ("whole", str(2**63))]
+    assert_rows(read.unfit_cells, [(f"file:{path}", *cell) for cell in [*unfit, ("real", "x")]])
+
+
+def test_a_large_csv_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "2000")
+    path = tmp_path / "in.csv"
+    path.write_text("\n".join(["number", *map(str, range(2000))]))
+    numbers = files.read_csv(spark, str(path), "number int").rows
+    assert numbers.rdd.getNumPartitions() > 3 and numbers.count() == 2000
+    lines = files.read_csv_positions(spark, str(path), {"text": 1}).select("line_order", "text")
+    assert [int(text) for _, text in sorted(lines.collect())] == list(range(2000))
+
+
 def test_legacy_profile_job_drops_only_rows_with_a_gap_in_a_kept_column(spark, tmp_path):
     header = ",".join(arrow_table("traders", []).column_names)
     lines = [header, "1,Low,,,,Lumé ,30,,5.5,,7", "2,Low,F,S,Y,,30,1,5,2,7", "3,Low,,,,A,x,1,5,2,7"]
@@ -60,6 +80,7 @@ def test_legacy_profile_job_drops_only_rows_with_a_gap_in_a_kept_column(spark, t
     assert_rows(tidied, [(1, "Lumé ", 30, 5.5, 7.0, "profile_file")])
     shapes = [("before", "3", "11"), ("after", "1", "6")]
     assert_rows(published_csv(spark, tmp_path, "shape"), shapes)
+    assert_rows(published_csv(spark, tmp_path, "unfit_cells").drop("file"), [("age", "x")])
 
 
 def test_whole_texts_are_named_relative_to_their_folder(spark, tmp_path):
@@ -184,6 +205,9 @@ def test_command_line_describes_every_job_and_report(capsys):
             parser.parse_args([name, "--help"])
     assert "rfm_segments: " in capsys.readouterr().out
     assert "audience_reach" in parser.format_help()
+    cleanup = ["trader_table_cleanup", "--profiles", "in", "--output", "out"]
+    assert parser.parse_args([*cleanup, "--multiline"]).multiline
+    assert not parser.parse_args(cleanup).multiline
 
 
 def test_command_line_runs_a_job_and_a_report(spark, tiny_dir, tmp_path):
