@@ -126,7 +126,9 @@ class Automaton:
 
 def _best(threads: np.ndarray, column: int) -> np.ndarray:
     lengths = threads[:, _NEXT] - threads[:, _FIRST]
-    return threads[first_of_each(threads[:, column], -threads[:, _FIXED], lengths)]
+    # One text's end is the next one's start, so the limit is needed to tell their threads apart.
+    places = threads[:, column] + threads[:, _LIMIT]
+    return threads[first_of_each(places, -threads[:, _FIXED], lengths)]
 
 
 def _across_gap(threads: np.ndarray, gap: _Gap) -> np.ndarray:

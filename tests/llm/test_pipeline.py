@@ -38,8 +38,11 @@ def test_each_stage_acts_on_its_planted_cases_only(spark, tmp_path):
     assert after["toxicity"] == Counter(CLEAN + ODD + COPIES + LEAKS)
     assert after["near_duplicates"] == Counter(CLEAN + ODD + LEAKS)
     assert after["decontamination"] == Counter(CLEAN + ODD)
-    # The long text is most of the corpus, so all other sources reach their limit.
-    assert after["mixing"] == Counter((CLEAN + ODD[:-1]) * 3 + ODD[-1:])
+    # Three sources reach their limit; the one of weight 1 gets a sixth of the 40,982 words left.
+    light = [row for row in CLEAN if row[2] == "source 2"]
+    assert sum(after["mixing"][row] for row in light) == 68
+    others = {row: copies for row, copies in after["mixing"].items() if row not in light}
+    assert others == {row: 3 for row in CLEAN + ODD if row not in light} | {ODD[-1]: 1}
     assert after["sharding"] == after["mixing"]
     assert docs.columns[-2:] == ["shard", "shard_bytes"]
 
