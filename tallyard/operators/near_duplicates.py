@@ -22,6 +22,7 @@ from tallyard.functions.text import sorted_name
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.keyed import latest_per_key
+from tallyard.operators.name_chains import chain_links, chain_members
 from tallyard.sources.scratch import pin, pin_measured
 
 # Latin letters from frequent to rare. The order only evens out the classes; any is correct.
@@ -113,8 +114,21 @@ def _compared_with_pivots(forms: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def _parts(forms: DataFrame, components: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Put forms into parts within which nothing is left to compare; also give the chains' links.
+
+    A form's part is its component so far, or its chain if that is larger.
+    """
+    sizes = components.groupBy("component").agg(F.count("*").alias("component_size"))
+    both = lookup_join(components, sizes, ["component"]).join(chain_members(forms), "id", "full")
+    chain = F.when(F.col("chain_size") > F.zeroifnull("component_size"), F.col("chain"))
+    both = pin(both.withColumn("chain", chain))
+    part = F.when(F.col("chain").isNull(), F.col("component")).otherwise(F.xxhash64("chain"))
+    return both.select("id", part.alias("part")), chain_links(both.dropna(subset="chain"), threshold)
+
+
 def _around_largest_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Make each bucket's core the connected part that has the most members in it."""
+    """Make each bucket's core the part that has the most members in it."""
     members = members.drop("part", "in_core").join(parts, "id", "left")
     members = pin(members.withColumn("part", F.coalesce("part", "id")))
     sizes = members.groupBy("signature", "part").count()
@@ -154,7 +168,8 @@ def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
     Members of a bucket that are known to be connected, its core, are not compared with each other.
     At first the core is whatever links to the bucket's first member. If that leaves many
     comparisons, these links are followed through all buckets, which gathers a crowd of near copies
-    into one core, so that a crowd costs about one comparison per member.
+    into one core, and chains of numbered names are linked on their own and become cores too. A
+    crowd so costs about one comparison per member.
     """
     members, measured = pin_measured(
         _compared_with_pivots(forms, threshold),
@@ -164,7 +179,8 @@ def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
     members = members.withColumn("part", F.col("id"))
     if (measured["comparisons"] or 0) > COMPARISONS_PER_MEMBER:
         links = pin(connected_components(links).toDF("a", "b"))
-        members = _around_largest_parts(members, links.toDF("id", "part"))
+        parts, within_chains = _parts(forms, links.toDF("id", "component"), threshold)
+        members, links = _around_largest_parts(members, parts), links.unionByName(within_chains)
     return links.unionByName(_links_beyond_cores(members, threshold))
 
 

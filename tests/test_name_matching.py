@@ -171,6 +171,24 @@ def test_duplicate_groups_miss_no_link(spark, monkeypatch, threshold, comparison
     assert_rows(found, brute_force.duplicate_groups(companies, threshold))
 
 
+def test_numbered_stores_are_linked_without_comparing_them_in_pairs(spark, monkeypatch):
+    rng, compared, compare = random.Random(2), [], near_duplicates._links_beyond_cores
+    numbers = ["".join(rng.choices("0123", k=rng.randint(7, 10))) for _ in range(150)]
+    stores = [f"Acme Retail Holdings Store {number}" for number in numbers]
+    companies = dict(enumerate([*stores, stores[5].replace("Retail", "Retial")]))
+
+    def note_and_compare(members, threshold):
+        compared.extend(row.id for row in members.where("NOT in_core AND size > 3").collect())
+        return compare(members, threshold)
+
+    monkeypatch.setattr(near_duplicates, "COMPARISONS_PER_MEMBER", 0)
+    monkeypatch.setattr(near_duplicates, "_links_beyond_cores", note_and_compare)
+    df = frame(spark, "id bigint, name string", companies.items())
+    expected = brute_force.duplicate_groups(companies)
+    assert_rows(near_duplicates.duplicate_groups(df, "id", "name"), expected)
+    assert set(compared) == {150} and 1 < len({row[1] for row in expected}) < 140
+
+
 def test_duplicate_groups_of_the_stored_master(spark, tiny_dir):
     master = {r["idm_comp"]: r["company_name"] for r in stored_rows(tiny_dir, "company_master")}
     assert_rows(
