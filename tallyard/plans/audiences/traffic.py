@@ -1,5 +1,7 @@
 """Exact visitor counts straight from the behavior log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +23,26 @@ def monthly_uniques(hits: DataFrame, first: str = FIRST_MONTH, last: str = LAST_
     )
 
 
+def id_words(hits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each group's hit ids (``kind`` 0) and profile ids (1) as the ``bits`` of 64-bit words.
+
+    Neighboring ids share a ``word``, which shrinks a shuffle up to 64 times.
+    """
+    ids = hits.select(*by, F.posexplode(F.array("hit_id", "profile_id")).alias("kind", "id"))
+    words = ids.dropna().groupBy(F.shiftright("id", 6).alias("word"), "kind", *by)
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("bits"))
+
+
+def count_ids(words: DataFrame, by: Sequence[str], bits: str = "bits") -> DataFrame:
+    """Count the ``hits`` and the ``profiles`` in each group of :func:`id_words`."""
+    hits, profiles = (F.when(F.col("kind") == kind, F.bit_count(bits)).otherwise(0) for kind in (0, 1))
+    return words.groupBy(*by).agg(F.sum(hits).alias("hits"), F.sum(profiles).alias("profiles"))
+
+
 def daily_calendar(hits: DataFrame) -> DataFrame:
     """Count hits and profiles on every day from the first to the last, so outages show as zeros."""
-    ids = F.posexplode(F.array("hit_id", "profile_id")).alias("kind", "id")
-    dated = hits.select(F.to_date("hit_ts").alias("hit_date"), ids).dropna()
-    # Neighboring ids share a row as the bits of one word, which shrinks the shuffle up to 64 times.
-    words = dated.groupBy("hit_date", "kind", F.shiftright("id", 6)).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(id & 63))))").alias("ids")
-    )
-    counts = words.groupBy("hit_date").agg(
-        F.sum(F.when(F.col("kind") == 0, F.col("ids"))).alias("hits"),
-        F.sum(F.when(F.col("kind") == 1, F.col("ids"))).alias("profiles"),
-    )
+    dated = hits.withColumn("hit_date", F.to_date("hit_ts"))
+    counts = count_ids(id_words(dated, ["hit_date"]), ["hit_date"])
     span = F.sequence(F.to_date(F.min("hit_ts")), F.to_date(F.max("hit_ts")))
     days = hits.agg(span.alias("days")).select(F.explode("days").alias("hit_date"))
     return days.join(counts, "hit_date", "left").fillna(0)

@@ -7,13 +7,15 @@ from tallyard.functions.dates import month_label, month_start, utc_instant
 from tallyard.operators.circuits import newly_matching
 from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
+from tallyard.plans.audiences.traffic import count_ids, id_words
 from tallyard.sources.replies import ENTRY_ORDER
 from tallyard.sources.scratch import pin, scratch_path
 from tallyard.sources.tables import read_table, table_path
-from tallyard.streaming.runtime import catch_up_in_batches, first_arrivals, read_stream
+from tallyard.streaming.runtime import catch_up_in_batches, read_stream
 from tallyard.streaming.upserts import UpsertTable
 
-COUNTS = "behavior_id bigint, ref_month string, hits bigint, monthly_uniques bigint"
+SEEN_IDS = "word bigint, kind int, behavior_id bigint, month date, bits bigint, new_bits bigint"
+COUNTS = "behavior_id bigint, month date, hits bigint, monthly_uniques bigint"
 FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts timestamp_ntz"
 ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp_ntz"
 LISTED = """
@@ -28,23 +30,28 @@ def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
 def run_stream_monthly_uniques(
     spark: SparkSession, *, hits: str, output: str, every: str | None = None
 ) -> DataFrame:
-    """Keep the exact hits and unique profiles per behavior and month current."""
-    month = month_start(F.col("hit_ts")).alias("month")
-    # Each hit offers two ids to count, so one deduplication serves both figures.
-    ids = F.posexplode(F.array("hit_id", "profile_id")).alias("kind", "id")
-    counts = (
-        first_arrivals(_usable_hits(spark, hits).select("behavior_id", month, ids))
-        .groupBy("behavior_id", "month")
-        .agg(
-            F.count_if(F.col("kind") == 0).alias("hits"),
-            F.count_if(F.col("kind") == 1).alias("monthly_uniques"),
-        )
-        .withColumn("ref_month", month_label(F.col("month")))
-        .drop("month")
-    )
-    table = UpsertTable(spark, f"{output}/counts", COUNTS, ["behavior_id", "ref_month"])
-    catch_up_in_batches(counts, output, table.upsert, every)
-    return table.read()
+    """Keep the exact hits and unique profiles per behavior and month current.
+
+    The ids seen so far are stored as bitmaps, and a batch adds to the counts the bits it newly sets.
+    """
+    group = ["behavior_id", "month"]
+    seen = UpsertTable(spark, f"{output}/seen_ids", SEEN_IDS, ["word", "kind", *group])
+    counts = UpsertTable(spark, f"{output}/monthly_counts", COUNTS, group)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = id_words(batch.withColumn("month", month_start(F.col("hit_ts"))), group)
+        known = seen.read(before=batch_id, matching=arrived.select(*seen.keys))
+        merged = arrived.join(known.selectExpr(*seen.keys, "bits AS old"), seen.keys, "left")
+        bits, old = F.col("bits"), F.zeroifnull("old")
+        both = {"bits": bits.bitwiseOR(old), "new_bits": bits.bitwiseAND(F.bitwise_not(old))}
+        changed = seen.upsert(merged.withColumns(both).drop("old").where("new_bits <> 0"), batch_id)
+        before = counts.read(before=batch_id, matching=changed.select(*group))
+        after = before.union(count_ids(changed, group, "new_bits")).groupBy(*group)
+        counts.upsert(after.sum("hits", "monthly_uniques").toDF(*before.columns), batch_id)
+
+    catch_up_in_batches(_usable_hits(spark, hits), output, handle, every)
+    labelled = counts.read().withColumn("month", month_label(F.col("month")))
+    return labelled.withColumnRenamed("month", "ref_month")
 
 
 def run_stream_audience_entries(

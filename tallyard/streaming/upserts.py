@@ -5,16 +5,26 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup_join
+from tallyard.operators.joins import Lookup
 from tallyard.operators.keyed import latest_per_key
 from tallyard.sources import folders
 
 # This many batches are merged into one folder, this many of those into the next, and so on. Both
 # the folders to read and the times that a row is rewritten grow with the logarithm of the batches.
 MERGED_FOLDERS = 16
+# Files are sorted by the first key and cut into pages of this many rows. A search for at most
+# PAGED_KEYS of its values reads only the pages that can hold them; a wider one scans the table.
+PAGE_ROWS, PAGED_KEYS = 1_000, 512
+
+
+def _is_one_of(key: str, values: list) -> Column:
+    """Unlike ``isin``, single comparisons let Parquet skip the pages between the values."""
+    if len(values) <= 1:
+        return F.col(key).isin(values)
+    return _is_one_of(key, values[::2]) | _is_one_of(key, values[1::2])
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,7 @@ class UpsertTable:
         while done % (span * MERGED_FOLDERS) == 0:
             span *= MERGED_FOLDERS
         if span > 1:
-            self._write(self.read(since=done - span, before=done), batch_id, span)
+            self._write(self.read(since=done - span, before=done).orderBy(self.keys[0]), batch_id, span)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(
@@ -46,12 +56,16 @@ class UpsertTable:
     ) -> DataFrame:
         """Read the table as it is, or what the batches from ``since`` until ``before`` made of it.
 
-        ``matching`` holds values of some key columns, and only the rows that have them are merged.
+        ``matching`` holds values of the first key and maybe others; only rows with them are merged.
         """
         paths = self._folders(since, before)
         versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
         if paths and matching is not None:
-            versions = lookup_join(versions, matching.distinct(), matching.columns)
+            wanted = Lookup(matching.distinct())
+            firsts = [row[0] for row in wanted.table.select(self.keys[0]).distinct().take(PAGED_KEYS + 1)]
+            if len(firsts) <= PAGED_KEYS:
+                versions = versions.where(_is_one_of(self.keys[0], firsts))
+            versions = wanted.join_to(versions, matching.columns)
         if len(paths) > 1:
             versions = latest_per_key(versions, self.keys, ["batch_id"])
         return versions.drop("batch_id")
@@ -68,6 +82,8 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, batch_id: int, span: int) -> str:
         folder = f"{self.path}/{batch_id:09d}-{span:09d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        writer = rows.sortWithinPartitions(self.keys[0]).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
         folders.mark_complete(self.spark, folder)
         return folder
