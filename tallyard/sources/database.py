@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from tallyard.sources.scratch import pin_counted
+
 TEXT_WIDTH = 255
 NO_VALUE = "No Value"
 CONNECTIONS = 8
@@ -71,13 +72,12 @@ def _load(
     the target is then left as it was.
     """
     spark, staging = df.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+    # The JDBC writer reports no count, and would leave computing the rows to its few connections.
+    df, expected = pin_counted(df)
     _writer(df.limit(0), widths).jdbc(url, table, "ignore", options)
     _writer(df.limit(0), widths).jdbc(url, staging, "error", options)
     try:
-        written = Observation()
-        counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.option("numPartitions", CONNECTIONS).jdbc(url, staging, "append", options)
-        expected = written.get["rows"]
+        df.write.option("numPartitions", CONNECTIONS).jdbc(url, staging, "append", options)
         with _transaction(spark, url, options) as statement:
             if replace:
                 statement.executeLargeUpdate(f"DELETE FROM {table}")
