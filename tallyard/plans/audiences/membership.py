@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import in_months, month_label, month_start
 from tallyard.operators.circuits import matching
 from tallyard.operators.joins import Lookup, lookup_join
+from tallyard.operators.overlap import overlapping_sets
 from tallyard.operators.rules import narrowed, rule_leaves
 from tallyard.plans.audiences.taxonomy import name_attributes
 from tallyard.plans.audiences.traffic import FIRST_MONTH, LAST_MONTH
@@ -85,6 +86,16 @@ def group_reach(
     return groups.table.join(reached, "group_id", "left").drop("group_id").fillna(0)
 
 
+def overlaps(
+    audiences: DataFrame, hits: DataFrame, min_shared: int = 10, min_similarity: float = 0.5
+) -> DataFrame:
+    """Pair the audiences that share at least this many profiles, and this part of all theirs."""
+    pairs = members(audiences, hits).select("audience_id", "profile_id").toDF("owner", "member")
+    return overlapping_sets(pairs, min_shared, min_similarity).toDF(
+        "audience_id", "other_id", "reach", "other_reach", "shared", "similarity"
+    )
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "audiences"), load(spark, data_dir, "behavior_hits")
 
@@ -119,6 +130,11 @@ def audience_taxonomy_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_reach(*_tables(spark, data_dir))
 
 
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of audiences that reach largely the same profiles, so that one is redundant."""
+    return overlaps(*_tables(spark, data_dir))
+
+
 def run_audience_members(spark: SparkSession, *, audiences: str, hits: str, output: str) -> None:
     """Rebuild the membership of all audiences and publish it as the table ``members``."""
     rules = read_table(spark, audiences, "audiences")

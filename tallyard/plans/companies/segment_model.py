@@ -9,6 +9,8 @@ MAX_MODEL_ROWS = 100_000
 
 # The share of businesses in segments 1 to 6.
 PRIORS = (0.1560, 0.1322, 0.1583, 0.2029, 0.1706, 0.1799)
+# A model with other priors holds them as band 0 of this feature.
+PRIOR = "prior"
 
 # By feature and band, the likelihood of that band in segments 1 to 6.
 BUILT_IN: Likelihoods = {
@@ -92,6 +94,11 @@ BUILT_IN: Likelihoods = {
 }
 
 
+def priors_of(model: Likelihoods) -> tuple[float, ...]:
+    """Give a model's own priors if it has any, else the standard ones."""
+    return model.get(PRIOR, {}).get(0, PRIORS)
+
+
 def likelihoods_of(table: DataFrame | None) -> Likelihoods:
     """Read a ``segment_model`` table; without one, give the built-in model."""
     if table is None:

@@ -13,7 +13,7 @@ from tallyard.functions.bands import (
 )
 from tallyard.functions.evaluation import computed_once
 from tallyard.operators.joins import lookup_join
-from tallyard.plans.companies.segment_model import PRIORS, Likelihoods, likelihoods_of
+from tallyard.plans.companies.segment_model import PRIORS, Likelihoods, likelihoods_of, priors_of
 from tallyard.plans.revenue.rfm import customer_measures, segment_customers
 from tallyard.sources.files import TypedLines, read_csv
 from tallyard.sources.releases import publish
@@ -36,6 +36,7 @@ MINORITY_BANDS = {"N": 0, "Y": 1}
 # The targeted segments by number, in the order in which they win a tie.
 TARGETS = {2: "Segment A", 1: "Segment B", 5: "Segment C"}
 NOT_TARGETED = "Non Target Segment"
+WEIGHTS = tuple(f"seg{segment}_prob" for segment in range(1, len(PRIORS) + 1))
 
 
 def _bands() -> dict[str, Column]:
@@ -90,35 +91,37 @@ def label_businesses(businesses: DataFrame) -> DataFrame:
     )
 
 
-def _weight(model: Likelihoods, segment: int) -> Column:
+def _weight(model: Likelihoods, prior: float, segment: int) -> Column:
     """Multiply a segment's prior by its likelihood at each feature's place in the model."""
-    factors = [f"{PRIORS[segment - 1]}D"]
+    factors = [f"{prior}D"]
     for feature, bands in model.items():
         listed = ", ".join(f"{likelihoods[segment - 1]}D" for likelihoods in bands.values())
         factors.append(f"get(array(1D, {listed}), {feature})")
     return F.expr(" * ".join(factors))
 
 
+def with_weights(banded: DataFrame, model: Likelihoods) -> DataFrame:
+    """Replace the bands that the model uses by the ``WEIGHTS`` of the segments."""
+    used = {feature: model[feature] for feature in banded.columns if feature in model}
+    # Place 0 stands for a null or unlisted band, whose factor is 1 in every segment.
+    places = {name: F.array_position(F.lit(list(own)), banded[name]) for name, own in used.items()}
+    rows = banded.withColumns({name: F.zeroifnull(at).cast("int") for name, at in places.items()})
+    # As one step the generated code is too long for the JVM to compile, and six times slower.
+    for segment, (name, prior) in enumerate(zip(WEIGHTS, priors_of(model)), 1):
+        rows = rows.withColumn(name, computed_once(_weight(used, prior, segment)))
+    return rows.drop(*used)
+
+
 def score_businesses(businesses: DataFrame, model: Likelihoods) -> DataFrame:
     """Give each row's six segment probabilities and its tag; null if no segment is possible.
 
     The model becomes part of the expressions, so this needs no shuffle and works on a stream too.
     """
-    banded = band_businesses(businesses)
-    model = {feature: model[feature] for feature in banded.columns[1:] if feature in model}
-    # Place 0 stands for a null or unlisted band, whose factor is 1 in every segment.
-    places = {name: F.array_position(F.lit(list(own)), banded[name]) for name, own in model.items()}
-    rows = banded.withColumns({name: F.zeroifnull(at).cast("int") for name, at in places.items()})
-
-    columns = {segment: f"seg{segment}_prob" for segment in range(1, len(PRIORS) + 1)}
-    # As one step the generated code is too long for the JVM to compile, and six times slower.
-    for segment, name in columns.items():
-        rows = rows.withColumn(name, computed_once(_weight(model, segment)))
-    total = sum(map(F.col, columns.values()))
-    shares = {name: round_half_even(F.try_divide(name, total), 3) for name in columns.values()}
+    rows, total = with_weights(band_businesses(businesses), model), sum(map(F.col, WEIGHTS))
+    shares = {name: round_half_even(F.try_divide(name, total), 3) for name in WEIGHTS}
 
     best = F.greatest(*shares).alias("pred_probability")
-    tags = [(F.col(columns[segment]) == best, tag) for segment, tag in TARGETS.items()]
+    tags = [(F.col(WEIGHTS[segment - 1]) == best, tag) for segment, tag in TARGETS.items()]
     tag = first_that_holds([*tags, (best.isNotNull(), NOT_TARGETED)]).alias("pred_segment")
     return rows.withColumns(shares).select("duns", best, tag, *shares)
 

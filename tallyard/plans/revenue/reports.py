@@ -58,7 +58,7 @@ def overlong_lines(files: DataFrame) -> DataFrame:
     return lines.select("payload_id", "file_name", "line_no", "line")
 
 
-def typed_lines(files: DataFrame) -> DataFrame:
+def typed_lines(files: DataFrame, amount_type: str = "double") -> DataFrame:
     """Type the well-formed lines of the complete files; a junk date or amount becomes null."""
     lines = delimited.read_lines(files, list(HEADINGS)).where(~F.col("has_extra_cells"))
     return lines.withColumnsRenamed(HEADINGS).select(
@@ -69,7 +69,7 @@ def typed_lines(files: DataFrame) -> DataFrame:
         "business_unit",
         "ut_10",
         report_date(F.col("rev_year"), F.col("rev_month")).alias("report_date"),
-        number_like(F.col("revenue"), r"-?[0-9]+(\.[0-9]+)?", "double").alias("revenue"),
+        number_like(F.col("revenue"), r"-?[0-9]+(\.[0-9]+)?", amount_type).alias("revenue"),
     )
 
 

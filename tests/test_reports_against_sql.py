@@ -69,9 +69,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS & set(REPORTS)))
-@pytest.mark.parametrize(
-    "tables", ["data_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.slow)]
-)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 def test_report_matches_its_statement(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(REPORTS[name](spark, folder), name, folder)
@@ -82,6 +80,7 @@ def test_report_matches_its_statement(spark, request, tables, name):
     "name",
     [
         "audience_monthly_uniques",
+        "audience_overlap",
         "audience_reach",
         "audience_request_outcomes",
         "audience_taxonomy_reach",

@@ -4,14 +4,15 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
 from tallyard.operators.columns import MissingColumnsError
-from tallyard.plans.companies import segment_model, segments
-from tallyard.plans.revenue import reports, rfm, totals
+from tallyard.plans.companies import refit, segment_model, segments
+from tallyard.plans.revenue import moves, reports, rfm, totals
 from tallyard.sources.files import write_csv
-from tallyard.sources.releases import appended_table, current_table
+from tallyard.sources.releases import appended_table, current_path, current_table
 from tallyard.sources.tables import SCHEMAS, load, table_path
 from tests.support import assert_rows, frame, payload, published_csv, stored_rows, write_table
 
@@ -104,6 +105,30 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
         rfm.run_rfm_segments(spark, reports=str(folder), output=str(tmp_path))
 
 
+def test_delivered_files_move_customers_once(spark, tmp_path):
+    amounts = {"A": "10000", "B": "20000", "C": "30000", "D": "9999.99"}
+    history = [(code, None, None, None, "2019", "1", Decimal(own)) for code, own in amounts.items()]
+    body = [HEADER, "A,,,,2019,2,50000", "B,,,,2019,01,-10000.005", "D,,,,2019,1,0.005", ",,,,2019,3,1"]
+    paths = {
+        "lines": write_table(tmp_path, "revenue_lines", history),
+        "payloads": write_table(tmp_path, "landed_payloads", [payload(1, "revenue_file", "\n".join(body))] * 2),
+        "output": str(tmp_path),
+    }
+    expected = [
+        ("A", 6, "Potential", 12, "Can't Loose Them", "up"),
+        ("B", 7, "Loyal", None, None, "dropped"),
+        ("C", 9, "Can't Loose Them", 6, "Potential", "down"),
+        ("D", None, None, 4, "Needs Attention", "new"),
+    ]
+    assert_rows(moves.rfm_level_moves(spark, str(tmp_path)), expected)
+    moves.run_rfm_level_moves(spark, **paths)
+    assert_rows(current_table(spark, str(tmp_path), "moves"), expected)
+    assert_rows(published_csv(spark, tmp_path, "unusable_lines").select("line_no"), [("5",)])
+    moves.run_rfm_level_moves(spark, **paths)
+    settled = [(code, *after, *after, "same") for code, _, _, *after, _ in expected if code != "B"]
+    assert_rows(current_table(spark, str(tmp_path), "moves"), settled)
+
+
 def test_approximate_scores_are_ordered_and_even(spark, data_dir):
     rows = rfm.rfm_segments_approx(spark, data_dir).collect()
     assert_rows(
@@ -157,13 +182,39 @@ def test_ties_unknowns_and_impossible_businesses(spark):
     assert_rows(scores, expected)
 
 
+def test_refitted_model_equals_plain_loops_and_can_score(spark, tiny_dir, tmp_path):
+    banded = set(segments.firmographic_bands(spark, tiny_dir).collect())
+    stored = map(list, map(dict.values, stored_rows(tiny_dir, "segment_model")))
+    model, priors = {tuple(row[:2]): np.array(row[2:]) for row in stored}, np.array(segment_model.PRIORS)
+    for _ in range(refit.PASSES):
+        sums, all_shares = {key: np.zeros(6) for key in model}, []
+        for keys in ([key for key in row.asDict().items() if key in model] for row in banded):
+            weights = np.prod([priors, *map(model.get, keys)], axis=0)
+            if weights.any():
+                all_shares.append(weights / weights.sum())
+                for key in keys:
+                    sums[key] += all_shares[-1]
+        for key in model:
+            divisor = sum(sums[other] for other in model if other[0] == key[0])
+            np.divide(sums[key], divisor, out=model[key], where=divisor > 0)
+        priors = np.mean(all_shares, axis=0)
+    expected = [(*key, at + 1, float(model[key][at]), float(priors[at])) for key in model for at in range(6)]
+    assert_rows(refit.segment_model_refit(spark, tiny_dir), expected)
+
+    businesses = table_path(tiny_dir, "firmographics")
+    refit.run_segment_model_refit(spark, businesses=businesses, output=str(tmp_path), passes=1)
+    fitted = segment_model.likelihoods_of(spark.read.parquet(current_path(spark, str(tmp_path), "model")))
+    unknown = segments.score_businesses(frame(spark, "firmographics", [(1,)]), fitted).first()
+    assert unknown[3:] == pytest.approx(fitted["prior"][0], abs=5e-4) != segment_model.PRIORS
+
+
 def test_built_in_likelihoods_sum_to_one_per_feature_and_segment():
     for bands in segment_model.BUILT_IN.values():
         assert list(map(sum, zip(*bands.values()))) == pytest.approx([1] * 6, abs=1e-3)
 
 
 def test_numbers_with_a_zero_fraction_score_like_whole_numbers(spark, tmp_path):
-    cells = ["30000", "2000000000", "120", "30000", "N", "7", "90000000", "1990", "1", "3"]
+    cells = ["30000", "2000000000", "", "30000", "N", "", "9000000000", "", "1", ""]
     business = dict(zip(StructType.fromDDL(SCHEMAS["firmographics"]).names, ["1", *cells]))
     exported = {name: f"{cell}.0" if cell.isdigit() else cell for name, cell in business.items()}
     spoiled = business | {"duns": "2", "revenue_us_dollars": "9e7"}
@@ -179,7 +230,7 @@ def test_numbers_with_a_zero_fraction_score_like_whole_numbers(spark, tmp_path):
 
     segments.run_firmographic_file_load(spark, **paths)
     loaded = current_table(spark, str(tmp_path), "firmographics")
-    expected = [(90_000_000, []), (90_000_000, []), (None, ["revenue_us_dollars=9e7"])]
+    expected = [(9 * 10**9, []), (9 * 10**9, []), (None, ["revenue_us_dollars=9e7"])]
     assert_rows(loaded.select("revenue_us_dollars", "unfit_cells"), expected)
     assert_rows(published_csv(spark, tmp_path, "unfit_cells").drop("file"), unfit)
 
