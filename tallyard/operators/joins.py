@@ -36,7 +36,8 @@ def salted_join(
     salts = F.when(has_hot_key(large if hot_in is None else hot_in, on), shares).otherwise(1)
     # The partition's number spreads even exact copies, and is the same in a retried task.
     dealt = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *large.columns), salts))
-    other = other.withColumns({name: other[name].cast(large.schema[name].dataType) for name in on})
+    # Cast by the type's name, which leaves open whether the elements of a nested key may be null.
+    other = other.withColumns({name: other[name].cast(dict(large.dtypes)[name]) for name in on})
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Left to itself, Spark goes by the size of compressed files and might broadcast too much.
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
