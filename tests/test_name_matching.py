@@ -10,6 +10,7 @@ from tallyard.functions import similarity
 from tallyard.operators import matching, near_duplicates
 from tallyard.operators.components import connected_components
 from tallyard.plans.companies import names
+from tallyard.sources.tables import load
 from tests import brute_force
 from tests.support import assert_rows, frame, published_csv, stored_rows
 
@@ -91,6 +92,22 @@ def test_blocking_finds_nearly_all_strong_pairs_with_their_exact_scores(spark, d
     assert len(found) >= 0.95 * len(strong) > 0
 
 
+def test_longer_lists_meet_in_a_smaller_share_of_pairs_and_keep_their_recall(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    master = load(spark, folder, "company_master")
+
+    def share_that_meets(companies) -> float:
+        own = companies.select("company_name")
+        return matching._sharing_a_band(own, own, 112, 5).count() / own.count() ** 2
+
+    assert share_that_meets(master) < 0.5 * share_that_meets(master.where("idm_comp % 8 = 0"))
+
+    market = load(spark, folder, "market_names")
+    long_list = market.select("company_name").union(master.select("company_name"))
+    strong = set(names.plausible_pairs(market, master, 84.9).collect())
+    assert len(strong - set(names.strong_pairs(long_list, master).collect())) <= 0.05 * len(strong)
+
+
 def test_blocking_handles_odd_names(spark, either_join):
     strong = [pair for pair in expected_pairs() if pair[-1] >= 85]
     assert_rows(names.strong_pairs(*tables(spark)), strong)
