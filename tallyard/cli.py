@@ -34,10 +34,12 @@ def _summary(function: Callable) -> str:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     # Both Sequence[str] and "str | None" have the type of a single value as their first argument.
     value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-    option, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+    option = f"--{parameter.name.replace('_', '-')}"
     if value_type is bool:
-        parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        switch = argparse.BooleanOptionalAction
+        parser.add_argument(option, action=switch, default=parameter.default)
         return
+    is_required = parameter.default is parameter.empty
     parser.add_argument(
         option,
         type=datetime.fromisoformat if value_type is datetime else value_type,

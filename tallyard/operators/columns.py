@@ -35,7 +35,9 @@ def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return whole_valued(text, field.dataType.simpleString())
     value = text.try_cast(field.dataType)
-    return F.when(F.abs(value) < math.inf, value) if isinstance(field.dataType, NumericType) else value
+    if isinstance(field.dataType, NumericType):
+        return F.when(F.abs(value) < math.inf, value)
+    return value
 
 
 def conform(

@@ -21,7 +21,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
-    """Give each of ``count`` numbered nodes the least that the columns of ``ends`` connect it to."""
+    """Give each of ``count`` nodes the least one that the columns of ``ends`` connect it to."""
     leader = np.arange(count)
     while (ends[0] != ends[1]).any():
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))

@@ -35,7 +35,8 @@ def salted_join(
     shares = min(SALTS_PER_TASK * shuffle_partitions(large.sparkSession), MAX_SALTS)
     salts = F.when(has_hot_key(large if hot_in is None else hot_in, on), shares).otherwise(1)
     # The partition's number spreads even exact copies, and is the same in a retried task.
-    dealt = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *large.columns), salts))
+    hashable = [name for name, kind in large.dtypes if not re.search("map<|variant", kind)]
+    dealt = large.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     # Cast by the type's name, which leaves open whether the elements of a nested key may be null.
     other = other.withColumns({name: other[name].cast(dict(large.dtypes)[name]) for name in on})
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -19,7 +19,7 @@ MAX_TOKEN, MIN_NAMES = 12, 32
 def chain_members(forms: DataFrame) -> DataFrame:
     """Give each ``id`` whose ``form`` is in a chain its largest ``chain`` and its own ``token``."""
     split = forms.select("id", "form", F.split("form", " ").alias("tokens"))
-    blanked = F.transform("tokens", lambda token, at: F.when(at != F.col("pos"), token).otherwise(""))
+    blanked = F.transform("tokens", lambda own, at: F.when(at != F.col("pos"), own).otherwise(""))
     choices = (
         split.select("*", F.posexplode("tokens").alias("pos", "token"))
         .where(F.length("token") <= MAX_TOKEN)

@@ -124,7 +124,8 @@ def _parts(forms: DataFrame, components: DataFrame, threshold: int) -> tuple[Dat
     chain = F.when(F.col("chain_size") > F.zeroifnull("component_size"), F.col("chain"))
     both = pin(both.withColumn("chain", chain))
     part = F.when(F.col("chain").isNull(), F.col("component")).otherwise(F.xxhash64("chain"))
-    return both.select("id", part.alias("part")), chain_links(both.dropna(subset="chain"), threshold)
+    links = chain_links(both.dropna(subset="chain"), threshold)
+    return both.select("id", part.alias("part")), links
 
 
 def _around_largest_parts(members: DataFrame, parts: DataFrame) -> DataFrame:

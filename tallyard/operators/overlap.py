@@ -14,7 +14,8 @@ from tallyard.sources.scratch import pin
 
 def _prefixes(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     uses = members.groupBy("member").agg(F.count("*").alias("uses"))
-    ranked = with_position(pin(lookup_join(members, uses, ["member"])), ["uses", "member"], ["owner"])
+    counted = pin(lookup_join(members, uses, ["member"]))
+    ranked = with_position(counted, ["uses", "member"], ["owner"])
     needed = F.greatest(F.floor(F.col("total") * min_similarity), F.lit(min_shared))
     in_front = ranked.where((F.col("position") <= F.col("total") - needed) & (F.col("uses") > 1))
     return pin(in_front.select("member", "owner", F.col("total").alias("size")))

@@ -60,7 +60,8 @@ def run_audience_create(spark: SparkSession, *, audiences: str, requests: str, o
     to. A later run on that same input includes the audience again; any other input is taken to be
     a later state of the table, so an audience that it lacks stays deleted.
     """
-    table, input_path = read_table(spark, audiences, "audiences"), folders.qualified(spark, audiences)
+    table = read_table(spark, audiences, "audiences")
+    input_path = folders.qualified(spark, audiences)
     lines = read_table(spark, requests, "audience_requests")
     earlier = appended_table(spark, output, "created", CREATED_SCHEMA)
     taken = table.select("audience_id").unionByName(earlier.select("audience_id"))

@@ -35,8 +35,8 @@ def id_words(hits: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def count_ids(words: DataFrame, by: Sequence[str], bits: str = "bits") -> DataFrame:
     """Count the ``hits`` and the ``profiles`` in each group of :func:`id_words`."""
-    hits, profiles = (F.when(F.col("kind") == kind, F.bit_count(bits)).otherwise(0) for kind in (0, 1))
-    return words.groupBy(*by).agg(F.sum(hits).alias("hits"), F.sum(profiles).alias("profiles"))
+    hits, profiles = (F.expr(f"sum(if(kind = {kind}, bit_count({bits}), 0))") for kind in (0, 1))
+    return words.groupBy(*by).agg(hits.alias("hits"), profiles.alias("profiles"))
 
 
 def daily_calendar(hits: DataFrame) -> DataFrame:

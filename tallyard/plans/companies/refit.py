@@ -17,22 +17,23 @@ NEGLIGIBLE = 1e-100
 
 def _share_sums(patterns: DataFrame, model: Likelihoods) -> dict[tuple[str, int], np.ndarray]:
     """Sum the businesses' shares of each segment by every feature and band of the model."""
-    bands = [f"'{name}', {name}" for name in patterns.columns if name in model]
-    keyed = patterns.withColumn("bands", F.expr(f"map({', '.join([*bands, f'{PRIOR!r}, 0'])})"))
+    bands = [f"'{PRIOR}', 0", *[f"'{name}', {name}" for name in patterns.columns if name in model]]
+    keyed = patterns.withColumn("bands", F.expr(f"map({', '.join(bands)})"))
     total = sum(map(F.col, WEIGHTS))
     shares = [(F.col("count") * (F.col(name) / total)).alias(name) for name in WEIGHTS]
     spread = with_weights(keyed, model).where(total > 0).select(F.explode("bands"), *shares)
     listed = spread.where(F.col("value").isin(list(set().union(*model.values()))))
-    return {row[:2]: np.array(row[2:]) for row in listed.groupBy("key", "value").sum(*WEIGHTS).collect()}
+    sums = listed.groupBy("key", "value").sum(*WEIGHTS)
+    return {row[:2]: np.array(row[2:]) for row in sums.collect()}
 
 
 def refit(businesses: DataFrame, model: Likelihoods, passes: int = PASSES) -> Likelihoods:
     """Give the likelihoods and priors that explain the businesses better than ``model`` does.
 
     Each ``duns`` counts once. In a pass, every business is shared out over the segments by the
-    current model; a prior then becomes its segment's mean share, and a likelihood its band's part of
-    the segment's shares among the listed bands of its feature. A value with nothing to go by stays.
-    Businesses with the same bands are counted first, so the passes do not grow with the table.
+    current model; a prior then becomes its segment's mean share, and a likelihood its band's part
+    of the segment's shares among the listed bands of its feature. A value with nothing to go by
+    stays. Businesses with the same bands are counted first, so a pass does not grow with the table.
     """
     banded = band_businesses(businesses).distinct()
     patterns = pin(banded.groupBy(banded.columns[1:]).count())
@@ -42,7 +43,8 @@ def refit(businesses: DataFrame, model: Likelihoods, passes: int = PASSES) -> Li
         for feature, bands in model.items():
             own = np.array([sums.get((feature, band), np.zeros(len(WEIGHTS))) for band in bands])
             divisor = own.sum(axis=None if feature == PRIOR else 0)
-            values = np.divide(own, divisor, out=np.array([*bands.values()], float), where=divisor > 0)
+            values = np.array(list(bands.values()), float)
+            np.divide(own, divisor, out=values, where=divisor > 0)
             improved[feature] = dict(zip(bands, map(tuple, values.tolist())))
         model = improved
     return {
@@ -52,7 +54,7 @@ def refit(businesses: DataFrame, model: Likelihoods, passes: int = PASSES) -> Li
 
 
 def segment_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likelihood of every band and the prior of every segment, estimated from all businesses."""
+    """Every band's likelihood and every segment's prior, estimated from all businesses."""
     start = likelihoods_of(load(spark, data_dir, "segment_model"))
     model = refit(load(spark, data_dir, "firmographics"), start)
     rows = [
@@ -66,7 +68,12 @@ def segment_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_segment_model_refit(
-    spark: SparkSession, *, businesses: str, output: str, model: str | None = None, passes: int = PASSES
+    spark: SparkSession,
+    *,
+    businesses: str,
+    output: str,
+    model: str | None = None,
+    passes: int = PASSES,
 ) -> None:
     """Refit a model table, or the built-in model, and publish it as the table ``model``.
 
@@ -74,6 +81,6 @@ def run_segment_model_refit(
     """
     start = likelihoods_of(read_table(spark, model, "segment_model") if model else None)
     fitted = refit(read_table(spark, businesses, "firmographics"), start, passes)
-    rows = [(name, band, *values) for name, bands in fitted.items() for band, values in bands.items()]
+    rows = [(name, band, *own) for name, bands in fitted.items() for band, own in bands.items()]
     with publish(spark, output) as release:
         release.table("model", spark.createDataFrame(rows, SCHEMAS["segment_model"]))

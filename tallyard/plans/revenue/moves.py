@@ -35,7 +35,7 @@ def _segments(lines: DataFrame) -> DataFrame:
 
 
 def level_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Call each customer of two segmentations ``new``, ``dropped``, ``same``, ``up`` or ``down``."""
+    """Compare two segmentations; a ``movement`` is new, dropped, same, up or down."""
     former, latter = (
         segments.selectExpr("gb_gc_cn", f"rfm_score AS score_{when}", f"rfm_level AS level_{when}")
         for segments, when in ((before, "before"), (after, "after"))

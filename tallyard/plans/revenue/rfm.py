@@ -105,7 +105,7 @@ def segment_customers(measures: DataFrame) -> DataFrame:
 
 
 def score_customers_approximately(measures: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Score every customer by the quartiles of about ``sample_rows`` of them, or of all if fewer."""
+    """Score every customer by the quartiles of about ``sample_rows`` of them, or all if fewer."""
     cuts = QuartileCuts.estimated(measures, MEASURES, "gb_gc_cn", sample_rows)
     scored = _scored(measures, cuts, split_monetary_ties=True)
     return scored.withColumn("rfm_score", F.col("r") + F.col("f") + F.col("m"))

@@ -1,6 +1,6 @@
 """Comma- and tab-separated files that each have a header of their own.
 
-They may arrive as text in a column or lie in a folder. Cells may be quoted, but hold no line breaks.
+They arrive as text in a column or lie in a folder. Cells may be quoted, but hold no line breaks.
 """
 
 from collections.abc import Sequence
@@ -37,20 +37,21 @@ def _cell_text(cell: Column) -> Column:
 def _with_layout(
     files: DataFrame, first_line: Column, is_tsv: Column, required: Sequence[str]
 ) -> DataFrame:
-    """Add how a header, read without its spaces, places the ``required`` cells or is missing them."""
+    """Add where a header, without its spaces, has the ``required`` cells, and which it lacks."""
     header = F.transform(_cells(F.replace(first_line, F.lit(" "))), _cell_text)
     headed = files.withColumn("is_tsv", is_tsv).withColumn("header", computed_once(header))
+    positions = [F.array_position("header", name).cast("int") for name in required]
     return headed.withColumns(
         {
             "width": F.size("header"),
-            "positions": F.array(*[F.array_position("header", name).cast("int") for name in required]),
+            "positions": F.array(*positions),
             "missing": F.array_except(F.lit(list(required)), "header"),
         }
     )
 
 
 def _with_cells(lines: DataFrame, keep: Sequence[str], required: Sequence[str]) -> DataFrame:
-    split = lines.where(F.col("line") != "").withColumn("cells", computed_once(_cells(F.col("line"))))
+    split = lines.where("line <> ''").withColumn("cells", computed_once(_cells(F.col("line"))))
     cells = [F.try_element_at("cells", F.col("positions")[at]) for at in range(len(required))]
     return split.withColumns(dict(zip(required, cells))).select(
         *keep,
@@ -97,8 +98,8 @@ def read_folder(spark: SparkSession, path: str, required: Sequence[str]) -> Data
     earliness = (-F.monotonically_increasing_id()).alias("earliness")
     first_blocks = text.where(F.col("_metadata.file_block_start") == 0)
     first_lines = first_blocks.select(file, F.col("value").alias("first_line"), earliness)
-    headers = latest_per_key(first_lines, ["file"], ["earliness"])
-    headers = _with_layout(headers, F.col("first_line"), F.col("first_line").contains("\t"), required)
+    headers, first_line = latest_per_key(first_lines, ["file"], ["earliness"]), F.col("first_line")
+    headers = _with_layout(headers, first_line, first_line.contains("\t"), required)
     gaps = F.max(F.array_join("missing", " "))
     layouts = Lookup(headers.select("file", "first_line", "missing", *_LAYOUT), gaps=gaps)
     if layouts.is_empty:

@@ -70,7 +70,8 @@ def read_csv(
     names = [snake_case(heading.removeprefix("\ufeff")) for heading in cells.columns]
     # No heading starts with an underscore once it is in snake case.
     named = cells.select("*", _file()).toDF(*names, "_file")
-    return TypedLines(conform(named, schema, optional, ["_file"]).withColumnRenamed("_file", "file"))
+    typed = conform(named, schema, optional, ["_file"])
+    return TypedLines(typed.withColumnRenamed("_file", "file"))
 
 
 def read_csv_positions(

@@ -32,7 +32,7 @@ def run_stream_monthly_uniques(
 ) -> DataFrame:
     """Keep the exact hits and unique profiles per behavior and month current.
 
-    The ids seen so far are stored as bitmaps, and a batch adds to the counts the bits it newly sets.
+    The ids seen so far are stored as bitmaps, and a batch counts the bits that it newly sets.
     """
     group = ["behavior_id", "month"]
     seen = UpsertTable(spark, f"{output}/seen_ids", SEEN_IDS, ["word", "kind", *group])

@@ -48,7 +48,8 @@ class UpsertTable:
         while done % (span * MERGED_FOLDERS) == 0:
             span *= MERGED_FOLDERS
         if span > 1:
-            self._write(self.read(since=done - span, before=done).orderBy(self.keys[0]), batch_id, span)
+            merged = self.read(since=done - span, before=done)
+            self._write(merged.orderBy(self.keys[0]), batch_id, span)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(
@@ -62,9 +63,9 @@ class UpsertTable:
         versions = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
         if paths and matching is not None:
             wanted = Lookup(matching.distinct())
-            firsts = [row[0] for row in wanted.table.select(self.keys[0]).distinct().take(PAGED_KEYS + 1)]
+            firsts = wanted.table.select(self.keys[0]).distinct().take(PAGED_KEYS + 1)
             if len(firsts) <= PAGED_KEYS:
-                versions = versions.where(_is_one_of(self.keys[0], firsts))
+                versions = versions.where(_is_one_of(self.keys[0], [row[0] for row in firsts]))
             versions = wanted.join_to(versions, matching.columns)
         if len(paths) > 1:
             versions = latest_per_key(versions, self.keys, ["batch_id"])

@@ -181,3 +181,10 @@ def test_split_depends_on_the_seed_but_not_on_layout_or_passes(spark, monkeypatc
     assert chosen(spark.range(19_999, -1, -1).repartition(5), 0) == first
     assert len(chosen(spark.range(20_000), 1) & first) == pytest.approx(1_800, abs=150)
     assert all(abs(size - 600) < 90 for size in Counter(key // 2_000 for key in first).values())
+
+
+def test_salted_join_takes_nested_keys_and_rows_with_maps(spark):
+    large = spark.range(3).selectExpr("array(id % 2) AS key", "map('id', id) AS extra")
+    other = frame(spark, "key array<bigint>, name string", [([0], "even")])
+    joined = joins.salted_join(large, other, ["key"], "left")
+    assert_rows(joined.selectExpr("extra.id", "name"), [(0, "even"), (1, None), (2, "even")])

@@ -108,10 +108,14 @@ def test_rfm_job_reads_mixed_layouts_and_reports_unusable_lines(spark, tmp_path)
 def test_delivered_files_move_customers_once(spark, tmp_path):
     amounts = {"A": "10000", "B": "20000", "C": "30000", "D": "9999.99"}
     history = [(code, None, None, None, "2019", "1", Decimal(own)) for code, own in amounts.items()]
-    body = [HEADER, "A,,,,2019,2,50000", "B,,,,2019,01,-10000.005", "D,,,,2019,1,0.005", ",,,,2019,3,1"]
+    body = [
+        HEADER, "A,,,,2019,2,50000", "B,,,,2019,01,-10000.005", "D,,,,2019,1,0.005", ",,,,2019,3,1"
+    ]
     paths = {
         "lines": write_table(tmp_path, "revenue_lines", history),
-        "payloads": write_table(tmp_path, "landed_payloads", [payload(1, "revenue_file", "\n".join(body))] * 2),
+        "payloads": write_table(
+            tmp_path, "landed_payloads", [payload(1, "revenue_file", "\n".join(body))] * 2
+        ),
         "output": str(tmp_path),
     }
     expected = [
@@ -185,7 +189,9 @@ def test_ties_unknowns_and_impossible_businesses(spark):
 def test_refitted_model_equals_plain_loops_and_can_score(spark, tiny_dir, tmp_path):
     banded = set(segments.firmographic_bands(spark, tiny_dir).collect())
     stored = map(list, map(dict.values, stored_rows(tiny_dir, "segment_model")))
-    model, priors = {tuple(row[:2]): np.array(row[2:]) for row in stored}, np.array(segment_model.PRIORS)
+    model, priors = {
+        tuple(row[:2]): np.array(row[2:]) for row in stored
+    }, np.array(segment_model.PRIORS)
     for _ in range(refit.PASSES):
         sums, all_shares = {key: np.zeros(6) for key in model}, []
         for keys in ([key for key in row.asDict().items() if key in model] for row in banded):
@@ -198,12 +204,16 @@ def test_refitted_model_equals_plain_loops_and_can_score(spark, tiny_dir, tmp_pa
             divisor = sum(sums[other] for other in model if other[0] == key[0])
             np.divide(sums[key], divisor, out=model[key], where=divisor > 0)
         priors = np.mean(all_shares, axis=0)
-    expected = [(*key, at + 1, float(model[key][at]), float(priors[at])) for key in model for at in range(6)]
+    expected = [
+        (*key, at + 1, float(model[key][at]), float(priors[at])) for key in model for at in range(6)
+    ]
     assert_rows(refit.segment_model_refit(spark, tiny_dir), expected)
 
     businesses = table_path(tiny_dir, "firmographics")
     refit.run_segment_model_refit(spark, businesses=businesses, output=str(tmp_path), passes=1)
-    fitted = segment_model.likelihoods_of(spark.read.parquet(current_path(spark, str(tmp_path), "model")))
+    fitted = segment_model.likelihoods_of(
+        spark.read.parquet(current_path(spark, str(tmp_path), "model"))
+    )
     unknown = segments.score_businesses(frame(spark, "firmographics", [(1,)]), fitted).first()
     assert unknown[3:] == pytest.approx(fitted["prior"][0], abs=5e-4) != segment_model.PRIORS
 

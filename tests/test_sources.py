@@ -166,6 +166,16 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_process_gets_a_folder_that_goes_when_it_ends(spark):
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    context.setCheckpointDir = chosen.append
+    unset = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [scratch.checkpoint_folder(unset)] == chosen and folders.exists(spark, chosen[0])
+    file_system, path = folders._resolve(spark, chosen[0])
+    assert file_system.cancelDeleteOnExit(path) and file_system.deleteOnExit(path)
+
+
 @pytest.fixture
 def jdbc_url():
     """Name a database that lives in the memory of the test's own process."""

@@ -182,13 +182,17 @@ def test_upsert_table_reads_merged_folders_and_ignores_unfinished_writes(
     assert_rows(table.read(before=1), [(1, "a"), (2, "a")])
 
 
-def test_a_small_batch_reads_as_little_of_a_long_history_as_of_a_short_one(spark, tmp_path, settings):
+def test_a_small_batch_reads_as_little_of_a_long_history_as_of_a_short_one(
+    spark, tmp_path, settings
+):
     settings("spark.sql.adaptive.enabled", "false")
     wanted = frame(spark, "key bigint", [(at * 1_500,) for at in range(12)])
 
     def rows_read(history: int) -> int:
         table = UpsertTable(spark, str(tmp_path / str(history)), "key bigint", ["key"])
-        table.upsert(spark.range(history, numPartitions=1).selectExpr(f"id * 7919 % {history} key"), 0)
+        table.upsert(
+            spark.range(history, numPartitions=1).selectExpr(f"id * 7919 % {history} key"), 0
+        )
         found = table.read(matching=wanted.selectExpr(f"key * {history // 20_000} AS key"))
         assert len(found.collect()) == 12
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
