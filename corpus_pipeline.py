@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 and benchmark items come from the data folder ``sf_dir``. Every stage passes on all columns of its
 input, whatever their names, and gives no rows for no rows. Texts of any length are read whole; a
 null text counts as empty.
+
+Usage: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.llm.decontamination import drop_contaminated, find_passages
@@ -14,6 +18,7 @@ from tallyard.llm.reports import TOXICITY, standard_mix, toxicity_model
 from tallyard.llm.sharding import assign_shards, gather_shards
 from tallyard.llm.tables import load
 from tallyard.llm.toxicity import drop_toxic
+from tallyard.session import build_session
 from tallyard.sources.scratch import pin
 
 
@@ -53,7 +58,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = pin(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write each shard as a Parquet file in ``<output>/shard=<number>``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    shards = run(build_session("corpus-pipeline"), options.data_dir)
+    shards.write.partitionBy("shard").parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
