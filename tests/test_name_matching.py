@@ -85,6 +85,22 @@ def test_shortlist_of_the_stored_lists_equals_brute_force(spark, tiny_dir):
     assert_rows(names.shortlist(pairs, 2), expected_shortlist(expected_pairs(market, master), 2))
 
 
+def test_beaten_pairs_are_only_counted_and_change_no_rank(spark, monkeypatch):
+    rng, stored, pin = random.Random(1), [], matching.pin
+    scores = [[rng.randrange(50, 80) for _ in range(4)] for _ in range(900)]
+    pairs = [("ab"[at % 2], at, "name", None, *own, sum(own) / 4) for at, own in enumerate(scores)]
+    schema = names.plausible_pairs(*tables(spark)).schema.toDDL()
+
+    def pin_and_note(df):
+        stored.append(pin(df))
+        return stored[-1]
+
+    monkeypatch.setattr(matching, "pin", pin_and_note)
+    found = names.shortlist(frame(spark, schema, pairs).repartition(2), 3)
+    assert_rows(found, expected_shortlist(pairs, 3))
+    assert stored[0].dropna(subset="idm_comp").count() < len(pairs) / 4
+
+
 def test_blocking_finds_nearly_all_strong_pairs_with_their_exact_scores(spark, data_dir):
     strong = set(names.company_match_scores(spark, data_dir).where("ratio_avg >= 85").collect())
     found = names.company_match_approx(spark, data_dir).collect()
