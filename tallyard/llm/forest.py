@@ -27,6 +27,8 @@ from tallyard.llm.arrays import GOLDEN, mix, run_bounds
 LEVELS, MAX_DEPTH = 4, 12
 # A branch with more sets than this is crowded.
 CROWD = 64
+# A branch this many times larger than those that a set probes holds more than its own group.
+HOME_REACH = 16
 
 _BRANCHES = "node bigint, depth bigint, size bigint, branch bigint, leader bigint"
 
@@ -91,31 +93,36 @@ class Forest:
     def search(self, sets: DataFrame) -> DataFrame:
         """Choose for each ``node`` with ``labels`` the branches in which to look for partners.
 
-        A node gives its shared ``branches``, the ``probes`` among them, and as ``home`` the least
-        node that it probes. One that shares fewer branches at some depth than a partner would make
-        it share has no partner, and no row. If crowded branches cannot be avoided at any depth,
-        they are probed at the longest, however large they are.
+        A node gives its shared ``branches``, of which each ``is_crowded`` or not and ``is_probed``
+        or not. One that shares fewer branches at some depth than a partner would make it share has
+        no partner, and no row. If crowded branches cannot be avoided at any depth, the node is
+        ``in_crowd`` and probes them at the longest, however large they are. Its ``home`` is the
+        least node near it, which most members of a group agree on.
         """
         entries = sets.select("node", F.explode("labels").alias("label"))
         tries = entries.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
         by_size = F.sort_array(F.collect_list(F.struct("size", "branch", "depth", "leader")))
         shared = tries.mapInArrow(self._descend, _BRANCHES).groupBy("node").agg(by_size.alias("all"))
+        last = F.col("last_probe")
 
         def at(depth: int) -> Column:
             return F.filter("all", lambda branch: branch["depth"] == depth)
 
-        def smallest(depth: int) -> Column:
-            return F.slice(at(depth), 1, F.size(at(depth)) - self.sure_trees(depth) + 1)
-
-        def if_uncrowded(probes: Column) -> Column:
-            return F.when(F.element_at(probes, -1)["size"] <= CROWD, probes)
+        def described(own: Column) -> Column:
+            return F.struct(
+                own["branch"].alias("branch"),
+                (own["size"] > CROWD).alias("is_crowded"),
+                ((own["depth"] == last["depth"]) & (own <= last)).alias("is_probed"),
+            )
 
         enough = [F.size(at(depth)) >= self.sure_trees(depth) for depth in self.depths]
-        shortened = [if_uncrowded(smallest(depth)) for depth in self.depths]
+        choices = [F.element_at(at(depth), -self.sure_trees(depth)) for depth in self.depths]
+        shortened = [F.when(choice["size"] <= CROWD, choice) for choice in choices]
         probing = shared.where(reduce(operator.and_, enough))
-        return probing.withColumn("probes", F.coalesce(*shortened, smallest(self.depths[0]))).select(
+        near = F.filter("all", lambda own: own["size"] <= HOME_REACH * last["size"])
+        return probing.withColumn("last_probe", F.coalesce(*shortened, choices[0])).select(
             "node",
-            F.col("all.branch").alias("branches"),
-            F.col("probes.branch").alias("probes"),
-            F.array_min("probes.leader").alias("home"),
+            F.transform("all", described).alias("branches"),
+            (last["size"] > CROWD).alias("in_crowd"),
+            F.array_min(near["leader"]).alias("home"),
         )

@@ -73,14 +73,22 @@ def _sketches(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     return pin(sketched.select("rank", "n_bytes", fingerprint, "sketch.labels"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Pair the blocks of which each probes a branch with a member of the other."""
-    probes = members.select("block", F.explode("probes").alias("branch")).distinct()
-    present = members.select(F.col("block").alias("other"), F.explode("branches").alias("branch"))
-    wishes = probes.join(present.distinct(), "branch")
-    pairs = wishes.groupBy(F.least("block", "other"), F.greatest("block", "other"))
-    ways = pairs.agg(F.collect_set(F.struct("block", "other")).alias("ways"))
-    return ways.where("size(ways) = 2 OR ways[0].block = ways[0].other").select(F.inline("ways"))
+def _places(members: DataFrame) -> DataFrame:
+    """Give each member a row for every ``other`` block that may hold a partner of it.
+
+    A text outside crowds goes to the blocks in its own probes, and one in a crowd to the blocks
+    that probe it. Either way partners meet, but a crowd does not follow every text at its fringe.
+    In a crowded branch, whole blocks stand for their members.
+    """
+    entries = members.select("node", "block", "in_crowd", F.inline("branches"))
+    present = entries.groupBy("branch", F.col("block").alias("other"))
+    present = present.agg(F.bool_or("is_probed").alias("is_probing"))
+    sender = F.when(F.col("is_crowded"), F.col("block")).otherwise(F.col("node")).alias("sender")
+    senders = entries.where("in_crowd OR is_probed").select(sender, "branch", "in_crowd").distinct()
+    routes = senders.join(present, "branch").where("is_probing OR NOT in_crowd")
+    either = F.explode(F.array("node", "block")).alias("sender")
+    sent = members.select("row_key", "node", "copies", "block", either)
+    return sent.join(routes.select("sender", "other").distinct(), "sender").drop("sender").distinct()
 
 
 def _classified(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
@@ -99,8 +107,7 @@ def _classified(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFram
     wanted = TextLookup(candidates.select("row_key"))
     fetched = wanted.join_to(texts, ["row_key"], hot_in=rows.select("rank.row_key"))
     once = fetched.groupBy("row_key").agg(F.first("text").alias("text"))
-    places = members.select("row_key", "node", "copies", "block").join(_tiles(members), "block")
-    tallies = compare_tiles(once.join(places, "row_key").drop("row_key"), are_linked)
+    tallies = compare_tiles(once.join(_places(members), "row_key").drop("row_key"), are_linked)
 
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(tallies.select("node", "leader").toDF("a", "b"))

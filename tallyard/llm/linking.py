@@ -47,9 +47,10 @@ def compare_tiles(
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
         nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        border = np.searchsorted(blocks, blocks[-1])
-        linked = are_linked(tile, slice(border or len(tile)), slice(border, None))
-        ends = np.add(np.nonzero(linked if border else np.triu(linked, 1)), [[0], [border]])
+        low, high = (tile[side][0].as_py() for side in ("low", "high"))
+        border = np.searchsorted(blocks, high)
+        linked = are_linked(tile, slice(None if low == high else border), slice(border, None))
+        ends = np.add(np.nonzero(np.triu(linked, 1) if low == high else linked), [[0], [border]])
         links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
         leaders = nodes[least_connected(ends, len(tile))]
         return pa.table({"node": nodes, "links": links, "leader": leaders}).filter(links > 0)
