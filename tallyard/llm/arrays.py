@@ -58,6 +58,8 @@ def first_of_each(key: np.ndarray, *order: np.ndarray) -> np.ndarray:
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into slices that weigh at most ``limit`` without their last row."""
+    if 0 < weights.sum() < limit:
+        return iter([slice(0, len(weights))])
     cuts = run_bounds(bounds_of(weights)[:-1] // limit).tolist()
     return map(slice, cuts[:-1], cuts[1:])
 

@@ -89,8 +89,9 @@ class _ItemIndex:
         whole = span_simhashes(shingles, bounds[short], lengths[short])
         for size, (index, item_starts) in self.by_size.items():
             is_shorter = lengths[short] < size
-            for query, stored in index.search(whole[is_shorter]):
-                yield bounds[short[is_shorter][query]], item_starts[stored]
+            if is_shorter.any():
+                for query, stored in index.search(whole[is_shorter]):
+                    yield bounds[short[is_shorter][query]], item_starts[stored]
 
     def _similarities(
         self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray

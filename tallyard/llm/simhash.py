@@ -7,7 +7,7 @@ import numpy as np
 from tallyard.llm.arrays import bounds_of, portions, ranges
 
 # Windows are fingerprinted, and candidates compared, this many at a time.
-WINDOWS_AT_ONCE, CANDIDATES_AT_ONCE = 2**13, 2**20
+WINDOWS_AT_ONCE, CANDIDATES_AT_ONCE = 2**16, 2**20
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 
@@ -47,6 +47,15 @@ def span_simhashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     return np.packbits(counts > lengths[:, None] // 2).view(np.uint64)
 
 
+def _block(fingerprints: np.ndarray, block: int) -> np.ndarray:
+    return fingerprints.view(np.uint16)[block::_BLOCKS].astype(np.intp)
+
+
+def _compact(numbers: np.ndarray) -> np.ndarray:
+    """Use the smallest type, as a search mostly waits for its tables to reach the CPU's cache."""
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query.
 
@@ -55,30 +64,32 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
+        self.fingerprints, self.radius, self._tables = fingerprints, radius, []
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        slots = (self._slots(fingerprints)[:, None] ^ flips).ravel()
-        self._filed = (np.argsort(slots, kind="stable") // (_BLOCKS * len(flips))).astype(np.int32)
-        counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._is_used, self._bounds = counts > 0, bounds_of(counts).astype(np.int32)
-
-    @staticmethod
-    def _slots(fingerprints: np.ndarray) -> np.ndarray:
-        slots = fingerprints.view(np.uint16).astype(np.intp)
-        for block in range(1, _BLOCKS):
-            slots[block::_BLOCKS] += block * _BLOCK_VALUES
-        return slots
-
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield pairs of positions among the queries and among the stored; a pair may repeat."""
-        slots = self._slots(queries)
-        hits = np.flatnonzero(self._is_used.take(slots))
-        starts = self._bounds.take(slots[hits])
-        counts = self._bounds.take(slots[hits] + 1) - starts
-        for part in portions(counts, CANDIDATES_AT_ONCE):
-            query = np.repeat(hits[part] // _BLOCKS, counts[part])
-            stored = self._filed.take(ranges(starts[part], counts[part]))
-            distances = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(stored))
-            near = np.flatnonzero(distances <= self.radius)
-            if len(near):
-                yield query[near], stored[near]
+        for block in range(_BLOCKS):
+            values = (_block(fingerprints, block)[:, None] ^ flips).ravel()
+            counts = np.bincount(values, minlength=_BLOCK_VALUES)
+            filed = np.argsort(values, kind="stable") // len(flips)
+            self._tables.append((counts > 0, _compact(bounds_of(counts)), _compact(filed)))
+
+    def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield a row of positions among the queries over one among the stored; pairs may repeat."""
+        found = []
+        for block, (is_used, bounds, filed) in enumerate(self._tables):
+            values = _block(queries, block)
+            hits = np.flatnonzero(is_used[values])
+            values = values[hits]
+            starts = bounds[values].astype(np.intp)
+            counts = bounds[1:][values] - starts
+            for part in portions(counts, CANDIDATES_AT_ONCE):
+                query = np.repeat(hits[part], counts[part])
+                stored = filed[ranges(starts[part], counts[part])].astype(np.intp)
+                distances = np.bitwise_count(queries[query] ^ self.fingerprints[stored])
+                near = np.flatnonzero(distances <= self.radius)
+                if len(near):
+                    found.append([query[near], stored[near]])
+                if len(found) == _BLOCKS:
+                    yield np.hstack(found)
+                    found = []
+        if found:
+            yield np.hstack(found)
