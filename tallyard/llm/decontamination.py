@@ -120,8 +120,8 @@ class _ItemIndex:
             candidates = np.unique([item, *edges], axis=1)
             for part in portions(self.lengths[candidates[0]], SHINGLES_AT_ONCE):
                 similarities = self._similarities(shingles, *candidates[:, part])
-                passes = similarities >= self.matching.threshold
-                yield from zip(similarities[passes].tolist(), *candidates[:, part][:, passes].tolist())
+                matches = zip(similarities.tolist(), *candidates[:, part].tolist())
+                yield from (match for match in matches if match[0] >= self.matching.threshold)
 
     def passages(self, texts: pa.Array) -> pa.Array:
         """List each text's passages. Of those that overlap and match one item, the best stays."""
@@ -140,8 +140,8 @@ class _ItemIndex:
         to_words = words.bounds[text] - bounds[text]
         last_word = after + to_words + self.matching.shingle_words - 2
         start, end = words.char_spans(first + to_words, last_word)
-        similarity = np.array([match[0] for match in best], float)
-        found = struct_array(item_id=self.ids.take(item), start=start, end=end, similarity=similarity)
+        ids, similarity = self.ids.take(item), np.array([match[0] for match in best], float)
+        found = struct_array(item_id=ids, start=start, end=end, similarity=similarity)
         return list_array(bounds_of(np.bincount(text, minlength=len(texts))), found)
 
 
@@ -175,11 +175,8 @@ def _item_groups(items: DataFrame) -> Iterator[list[Row]]:
 
 
 def _scan(docs: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    passages = per_text(lambda texts: shared.value.passages(texts), _PASSAGES, F.col("text"))
-    found = pin(docs.select("doc_id", row_key(), F.inline(passages)))
-    shared.unpersist()
-    return found
+    passages = per_text(index.passages, _PASSAGES, F.col("text"))
+    return pin(docs.select("doc_id", row_key(), F.inline(passages)))
 
 
 def find_passages(

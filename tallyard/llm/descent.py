@@ -160,7 +160,8 @@ def _offers(descent: Descent, members: DataFrame, vectors: DataFrame) -> DataFra
     groups = members.join(vectors, "node").repartition("pivot")
     ordered = groups.sortWithinPartitions("pivot", "node", F.desc("is_new"))
     schema = "node bigint, neighbor bigint, closeness double"
-    return ordered.mapInArrow(partial(_local_joins, descent), schema).selectExpr("*", "true AS is_new")
+    offers = ordered.mapInArrow(partial(_local_joins, descent), schema)
+    return offers.selectExpr("*", "true AS is_new")
 
 
 def _best_lists(descent: Descent, entries: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def _best_lists(descent: Descent, entries: DataFrame) -> DataFrame:
 
 
 def _audit(descent: Descent, points: DataFrame) -> dict[int, int]:
-    """Count by brute force, for a fixed number of points, the links that their lists should hold."""
+    """Count by brute force, for a fixed number of points, the links their lists should hold."""
     narrow = points.select("node", "space", "vector")
     probes = narrow.orderBy(F.xxhash64("vector")).limit(descent.audit_rows).toArrow()
     nodes = probes["node"].to_numpy()
@@ -234,7 +235,8 @@ def neighbor_graph(points: DataFrame, descent: Descent) -> NeighborGraph:
         if must_explore and step > 0:
             members = members.union(_leaves(points, descent.tables, bits, step))
         floors = lists.where("place = capacity").selectExpr("node", "closeness AS floor")
-        offers = _offers(descent, members, vectors.join(floors, "node", "left").fillna(_FAR, "floor"))
+        floored = vectors.join(floors, "node", "left").fillna(_FAR, "floor")
+        offers = _offers(descent, members, floored)
         entries = offers.union(lists.selectExpr("node", "neighbor", "closeness", "false"))
     if recall < descent.recall:
         log.warning("The audited recall is %.4f, short of %.4f", recall, descent.recall)

@@ -54,8 +54,8 @@ def _exact_degrees(
     members = with_blocks(members, "component", F.lit(1), BLOCK_VECTORS)
     others = members.select("component", F.col("block").alias("other")).distinct()
     places = lookup_join(members, others, ["component"]).drop("component")
-    tallies = compare_tiles(points.select("node", "copies", "vector").join(places, "node"), are_linked)
-    return tallies.groupBy("node").agg(F.sum("links").alias("links"))
+    placed = points.select("node", "copies", "vector").join(places, "node")
+    return compare_tiles(placed, are_linked).groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:

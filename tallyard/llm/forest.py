@@ -35,7 +35,7 @@ _BRANCHES = "node bigint, depth bigint, size bigint, branch bigint, leader bigin
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds a pair at the ``threshold`` with probability ``recall``, and closer pairs more surely."""
+    """Finds a pair at the ``threshold`` with probability ``recall``; closer ones more surely."""
 
     threshold: float = 0.8
     recall: float = 0.99999
@@ -102,8 +102,8 @@ class Forest:
         entries = sets.select("node", F.explode("labels").alias("label"))
         tries = entries.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
         by_size = F.sort_array(F.collect_list(F.struct("size", "branch", "depth", "leader")))
-        shared = tries.mapInArrow(self._descend, _BRANCHES).groupBy("node").agg(by_size.alias("all"))
-        last = F.col("last_probe")
+        branches = tries.mapInArrow(self._descend, _BRANCHES)
+        shared, last = branches.groupBy("node").agg(by_size.alias("all")), F.col("last_probe")
 
         def at(depth: int) -> Column:
             return F.filter("all", lambda branch: branch["depth"] == depth)
@@ -116,6 +116,7 @@ class Forest:
             )
 
         enough = [F.size(at(depth)) >= self.sure_trees(depth) for depth in self.depths]
+        # At each depth the smallest branches are probed, up to the largest that cannot be skipped.
         choices = [F.element_at(at(depth), -self.sure_trees(depth)) for depth in self.depths]
         shortened = [F.when(choice["size"] <= CROWD, choice) for choice in choices]
         probing = shared.where(reduce(operator.and_, enough))

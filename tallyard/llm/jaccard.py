@@ -36,7 +36,9 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[firsts], np.searchsorted(firsts, bounds)
 
 
-def _intersections(shingles: np.ndarray, bounds: np.ndarray, left: slice, right: slice) -> np.ndarray:
+def _intersections(
+    shingles: np.ndarray, bounds: np.ndarray, left: slice, right: slice
+) -> np.ndarray:
     """Count the shingles that each set on the left shares with each other set on the right."""
     _, kinds, uses = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared, count = uses > 1, len(bounds) - 1
@@ -85,10 +87,11 @@ def _places(members: DataFrame) -> DataFrame:
     present = present.agg(F.bool_or("is_probed").alias("is_probing"))
     sender = F.when(F.col("is_crowded"), F.col("block")).otherwise(F.col("node")).alias("sender")
     senders = entries.where("in_crowd OR is_probed").select(sender, "branch", "in_crowd").distinct()
-    routes = senders.join(present, "branch").where("is_probing OR NOT in_crowd")
+    met = senders.join(present, "branch").where("is_probing OR NOT in_crowd")
+    routes = met.select("sender", "other").distinct()
     either = F.explode(F.array("node", "block")).alias("sender")
     sent = members.select("row_key", "node", "copies", "block", either)
-    return sent.join(routes.select("sender", "other").distinct(), "sender").drop("sender").distinct()
+    return sent.join(routes, "sender").drop("sender").distinct()
 
 
 def _classified(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:

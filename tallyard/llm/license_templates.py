@@ -1,8 +1,8 @@
 """The names, standard notices and texts of well-known public licenses, in template markup.
 
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out, and can be
-nested. ``<<var;name="holder";words="1-10">>`` stands for any one to ten words. The markup is that of
-SPDX license templates, with a number of words in place of their regular expressions.
+nested. ``<<var;name="holder";words="1-10">>`` stands for any one to ten words. The markup is that
+of SPDX license templates, with a number of words in place of their regular expressions.
 """
 
 from dataclasses import dataclass

@@ -64,7 +64,7 @@ def _in_shares(lines: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _later_occurrences(lines: DataFrame) -> DataFrame:
-    """Stream the lines of each key by document and position; pass those after the first document."""
+    """Stream each key's lines by document and position; pass those after the first document."""
     keys, order = [*_KEY, "share"], [F.col("doc_id").asc_nulls_last(), F.col("position").asc()]
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ordered = lines.repartitionByRange(*keys).sortWithinPartitions(*keys, *order)
@@ -104,7 +104,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Give each row's ``doc_id``, its former ``n_lines``, ``n_dropped`` and the ``text`` that stays.
+    """Give each row's ``doc_id``, former ``n_lines``, ``n_dropped`` and the ``text`` that stays.
 
     A null text becomes empty. A row without a bitmap, such as one whose text has changed since,
     keeps all its lines.

@@ -39,9 +39,9 @@ def compare_tiles(
     """Compare pairs of blocks exactly, without making a row of any pair of nodes.
 
     ``placed`` has a row with ``node``, ``copies`` and ``block`` for each ``other`` block that the
-    node is to meet, its own included. ``are_linked`` gets the rows of a tile and where its two sides
-    lie among them, and gives a Boolean matrix. Per tile, a linked node yields as ``links`` the
-    copies that it is linked with, and a ``leader`` that it is connected to.
+    node is to meet, its own included. ``are_linked`` gets the rows of a tile and where its two
+    sides lie among them, and gives a Boolean matrix. Per tile, a linked node yields as ``links``
+    the copies that it is linked with, and a ``leader`` that it is connected to.
     """
 
     def compare(tile: pa.Table) -> pa.Table:

@@ -34,7 +34,8 @@ def _key() -> Column:
 
 
 def _lot(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - LOT_BITS).alias("lot")
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return F.shiftrightunsigned(hashed, 64 - LOT_BITS).alias("lot")
 
 
 def cycled_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -64,7 +65,8 @@ def _boundary_buckets(sized: DataFrame, quotas: Lookup, shift: int) -> DataFrame
     in_doubt = quotas.join_to(sized.select("key", "lot", "size"), ["key"]).where(
         F.col("is_open") & offset.between(0, 2 ** (shift + BUCKET_BITS) - 1)
     )
-    histogram = in_doubt.groupBy(*_QUOTA, "missing", F.shiftright("lot", shift).alias("bucket")).agg(
+    bucket = F.shiftright("lot", shift).alias("bucket")
+    histogram = in_doubt.groupBy(*_QUOTA, "missing", bucket).agg(
         F.sum("size").alias("size"), F.min("lot").alias("low"), F.max("lot").alias("high")
     )
     so_far = Window.partitionBy("key", "budget").orderBy("bucket")
@@ -73,7 +75,9 @@ def _boundary_buckets(sized: DataFrame, quotas: Lookup, shift: int) -> DataFrame
     is_open = F.col("low") < F.col("high")
     nearest = F.col("low") + (2 * F.col("missing") >= F.col("size")).cast("bigint")
     threshold = F.when(is_open, F.shiftleft("bucket", shift)).otherwise(nearest)
-    return boundary.select(*_QUOTA, "missing", threshold.alias("threshold"), is_open.alias("is_open"))
+    return boundary.select(
+        *_QUOTA, "missing", threshold.alias("threshold"), is_open.alias("is_open")
+    )
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:

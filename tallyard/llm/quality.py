@@ -39,7 +39,7 @@ _CLASS_OF_BYTE = bytes(
 def signals(texts: pa.Array) -> dict[str, np.ndarray]:
     """Measure texts in ways that need no word list. Most signals are shares from 0 to 1."""
     words = Words.of(texts, ascii_rules=True)
-    data, text_starts = words.data, words.data_bounds[:-1]
+    data, text_starts, text_bytes = words.data, words.data_bounds[:-1], np.diff(words.data_bounds)
 
     def mean(rows: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.bincount(rows, values, len(texts)) / np.maximum(counts, 1)
@@ -50,7 +50,7 @@ def signals(texts: pa.Array) -> dict[str, np.ndarray]:
 
     classes = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     byte_shares = {
-        name: np.add.reduceat(classes == number, text_starts, dtype=int) / np.diff(words.data_bounds)
+        name: np.add.reduceat(classes == number, text_starts, dtype=int) / text_bytes
         for number, name in enumerate(_BYTE_CLASSES)
     }
 
@@ -156,7 +156,11 @@ class QualityModel:
         Texts of any length are read whole. A null text is empty, and scores like any text without
         words or lines.
         """
-        return per_text(lambda texts: pa.array(sigmoid(self.log_odds(signals(texts)))), "double", text)
+
+        def probabilities(texts: pa.Array) -> pa.Array:
+            return pa.array(sigmoid(self.log_odds(signals(texts))))
+
+        return per_text(probabilities, "double", text)
 
 
 def boost_tables(

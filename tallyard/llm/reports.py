@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a folder of standard tables, with one result row per input row."""
+"""Each corpus operator applied to a folder of standard tables, giving a row per input row."""
 
 from dataclasses import dataclass
 
@@ -65,7 +65,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [template.name for template in MENTIONS]
     scanned = scan_licenses(load(spark, data_dir, "documents"))
     base = F.filter("matches", lambda match: match["template"].isin(names))
-    by_length = F.transform("matches", lambda at: F.array(at["end"] - at["start"], at["completeness"]))
+    by_length = F.transform(
+        "matches", lambda match: F.array(match["end"] - match["start"], match["completeness"])
+    )
     return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
@@ -116,7 +118,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """Plan a mix as large as the corpus, with the ``SOURCE_WEIGHTS`` dealt to the sources in turn."""
+    """Plan a mix as large as the corpus, dealing the ``SOURCE_WEIGHTS`` to its sources in turn."""
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -137,7 +139,8 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Fit the toxicity model to the labelled documents that are not held out."""
-    return fit_toxicity(load(spark, data_dir, "documents"), TOXICITY.training_labels(spark, data_dir))
+    docs = load(spark, data_dir, "documents")
+    return fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def _running_sums(values: Column, count: Column) -> Column:
     """Sum every prefix of an array of ``count`` numbers, doubling the reach in each pass."""
 
     def add_earlier(sums: Column, reach: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda x, at: x + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
     passes = F.sequence(F.lit(0), F.log2(count).cast("int"))
     return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), values, add_earlier)

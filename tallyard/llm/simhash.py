@@ -73,7 +73,7 @@ class HammingIndex:
             self._tables.append((counts > 0, _compact(bounds_of(counts)), _compact(filed)))
 
     def search(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield a row of positions among the queries over one among the stored; pairs may repeat."""
+        """Yield positions among the queries and among the stored, in two rows; pairs may repeat."""
         found = []
         for block, (is_used, bounds, filed) in enumerate(self._tables):
             values = _block(queries, block)

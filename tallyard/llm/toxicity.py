@@ -18,6 +18,7 @@ from tallyard.llm.arrays import (
     bounds_of,
     list_array,
     mix,
+    portions,
     ragged,
     ranges,
     row_numbers,
@@ -32,6 +33,8 @@ STEM_BYTES = 4, 6
 SIGNIFICANT = 10.83
 # Stochastic gradient descent: rows per step, and the AdaGrad rates of weights and of vectors.
 BATCH_ROWS, WEIGHT_RATE, VECTOR_RATE = 128, 0.3, 0.05
+# A task looks up about this many stored terms at a time.
+TERMS_AT_ONCE = 2**18
 
 _TERMS = "struct<terms: array<int>, values: array<float>>"
 
@@ -105,11 +108,11 @@ class ToxicityModel:
         errors = (sigmoid(log_odds) - labels) / len(labels)
         pull = errors[row_numbers(texts.bounds)] * texts.values
         size = len(self.weights)
-        by_term = np.stack([np.bincount(texts.terms, each, size) for each in (pull, *pull * others)])
-        return errors.sum(), by_term[0], by_term[1:]
+        by_term = [np.bincount(texts.terms, each, size) for each in (pull, *pull * others)]
+        return errors.sum(), by_term[0], np.reshape(by_term[1:], self.vectors.shape)
 
     def learn(self, texts: TermRows, labels: np.ndarray, evidence: np.ndarray, steps: int) -> None:
-        """Lower the log loss by AdaGrad. The less ``evidence`` for a term, the dearer its weight."""
+        """Lower the log loss by AdaGrad. A weight costs more the less ``evidence`` it has."""
         generator = np.random.default_rng(0)
         parameters = self.bias, self.weights, self.vectors
         rates = WEIGHT_RATE, WEIGHT_RATE, VECTOR_RATE
@@ -193,7 +196,9 @@ def fit_toxicity(
 
     @F.arrow_udf(_TERMS)
     def known_terms(features: pa.Array) -> pa.Array:
-        return TermRows.from_arrow(features).within(vocabulary).to_arrow()
+        parts = portions(features.field("terms").value_lengths().to_numpy(), TERMS_AT_ONCE)
+        known = [TermRows.from_arrow(features[part]).within(vocabulary) for part in parts]
+        return pa.concat_arrays([rows.to_arrow() for rows in known])
 
     narrowed = sample.rows.withColumn("features", known_terms("features"))
     examples = narrowed.toArrow().sort_by("doc_id")

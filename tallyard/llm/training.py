@@ -29,7 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, features: Column, max_ro
     Labels other than 0 and 1, and those of null or unknown ids, are ignored. A document with both
     labels has label 1, and one that is repeated is drawn once.
     """
-    tally = {"negatives": F.count_if(F.col("label") == 0), "positives": F.count_if(F.col("label") == 1)}
+    tally = {"negatives": F.expr("count_if(label = 0)"), "positives": F.expr("count_if(label = 1)")}
     usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     single = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
     known, in_all = pin_measured(single.join(docs.select("doc_id").distinct(), "doc_id"), **tally)

@@ -30,7 +30,9 @@ def edited(text: str, *positions: int, word: str = "changed") -> str:
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in df.columns})
+    return df.withColumns(
+        {name: F.lit("extra") for name in CLASHING_NAMES if name not in df.columns}
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

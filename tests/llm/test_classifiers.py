@@ -30,7 +30,9 @@ def scores(spark, model, texts: list[str | None]) -> list[float]:
 
 def test_sample_is_bounded_per_label_and_skips_unusable_labels(spark):
     docs = documents(spark, [*[(at, "text") for at in range(50)], (0, "text"), (None, "text")])
-    given = [*[(at, 0) for at in range(42)], (0, 1), (1, 1), (42, None), (43, 2), (None, 1), (99, 1)]
+    given = [
+        *[(at, 0) for at in range(42)], (0, 1), (1, 1), (42, None), (43, 2), (None, 1), (99, 1)
+    ]
     sample = labelled_sample(docs, labels(spark, given), F.length("text"), max_rows=20)
     assert (sample.negatives, sample.positives) == (10, 2)
     assert sample.shift == pytest.approx(math.log(10 / 40))
@@ -41,7 +43,9 @@ def test_toxicity_score_is_the_sum_over_all_terms_and_pairs(spark):
     text = "one two two three elephants"
     terms, values, _ = TermRows.of(pa.array([text]))
     values, generator = values[np.argsort(terms)].astype(float), np.random.default_rng(0)
-    weights, vectors = generator.normal(0, 0.2, len(terms)), generator.normal(0, 0.2, (3, len(terms)))
+    weights, vectors = generator.normal(0, 0.2, len(terms)), generator.normal(
+        0, 0.2, (3, len(terms))
+    )
     pairs = combinations(range(len(terms)), 2)
     interactions = sum(vectors[:, i] @ vectors[:, j] * values[i] * values[j] for i, j in pairs)
     model = ToxicityModel(HashSet(terms), np.array(-1.0), weights, vectors)
@@ -54,7 +58,9 @@ def test_toxicity_learns_pairs_of_words_that_tell_nothing_apart(spark):
     slurs, groups, fillers = ["grubbler", "snarv"], ["velmorans", "tirranese"], prose(0, 40).split()
     generator, cases = random.Random(1), [(at % 2, at // 2 % 2) for at in range(1000)]
     texts = [
-        " ".join([*generator.sample(fillers, 5), slurs[slur], *generator.sample(fillers, 5), groups[group]])
+        " ".join([
+            *generator.sample(fillers, 5), slurs[slur], *generator.sample(fillers, 5), groups[group]
+        ])
         for slur, group in cases
     ]
     docs = documents(spark, [*enumerate(texts), (1000, None), (1001, "")])
@@ -63,7 +69,9 @@ def test_toxicity_learns_pairs_of_words_that_tell_nothing_apart(spark):
 
     kept = drop_toxic(docs.where("doc_id BETWEEN 800 AND 999"), model, 0.5)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id"), [(at,) for at in range(800, 1000) if len(set(cases[at])) == 2])
+    assert_rows(
+        kept.select("doc_id"), [(at,) for at in range(800, 1000) if len(set(cases[at])) == 2]
+    )
 
 
 def test_a_toxic_ending_of_a_very_long_text_is_noticed(spark):
@@ -130,7 +138,9 @@ def test_models_of_empty_tables(spark, fit, score):
 
 
 @pytest.mark.parametrize(
-    "report, task", [(reports.toxicity_scores, reports.TOXICITY), (reports.quality_scores, reports.QUALITY)]
+    "report, task", [
+        (reports.toxicity_scores, reports.TOXICITY), (reports.quality_scores, reports.QUALITY)
+    ]
 )
 def test_held_out_labels_are_predicted(spark, data_root, report, task):
     folder = str(data_root / "sf0.1")
@@ -144,6 +154,8 @@ def test_held_out_labels_are_predicted(spark, data_root, report, task):
     held_out = {row.doc_id: row.predicted for row in rows if row.held_out and row.doc_id in truth}
     assert not held_out.keys() & dict(task.training_labels(spark, folder).collect()).keys()
     for label in (0, 1):
-        hits = [predicted == label for doc_id, predicted in held_out.items() if truth[doc_id] == label]
+        hits = [
+            predicted == label for doc_id, predicted in held_out.items() if truth[doc_id] == label
+        ]
         assert np.mean(hits) > 0.9
     assert np.mean([predicted == truth[doc_id] for doc_id, predicted in held_out.items()]) > 0.98

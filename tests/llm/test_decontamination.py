@@ -61,7 +61,9 @@ def test_changed_items_are_found_with_their_exact_similarity_but_shared_wording_
     instructions = prose(999, 40)
     items = [prose(seed, 20 + seed % 40) for seed in range(100)]
     items += [f"{instructions} {prose(seed, 12)}" for seed in range(100, 150)]
-    texts = [f"{prose(200 + at, 30)} {edited(items[at], 9)} {prose(400 + at, 30)}" for at in range(100)]
+    texts = [
+        f"{prose(200 + at, 30)} {edited(items[at], 9)} {prose(400 + at, 30)}" for at in range(100)
+    ]
     texts += [f"{instructions} {prose(998, 12)}", items[100]]
     docs = documents(spark, enumerate(texts))
     found = find_passages(docs, benchmark(spark, list(enumerate(items)))).collect()

@@ -83,7 +83,9 @@ def test_a_set_shortens_its_prefixes_to_get_around_crowded_branches(spark):
     depth = next(depth for depth in search.depths if search.sure_trees(depth) > 3)
     assert depth < search.depths[0]
     n_probes = search.trees - search.sure_trees(depth) + 1
-    found = search.search(sets).selectExpr("node", "size(filter(branches, b -> b.is_probed))", "home")
+    found = search.search(sets).selectExpr(
+        "node", "size(filter(branches, b -> b.is_probed))", "home"
+    )
     assert_rows(found, [(0, n_probes, 0), (1, n_probes, 0)])
 
 

@@ -78,9 +78,15 @@ def test_places_of_matches_in_odd_rows(spark):
         return f"{label}-mention", label, *place, 1.0
 
     expected = [
-        (1, 7, [mention("mit", 1, 3, 14), mention("cc-by", 3, 16, 21), mention("cc-by", 5, 22, 27)]),
-        *[(doc_id, n_words, []) for doc_id, n_words in [(2, 1), (2, 1), (3, 1), (4, 0), (5, 0), (7, 2)]],
-        (None, 4, [mention("apache", 0, 0, 14), ("apache-2.0-notice", "apache-2.0", 0, 0, 18, 4 / 78)]),
+        (1, 7, [
+            mention("mit", 1, 3, 14), mention("cc-by", 3, 16, 21), mention("cc-by", 5, 22, 27)
+        ]),
+        *[(doc_id, n_words, []) for doc_id, n_words in [
+            (2, 1), (2, 1), (3, 1), (4, 0), (5, 0), (7, 2)
+        ]],
+        (None, 4, [
+            mention("apache", 0, 0, 14), ("apache-2.0-notice", "apache-2.0", 0, 0, 18, 4 / 78)
+        ]),
         (6, 100_002, [mention("mit", 100_000, len(long) + 1, len(long) + 12)]),
     ]
     assert_rows(scan_licenses(docs.coalesce(1)), expected)

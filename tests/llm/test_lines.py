@@ -17,9 +17,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     owners, result = {}, []
     for doc_id, text in sorted(rows, key=lambda row: math.inf if row[0] is None else row[0]):
         lines = (text or "").split("\n")
-        kept = [
-            line for line in lines if len(key(line)) < 10 or owners.setdefault(key(line), doc_id) == doc_id
-        ]
+        owners = {key(line): doc_id for line in lines if len(key(line)) >= 10} | owners
+        kept = [line for line in lines if owners.get(key(line), doc_id) == doc_id]
         result.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
     return result
 

@@ -42,7 +42,9 @@ def test_mixes_of_odd_rows_are_nested_and_equal_a_choice_by_sorting(spark, monke
             target = 0 if row.doc_id in (703, 704) else by_source_size[row.source_size]
             epochs, rest = divmod(target, row.source_size)
             once_more = seen[row.source_size] + row.size / 2 <= rest
-            assert (row.target, row.taken) == pytest.approx((target, (epochs + once_more) * row.size))
+            assert (row.target, row.taken) == pytest.approx(
+                (target, (epochs + once_more) * row.size)
+            )
             seen[row.source_size] += row.size
         copies[budget] = Counter(row.doc_id for row in amounts for _ in range(row.copies))
     assert copies[0.2] < copies[1.0]
@@ -66,4 +68,6 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, data_dir
         miss = abs(sum(row.taken for row in rows) - rows[0].target)
         assert miss <= max(row.size for row in rows) / 2 + 0.5
     firsts = [rows[0] for rows in by_source.values()]
-    assert sum(row.target for row in firsts) == pytest.approx(sum(row.source_size for row in firsts))
+    assert sum(row.target for row in firsts) == pytest.approx(
+        sum(row.source_size for row in firsts)
+    )

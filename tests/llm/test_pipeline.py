@@ -13,7 +13,9 @@ from tests.support import arrow_table
 # The slur is made up for the test.
 SLUR, ITEM = " grubbler", prose(900, 30)
 CLEAN = [(at, prose(at, 100), f"source {at % 3}") for at in range(90)]
-ODD = [(90, None, None), (91, "", "source 0"), (None, prose(91, 9), None), (92, prose(92, 50_000), "x")]
+ODD = [
+    (90, None, None), (91, "", "source 0"), (None, prose(91, 9), None), (92, prose(92, 50_000), "x")
+]
 TOXIC = [(100 + at, prose(100 + at, 100) + SLUR * 2, "source 0") for at in range(20)]
 COPIES = [(200, CLEAN[5][1], "source 1"), (201, edited(CLEAN[6][1], 50), None), CLEAN[7]]
 LEAKS = [(300, f"{prose(300, 80)} {ITEM} {prose(301, 80)}", "source 2")]

@@ -15,13 +15,17 @@ from tests.llm.support import documents, prose
 from tests.support import assert_rows, plan_of, stored_rows
 
 KNOWN_SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
 
 
-def made_up_key(seed: int, length: int, alphabet: str = string.ascii_letters + string.digits) -> str:
+def made_up_key(
+    seed: int, length: int, alphabet: str = string.ascii_letters + string.digits
+) -> str:
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
@@ -30,7 +34,9 @@ def entropy(window: str) -> float:
 
 
 def spans_of(text: str | None) -> list[tuple]:
-    text, allowed = text or "", [regex.replace(r"\p{XDigit}", "[0-9a-fA-F]") for regex in ALLOW_LIST]
+    text, allowed = text or "", [
+        regex.replace(r"\p{XDigit}", "[0-9a-fA-F]") for regex in ALLOW_LIST
+    ]
     spans = [
         (kind, *match.span(), None)
         for kind, (regex, group, least) in KNOWN_SHAPES.items()
@@ -63,7 +69,9 @@ def test_spans_of_odd_rows_equal_brute_force(spark):
     rows = [*enumerate(texts), (None, key), (0, texts[0])]
     docs = documents(spark, rows)
     found = sorted(scan_secrets(docs).collect(), key=lambda row: str(row[0]))
-    expected = [(doc_id, spans_of(text)) for doc_id, text in sorted(rows, key=lambda row: str(row[0]))]
+    expected = [
+        (doc_id, spans_of(text)) for doc_id, text in sorted(rows, key=lambda row: str(row[0]))
+    ]
     assert found == expected
     assert_rows(scan_secrets(docs.limit(0)), [])
 
@@ -90,7 +98,9 @@ def test_findings_equal_brute_force_without_python_or_a_shuffle(spark, data_dir)
     expected = []
     for row in stored_rows(data_dir, "documents"):
         spans = spans_of(row["text"])
-        digest = hashlib.sha256(listed([span for span in spans if span[0] in KNOWN_SHAPES]).encode())
+        digest = hashlib.sha256(
+            listed([span for span in spans if span[0] in KNOWN_SHAPES]).encode()
+        )
         counts = [sum(span[0] == kind for span in spans) for kind in KNOWN_SHAPES]
         expected.append((row["doc_id"], *counts, digest.hexdigest(), listed(spans)))
     findings = secret_findings(spark, data_dir)

@@ -16,7 +16,9 @@ def split_recursively(rows: list[tuple], limit: int, shard: int = 1) -> list[tup
     size = sum(len((text or "").encode()) for _, text, _ in rows)
     if size <= limit or len({row[2] for row in rows}) == 1:
         return [(doc_id, text, shard, size) for doc_id, text, _ in rows]
-    halves = [[row for row in rows if row[2] >> 64 - shard.bit_length() & 1 == bit] for bit in (0, 1)]
+    halves = [
+        [row for row in rows if row[2] >> 64 - shard.bit_length() & 1 == bit] for bit in (0, 1)
+    ]
     return [row for bit in (0, 1) for row in split_recursively(halves[bit], limit, 2 * shard + bit)]
 
 
