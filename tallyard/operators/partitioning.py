@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # Beyond the session's shuffle partitions, a shuffle gets at most this many tasks per core.
 MAX_TASKS_PER_CORE = 16
 # A key is hot from one task's fair share of the rows, kept within these limits.
-LEAST_HOT_SHARE, MOST_HOT_SHARE = 0.0001, 0.005
+LEAST_HOT_SHARE, MOST_HOT_SHARE = 0.0005, 0.005
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,9 +31,12 @@ def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_tas
 def has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     """Build a condition that holds for every hot key of ``df``, and maybe for a few others.
 
-    This reads the keys once, shuffles nothing and finds at most ``1 / LEAST_HOT_SHARE`` keys. The
-    condition fits any table whose key columns have the same names and types.
+    This reads the keys once, shuffles only sketches and finds at most ``2 / LEAST_HOT_SHARE`` keys.
+    The condition fits any table whose key columns have the same names and types.
     """
     share = min(max(1 / shuffle_partitions(df.sparkSession), LEAST_HOT_SHARE), MOST_HOT_SHARE)
-    key_hash = F.xxhash64(*keys)
-    return key_hash.isin(df.select(key_hash.alias("key")).freqItems(["key"], share).first()[0])
+    key_hash, most = F.xxhash64(*keys), math.ceil(2 / share)
+    # A sketch of this size is off by less than half a hot key's rows, and takes 200 KB at most.
+    frequent = F.expr(f"approx_top_k(key, {most}, {3 * most})")
+    found, rows = df.select(key_hash.alias("key")).agg(frequent, F.count("*")).first()
+    return key_hash.isin([key for key, count in found if count >= share * rows / 2])

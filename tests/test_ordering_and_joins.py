@@ -188,3 +188,8 @@ def test_salted_join_takes_nested_keys_and_rows_with_maps(spark):
     other = frame(spark, "key array<bigint>, name string", [([0], "even")])
     joined = joins.salted_join(large, other, ["key"], "left")
     assert_rows(joined.selectExpr("extra.id", "name"), [(0, "even"), (1, None), (2, "even")])
+
+
+def test_only_hot_keys_are_called_hot(spark):
+    keys = spark.range(200_000).selectExpr("if(id % 200 < 3, id % 200, id) AS key")
+    assert_rows(keys.where(partitioning.has_hot_key(keys, ["key"])).distinct(), zip(range(3)))
