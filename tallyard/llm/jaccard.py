@@ -5,9 +5,11 @@ Only those texts are read again. They are compared exactly in tiles of bounded s
 links and pass on just enough of them to connect the classes.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import bounds_of, list_array, mix, row_numbers, run_bounds, struct_array
@@ -16,11 +18,14 @@ from tallyard.llm.linking import compare_tiles, fold_copies, with_blocks, with_c
 from tallyard.llm.tables import TextLookup, row_key, whole_text
 from tallyard.llm.words import Words, per_text
 from tallyard.operators.components import connected_components
+from tallyard.operators.joins import Lookup, lookup_join
 from tallyard.sources.scratch import pin
 
 SHINGLE_WORDS = 5
 # A block holds about this many bytes of text. Each text counts extra, which bounds their number.
 BLOCK_BYTES, TEXT_OVERHEAD = 2**21, 2**11
+# Up to this many blocks, comparing each with each is cheaper than reading the texts once more.
+FEW_BLOCKS = 8
 # Intersections are counted by multiplying matrices of this many shingles at a time.
 COLUMNS_AT_ONCE = 2048
 
@@ -75,46 +80,103 @@ def _sketches(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     return pin(sketched.select("rank", "n_bytes", fingerprint, "sketch.labels"))
 
 
+def _weight() -> Column:
+    return F.col("n_bytes") + TEXT_OVERHEAD
+
+
 def _places(members: DataFrame) -> DataFrame:
     """Give each member a row for every ``other`` block that may hold a partner of it.
 
     A text outside crowds goes to the blocks in its own probes, and one in a crowd to the blocks
     that probe it. Either way partners meet, but a crowd does not follow every text at its fringe.
-    In a crowded branch, whole blocks stand for their members.
+    In a crowded branch, whole blocks stand for their members, and a ``core`` for all its blocks.
+    The members of one core do not meet.
     """
-    entries = members.select("node", "block", "in_crowd", F.inline("branches"))
-    present = entries.groupBy("branch", F.col("block").alias("other"))
-    present = present.agg(F.bool_or("is_probed").alias("is_probing"))
-    sender = F.when(F.col("is_crowded"), F.col("block")).otherwise(F.col("node")).alias("sender")
-    senders = entries.where("in_crowd OR is_probed").select(sender, "branch", "in_crowd").distinct()
-    met = senders.join(present, "branch").where("is_probing OR NOT in_crowd")
-    routes = met.select("sender", "other").distinct()
+    party = F.coalesce("core", "block")
+
+    def unless_crowded(name: str) -> Column:
+        return F.when(F.col("is_crowded"), party).otherwise(F.col(name))
+
+    def by_block(routes: DataFrame, end: str) -> DataFrame:
+        blocks = members.select(F.col("core").alias(end), "block").where(F.isnotnull(end))
+        spread = routes.join(blocks.distinct(), end, "left")
+        return spread.withColumn(end, F.coalesce("block", end)).drop("block")
+
+    entries = members.select("node", "block", "core", "in_crowd", F.inline("branches"))
+    present = entries.groupBy(
+        "branch", unless_crowded("block").alias("other"), F.col("core").alias("other_core")
+    ).agg(F.bool_or("is_probed").alias("is_probing"))
+    sender = unless_crowded("node").alias("sender")
+    senders = entries.where("in_crowd OR is_probed").select(sender, "core", "branch", "in_crowd")
+    met = senders.distinct().join(present, "branch").where("is_probing OR NOT in_crowd")
+    routes = met.where("(core = other_core) IS NOT TRUE").select("sender", "other").distinct()
+    routes = by_block(by_block(routes, "other"), "sender")
     either = F.explode(F.array("node", "block")).alias("sender")
     sent = members.select("row_key", "node", "copies", "block", either)
     return sent.join(routes, "sender").drop("sender").distinct()
 
 
-def _classified(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
+def _places_at_hubs(candidates: DataFrame) -> DataFrame | None:
+    """Let each block of a home with many blocks meet just one of them; None without such a home."""
+    members = with_blocks(candidates, "home", _weight(), BLOCK_BYTES)
+    blocks = members.select("home", "block").distinct()
+    homes = blocks.groupBy("home").agg(F.min("block").alias("other"), F.count("*").alias("blocks"))
+    hubs = Lookup(homes.where(F.col("blocks") > FEW_BLOCKS).drop("blocks"))
+    if hubs.is_empty:
+        return None
+    inward = hubs.join_to(members, ["home"]).select("row_key", "node", "copies", "block", "other")
+    inward = pin(inward)
+    spokes = inward.where("block <> other").selectExpr("other AS block", "block AS other")
+    return inward.unionByName(lookup_join(inward.drop("other"), spokes.distinct(), ["block"]))
+
+
+def _components(tallies: DataFrame) -> DataFrame:
+    return connected_components(tallies.select("node", "leader").toDF("a", "b"))
+
+
+def _with_cores(candidates: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Make each component of the tallies that outweighs a block a ``core`` with its own home."""
+    connected = pin(candidates.join(_components(tallies), "node", "left"))
+    weights = connected.groupBy("component").agg(F.sum(_weight()).alias("weight"))
+    cores = weights.where(F.col("weight") > BLOCK_BYTES)
+    cores = cores.select("component", F.xxhash64("component").alias("core"))
+    cored = lookup_join(connected, cores, ["component"], "left")
+    return cored.withColumn("home", F.coalesce("core", "home"))
+
+
+def _classified(
+    docs: DataFrame, forest: Forest, shingle_words: int, *, count_links: bool
+) -> DataFrame:
+    """Class the rows. Without ``count_links``, ``n_links`` only tells whether there are any."""
+    rows = _sketches(docs, forest, shingle_words)
+
     def are_linked(tile: pa.Table, left: slice, right: slice) -> np.ndarray:
         shingles, bounds = shingle_sets(tile["text"].combine_chunks(), shingle_words)
         sizes, shared = np.diff(bounds), _intersections(shingles, bounds, left, right)
         return shared / (sizes[left, None] + sizes[right] - shared) >= forest.threshold
 
-    rows = _sketches(docs, forest, shingle_words)
+    def compare(wanted: DataFrame, places: DataFrame) -> DataFrame:
+        texts = docs.select(row_key(), F.make_valid_utf8(whole_text()).alias("text"))
+        fetched = TextLookup(wanted).join_to(texts, ["row_key"], hot_in=rows.select("rank.row_key"))
+        once = fetched.groupBy("row_key").agg(F.first("text").alias("text"))
+        return compare_tiles(once.join(places, "row_key").drop("row_key"), are_linked)
+
     nodes = fold_copies(rows, ["n_bytes", "labels"])
     details = nodes.select("node", "copies", "n_bytes", "rank.row_key")
     candidates = pin(forest.search(nodes).join(details, "node"))
-    members = with_blocks(candidates, "home", F.col("n_bytes") + TEXT_OVERHEAD, BLOCK_BYTES)
 
-    texts = docs.select(row_key(), F.make_valid_utf8(whole_text()).alias("text"))
-    wanted = TextLookup(candidates.select("row_key"))
-    fetched = wanted.join_to(texts, ["row_key"], hot_in=rows.select("rank.row_key"))
-    once = fetched.groupBy("row_key").agg(F.first("text").alias("text"))
-    tallies = compare_tiles(once.join(_places(members), "row_key").drop("row_key"), are_linked)
+    passes = []
+    if count_links or (at_hubs := _places_at_hubs(candidates)) is None:
+        homed = candidates.withColumn("core", F.lit(None).cast("bigint"))
+    else:
+        passes.append(compare(at_hubs.select("row_key").distinct(), at_hubs))
+        homed = _with_cores(candidates, passes[0])
+    members = with_blocks(homed, "home", _weight(), BLOCK_BYTES)
+    passes.append(compare(candidates.select("row_key"), _places(members)))
 
+    tallies = reduce(DataFrame.union, passes)
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(tallies.select("node", "leader").toDF("a", "b"))
-    classes = with_classes(rows.select("rank", "fingerprint"), nodes, degrees, components)
+    classes = with_classes(rows.select("rank", "fingerprint"), nodes, degrees, _components(tallies))
     return classes.withColumn("kept", F.col("rank.row_key") == F.col("first.row_key"))
 
 
@@ -134,15 +196,21 @@ def jaccard_join(
     columns are ignored, and an empty table gives no rows. The rows are read twice, so they must not
     change in between.
     """
-    classified = _classified(docs, forest, shingle_words)
+    classified = _classified(docs, forest, shingle_words, count_links=True)
     return classified.selectExpr("rank.doc_id", "first.doc_id AS class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Keep, with all its columns, exactly one row of each class of :func:`jaccard_join`."""
-    linked = _classified(docs, forest, shingle_words).where("n_links > 0")
+    """Keep, with all its columns, exactly one row of each class of :func:`jaccard_join`.
+
+    No links are counted, so a crowd of near copies costs about two tile rows per text. All of it
+    meets one of its blocks first, and what that connects is not compared with itself again.
+    Whatever is left still meets every possible partner. Odd rows are classed as in the join, and of
+    a repeated row with words one stays.
+    """
+    linked = _classified(docs, forest, shingle_words, count_links=False).where("n_links > 0")
     counted = linked.groupBy("rank.row_key", "kept").count()
     verdicts = TextLookup(
         counted.where("NOT kept OR count > 1").drop("count"), repeated=F.count_if("kept")

@@ -10,6 +10,7 @@ from tallyard.llm import forest, jaccard, tables
 from tallyard.llm.forest import Forest
 from tallyard.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_sets
 from tallyard.operators import joins
+from tallyard.sources.scratch import pin_counted
 from tests.llm.support import documents, edited, linked_classes, prose, shingles_of
 from tests.support import assert_rows, frame
 
@@ -65,6 +66,39 @@ def test_one_row_of_each_class_stays_even_without_broadcasts(spark, monkeypatch,
     assert_rows(staying.select("doc_id", "text"), expected)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Use blocks of about twenty texts, and note how many rows each pass sends to its tiles."""
+    noted, compare_tiles = [], jaccard.compare_tiles
+
+    def note_and_compare(placed, are_linked):
+        placed, count = pin_counted(placed)
+        noted.append(count)
+        return compare_tiles(placed, are_linked)
+
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 60_000)
+    monkeypatch.setattr(jaccard, "compare_tiles", note_and_compare)
+    return noted
+
+
+def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark, tile_rows):
+    rows = [(at, f"{prose(1, 150)} page{at}") for at in range(2000)]
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(0,)])
+    assert sum(tile_rows) < 3 * len(rows)
+
+
+def test_a_text_linked_with_one_member_of_a_crowd_goes_with_it(spark, tile_rows):
+    base = prose(1, 150)
+    crowd = [f"{base} {prose(1000 + at, 12)}" for at in range(400)]
+    hangers_on = [f"{crowd[at]} {prose(2000 + at, 36)}" for at in range(15)]
+    near_misses = [f"{crowd[at]} {prose(3000 + at, 42)}" for at in range(15, 30)]
+    rows = list(enumerate([*hangers_on, *crowd, *near_misses, None, prose(2, 50)]))
+    expected = [(doc_id,) for doc_id, *_, kept in brute_force(rows) if kept]
+    assert len(expected) == 1 + len(near_misses) + 2
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), expected)
+    assert len(tile_rows) == 2
+
+
 def test_prefixes_match_as_often_as_the_recall_assumes():
     texts = [prose(seed, 94) for seed in range(300)]
     differences = labels_of(texts) ^ labels_of([edited(text, 20, 60) for text in texts])
