@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import GOLDEN, list_array, mix, portions, ragged, run_bounds
 from tallyard.llm.linking import with_blocks
-from tallyard.sources.scratch import pin_measured
+from tallyard.operators.joins import lookup_join
+from tallyard.sources.scratch import pin, pin_counted, pin_measured
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +56,15 @@ class Descent:
 class NeighborGraph:
     """The ``links`` from ``node`` to ``neighbor``, and the share of an audit's links among them.
 
-    A node ``is_saturated`` if its list is full of links at its greatest length.
+    A node ``is_saturated`` if its list is full of links at its greatest length. It is among the
+    ``parted`` if one of its first leaves was dealt out, so that it met only a part of that leaf.
+    Nodes of both kinds can lack links, whatever the ``recall``.
     """
 
     links: DataFrame
     n_saturated: int
+    parted: DataFrame
+    n_parted: int
     recall: float
 
 
@@ -140,7 +145,11 @@ def _leaves(points: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
         return list_array(np.arange(len(spaces) + 1) * tables, codes.ravel())
 
     coded = points.select("node", "space", F.posexplode(sides("space", "vector")))
-    leaves = coded.select("node", F.xxhash64(F.lit(seed), "space", "pos", "col").alias("leaf"))
+    return coded.select("node", F.xxhash64(F.lit(seed), "space", "pos", "col").alias("leaf"))
+
+
+def _leaf_blocks(leaves: DataFrame) -> DataFrame:
+    """Make a pivot of each leaf, or several of one that is too large."""
     blocks = with_blocks(leaves, "leaf", F.lit(1), MAX_LEAF)
     return blocks.selectExpr("block AS pivot", "node", "true AS is_new")
 
@@ -221,8 +230,10 @@ def neighbor_graph(points: DataFrame, descent: Descent) -> NeighborGraph:
     }
 
     vectors = points.select("node", "vector")
-    members = _leaves(points, descent.tables, bits, 0)
-    entries = _offers(descent, members, vectors.withColumn("floor", F.lit(_FAR)))
+    leaves = pin(_leaves(points, descent.tables, bits, 0))
+    dealt_out = leaves.groupBy("leaf").count().where(F.col("count") > MAX_LEAF)
+    parted = lookup_join(leaves, dealt_out, ["leaf"]).select("node").distinct()
+    entries = _offers(descent, _leaf_blocks(leaves), vectors.withColumn("floor", F.lit(_FAR)))
     for step in range(descent.max_steps + 1):
         lists, measured = pin_measured(_best_lists(descent, entries), **progress)
         recall = measured["audited"] / sum(expected.values()) if expected else 1.0
@@ -233,7 +244,7 @@ def neighbor_graph(points: DataFrame, descent: Descent) -> NeighborGraph:
         active = lists.where(~is_saturated & (is_link | must_explore))
         members = _neighborhoods(active, descent.neighbors)
         if must_explore and step > 0:
-            members = members.union(_leaves(points, descent.tables, bits, step))
+            members = members.union(_leaf_blocks(_leaves(points, descent.tables, bits, step)))
         floors = lists.where("place = capacity").selectExpr("node", "closeness AS floor")
         floored = vectors.join(floors, "node", "left").fillna(_FAR, "floor")
         offers = _offers(descent, members, floored)
@@ -242,4 +253,4 @@ def neighbor_graph(points: DataFrame, descent: Descent) -> NeighborGraph:
         log.warning("The audited recall is %.4f, short of %.4f", recall, descent.recall)
 
     links = lists.where(is_link).select("node", "neighbor", is_saturated.alias("is_saturated"))
-    return NeighborGraph(links, measured["saturated"], recall)
+    return NeighborGraph(links, measured["saturated"], *pin_counted(parted), recall)

@@ -4,11 +4,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import ragged
-from tallyard.llm.descent import Descent, neighbor_graph, unit_vectors
+from tallyard.llm.descent import Descent, NeighborGraph, neighbor_graph, unit_vectors
 from tallyard.llm.linking import compare_tiles, fold_copies, with_blocks, with_classes
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup_join
@@ -16,6 +16,8 @@ from tallyard.sources.scratch import pin
 
 # A block of the exact comparison holds about this many vectors.
 BLOCK_VECTORS = 1024
+# A block's reach is widened by this angle, which is more than rounding can take from it.
+_SLACK = 1e-5
 
 
 def _rows(embeddings: DataFrame) -> DataFrame:
@@ -38,24 +40,82 @@ def _listed_degrees(points: DataFrame, links: DataFrame) -> DataFrame:
     return both_ways.join(copies, "neighbor").groupBy("node").agg(F.sum("copies").alias("links"))
 
 
-def _exact_degrees(
-    points: DataFrame, links: DataFrame, components: DataFrame, threshold: float
-) -> DataFrame:
-    """Count all links within each component in which some list could not hold its own."""
+def _units(points: pa.Table) -> np.ndarray:
+    flat, bounds = ragged(points["vector"])
+    return unit_vectors(flat, bounds[:-1], bounds[1])
+
+
+def _crowd_members(points: DataFrame, graph: NeighborGraph, components: DataFrame) -> DataFrame:
+    """Give a ``block`` to each point whose links the search may have had no room for.
+
+    A component with a full list is a crowd. The other parted points of a space form one more.
+    """
+    saturated = graph.links.where("is_saturated").select("node").distinct()
+    full = components.join(saturated, "node").select("component").distinct()
+    nodes = lookup_join(components, full, ["component"]).join(graph.parted, "node", "full")
+    crowd = F.xxhash64("space", "component").alias("crowd")
+    members = pin(points.join(nodes, "node").select("node", crowd))
+    return pin(with_blocks(members, "crowd", F.lit(1), BLOCK_VECTORS).drop("crowd"))
+
+
+def _reaches(points: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Give each block a central ``vector``, and the ``least`` cosine with it that a link allows.
+
+    Angles obey the triangle inequality, so whatever links with a member is no further from the
+    center than the block's radius plus the threshold's angle.
+    """
+
+    def measure(block: pa.Table) -> pa.Table:
+        units = _units(block)
+        total = units.sum(axis=0)
+        length = np.linalg.norm(total)
+        center = total / length if length > _SLACK else units[0]
+        angle = np.arccos(np.clip([(units @ center).min(), threshold], -1, 1)).sum() + _SLACK
+        least = math.cos(angle) if angle < math.pi else -math.inf
+        named = {"node": block["block"][:1], "space": block["space"][:1]}
+        return pa.table(named | {"vector": [center], "least": [least]})
+
+    blocks = points.select("node", "space", "vector").join(members, "node").groupBy("block")
+    schema = "node bigint, space bigint, vector array<double>, least double"
+    return pin(blocks.applyInArrow(measure, schema))
+
+
+def _within_reach(points: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Pair each ``node`` with every ``host`` block that it could link into, testing in tiles."""
+
+    def tiled(side: DataFrame, own: str, partner: DataFrame, other: str) -> GroupedData:
+        others = partner.select("space", F.col("block").alias(other)).distinct()
+        placed = lookup_join(side.withColumnRenamed("block", own), others, ["space"])
+        return placed.groupBy("row", "column")
+
+    def reached(some: pa.Table, hosts: pa.Table) -> pa.Table:
+        point, host = np.nonzero(_units(some) @ _units(hosts).T >= hosts["least"].to_numpy())
+        return pa.table({"node": some["node"].take(point), "host": hosts["node"].take(host)})
+
+    sides = points.select("node", "space", "vector"), reaches
+    rows, columns = (with_blocks(side, "space", F.lit(1), BLOCK_VECTORS) for side in sides)
+    tiles = tiled(rows, "row", columns, "column").cogroup(tiled(columns, "column", rows, "row"))
+    return tiles.applyInArrow(reached, "node bigint, host bigint")
+
+
+def _compare_crowds(points: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Find every link with an end in a crowd exactly once, as :func:`compare_tiles` gives them."""
 
     def are_linked(tile: pa.Table, left: slice, right: slice) -> np.ndarray:
-        flat, bounds = ragged(tile["vector"])
-        units = unit_vectors(flat, bounds[:-1], bounds[1])
+        units = _units(tile)
         return units[left] @ units[right].T >= threshold
 
-    saturated = links.where("is_saturated").select("node").distinct()
-    crowds = components.join(saturated, "node").select("component").distinct()
-    members = pin(lookup_join(components, crowds, ["component"]))
-    members = with_blocks(members, "component", F.lit(1), BLOCK_VECTORS)
-    others = members.select("component", F.col("block").alias("other")).distinct()
-    places = lookup_join(members, others, ["component"]).drop("component")
-    placed = points.select("node", "copies", "vector").join(places, "node")
-    return compare_tiles(placed, are_linked).groupBy("node").agg(F.sum("links").alias("links"))
+    near = _within_reach(points, _reaches(points, members, threshold)).join(members, "node", "left")
+    # Two linked members are each within reach of the other's block; the lower block is the host.
+    visits = pin(near.where("block IS NULL OR block > host").select("node", "host"))
+    guests = with_blocks(visits, "host", F.lit(1), BLOCK_VECTORS)
+    parties = guests.selectExpr("host AS block", "block AS other").distinct()
+    places = (
+        members.withColumn("other", F.col("block"))
+        .unionByName(lookup_join(members, parties, ["block"]))
+        .unionByName(guests.withColumnRenamed("host", "other"))
+    )
+    return compare_tiles(points.select("node", "copies", "vector").join(places, "node"), are_linked)
 
 
 def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -63,8 +123,9 @@ def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> Data
 
     Each row gives its ``vec_id``, the number of other rows that it is linked with (``n_links``),
     as ``component_id`` the smallest id that links lead to, whether that is its own (``kept``), and
-    the search's ``audited_recall``. No link is below the threshold. Where a vector has more links
-    than a neighbor list can hold, its whole component is compared exactly, in tiles.
+    the search's ``audited_recall``. No link is below the threshold. Where vectors are too crowded
+    for a neighbor list or a leaf, they are compared exactly, in tiles, with each other and with all
+    vectors within their reach.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
     null or non-finite number. Vectors of different lengths are not compared. Repeated rows are
@@ -74,11 +135,19 @@ def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> Data
     rows = _rows(embeddings)
     points = fold_copies(rows, ["space", "vector"])
     graph = neighbor_graph(points, descent)
-    components = connected_components(graph.links.select("node", "neighbor").toDF("a", "b"))
-    degrees = _listed_degrees(points, graph.links)
-    if graph.n_saturated:
-        exact = _exact_degrees(points, graph.links, components, descent.threshold)
-        degrees = degrees.union(exact).groupBy("node").agg(F.max("links").alias("links"))
+    links = graph.links.select("node", "neighbor")
+    components = connected_components(links.toDF("a", "b"))
+    if graph.n_saturated or graph.n_parted:
+        members = _crowd_members(points, graph, components)
+        exact = _compare_crowds(points, members, descent.threshold)
+        for end in ("node", "neighbor"):
+            links = links.join(members.select(F.col("node").alias(end)), end, "anti")
+        counted = _listed_degrees(points, links).union(exact.select("node", "links"))
+        degrees = counted.groupBy("node").agg(F.sum("links").alias("links"))
+        edges = components.union(exact.select("node", "leader"))
+        components = connected_components(edges.toDF("a", "b"))
+    else:
+        degrees = _listed_degrees(points, links)
     return with_classes(rows.select("rank", "fingerprint"), points, degrees, components).select(
         F.col("rank").alias("vec_id"),
         "n_links",

@@ -58,6 +58,38 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert_rows(link_embeddings(table).drop("audited_recall"), expected)
 
 
+def test_a_single_link_joins_two_crowds_whose_lists_are_full(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 150)
+    generator, axes = np.random.default_rng(3), np.eye(16)
+
+    def turned(angle: float, towards: int = 1) -> np.ndarray:
+        return math.cos(angle) * axes[0] + math.sin(angle) * axes[towards]
+
+    # A link spans at most 0.2003 radians, so only the vectors at 0.1 and 0.29 bridge the gap.
+    vectors = [
+        *around(generator, turned(0), 400, 0.002),
+        *around(generator, turned(0.39), 400, 0.002),
+        *(turned(angle).tolist() for angle in (0.1, 0.29)),
+        *(turned(0.204, towards).tolist() for towards in range(2, 16)),
+    ]
+    rows = [(at, np.float32(vector).tolist(), 1) for at, vector in enumerate(vectors)]
+    expected = brute_force(rows)
+    assert {row[2] for row in expected if row[0] < 802} == {0}
+    found = link_embeddings(frame(spark, SCHEMAS["embeddings"], rows))
+    assert_rows(found.drop("audited_recall"), expected)
+
+
+def test_sparse_links_are_found_in_a_crowd_that_no_leaf_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 150)
+    monkeypatch.setattr(descent, "MAX_LEAF", 16)
+    vectors = around(np.random.default_rng(4), np.ones(64), 500, 0.19)
+    rows = [(at, vector, 1) for at, vector in enumerate(vectors)]
+    expected = brute_force(rows)
+    assert 0 < max(row[1] for row in expected) < Descent().max_neighbors
+    found = link_embeddings(frame(spark, SCHEMAS["embeddings"], rows), Descent(max_steps=1))
+    assert_rows(found.drop("audited_recall"), expected)
+
+
 def test_neighbors_of_neighbors_find_the_links_that_the_first_lists_lack(spark, caplog):
     generator = np.random.default_rng(2)
     vectors = np.array(around(generator, np.zeros(4), 600, 1))
