@@ -124,6 +124,31 @@ def test_longer_lists_meet_in_a_smaller_share_of_pairs_and_keep_their_recall(spa
     assert len(strong - set(names.strong_pairs(long_list, master).collect())) <= 0.05 * len(strong)
 
 
+def chain_names(pattern: str, digits: int) -> tuple[list[str], list[str]]:
+    numbers = random.Random(3).sample(range(10 ** (digits - 1), 10**digits), 240)
+    made = [pattern.format(number) for number in numbers]
+    return made[:200], made[200:]
+
+
+@pytest.mark.parametrize(
+    "pattern, digits", [("Acme Retail Holdings Store {}", 9), ("Acme Store {}", 4)]
+)
+def test_blocking_keeps_its_recall_in_a_long_list_of_chain_names(spark, pattern, digits):
+    market, master = chain_names(pattern, digits)
+    strong = {pair for pair in expected_pairs(market, master) if pair[-1] >= 85}
+    found = list(map(tuple, names.strong_pairs(*tables(spark, market, master)).collect()))
+    assert len(found) == len(set(found)) and set(found) <= strong
+    assert len(found) >= 0.95 * len(strong) > 0
+
+
+def test_a_name_has_the_same_matches_in_a_crowd_as_in_a_short_list(spark, monkeypatch, either_join):
+    monkeypatch.setattr(matching, "TILE_KNOWN", 16)
+    market, master = chain_names("Acme Store {}", 4)
+    few = market[: matching.CROWDED_BAND]
+    alone, crowded = (names.strong_pairs(*tables(spark, own, master)) for own in (few, market))
+    assert_rows(crowded.where(crowded["market_name"].isin(few)), alone.collect())
+
+
 def test_blocking_handles_odd_names(spark, either_join):
     strong = [pair for pair in expected_pairs() if pair[-1] >= 85]
     assert_rows(names.strong_pairs(*tables(spark)), strong)
