@@ -70,11 +70,19 @@ class TermRows(NamedTuple):
         terms, values = (list_array(self.bounds, flat) for flat in (self.terms, self.values))
         return struct_array(terms=terms, values=values)
 
-    def within(self, vocabulary: HashSet) -> "TermRows":
-        """Replace hashes by their places in a vocabulary, leaving out all others."""
-        known, places = vocabulary.find(self.terms)
-        bounds = np.searchsorted(known, self.bounds)
-        return TermRows(places.astype(np.int32), self.values[known], bounds)
+    def within(self, vocabulary: HashSet, size: int) -> "TermRows":
+        """Replace hashes by their places in a table of ``size`` that starts with the vocabulary.
+
+        All other terms share the remaining places by their hashes, if the table has any.
+        """
+        known, own = vocabulary.find(self.terms)
+        shared = size - len(vocabulary.hashes)
+        if not shared:
+            bounds = np.searchsorted(known, self.bounds)
+            return TermRows(own.astype(np.int32), self.values[known], bounds)
+        places = len(vocabulary.hashes) + self.terms % shared
+        places[known] = own
+        return TermRows(places, self.values, self.bounds)
 
     def take(self, rows: np.ndarray) -> "TermRows":
         """Select rows by their numbers."""
@@ -85,7 +93,10 @@ class TermRows(NamedTuple):
 
 @dataclass
 class ToxicityModel:
-    """A ``bias``, and for each term of the vocabulary a weight and a column of ``vectors``."""
+    """A ``bias``, and for each term of the vocabulary a weight and a column of ``vectors``.
+
+    The weights and columns after those of the vocabulary are shared by all other terms.
+    """
 
     vocabulary: HashSet
     bias: np.ndarray
@@ -135,7 +146,8 @@ class ToxicityModel:
         """
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self._forward(TermRows.of(texts).within(self.vocabulary))[0]))
+            placed = TermRows.of(texts).within(self.vocabulary, len(self.weights))
+            return pa.array(sigmoid(self._forward(placed)[0]))
 
         return per_text(probabilities, "double", text)
 
@@ -170,14 +182,16 @@ def fit_toxicity(
     max_rows: int = 20_000,
     telling_terms: int = 4096,
     frequent_terms: int = 256,
+    shared_places: int = 2**16,
     factors: int = 4,
     steps: int = 500,
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs``, for which ``labels`` has ``doc_id`` and ``label``.
 
     It learns from at most ``max_rows`` whole texts, drawn as :func:`labelled_sample` says. Spark
-    counts their terms and keeps those that tell most about the label, and the most frequent ones,
-    which may matter only in pairs. Just these terms of the sample are gathered for the descent.
+    counts their terms; those that tell most about the label and the most frequent ones each get a
+    weight and a vector of their own. All others are hashed into ``shared_places``, since any term
+    may matter in a pair. All terms of the sample are gathered for the descent.
 
     Only ids, texts and labels are read, so other columns do no harm; a null text is empty. Without
     examples of both labels, as with an empty table, every text gets the labels' smoothed rate, and
@@ -192,22 +206,24 @@ def fit_toxicity(
 
     chosen = _vocabulary(sample, telling_terms, frequent_terms)
     hashes, first = np.unique(chosen["term"].to_numpy(), return_index=True)
-    vocabulary = HashSet(hashes)
+    vocabulary, size = HashSet(hashes), len(hashes) + shared_places
+    evidence = np.pad(chosen["evidence"].to_numpy()[first], (0, shared_places))
 
     @F.arrow_udf(_TERMS)
-    def known_terms(features: pa.Array) -> pa.Array:
+    def placed_terms(features: pa.Array) -> pa.Array:
         parts = portions(features.field("terms").value_lengths().to_numpy(), TERMS_AT_ONCE)
-        known = [TermRows.from_arrow(features[part]).within(vocabulary) for part in parts]
-        return pa.concat_arrays([rows.to_arrow() for rows in known])
+        placed = [TermRows.from_arrow(features[part]).within(vocabulary, size) for part in parts]
+        return pa.concat_arrays([rows.to_arrow() for rows in placed])
 
-    narrowed = sample.rows.withColumn("features", known_terms("features"))
-    examples = narrowed.toArrow().sort_by("doc_id")
+    examples = sample.rows.withColumn("features", placed_terms("features")).toArrow()
+    # Joining the chunks before sorting keeps no more than two copies of the sample at a time.
+    examples = examples.combine_chunks()
+    examples = examples.sort_by("doc_id")
     answers = examples["label"].to_numpy()
-    vectors = np.random.default_rng(0).normal(0, 0.02, (factors, len(hashes)))
+    vectors = np.random.default_rng(0).normal(0, 0.02, (factors, size))
     bias = np.array(prior_log_odds(answers))
-    model = ToxicityModel(vocabulary, bias, np.zeros(len(hashes)), vectors)
-    texts = TermRows.from_arrow(examples["features"].combine_chunks())
-    model.learn(texts, answers, chosen["evidence"].to_numpy()[first], steps)
+    model = ToxicityModel(vocabulary, bias, np.zeros(size), vectors)
+    model.learn(TermRows.from_arrow(examples["features"].chunk(0)), answers, evidence, steps)
     model.bias += sample.shift
     return model
 

@@ -74,6 +74,20 @@ def test_toxicity_learns_pairs_of_words_that_tell_nothing_apart(spark):
     )
 
 
+def test_toxicity_learns_pairs_of_words_that_are_not_among_the_most_frequent(spark):
+    # Made-up words: each slur is toxic only beside its own group, and rarer than any filler.
+    slurs, groups = ["grubbler", "snarv"], ["velmorans", "tirranese"]
+    generator, fillers = random.Random(1), prose(0, 150).split()
+    cases = [(at % 2, at // 2 % 2) for at in range(1000)]
+    texts = [" ".join([*generator.sample(fillers, 120), slurs[a], groups[b]]) for a, b in cases]
+    truth = [slur == group for slur, group in cases]
+    known = labels(spark, enumerate(map(int, truth[:800])))
+    model = fit_toxicity(documents(spark, enumerate(texts)), known)
+
+    assert not np.isin(TermRows.of(pa.array(slurs + groups)).terms, model.vocabulary.hashes).any()
+    assert [score >= 0.5 for score in scores(spark, model, texts[800:])] == truth[800:]
+
+
 def test_a_toxic_ending_of_a_very_long_text_is_noticed(spark):
     # The slur is made up for the test.
     texts = [prose(at, 30) + " grubbler" * (at % 4 == 0) for at in range(200)]
