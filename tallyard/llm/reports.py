@@ -1,22 +1,27 @@
 """Each corpus operator applied to a folder of standard tables, giving a row per input row."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.text import WHITE_SPACE
 from tallyard.llm.decontamination import find_passages
 from tallyard.llm.embeddings import link_embeddings
+from tallyard.llm.infilling import fill_in_middle, restored
 from tallyard.llm.jaccard import jaccard_join
 from tallyard.llm.license_templates import MENTIONS
 from tallyard.llm.licenses import scan_licenses
 from tallyard.llm.lines import apply_bitmaps, keep_bitmaps
 from tallyard.llm.mixing import Mix, cycled_weights, plan_mix
+from tallyard.llm.periodic import find_runs
 from tallyard.llm.quality import fit_quality
 from tallyard.llm.secret_scan import PATTERNS, scan_secrets
 from tallyard.llm.sharding import write_shards
 from tallyard.llm.tables import load, row_key, whole_text
 from tallyard.llm.toxicity import ToxicityModel, fit_toxicity
+from tallyard.llm.warc import page_chunks, read_chunks, record_index, write_archives
 from tallyard.operators.joins import lookup_join
 from tallyard.sources.scratch import scratch_path
 
@@ -170,3 +175,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull("similarity").alias("similarity"),
         F.coalesce("items", F.lit("")).alias("items"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives among the intermediate tables, and read every record back."""
+    path = scratch_path(spark, "archives")
+    write_archives(page_chunks(load(spark, data_dir, "pages"), datetime.now(UTC)), path)
+    return record_index(read_chunks(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Give every document's number of periodic runs and its longest one, the first of equals.
+
+    The digests cover a line for each run, and the words that stay, joined by single spaces.
+    """
+    measures = "start", "length", "period"
+    place = F.array_position("runs.length", F.array_max("runs.length")).cast("int")
+    line = F.lit("%s,%s,%s\n")
+    lines = F.transform("runs", lambda run: F.printf(line, *[run[name] for name in measures]))
+    trimmed = F.btrim("collapsed", F.lit(WHITE_SPACE))
+    return find_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *[F.get("runs", place - 1)[name].alias(name) for name in measures],
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.regexp_replace(trimmed, r"\s(?:\s+|(?<! ))", " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how every document is cut for infilling, with digests of the result and its undoing."""
+    return fill_in_middle(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": tables.SCHEMAS["documents"],
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
 }
 TEXT_BROADCAST_BYTES = 64 * 2**20
 

@@ -1,10 +1,14 @@
 """Small corpora and plain-Python versions of what the corpus operators compute."""
 
+import hashlib
 import random
 import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tests.support import frame
 CLASHING_NAMES = (
     "row", "row_key", "key", "hash", "lot", "size", "label", "features", "score", "rank", "node",
     "kept", "copies", "shard", "slot", "spans", "matches", "lines", "position", "count", "col",
+    "scan", "runs", "form", "cuts", "payload", "digest", "record_id", "chunk", "revisits", "first",
 )
 
 
@@ -61,3 +66,47 @@ def linked_classes(ids: Sequence[int | None], links: Iterable[tuple[int, int]])
                 groups[row] = merged
     least = [min({ids[row] for row in group} - {None}, default=None) for group in groups]
     return list(zip(ids, least, degrees))
+
+
+def unreliable(df: DataFrame, key: str) -> DataFrame:
+    """Give the same rows from tasks whose first attempt passes half of them on and then fails."""
+
+    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(len(batch) // 2)
+                raise RuntimeError("stopped for the test")
+            yield batch
+
+    return df.repartition(2, key).mapInArrow(fail_once, df.schema)
+
+
+def sha256(text: str | bytes) -> str:
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
+
+
+def all_runs(words: Sequence[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Try every period; give each run's start, length and period."""
+    numbers = {}
+    ids, runs = np.array([numbers.setdefault(word, len(numbers)) for word in words]), []
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = np.diff(ids[:-period] == ids[period:], prepend=False, append=False)
+        edges = np.flatnonzero(agrees).reshape(-1, 2) + [0, period]
+        for start, end in edges[np.diff(edges)[:, 0] >= max(min_words, min_repeats * period)]:
+            own = ids[start:end]
+            if not any((own[:-less] == own[less:]).all() for less in range(1, period)):
+                runs.append((int(start), len(own), period))
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def kept_words(words: Sequence[str], runs: Iterable[tuple]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def summary_of_runs(doc_id: int | None, words: Sequence[str]) -> tuple:
+    runs = all_runs(words)
+    top = max(runs, key=lambda run: run[1], default=None)
+    longest = (*top, 1000 * top[1] // top[2]) if top else (None,) * 4
+    listed = "".join("%d,%d,%d\n" % run for run in runs)
+    return doc_id, len(runs), *longest, sha256(listed), sha256(" ".join(kept_words(words, runs)))
