@@ -38,6 +38,21 @@ def load_nested(text: str) -> object:
     return _load_flat(*unfinished[0])
 
 
+def end_of_list(text: str, key: str) -> int | None:
+    """Locate the bracket that closes the list which a valid JSON object holds under ``key``.
+
+    Of repeated keys the last one counts, as it does when the text is parsed.
+    """
+    depth, last_string, end = 0, None, None
+    for token in _TOKEN.finditer(text):
+        depth += (token[0] in ("[", "{")) - (token[0] in ("]", "}"))
+        if depth == 1 and token[0].startswith('"'):
+            last_string = json.loads(token[0])
+        elif depth == 1 and token[0] == "]" and last_string == key:
+            end = token.start()
+    return end
+
+
 def quote_long_numbers(text: Column) -> Column:
     """Turn whole numbers that no decimal can hold into JSON strings, which keeps their digits."""
     ordinary = rf'{_STRING}|[^"0-9-]++|(?!-?{_LONG_DIGITS}[0-9]*+[^.eE])[-+.eE0-9]++'

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyard.functions.json_text import load_nested
+from tallyard.functions.json_text import end_of_list, load_nested
 from tallyard.functions.text import number_like
 
 START, END = 0, -1
@@ -118,14 +118,15 @@ def _leaves_of(rule_json: str | None) -> list[dict]:
     ]
 
 
-def _leaves(rules: pa.Array) -> pa.Array:
-    def leaves_or_none(rule_json: str | None) -> list[dict]:
-        try:
-            return _leaves_of(rule_json)
-        except (AttributeError, KeyError, TypeError):
-            return []
+def _readable_leaves(rule_json: str | None) -> list[dict]:
+    try:
+        return _leaves_of(rule_json)
+    except (AttributeError, KeyError, TypeError):
+        return []
 
-    return pa.array(map(leaves_or_none, rules.to_pylist()), pa.list_(_LEAF))
+
+def _leaves(rules: pa.Array) -> pa.Array:
+    return pa.array(map(_readable_leaves, rules.to_pylist()), pa.list_(_LEAF))
 
 
 def rule_leaves(audiences: DataFrame, rule: Sequence[str] = RULE_KEY) -> DataFrame:
@@ -162,12 +163,21 @@ def all_of(behavior_ids: Column) -> Column:
 
 
 def narrowed(rule_json: Column, behavior_id: int) -> Column:
-    """Append a required, purchased behavior to the text of a rule, which is not parsed.
+    """Append a required, purchased behavior to a rule's top list, leaving all other text as it is.
 
-    Text that does not begin and end like a rule with items gives null.
+    A rule in which :func:`rule_leaves` can read no item gives null.
     """
     behavior = {"behavior": {"id": str(behavior_id)}, "purchased": True}
     term = json.dumps({"operator": "AND", "complexAudienceBehavior": behavior}, separators=",:")
-    unclosed = r'(?s)\A\s*(\{\s*"component"\s*:\s*\[\s*\{.*\})\s*\]\s*\}\s*\z'
-    items = F.nullif(F.regexp_extract(rule_json, unclosed, 1), F.lit(""))
-    return F.concat(items, F.lit(f",{term}]}}"))
+
+    def with_term(text: str | None) -> str | None:
+        if not _readable_leaves(text):
+            return None
+        end = end_of_list(text, "component")
+        return f"{text[:end]},{term}{text[end:]}"
+
+    @F.arrow_udf("string")
+    def with_terms(rules: pa.Array) -> pa.Array:
+        return pa.array(map(with_term, rules.to_pylist()), pa.string())
+
+    return with_terms(rule_json)

@@ -93,6 +93,28 @@ def test_a_rule_of_ten_thousand_levels_is_read_and_narrowed(spark):
     assert_rows(membership.members(narrowed, hits), [(5, 11)])
 
 
+def test_the_term_joins_the_top_list_whatever_else_a_rule_holds(spark):
+    items = json.dumps([leaf(1), {"operator": "OR", "component": [leaf(2)]}])
+    readable = [
+        '{"name":"x","component":ITEMS}',
+        '{"component":ITEMS,"name":"]}"}',
+        '{"component":ITEMS,"tags":[{"a":1}]}',
+        '{"meta":{"component":[1]}, "compon\\u0065nt" : ITEMS ,"component2":["component",[]]}\n',
+        '{"component":[],"component":ITEMS}',
+    ]
+    # The broken rules are made up for the test.
+    broken = ['{"component":[{broken}]}', '{"component":[{}]}', '{"tags":ITEMS}', "ITEMS", ""]
+    texts = [text.replace("ITEMS", items) for text in readable + broken]
+    rules = [(at, 1, text) for at, text in enumerate([*texts, None])]
+    audiences = frame(spark, "audience_id bigint, client_id bigint, rule_json string", rules)
+    found = [text for *_, text in sorted(membership.narrowed_rules(audiences, 3).collect())]
+
+    behavior = {"behavior": {"id": "3"}, "purchased": True}
+    longer = [*json.loads(items), {"operator": "AND", "complexAudienceBehavior": behavior}]
+    expected = [json.loads(text) | {"component": longer} for text in texts[: len(readable)]]
+    assert [text and json.loads(text) for text in found] == expected + [None] * (len(broken) + 1)
+
+
 def test_parsing_from_the_inside_out_agrees_with_the_json_module():
     def outcome(load, text: str) -> object:
         try:
