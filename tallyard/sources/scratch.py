@@ -24,16 +24,15 @@ _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", d
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that MLlib can checkpoint there too.
 
-    Only a session that runs in one process may leave the setting out. It then gets a folder among
-    that process's temporary files, which goes when it ends.
+    Only a session that runs in one process may leave the setting out. It then gets a folder in its
+    warehouse, which goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        temporary = spark._jvm.System.getProperty("java.io.tmpdir")
-        folder = TemporaryFolder(spark, f"file:{temporary}", "tallyard").path
+        folder = TemporaryFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "tallyard").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,13 +51,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """Make a folder that its owner can remove as soon as it has served."""
+    return TemporaryFolder(spark, _current_folder(spark).path, label)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the intermediate tables that this thread made inside the block.
 
     DataFrames that were built inside the block cannot be used after it.
     """
-    folder = TemporaryFolder(spark, _current_folder(spark).path, "block")
+    folder = scratch_folder(spark, "block")
     outer = _block_folder.set(folder)
     try:
         yield
