@@ -10,6 +10,8 @@ from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from tallyard.functions.text import whole_valued
 
+_BETWEEN_WORDS = r"[()/ _?]+"
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -21,7 +23,12 @@ class MissingColumnsError(ValueError):
 
 def snake_case(heading: str) -> str:
     """Turn a heading such as ``Revenue (US Dollars)`` into ``revenue_us_dollars``."""
-    return re.sub(r"[()/ _?]+", "_", heading).strip("_").lower()
+    return re.sub(_BETWEEN_WORDS, "_", heading).strip("_").lower()
+
+
+def snake_cased(heading: Column) -> Column:
+    """Like :func:`snake_case`, for headings that are values of a column."""
+    return F.lower(F.btrim(F.regexp_replace(heading, _BETWEEN_WORDS, "_"), F.lit("_")))
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
@@ -40,17 +47,13 @@ def _typed(text: Column, field: StructField) -> Column:
     return value
 
 
-def conform(
-    df: DataFrame, schema: str, optional: Sequence[str] = (), keep: Sequence[str] = ()
-) -> DataFrame:
+def conform(df: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """Type the text columns of ``schema``, and pass on those named in ``keep``.
 
-    Absent ``optional`` columns become null. So do the cells that do not fit their type, and
-    ``unfit_cells`` lists the ``column`` and ``text`` of each of them that is not empty.
+    Cells that do not fit their type become null, and ``unfit_cells`` lists the ``column`` and
+    ``text`` of each of them that is not empty.
     """
     declared = StructType.fromDDL(schema)
-    absent = {name: F.lit(None).cast("string") for name in optional if name not in df.columns}
-    df = df.withColumns(absent)
     require_columns(df, declared.names)
     values = {field.name: _typed(df[field.name], field) for field in declared}
 

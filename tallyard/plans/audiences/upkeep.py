@@ -17,7 +17,7 @@ from tallyard.operators.keyed import (
     update_by_key,
 )
 from tallyard.operators.ordering import with_running_max
-from tallyard.sources.files import read_csv_positions
+from tallyard.sources.csv_records import loaded, quarantined, read_cells
 from tallyard.sources.releases import Release, publish
 from tallyard.sources.scratch import pin
 from tallyard.sources.tables import load, read_table
@@ -145,11 +145,13 @@ def audience_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_list(spark: SparkSession, path: str, list_name: str, multiline: bool) -> DataFrame:
-    lines = read_csv_positions(spark, path, {"id_text": 1, "new_name": 3}, multiline=multiline)
-    return pin(with_ids(lines).withColumn("list_name", F.lit(list_name)))
+    records = read_cells(spark, path, {"id_text": 1, "new_name": 3}, multiline=multiline)
+    return pin(with_ids(records).withColumn("list_name", F.lit(list_name)))
 
 
-def _report_failures(release: Release, audiences: DataFrame, listed: DataFrame) -> None:
+def _report_failures(release: Release, audiences: DataFrame, records: DataFrame) -> None:
+    listed = loaded(records)
+    release.csv("quarantined_records", quarantined(records))
     release.csv("not_found", keys_not_found(audiences, listed, KEY))
     rejected = rejected_lines(audiences, listed, "line_order")
     release.csv("rejected_lines", rejected.select("file", "id_text", "reason"))
@@ -160,15 +162,16 @@ def run_audience_delete(
 ) -> None:
     """Delete the audiences whose ids are in column 1 of a CSV list.
 
-    Publishes the table ``audiences`` and the reports ``deleted``, ``not_found`` and
-    ``rejected_lines``. With ``multiline``, cells may hold line breaks.
+    Publishes the table ``audiences`` and the reports ``deleted``, ``not_found``,
+    ``rejected_lines`` and ``quarantined_records``. With ``multiline``, cells may hold line breaks.
     """
     table = read_table(spark, audiences, "audiences")
-    listed = _read_list(spark, ids, "delete", multiline)
+    records = _read_list(spark, ids, "delete", multiline)
+    listed = loaded(records)
     with publish(spark, output) as release:
         release.table("audiences", delete(table, listed))
         release.csv("deleted", rows_listed(table, listed, KEY).select(KEY, "audience_name"))
-        _report_failures(release, table, listed)
+        _report_failures(release, table, records)
 
 
 def run_audience_rename(
@@ -176,17 +179,18 @@ def run_audience_rename(
 ) -> None:
     """Rename audiences from a CSV list with the id in column 1 and the new name in column 3.
 
-    Publishes the table ``audiences`` and the reports ``former_names``, ``not_found`` and
-    ``rejected_lines``. With ``multiline``, cells may hold line breaks.
+    Publishes the table ``audiences`` and the reports ``former_names``, ``not_found``,
+    ``rejected_lines`` and ``quarantined_records``. With ``multiline``, cells may hold line breaks.
     """
     table = read_table(spark, audiences, "audiences")
-    listed = _read_list(spark, names, "rename", multiline)
+    records = _read_list(spark, names, "rename", multiline)
+    listed = loaded(records)
     result = rename(table.withColumn("former_name", F.col("audience_name")), listed, "line_order")
     with publish(spark, output) as release:
         release.table("audiences", result.select(*table.columns))
         renamed = result.where("renamed")
         release.csv("former_names", renamed.select(KEY, "former_name", "audience_name"))
-        _report_failures(release, table, listed)
+        _report_failures(release, table, records)
 
 
 def run_audience_expire(
@@ -200,15 +204,16 @@ def run_audience_expire(
 ) -> None:
     """Set an expiry date on the audiences whose ids are in column 1 of a CSV list.
 
-    Publishes the table ``audiences`` and the reports ``former_dates``, ``not_found`` and
-    ``rejected_lines``. With ``multiline``, cells may hold line breaks.
+    Publishes the table ``audiences`` and the reports ``former_dates``, ``not_found``,
+    ``rejected_lines`` and ``quarantined_records``. With ``multiline``, cells may hold line breaks.
     """
     table = read_table(spark, audiences, "audiences")
-    listed = _read_list(spark, ids, "expire", multiline)
+    records = _read_list(spark, ids, "expire", multiline)
+    listed = loaded(records)
     with publish(spark, output) as release:
         release.table("audiences", expire(table, listed, expiry).drop("listed"))
         release.csv("former_dates", rows_listed(table, listed, KEY).select(KEY, "expiration_date"))
-        _report_failures(release, table, listed)
+        _report_failures(release, table, records)
 
 
 def run_audience_request_outcomes(

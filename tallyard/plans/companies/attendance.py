@@ -101,17 +101,18 @@ def revenue_anderson_darling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_attendance_t_test(
-    spark: SparkSession, *, extract: str, output: str, alpha: float = ALPHA
+    spark: SparkSession, *, extract: str, output: str, alpha: float = ALPHA, multiline: bool = False
 ) -> None:
     """Test a CSV attendance extract, with the checks that say whether to trust the t test.
 
     Publishes the reports ``t_test``, ``t_test_by_market``, ``anova``, ``mann_whitney``,
-    ``k_squared``, ``anderson_darling`` and ``unfit_cells``.
+    ``k_squared``, ``anderson_darling``, ``quarantined_records`` and ``unfit_cells``. With
+    ``multiline``, quoted cells may hold line breaks.
     """
-    read = read_csv(spark, extract, EXTRACT_SCHEMA, optional=("geo_level_2",))
+    read = read_csv(spark, extract, EXTRACT_SCHEMA, multiline=multiline, optional=("geo_level_2",))
     sample = pin(targets(read.rows))
     with publish(spark, output) as release:
-        release.csv("unfit_cells", read.unfit_cells)
+        release.rejects(read)
         release.csv("t_test", compare_means(sample, alpha))
         release.csv("t_test_by_market", compare_means_by_market(sample, alpha))
         release.csv("anova", compare_variances(sample, alpha))

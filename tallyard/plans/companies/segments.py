@@ -15,7 +15,7 @@ from tallyard.functions.evaluation import computed_once
 from tallyard.operators.joins import lookup_join
 from tallyard.plans.companies.segment_model import PRIORS, Likelihoods, likelihoods_of, priors_of
 from tallyard.plans.revenue.rfm import customer_measures, segment_customers
-from tallyard.sources.files import TypedLines, read_csv
+from tallyard.sources.files import CsvRecords, read_csv
 from tallyard.sources.releases import publish
 from tallyard.sources.scratch import pin
 from tallyard.sources.tables import SCHEMAS, load, read_table
@@ -179,37 +179,49 @@ def segment_rfm_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments_by_level(master, segment_scores(spark, data_dir), customers)
 
 
-def read_businesses(spark: SparkSession, path: str) -> TypedLines:
+def read_businesses(spark: SparkSession, path: str, multiline: bool = False) -> CsvRecords:
     """Read bought CSV files of businesses; a whole number may be written like ``30000.0``."""
-    return read_csv(spark, path, SCHEMAS["firmographics"])
+    return read_csv(spark, path, SCHEMAS["firmographics"], multiline=multiline)
 
 
-def with_unfit_cells(read: TypedLines) -> DataFrame:
+def with_unfit_cells(read: CsvRecords) -> DataFrame:
     """Give each line's typed cells, and the ones that did not fit as a list of ``column=text``."""
     named = F.transform("unfit_cells", lambda cell: F.concat_ws("=", cell["column"], cell["text"]))
     return read.lines.withColumn("unfit_cells", named).drop("file")
 
 
-def run_firmographic_file_load(spark: SparkSession, *, businesses: str, output: str) -> None:
-    """Load CSV files of businesses into the table ``firmographics`` and report ``unfit_cells``."""
-    read = read_businesses(spark, businesses)
+def run_firmographic_file_load(
+    spark: SparkSession, *, businesses: str, output: str, multiline: bool = False
+) -> None:
+    """Load CSV files of businesses into the table ``firmographics``.
+
+    Reports ``quarantined_records`` and ``unfit_cells``. With ``multiline``, quoted cells may hold
+    line breaks.
+    """
+    read = read_businesses(spark, businesses, multiline)
     with publish(spark, output) as release:
         release.table("firmographics", with_unfit_cells(read))
-        release.csv("unfit_cells", read.unfit_cells)
+        release.rejects(read)
 
 
 def run_segment_scores(
-    spark: SparkSession, *, businesses: str, output: str, model: str | None = None
+    spark: SparkSession,
+    *,
+    businesses: str,
+    output: str,
+    model: str | None = None,
+    multiline: bool = False,
 ) -> None:
     """Score a CSV file of businesses with a model table, or with the built-in model.
 
-    Stops before any output if a column is missing. Publishes the CSV folders ``scores``, ``sizes``
-    and ``unfit_cells``; a business is scored as if such a cell were empty.
+    Stops before any output if a column is missing. Publishes the CSV folders ``scores``, ``sizes``,
+    ``quarantined_records`` and ``unfit_cells``; a business is scored as if an unfit cell were
+    empty. With ``multiline``, quoted cells may hold line breaks.
     """
-    read = read_businesses(spark, businesses)
+    read = read_businesses(spark, businesses, multiline)
     likelihoods = likelihoods_of(read_table(spark, model, "segment_model") if model else None)
     scores = pin(score_businesses(read.rows, likelihoods))
     with publish(spark, output) as release:
         release.csv("scores", scores)
         release.csv("sizes", count_segments(scores))
-        release.csv("unfit_cells", read.unfit_cells)
+        release.rejects(read)

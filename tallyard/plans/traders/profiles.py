@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.operators import charts, profiling
 from tallyard.operators.columns import melt, numeric_columns
 from tallyard.operators.ordering import with_position
-from tallyard.sources.files import TypedLines, read_csv
+from tallyard.sources.files import CsvRecords, read_csv
 from tallyard.sources.releases import publish
 from tallyard.sources.scratch import pin
 from tallyard.sources.tables import SCHEMAS, load
@@ -26,7 +26,7 @@ def measures(traders: DataFrame) -> list[str]:
     return numeric_columns(traders, exclude=["trader_id"])
 
 
-def read_profile_file(spark: SparkSession, path: str, multiline: bool = False) -> TypedLines:
+def read_profile_file(spark: SparkSession, path: str, multiline: bool = False) -> CsvRecords:
     """Read traders from CSV files in the legacy encoding."""
     return read_csv(spark, path, SCHEMAS["traders"], encoding=LEGACY_ENCODING, multiline=multiline)
 
@@ -141,13 +141,14 @@ def run_trader_table_cleanup(
 ) -> None:
     """Tidy ISO-8859-1 profile files into the table ``traders``.
 
-    The report ``shape`` has the numbers of rows and columns before and after, and ``unfit_cells``
-    what could not be read. With ``multiline``, cells may hold line breaks but files are not split.
+    The report ``shape`` has the numbers of rows and columns before and after, and
+    ``quarantined_records`` and ``unfit_cells`` what could not be read. With ``multiline``, quoted
+    cells may hold line breaks.
     """
     read = read_profile_file(spark, profiles, multiline)
     raw = read.rows
     with publish(spark, output) as release:
-        release.csv("unfit_cells", read.unfit_cells)
+        release.rejects(read)
         tidied = release.table("traders", tidy(raw))
         before, after = profiling.table_shape(raw, "before"), profiling.table_shape(tidied, "after")
         release.csv("shape", before.unionByName(after))

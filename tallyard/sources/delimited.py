@@ -17,7 +17,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _LAYOUT = ["is_tsv", "width", "positions"]
 
 
-def _split(line: Column, separator: str) -> Column:
+def split_cells(line: Column, separator: str) -> Column:
+    """Split at the separators outside quoted cells, which keep their quotes."""
     cell = f"({_QUOTED}|[^{separator}]*+){separator}"
     return F.when(
         line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(cell))
@@ -25,7 +26,7 @@ def _split(line: Column, separator: str) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    return F.when(F.col("is_tsv"), _split(line, "\t")).otherwise(_split(line, ","))
+    return F.when(F.col("is_tsv"), split_cells(line, "\t")).otherwise(split_cells(line, ","))
 
 
 def _cell_text(cell: Column) -> Column:

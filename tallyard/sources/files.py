@@ -1,19 +1,17 @@
 """Delimited and plain text files. Writers create new folders and never replace one."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallyard.operators.columns import conform, snake_case
+from tallyard.operators.columns import conform
 from tallyard.sources import folders
+from tallyard.sources.csv_records import loaded, quarantined, read_cells
 
 # Quotes are doubled inside a quoted cell, and white space in a cell is data.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With a null marker that no cell holds, an empty cell is null but a quoted one is empty text.
-_CSV_IN = _CSV | {"header": True, "nullValue": "\0"}
 
 _ESCAPED_TSV = {
     "header": True,
@@ -46,6 +44,18 @@ class TypedLines:
         return self.lines.select("file", F.inline("unfit_cells"))
 
 
+@dataclass(frozen=True)
+class CsvRecords(TypedLines):
+    """Besides the well-formed ``lines``, all ``records`` with ``status`` and ``raw_record``."""
+
+    records: DataFrame
+
+    @property
+    def quarantined(self) -> DataFrame:
+        """Report the ``file``, ``text`` and ``reason`` of every record that is not a line."""
+        return quarantined(self.records)
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
@@ -58,36 +68,13 @@ def read_csv(
     encoding: str = "UTF-8",
     multiline: bool = False,
     optional: tuple[str, ...] = (),
-) -> TypedLines:
-    """Read files with one and the same header into the declared ``schema``.
-
-    Headings are matched in snake case. Other columns are ignored, and a missing one stops the read
-    unless it is ``optional``. ``multiline`` allows line breaks in quoted cells, at the price of one
-    task per file.
-    """
-    options = _CSV_IN | {"encoding": encoding, "multiLine": multiline, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(path)
-    names = [snake_case(heading.removeprefix("\ufeff")) for heading in cells.columns]
-    # No heading starts with an underscore once it is in snake case.
-    named = cells.select("*", _file()).toDF(*names, "_file")
-    typed = conform(named, schema, optional, ["_file"])
-    return TypedLines(typed.withColumnRenamed("_file", "file"))
-
-
-def read_csv_positions(
-    spark: SparkSession, path: str, positions: Mapping[str, int], *, multiline: bool = False
-) -> DataFrame:
-    """Read the text of hand-made lists by column position (from 1), whatever their header says.
-
-    The added ``line_order`` column sorts the rows by their ``file`` and then by line.
-    """
-    numbers = range(1, max(positions.values()) + 1)
-    schema = StructType([StructField(f"cell_{number}", StringType()) for number in numbers])
-    cells = spark.read.options(**_CSV_IN, multiLine=multiline).schema(schema).csv(path)
-    # Within one block of one file, the ids rise with the lines.
-    order = F.struct(_file(), "_metadata.file_block_start", F.monotonically_increasing_id())
-    named = [F.col(f"cell_{position}").alias(name) for name, position in positions.items()]
-    return cells.select(*named, _file(), order.alias("line_order"))
+) -> CsvRecords:
+    """Read the columns of the declared ``schema`` by their headings, as :func:`read_cells` says."""
+    columns = {name: name for name in StructType.fromDDL(schema).names}
+    options = {"optional": optional, "encoding": encoding, "multiline": multiline}
+    cells = read_cells(spark, path, columns, **options)
+    records = conform(cells, schema, keep=["file", "status", "raw_record"])
+    return CsvRecords(loaded(records), records)
 
 
 def write_csv(df: DataFrame, path: str, *, separator: str = ",", encoding: str = "UTF-8") -> None:

@@ -11,11 +11,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources import folders
-from tallyard.sources.files import write_csv
+from tallyard.sources.files import CsvRecords, write_csv
 from tallyard.sources.scratch import store
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,12 @@ class Release:
         """Write an export or a report as delimited files with a header."""
         write_csv(df, self.path(name), separator=separator)
 
+    def rejects(self, *inputs: CsvRecords) -> None:
+        """Report the ``quarantined_records`` and the ``unfit_cells`` of the run's CSV inputs."""
+        records, cells = zip(*[(read.quarantined, read.unfit_cells) for read in inputs])
+        self.csv("quarantined_records", reduce(DataFrame.union, records))
+        self.csv("unfit_cells", reduce(DataFrame.union, cells))
+
 
 def _started(spark: SparkSession, output: str) -> list[re.Match]:
     return [match for match in map(_NAME.fullmatch, folders.child_names(spark, output)) if match]

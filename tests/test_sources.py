@@ -12,6 +12,7 @@ from tallyard.operators.columns import MissingColumnsError
 from tallyard.plans.feeds import transfers
 from tallyard.plans.traders import profiles
 from tallyard.sources import database, files, folders, releases, replies, scratch
+from tallyard.sources.csv_records import read_cells
 from tests.support import arrow_table, assert_rows, frame, published_csv
 
 # Deliberately awkward text, made up for the round trips.
@@ -66,7 +67,7 @@ def test_a_large_csv_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_p
     path.write_text("\n".join(["number", *map(str, range(2000))]))
     numbers = files.read_csv(spark, str(path), "number int").rows
     assert numbers.rdd.getNumPartitions() > 3 and numbers.count() == 2000
-    lines = files.read_csv_positions(spark, str(path), {"text": 1}).select("line_order", "text")
+    lines = read_cells(spark, str(path), {"text": 1}).select("line_order", "text")
     assert [int(text) for _, text in sorted(lines.collect())] == list(range(2000))
 
 
@@ -166,12 +167,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_single_process_gets_a_folder_that_goes_when_it_ends(spark):
-    chosen = []
+def test_a_single_process_gets_a_folder_that_goes_when_it_ends(spark, tmp_path):
+    chosen, conf = [], {"spark.sql.warehouse.dir": str(tmp_path)}
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     context.setCheckpointDir = chosen.append
-    unset = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    unset = SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
     assert [scratch.checkpoint_folder(unset)] == chosen and folders.exists(spark, chosen[0])
+    assert chosen[0].startswith(str(tmp_path))
     file_system, path = folders._resolve(spark, chosen[0])
     assert file_system.cancelDeleteOnExit(path) and file_system.deleteOnExit(path)
 
