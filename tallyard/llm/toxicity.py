@@ -3,9 +3,15 @@
 Besides its own weight, each term has a short vector, and every pair of terms in a text adds the
 product of their vectors. An insult and the name of a group can so be harmless apart and toxic
 together, which no sum of weights can express.
+
+The model is fitted by iterative parameter mixing (McDonald, Hall and Mann, 2010): tasks descend on
+shards of the examples, Spark averages what they reach, and they start again from that average.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +32,7 @@ from tallyard.llm.arrays import (
 )
 from tallyard.llm.training import Sample, labelled_sample, prior_log_odds, sigmoid
 from tallyard.llm.words import Words, count_per_text, per_text
+from tallyard.sources.scratch import pin, temporary_tables
 
 # A word's first bytes are terms too, so that its inflections share what is learnt.
 STEM_BYTES = 4, 6
@@ -33,8 +40,10 @@ STEM_BYTES = 4, 6
 SIGNIFICANT = 10.83
 # Stochastic gradient descent: rows per step, and the AdaGrad rates of weights and of vectors.
 BATCH_ROWS, WEIGHT_RATE, VECTOR_RATE = 128, 0.3, 0.05
-# A task looks up about this many stored terms at a time.
-TERMS_AT_ONCE = 2**18
+# A shard of the examples has about this many terms, and a task works on this many at a time.
+SHARD_TERMS, TERMS_AT_ONCE = 2**21, 2**18
+# The shards' parameters are averaged in pieces of this many numbers.
+PIECE = 2**13
 
 _TERMS = "struct<terms: array<int>, values: array<float>>"
 
@@ -113,31 +122,14 @@ class ToxicityModel:
         effects = self.weights[texts.terms] * texts.values + (own * others).sum(axis=0) / 2
         return self.bias + np.bincount(rows, effects, count), others
 
-    def _gradients(self, texts: TermRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Differentiate the mean log loss by bias, weights and vectors."""
+    def gradient(self, texts: TermRows, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Differentiate the log loss, weighted by ``shares``, by bias, weights and vectors."""
         log_odds, others = self._forward(texts)
-        errors = (sigmoid(log_odds) - labels) / len(labels)
+        errors = (sigmoid(log_odds) - labels) * shares
         pull = errors[row_numbers(texts.bounds)] * texts.values
         size = len(self.weights)
         by_term = [np.bincount(texts.terms, each, size) for each in (pull, *pull * others)]
-        return errors.sum(), by_term[0], np.reshape(by_term[1:], self.vectors.shape)
-
-    def learn(self, texts: TermRows, labels: np.ndarray, evidence: np.ndarray, steps: int) -> None:
-        """Lower the log loss by AdaGrad. A weight costs more the less ``evidence`` it has."""
-        generator = np.random.default_rng(0)
-        parameters = self.bias, self.weights, self.vectors
-        rates = WEIGHT_RATE, WEIGHT_RATE, VECTOR_RATE
-        penalties = 0, 1000 / np.maximum(evidence, 1) ** 2 / len(labels), len(labels) ** -0.5
-        squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
-        for _ in range(steps):
-            rows = generator.integers(len(labels), size=BATCH_ROWS)
-            gradients = self._gradients(texts.take(rows), labels[rows])
-            for parameter, gradient, square, rate, penalty in zip(
-                parameters, gradients, squares, rates, penalties
-            ):
-                square += gradient**2
-                stride = rate / np.sqrt(square)
-                parameter[...] = (parameter - stride * gradient) / (1 + stride * penalty)
+        return np.hstack([errors.sum(), *by_term])
 
     def score(self, text: Column) -> Column:
         """Give the probability that a text is toxic.
@@ -152,6 +144,91 @@ class ToxicityModel:
         return per_text(probabilities, "double", text)
 
 
+@dataclass(frozen=True)
+class _AdaGrad:
+    """Descent on the log loss. A weight costs more the less ``evidence`` its place has.
+
+    A state has two rows: the bias, weights and vectors in turn, and their summed squared gradients.
+    """
+
+    vocabulary: HashSet
+    evidence: np.ndarray
+    factors: int
+    examples: int
+
+    def _spread(self, bias: float, weights: float | np.ndarray, vectors: float) -> np.ndarray:
+        size = len(self.evidence)
+        return np.hstack([bias, np.full(size, weights), np.full(self.factors * size, vectors)])
+
+    def start(self, bias: float) -> np.ndarray:
+        """Give the state with no weights and small random vectors."""
+        parameters = self._spread(bias, 0, 0)
+        vectors = self.model(parameters).vectors
+        vectors[...] = np.random.default_rng(0).normal(0, 0.02, vectors.shape)
+        return np.stack([parameters, np.full_like(parameters, 1e-8)])
+
+    def model(self, parameters: np.ndarray) -> ToxicityModel:
+        """View the first row of a state as a model."""
+        by_place = parameters[1:].reshape(1 + self.factors, -1)
+        return ToxicityModel(self.vocabulary, parameters[:1], by_place[0], by_place[1:])
+
+    def descend(self, state: np.ndarray, shard: pa.Array, steps: int, seed: int) -> np.ndarray:
+        """Give the state after some steps on random batches of one shard's examples."""
+        features, labels = shard.field("features"), shard.field("label").to_numpy()
+        texts = TermRows.from_arrow(features).within(self.vocabulary, len(self.evidence))
+        rates = self._spread(WEIGHT_RATE, WEIGHT_RATE, VECTOR_RATE)
+        doubt = 1000 / np.maximum(self.evidence, 1) ** 2 / self.examples
+        penalties = self._spread(0, doubt, self.examples**-0.5)
+
+        parameters, squares = state = state.copy()
+        model, generator = self.model(parameters), np.random.default_rng(seed)
+        for _ in range(steps):
+            rows, draws = np.unique_counts(generator.integers(len(labels), size=BATCH_ROWS))
+            gradients = (
+                model.gradient(texts.take(rows[part]), labels[rows[part]], draws[part] / BATCH_ROWS)
+                for part in portions(np.diff(texts.bounds)[rows] + 1, TERMS_AT_ONCE)
+            )
+            gradient = reduce(np.add, gradients)
+            squares += gradient**2
+            strides = rates / np.sqrt(squares)
+            parameters -= strides * gradient
+            parameters /= 1 + strides * penalties
+        return state
+
+
+def _shards(sample: Sample) -> DataFrame:
+    """Deal the examples by hash into rows of about ``SHARD_TERMS`` terms, each in id order."""
+    terms = sample.rows.agg(F.sum(F.size("features.terms") + 1)).first()[0]
+    count = math.ceil(terms / SHARD_TERMS)
+    dealt = sample.rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), count).cast("int"))
+    examples = F.sort_array(F.collect_list(F.struct("doc_id", "label", "features")))
+    return pin(dealt.repartitionById(count, "shard").groupBy("shard").agg(examples.alias("rows")))
+
+
+def _mixed(
+    adagrad: _AdaGrad, state: np.ndarray, shards: DataFrame, steps: int, seed: int
+) -> np.ndarray:
+    """Descend from one state on every shard, and average the results by the shards' sizes."""
+    cuts = np.append(np.arange(0, state.size, PIECE), state.size)
+    numbers = np.arange(len(cuts) - 1)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, rows in zip(batch["shard"], batch["rows"]):
+                reached = adagrad.descend(state, rows.values, steps, seed).ravel()
+                values = list_array(cuts, np.float32(reached * len(rows) / adagrad.examples))
+                own = pa.repeat(shard, len(numbers))
+                yield pa.record_batch({"shard": own, "piece": numbers, "values": values})
+
+    def add(pieces: pa.Table) -> pa.Table:
+        values = ragged(pieces.sort_by("shard")["values"])[0].reshape(len(pieces), -1)
+        return pa.table({"piece": pieces["piece"][:1], "values": [values.sum(axis=0)]})
+
+    pieces = shards.mapInArrow(descend, "shard int, piece bigint, values array<float>")
+    sums = pieces.groupBy("piece").applyInArrow(add, "piece bigint, values array<float>").toArrow()
+    return ragged(sums.sort_by("piece")["values"])[0].astype(float).reshape(state.shape)
+
+
 def _vocabulary(sample: Sample, telling_terms: int, frequent_terms: int) -> pa.Table:
     """Choose terms, and give each as ``evidence`` its G statistic times its log odds ratio."""
     total = sample.positives + sample.negatives
@@ -185,45 +262,36 @@ def fit_toxicity(
     shared_places: int = 2**16,
     factors: int = 4,
     steps: int = 500,
+    mixings: int = 4,
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs``, for which ``labels`` has ``doc_id`` and ``label``.
 
     It learns from at most ``max_rows`` whole texts, drawn as :func:`labelled_sample` says. Spark
     counts their terms; those that tell most about the label and the most frequent ones each get a
     weight and a vector of their own. All others are hashed into ``shared_places``, since any term
-    may matter in a pair. All terms of the sample are gathered for the descent.
+    may matter in a pair. Every shard takes ``steps`` steps, and is averaged ``mixings`` times.
 
-    Only ids, texts and labels are read, so other columns do no harm; a null text is empty. Without
-    examples of both labels, as with an empty table, every text gets the labels' smoothed rate, and
-    without any toxic example it gets 0.
+    Every term of a text of any length is learnt from. Longer texts make more shards, not larger
+    ones, and the driver only ever receives the parameters. Only ids, texts and labels are read, so
+    other columns do no harm; a null text is empty. Without examples of both labels, as with an
+    empty table, every text gets the labels' smoothed rate, and without any toxic example it gets 0.
     """
     terms = per_text(lambda texts: TermRows.of(texts).to_arrow(), _TERMS, F.col("text"))
-    sample = labelled_sample(docs, labels, terms, max_rows)
-    if not (sample.positives and sample.negatives):
-        bias = prior_log_odds(np.ones(sample.positives)) if sample.positives else -np.inf
-        nothing = np.empty(0, np.int32)
-        return ToxicityModel(HashSet(nothing), np.array(bias), np.empty(0), np.empty((0, 0)))
-
-    chosen = _vocabulary(sample, telling_terms, frequent_terms)
-    hashes, first = np.unique(chosen["term"].to_numpy(), return_index=True)
-    vocabulary, size = HashSet(hashes), len(hashes) + shared_places
-    evidence = np.pad(chosen["evidence"].to_numpy()[first], (0, shared_places))
-
-    @F.arrow_udf(_TERMS)
-    def placed_terms(features: pa.Array) -> pa.Array:
-        parts = portions(features.field("terms").value_lengths().to_numpy(), TERMS_AT_ONCE)
-        placed = [TermRows.from_arrow(features[part]).within(vocabulary, size) for part in parts]
-        return pa.concat_arrays([rows.to_arrow() for rows in placed])
-
-    examples = sample.rows.withColumn("features", placed_terms("features")).toArrow()
-    # Joining the chunks before sorting keeps no more than two copies of the sample at a time.
-    examples = examples.combine_chunks()
-    examples = examples.sort_by("doc_id")
-    answers = examples["label"].to_numpy()
-    vectors = np.random.default_rng(0).normal(0, 0.02, (factors, size))
-    bias = np.array(prior_log_odds(answers))
-    model = ToxicityModel(vocabulary, bias, np.zeros(size), vectors)
-    model.learn(TermRows.from_arrow(examples["features"].chunk(0)), answers, evidence, steps)
+    with temporary_tables(docs.sparkSession):
+        sample = labelled_sample(docs, labels, terms, max_rows)
+        bias = prior_log_odds(np.repeat([0, 1], [sample.negatives, sample.positives]))
+        if not (sample.positives and sample.negatives):
+            bias, nothing = np.array(bias if sample.positives else -np.inf), np.empty(0, np.int32)
+            return ToxicityModel(HashSet(nothing), bias, np.empty(0), np.empty((0, 0)))
+
+        chosen = _vocabulary(sample, telling_terms, frequent_terms)
+        hashes, first = np.unique(chosen["term"].to_numpy(), return_index=True)
+        evidence = np.pad(chosen["evidence"].to_numpy()[first], (0, shared_places))
+        adagrad = _AdaGrad(HashSet(hashes), evidence, factors, sample.negatives + sample.positives)
+        state, shards = adagrad.start(bias), _shards(sample)
+        for mixing in range(mixings):
+            state = _mixed(adagrad, state, shards, math.ceil(steps / mixings), mixing)
+    model = adagrad.model(state[0])
     model.bias += sample.shift
     return model
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.llm import reports
+from tallyard.llm import reports, toxicity
 from tallyard.llm.arrays import HashSet
 from tallyard.llm.quality import boost_tables, fit_quality, signals
 from tallyard.llm.toxicity import TermRows, ToxicityModel, drop_toxic, fit_toxicity
@@ -53,7 +53,44 @@ def test_toxicity_score_is_the_sum_over_all_terms_and_pairs(spark):
     assert scores(spark, model, [text, None, "", "unknown"]) == pytest.approx(expected)
 
 
-def test_toxicity_learns_pairs_of_words_that_tell_nothing_apart(spark):
+def test_terms_outside_the_vocabulary_are_scored_at_their_shared_places(spark):
+    text, shared, generator = prose(3, 12), 7, np.random.default_rng(1)
+    terms, values, _ = TermRows.of(pa.array([text]))
+    known = sorted(terms[:5].tolist())
+    places = [known.index(term) if term in known else 5 + term % shared for term in terms.tolist()]
+    weights, *vectors = generator.normal(0, 0.05, (4, 5 + shared))
+    model = ToxicityModel(HashSet(terms[:5]), np.array(0.5), weights, np.array(vectors))
+
+    entries = list(zip(places, values.tolist()))
+    log_odds = 0.5 + sum(weights[place] * value for place, value in entries)
+    for (one, a), (other, b) in combinations(entries, 2):
+        log_odds += a * b * sum(factor[one] * factor[other] for factor in vectors)
+    assert scores(spark, model, [text]) == pytest.approx([1 / (1 + math.exp(-log_odds))])
+
+
+def test_ten_times_longer_training_texts_send_no_more_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TERMS", 50_000)
+    frames, received = type(spark.range(0)), []
+    to_arrow = frames.toArrow
+    monkeypatch.setattr(frames, "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+
+    def most_bytes(words: int) -> int:
+        # The slur is made up for the test.
+        texts = [prose(at, words) + " grubbler" * (at % 4 == 0) * 3 for at in range(102)]
+        known = labels(spark, [(at, int(at % 4 == 0)) for at in range(100)])
+        received.clear()
+        docs = documents(spark, enumerate(texts))
+        model = fit_toxicity(docs, known, shared_places=4096, steps=60, mixings=2)
+        toxic, clean = scores(spark, model, texts[100:])
+        assert clean < toxic
+        return max(table.nbytes for table in received)
+
+    assert most_bytes(2000) < 1.05 * most_bytes(200)
+
+
+@pytest.mark.parametrize("shard_terms", [toxicity.SHARD_TERMS, 7000])
+def test_toxicity_learns_pairs_of_words_that_tell_nothing_apart(spark, monkeypatch, shard_terms):
+    monkeypatch.setattr(toxicity, "SHARD_TERMS", shard_terms)
     # Made-up words: each of two slurs is toxic only beside the name of its own group.
     slurs, groups, fillers = ["grubbler", "snarv"], ["velmorans", "tirranese"], prose(0, 40).split()
     generator, cases = random.Random(1), [(at % 2, at // 2 % 2) for at in range(1000)]
