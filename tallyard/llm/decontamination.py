@@ -4,19 +4,21 @@ Every window of a text is fingerprinted at the sizes of the items. A multi-index
 with a fingerprint within the Hamming radius, and each is then compared exactly with the text.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import (
     bounds_of,
     list_array,
     portions,
+    ragged,
     ranges,
     row_numbers,
     rows_at,
@@ -26,10 +28,11 @@ from tallyard.llm.arrays import (
 from tallyard.llm.simhash import HammingIndex, span_simhashes, window_simhashes
 from tallyard.llm.tables import TextLookup, row_key
 from tallyard.llm.words import Words, per_text
-from tallyard.sources.scratch import pin, pin_counted
+from tallyard.sources.scratch import pin, pin_counted, pin_measured
 
-# One pass over the corpus takes items until they have this many shingles.
-SHINGLES_PER_PASS = 100_000
+# One pass over the corpus takes items with about this many shingles: 8 MB to broadcast, from which
+# a task builds an index of some 60 MB. That is about 14,000 items of 40 words.
+SHINGLES_PER_PASS = 2**19
 # Candidates are verified in groups of about this many shingles.
 SHINGLES_AT_ONCE = 2**19
 
@@ -38,10 +41,15 @@ _PASSAGES = "array<struct<item_id: bigint, start: bigint, end: bigint, similarit
 
 @dataclass(frozen=True)
 class Matching:
-    """How many words a shingle has, how many bits may differ, and the least similarity."""
+    """How many words a shingle has, how many bits may differ, and the least similarity.
+
+    Every window within ``radius`` bits of an item's is verified, and so is every other one within
+    ``reach`` bits that the search comes across.
+    """
 
     shingle_words: int = 2
     radius: int = 11
+    reach: int = 15
     threshold: float = 0.6
 
 
@@ -59,21 +67,23 @@ def window_size(shingles: int) -> int:
 class _ItemIndex:
     """Some items' shingles and weights, and a Hamming index for each of their window sizes."""
 
-    def __init__(self, items: Sequence[Row], matching: Matching):
-        self.matching = matching
-        self.ids = pa.array([item.item_id for item in items], pa.int64())
-        self.shingles = np.concatenate([item.shingles for item in items]).view(np.uint64)
-        self.weights = np.concatenate([item.weights for item in items])
-        self.bounds = bounds_of([len(item.shingles) for item in items])
+    def __init__(self, items: pa.Table, matching: Matching):
+        self.matching, self.ids = matching, items["item_id"].combine_chunks().cast(pa.int64())
+        self.shingles = ragged(items["shingles"])[0].view(np.uint64)
+        self.weights, self.bounds = ragged(items["weights"])
         self.lengths = np.diff(self.bounds)
 
-        sizes = np.array([window_size(length) for length in self.lengths])
-        self.by_size = {}
+    @cached_property
+    def by_size(self) -> dict[int, tuple[HammingIndex, np.ndarray]]:
+        """Index the items' windows of each size; this first happens in the task that needs it."""
+        sizes, indexes = np.array([window_size(length) for length in self.lengths]), {}
+        limits = self.matching.radius, self.matching.reach
         for size in np.unique(sizes).tolist():
-            own = sizes == size
-            starts = ranges(self.bounds[:-1][own], self.lengths[own] - size + 1)
-            windows = np.concatenate([each for *_, each in window_simhashes(self.shingles, [size])])
-            self.by_size[size] = HammingIndex(windows[starts], matching.radius), starts
+            firsts, lengths = self.bounds[:-1][sizes == size], self.lengths[sizes == size]
+            own, whole = ranges(firsts, lengths), ranges(bounds_of(lengths)[:-1], lengths - size + 1)
+            windows = [each for *_, each in window_simhashes(self.shingles[own], [size])]
+            indexes[size] = HammingIndex(np.concatenate(windows)[whole], *limits), own[whole]
+        return indexes
 
     def _near(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pair the windows of texts and of items whose fingerprints are within the radius."""
@@ -159,19 +169,15 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     weight = (F.log1p(n_items / F.col("count")) / F.log1p(F.lit(n_items))).alias("weight")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "col", weight))).alias("all")
     weighted = uses.join(counts, "col").groupBy("item_id", "text").agg(in_order)
-    return pin(weighted.selectExpr("item_id", "all.col AS shingles", "all.weight AS weights"))
+    return weighted.selectExpr("item_id", "all.col AS shingles", "all.weight AS weights")
 
 
-def _item_groups(items: DataFrame) -> Iterator[list[Row]]:
-    group, size = [], 0
-    for item in items.toLocalIterator():
-        group.append(item)
-        size += len(item.shingles)
-        if size >= SHINGLES_PER_PASS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _item_groups(items: DataFrame) -> Iterator[pa.Table]:
+    """Measure the items, and deal them by hash into groups that are small enough to broadcast."""
+    items, measured = pin_measured(items, shingles=F.zeroifnull(F.sum(F.size("shingles"))))
+    passes = math.ceil(measured["shingles"] / SHINGLES_PER_PASS)
+    own_pass = F.pmod(F.xxhash64("item_id", "shingles"), passes)
+    return filter(len, (items.where(own_pass == number).toArrow() for number in range(passes)))
 
 
 def _scan(docs: DataFrame, index: _ItemIndex) -> DataFrame:
@@ -187,9 +193,10 @@ def find_passages(
     A passage has its ``doc_id`` and ``row_key``, the ``item_id``, its ``start`` and exclusive
     ``end`` in code points, and as ``similarity`` the weighted Jaccard index of the item's shingles
     and an equally long stretch of the text. Wording that many items share weighs less. Case and
-    punctuation are ignored. A whole copy is always found, and a changed one if it passes both
-    limits of ``matching``. The work per window grows with the number of items, steeply so for a
-    radius of 8 or more; a large benchmark is worked off in several passes.
+    punctuation are ignored. A whole copy is always found, and over nine in ten of the changed ones
+    that reach the threshold. Of overlapping passages that match one item the most similar stays,
+    and of those that tie the first. The work per window grows with the number of items, and a
+    benchmark beyond ``SHINGLES_PER_PASS`` takes more than one read of the corpus.
 
     Texts of any length are read whole, and one that is shorter than a window is one window. Null
     or empty texts and items, and those shorter than a shingle, match nothing. Null ids are passed
@@ -203,7 +210,11 @@ def find_passages(
 
 
 def drop_contaminated(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Keep, with all their columns, the rows in which :func:`find_passages` found nothing."""
+    """Keep, with all their columns, the rows in which :func:`find_passages` found nothing.
+
+    A row is known by its id and its whole text, so rows that share an id, even a null one, are
+    judged apart and repeated rows alike. Null and empty texts stay, and no rows give no rows.
+    """
     marks = TextLookup(passages.select("row_key").distinct().withColumn("is_found", F.lit(True)))
     rows = docs.select(F.struct("*").alias("row"), row_key())
     return marks.join_to(rows, ["row_key"], "left").where("is_found IS NULL").select("row.*")

@@ -60,14 +60,15 @@ class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query.
 
     Such a fingerprint differs from the query by at most ``radius // 4`` bits in one of its four
-    blocks, so each block is filed under all values that close to it.
+    blocks, so each block is filed under all values that close to it. Most fingerprints that lie a
+    little farther off have such a block too, and those within ``reach`` bits are passed on as well.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius, self._tables = fingerprints, radius, []
+    def __init__(self, fingerprints: np.ndarray, radius: int, reach: int = 0):
+        self.fingerprints, self.reach, self._tables = fingerprints, max(radius, reach), []
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
         for block in range(_BLOCKS):
-            values = (_block(fingerprints, block)[:, None] ^ flips).ravel()
+            values = (_block(fingerprints, block)[:, None] ^ flips).ravel().astype(np.uint16)
             counts = np.bincount(values, minlength=_BLOCK_VALUES)
             filed = np.argsort(values, kind="stable") // len(flips)
             self._tables.append((counts > 0, _compact(bounds_of(counts)), _compact(filed)))
@@ -85,7 +86,7 @@ class HammingIndex:
                 query = np.repeat(hits[part], counts[part])
                 stored = filed[ranges(starts[part], counts[part])].astype(np.intp)
                 distances = np.bitwise_count(queries[query] ^ self.fingerprints[stored])
-                near = np.flatnonzero(distances <= self.radius)
+                near = np.flatnonzero(distances <= self.reach)
                 if len(near):
                     found.append([query[near], stored[near]])
                 if len(found) == _BLOCKS:

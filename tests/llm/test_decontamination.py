@@ -1,6 +1,7 @@
 """Benchmark items that are planted in made-up texts, whole and changed."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -14,7 +15,7 @@ from tests.llm.support import documents, edited, prose, with_clashing_columns, w
 from tests.support import assert_rows, frame, stored_rows
 
 
-def benchmark(spark, items: list[tuple]):
+def benchmark(spark, items):
     return with_clashing_columns(frame(spark, SCHEMAS["benchmark"], items))
 
 
@@ -76,6 +77,45 @@ def test_changed_items_are_found_with_their_exact_similarity_but_shared_wording_
     assert len(found) == len(pairs) > 90
 
 
+def test_nine_in_ten_changed_items_that_any_window_would_accept_are_found(spark):
+    generator, items = random.Random(0), [prose(seed, 14 + seed % 46) for seed in range(100)]
+    cases = [(at, edits) for at in range(100) for edits in range(1, 9)]
+    texts, best = [], []
+    for at, edits in cases:
+        own = set(pairwise(words_of(items[at])))
+        changed = edited(items[at], *generator.sample(range(len(own) + 1), edits))
+        texts.append(f"{prose(1000 + len(texts), 20)} {changed} {prose(2000 + len(texts), 20)}")
+        pairs = list(pairwise(words_of(texts[-1])))
+        windows = [set(pairs[first : first + len(own)]) for first in range(41)]
+        best.append(max(len(own & window) / len(own | window) for window in windows))
+    passages = find_passages(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = {(row.doc_id, row.item_id) for row in passages.collect()}
+
+    def accepted(below: float) -> set[tuple[int, int]]:
+        return {(doc, cases[doc][0]) for doc in range(len(texts)) if 0.6 <= best[doc] < below}
+
+    assert found <= accepted(1) and len(accepted(0.7)) > 100
+    assert len(found) >= 0.93 * len(accepted(1))
+    assert len(found & accepted(0.7)) >= 0.8 * len(accepted(0.7))
+
+
+def test_ten_thousand_items_take_one_read_of_the_corpus(spark, monkeypatch):
+    items = [prose(seed, 14 + seed % 46) for seed in range(10_000)]
+    scan, scans = decontamination._scan, []
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(1) or scan(*given))
+    docs = documents(spark, [(at, f"so {items[at]} then") for at in range(0, 10_000, 500)])
+    found = find_passages(docs.coalesce(1), benchmark(spark, enumerate(items)))
+    assert_rows(found.select("doc_id", "item_id"), [(at, at) for at in range(0, 10_000, 500)])
+    assert len(scans) == 1
+
+
+def test_the_first_of_equally_good_overlapping_passages_stays(spark):
+    verse = prose(0, 10)
+    item, docs = f"{verse} {verse}", documents(spark, [(1, f"{verse} {verse} {verse}")])
+    passages = find_passages(docs, benchmark(spark, [(7, item)]))
+    assert_rows(passages.drop("row_key"), [(1, 7, 0, len(item), 1.0)])
+
+
 def test_an_empty_benchmark_leaves_all_rows(spark):
     docs = documents(spark, [(1, "some text")])
     assert drop_contaminated(docs, find_passages(docs, benchmark(spark, []))).count() == 1
