@@ -8,6 +8,7 @@ links so holds a random choice of them, which keeps a crowd connected better tha
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import GOLDEN, list_array, mix, portions, ragged, run_bounds
-from tallyard.llm.linking import with_blocks
-from tallyard.operators.joins import lookup_join
-from tallyard.sources.scratch import pin, pin_counted, pin_measured
+from tallyard.llm.arrays import GOLDEN, mix, portions, ragged, run_bounds
+from tallyard.llm.hyperplanes import cut_into_cells, unit_vectors
+from tallyard.sources.scratch import pin_measured
 
 log = logging.getLogger(__name__)
 
-# Random hyperplanes cut the largest space into leaves of about LEAF points; a leaf is dealt out
-# from MAX_LEAF on.
+# Random hyperplanes cut each space into leaves of up to about LEAF points, and never over MAX_LEAF.
 LEAF, MAX_LEAF = 64, 256
 # A task multiplies matrices of about this many cells at a time.
 CELLS_AT_ONCE = 2**19
@@ -40,7 +39,7 @@ class Descent:
     A list starts with room for ``neighbors`` and doubles, up to ``max_neighbors``, whenever links
     fill it. The first lists come from ``tables`` cuts of the points by random hyperplanes. The
     search ends when no new link turns up and the links of ``audit_rows`` points, found by brute
-    force against all points, show the ``recall``; or, with a warning, after ``max_steps``.
+    force against all points, show the ``recall``; or else after ``max_steps``.
     """
 
     threshold: float = 0.98
@@ -56,23 +55,15 @@ class Descent:
 class NeighborGraph:
     """The ``links`` from ``node`` to ``neighbor``, and the share of an audit's links among them.
 
-    A node ``is_saturated`` if its list is full of links at its greatest length. It is among the
-    ``parted`` if one of its first leaves was dealt out, so that it met only a part of that leaf.
-    Nodes of both kinds can lack links, whatever the ``recall``.
+    A node ``is_saturated`` if its list is full of links at its greatest length, so it may have
+    more. The ``recall`` covers all other nodes, and is None if the audit saw no link of theirs. If
+    it falls short, the spaces in which the audit missed a link are ``unfinished``.
     """
 
     links: DataFrame
     n_saturated: int
-    parted: DataFrame
-    n_parted: int
-    recall: float
-
-
-def unit_vectors(flat: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Gather equally long vectors from a flat array, in double precision and scaled to length 1."""
-    vectors = flat[starts[..., None] + np.arange(length)].astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=-1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+    recall: float | None
+    unfinished: list[int]
 
 
 def _by_space(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -133,25 +124,11 @@ def _local_joins(descent: Descent, batches: Iterator[pa.RecordBatch]) -> Iterato
                 yield _introduce(descent, nodes[rows], units, is_new[rows], floors[rows])
 
 
-def _leaves(points: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """Group the points that lie on the same sides of ``bits`` hyperplanes, once per table."""
-
-    @F.arrow_udf("array<bigint>")
-    def sides(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
-        codes = np.empty((len(spaces), tables), np.int64)
-        for _, rows, units in _by_space(pa.table({"space": spaces, "vector": vectors})):
-            planes = np.random.default_rng(seed).normal(size=(tables, units.shape[1], bits))
-            codes[rows] = ((units @ planes > 0) @ 2 ** np.arange(bits)).T
-        return list_array(np.arange(len(spaces) + 1) * tables, codes.ravel())
-
-    coded = points.select("node", "space", F.posexplode(sides("space", "vector")))
-    return coded.select("node", F.xxhash64(F.lit(seed), "space", "pos", "col").alias("leaf"))
-
-
-def _leaf_blocks(leaves: DataFrame) -> DataFrame:
-    """Make a pivot of each leaf, or several of one that is too large."""
-    blocks = with_blocks(leaves, "leaf", F.lit(1), MAX_LEAF)
-    return blocks.selectExpr("block AS pivot", "node", "true AS is_new")
+def _leaves(points: DataFrame, tables: int, seed: int) -> DataFrame:
+    """Make a pivot of each leaf that random hyperplanes cut from a space, once per table."""
+    spaces = points.withColumnRenamed("space", "group")
+    leaves = cut_into_cells(spaces, LEAF, MAX_LEAF, tables, seed)
+    return leaves.selectExpr("cell AS pivot", "node", "true AS is_new")
 
 
 def _neighborhoods(lists: DataFrame, neighbors: int) -> DataFrame:
@@ -190,8 +167,8 @@ def _best_lists(descent: Descent, entries: DataFrame) -> DataFrame:
     return counted.withColumn("capacity", capacity).where("place <= capacity")
 
 
-def _audit(descent: Descent, points: DataFrame) -> dict[int, int]:
-    """Count by brute force, for a fixed number of points, the links their lists should hold."""
+def _audit(descent: Descent, points: DataFrame) -> list[tuple[int, int, int]]:
+    """Search a fixed number of points by brute force; give each linked one's space and links."""
     narrow = points.select("node", "space", "vector")
     probes = narrow.orderBy(F.xxhash64("vector")).limit(descent.audit_rows).toArrow()
     nodes = probes["node"].to_numpy()
@@ -210,47 +187,50 @@ def _audit(descent: Descent, points: DataFrame) -> dict[int, int]:
         yield pa.record_batch({"node": nodes, "links": links}).filter(links > 0)
 
     counts = narrow.mapInArrow(count_links, "node bigint, links bigint").groupBy("node")
-    return dict(counts.agg(F.least(F.sum("links"), F.lit(descent.max_neighbors))).collect())
+    spaces = dict(zip(nodes.tolist(), probes["space"].to_pylist()))
+    return [(node, spaces[node], links) for node, links in counts.sum("links").collect()]
 
 
 def neighbor_graph(points: DataFrame, descent: Descent) -> NeighborGraph:
     """Build the graph of a stored table of points, and keep its links.
 
     The first step joins all neighbors of neighbors. While the audit falls short, later steps do so
-    too and bring in fresh leaves; after that they only follow links.
+    too and bring in fresh leaves; after that they only follow links. Where links are too rare for
+    the audit to see any, fresh leaves come until they bring no new link.
     """
-    largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    bits, expected = (largest // LEAF).bit_length(), _audit(descent, points)
+    audit = _audit(descent, points)
     is_link, is_saturated = F.col("closeness") >= _LINKED, F.col("n_links") >= descent.max_neighbors
-    is_audited = F.expr(f"node IN ({', '.join(map(str, expected)) or 'NULL'})")
+    is_audited = f"place = 1 AND node IN ({', '.join(str(row[0]) for row in audit) or 'NULL'})"
     progress = {
-        "audited": F.count_if(is_link & is_audited),
+        "audited": F.expr(f"collect_list(if({is_audited}, array(node, n_links), NULL))"),
         "new_links": F.count_if(is_link & F.col("is_new") & ~is_saturated),
         "saturated": F.count_if(is_saturated & (F.col("place") == 1)),
     }
 
-    vectors = points.select("node", "vector")
-    leaves = pin(_leaves(points, descent.tables, bits, 0))
-    dealt_out = leaves.groupBy("leaf").count().where(F.col("count") > MAX_LEAF)
-    parted = lookup_join(leaves, dealt_out, ["leaf"]).select("node").distinct()
-    entries = _offers(descent, _leaf_blocks(leaves), vectors.withColumn("floor", F.lit(_FAR)))
+    vectors, leaves = points.select("node", "vector"), _leaves(points, descent.tables, 0)
+    entries = _offers(descent, leaves, vectors.withColumn("floor", F.lit(_FAR)))
     for step in range(descent.max_steps + 1):
         lists, measured = pin_measured(_best_lists(descent, entries), **progress)
-        recall = measured["audited"] / sum(expected.values()) if expected else 1.0
-        log.info("Step %d: %d new links, recall %.4f", step, measured["new_links"], recall)
-        must_explore = step == 0 or recall < descent.recall
+        listed, due, missed = dict(measured["audited"]), 0, Counter()
+        for node, space, links in audit:
+            if (found := listed.get(node, 0)) < descent.max_neighbors:
+                due += links
+                missed[space] += links - found
+        recall = (due - missed.total()) / due if due else None
+        log.info("Step %d: %d new links, recall %s", step, measured["new_links"], recall)
+
+        is_short = recall < descent.recall if due else measured["new_links"] > 0
+        must_explore = step == 0 or is_short
         if step == descent.max_steps or not (must_explore or measured["new_links"]):
             break
         active = lists.where(~is_saturated & (is_link | must_explore))
         members = _neighborhoods(active, descent.neighbors)
-        if must_explore and step > 0:
-            members = members.union(_leaf_blocks(_leaves(points, descent.tables, bits, step)))
+        if is_short and (step > 0 or not due):
+            members = members.union(_leaves(points, descent.tables, step + 1))
         floors = lists.where("place = capacity").selectExpr("node", "closeness AS floor")
         floored = vectors.join(floors, "node", "left").fillna(_FAR, "floor")
         offers = _offers(descent, members, floored)
         entries = offers.union(lists.selectExpr("node", "neighbor", "closeness", "false"))
-    if recall < descent.recall:
-        log.warning("The audited recall is %.4f, short of %.4f", recall, descent.recall)
 
     links = lists.where(is_link).select("node", "neighbor", is_saturated.alias("is_saturated"))
-    return NeighborGraph(links, measured["saturated"], *pin_counted(parted), recall)
+    return NeighborGraph(links, measured["saturated"], recall, sorted(+missed) if is_short else [])

@@ -1,20 +1,24 @@
 """Near-duplicate embeddings: the threshold edges of a neighbor graph, and their components."""
 
+import logging
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import ragged
-from tallyard.llm.descent import Descent, NeighborGraph, neighbor_graph, unit_vectors
+from tallyard.llm.descent import Descent, NeighborGraph, neighbor_graph
+from tallyard.llm.hyperplanes import cut_into_cells, unit_vectors
 from tallyard.llm.linking import compare_tiles, fold_copies, with_blocks, with_classes
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup_join
 from tallyard.sources.scratch import pin
 
-# A block of the exact comparison holds about this many vectors.
+log = logging.getLogger(__name__)
+
+# A block of the exact comparison holds up to about this many vectors.
 BLOCK_VECTORS = 1024
 # A block's reach is widened by this angle, which is more than rounding can take from it.
 _SLACK = 1e-5
@@ -33,6 +37,12 @@ def _rows(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _node_number() -> Column:
+    """Number the distinct vectors by their hashes, as lots are drawn from these numbers."""
+    prefix = F.xxhash64("fingerprint").bitwiseAND(-256)
+    return prefix + F.row_number().over(Window.partitionBy(prefix).orderBy("fingerprint"))
+
+
 def _listed_degrees(points: DataFrame, links: DataFrame) -> DataFrame:
     """Count the copies that each node is linked with, whichever of the two lists the other."""
     both_ways = links.select("node", "neighbor").union(links.select("neighbor", "node")).distinct()
@@ -46,16 +56,16 @@ def _units(points: pa.Table) -> np.ndarray:
 
 
 def _crowd_members(points: DataFrame, graph: NeighborGraph, components: DataFrame) -> DataFrame:
-    """Give a ``block`` to each point whose links the search may have had no room for.
+    """Put each point whose links the search could not finish into a ``block`` of similar ones.
 
-    A component with a full list is a crowd. The other parted points of a space form one more.
+    A component with a full list is a crowd, and so is the rest of an unfinished space.
     """
     saturated = graph.links.where("is_saturated").select("node").distinct()
     full = components.join(saturated, "node").select("component").distinct()
-    nodes = lookup_join(components, full, ["component"]).join(graph.parted, "node", "full")
-    crowd = F.xxhash64("space", "component").alias("crowd")
-    members = pin(points.join(nodes, "node").select("node", crowd))
-    return pin(with_blocks(members, "crowd", F.lit(1), BLOCK_VECTORS).drop("crowd"))
+    marked = points.join(lookup_join(components, full, ["component"]), "node", "left")
+    crowded = marked.where(F.isnotnull("component") | F.col("space").isin(graph.unfinished))
+    crowds = pin(crowded.select("node", "vector", F.xxhash64("space", "component").alias("group")))
+    return pin(cut_into_cells(crowds, BLOCK_VECTORS, 2 * BLOCK_VECTORS).toDF("node", "block"))
 
 
 def _reaches(points: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -123,9 +133,9 @@ def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> Data
 
     Each row gives its ``vec_id``, the number of other rows that it is linked with (``n_links``),
     as ``component_id`` the smallest id that links lead to, whether that is its own (``kept``), and
-    the search's ``audited_recall``. No link is below the threshold. Where vectors are too crowded
-    for a neighbor list or a leaf, they are compared exactly, in tiles, with each other and with all
-    vectors within their reach.
+    the search's ``audited_recall``, which is null if the audit saw no link. No link is below the
+    threshold. Vectors with more links than a list can hold are compared exactly, in tiles, with all
+    vectors within their reach. So are those of a label that still fails the audit at the last step.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
     null or non-finite number. Vectors of different lengths are not compared. Repeated rows are
@@ -133,11 +143,13 @@ def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> Data
     another. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _rows(embeddings)
-    points = fold_copies(rows, ["space", "vector"])
+    points = fold_copies(rows, ["space", "vector"], _node_number())
     graph = neighbor_graph(points, descent)
     links = graph.links.select("node", "neighbor")
     components = connected_components(links.toDF("a", "b"))
-    if graph.n_saturated or graph.n_parted:
+    if graph.unfinished:
+        log.warning("Recall %.4f; comparing %d labels exactly", graph.recall, len(graph.unfinished))
+    if graph.n_saturated or graph.unfinished:
         members = _crowd_members(points, graph, components)
         exact = _compare_crowds(points, members, descent.threshold)
         for end in ("node", "neighbor"):

@@ -161,7 +161,7 @@ def _classified(
         once = fetched.groupBy("row_key").agg(F.first("text").alias("text"))
         return compare_tiles(once.join(places, "row_key").drop("row_key"), are_linked)
 
-    nodes = fold_copies(rows, ["n_bytes", "labels"])
+    nodes = fold_copies(rows, ["n_bytes", "labels"], F.monotonically_increasing_id())
     details = nodes.select("node", "copies", "n_bytes", "rank.row_key")
     candidates = pin(forest.search(nodes).join(details, "node"))
 

@@ -16,13 +16,13 @@ from tallyard.operators.joins import lookup_join
 from tallyard.sources.scratch import pin
 
 
-def fold_copies(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
+def fold_copies(rows: DataFrame, shared: Sequence[str], node: Column) -> DataFrame:
     """Make one ``node`` of each fingerprint, with its ``copies``, least rank and shared columns."""
     totals = F.count("*").alias("copies"), F.min("rank").alias("rank")
     copies = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
     folded = copies.agg(*totals, *[F.first(name).alias(name) for name in shared])
     # The numbers are stored at once, so a retried task cannot give a node two of them.
-    return pin(folded.withColumn("node", F.monotonically_increasing_id()))
+    return pin(folded.withColumn("node", node))
 
 
 def with_blocks(members: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:

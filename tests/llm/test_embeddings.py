@@ -3,13 +3,17 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from tallyard.llm import descent, embeddings
 from tallyard.llm.descent import Descent, neighbor_graph
 from tallyard.llm.embeddings import link_embeddings
+from tallyard.llm.hyperplanes import cut_into_cells
+from tallyard.llm.reports import embedding_components
 from tallyard.llm.tables import SCHEMAS
 from tests.llm.support import linked_classes, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import arrow_table, assert_rows, frame
 
 
 def around(generator, center: np.ndarray, count: int, noise: float) -> list[list[float]]:
@@ -107,5 +111,52 @@ def test_neighbors_of_neighbors_find_the_links_that_the_first_lists_lack(spark,
     assert found <= true_links
 
 
+def test_vectors_that_share_a_direction_cost_about_linear_work(spark, monkeypatch, tmp_path):
+    offers, compared = descent._offers, []
+
+    def counting_offers(settings, members, vectors):
+        sizes = members.select("pivot", "node").distinct().groupBy("pivot").count()
+        compared[-1] += sizes.selectExpr("zeroifnull(sum(count * count))").first()[0]
+        return offers(settings, members, vectors)
+
+    monkeypatch.setattr(descent, "_offers", counting_offers)
+    monkeypatch.setattr(embeddings, "compare_tiles", lambda *_: pytest.fail("tiles were used"))
+    for count in (3000, 12_000):
+        generator = np.random.default_rng(count)
+        # Any two of these have a cosine of about 0.5, and only the planted twins one of 0.98.
+        vectors = 1 + generator.normal(size=(count, 64))
+        vectors[1::20] = vectors[::20] + generator.normal(0, 0.15, (count // 20, 64))
+        rows = [(at, vector, 1) for at, vector in enumerate(np.float32(vectors).tolist())]
+        (folder := tmp_path / str(count)).mkdir()
+        pq.write_table(arrow_table(SCHEMAS["embeddings"], rows), folder / "embeddings.parquet")
+        compared.append(0)
+        expected = [
+            (at, int(at % 20 < 2), at - (at % 20 == 1), at % 20 != 1, 1.0) for at in range(count)
+        ]
+        assert_rows(embedding_components(spark, str(folder)), expected)
+    assert compared[1] < 5 * compared[0]
+
+
+def test_no_cell_exceeds_its_limit_however_tightly_vectors_crowd(spark):
+    generator = np.random.default_rng(5)
+    vectors = [
+        *around(generator, np.zeros(8), 200, 1),
+        *around(generator, np.ones(8), 500, 0.001),
+        *([2.0**power] * 8 for power in range(-50, 50)),
+    ]
+    rows = [(node, 0, vector) for node, vector in enumerate(vectors)] + [(800, 1, [1.0])]
+    points = frame(spark, "node bigint, group bigint, vector array<float>", rows)
+    cells = cut_into_cells(points, size=10, limit=30, tables=2)
+    assert_rows(cells.groupBy("node").count(), [(node, 2) for node in range(801)])
+    assert max(row["count"] for row in cells.groupBy("cell").count().collect()) <= 30
+
+
+def test_an_audit_that_sees_no_link_claims_no_recall(spark):
+    vectors = around(np.random.default_rng(6), np.zeros(32), 300, 1)
+    rows = [(at, vector, 1) for at, vector in enumerate([*vectors, [0.01 + x for x in vectors[0]]])]
+    found = link_embeddings(frame(spark, SCHEMAS["embeddings"], rows), Descent(audit_rows=3))
+    assert_rows(found, [(*row, None) for row in brute_force(rows)])
+
+
 def test_empty_table(spark):
     assert_rows(link_embeddings(frame(spark, SCHEMAS["embeddings"], [])), [])
