@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.evaluation import computed_once
-from tallyard.llm.tables import whole_text
+from tallyard.llm.tables import TextLookup, whole_text
 from tallyard.operators.partitioning import has_hot_key, shuffle_partitions
 from tallyard.sources.scratch import pin, pin_counted
 
@@ -107,17 +107,17 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Give each row's ``doc_id``, former ``n_lines``, ``n_dropped`` and the ``text`` that stays.
 
     A null text becomes empty. A row without a bitmap, such as one whose text has changed since,
-    keeps all its lines.
+    keeps all its lines. The texts are not shuffled if the bitmaps that drop a line prove small.
     """
 
     def stays(_: Column, position: Column) -> Column:
         return F.bit_get(F.col("words")[F.shiftright(position, 6)], position % 64) == 1
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    maps = bitmaps.select(F.col("doc_id").alias("owner"), "text_hash", "n_dropped", "keep")
-    is_own = texts["doc_id"].eqNullSafe(maps["owner"]) & (F.xxhash64("text") == maps["text_hash"])
-    # A hash join spares the texts a sort.
-    joined = texts.join(maps.hint("shuffle_hash"), is_own, "left")
+    # Unlike bare ids, structs are equal if both hold a null.
+    keys, owner = ["owner", "text_hash"], F.struct("doc_id").alias("owner")
+    texts = docs.select("doc_id", owner, whole_text().alias("text"))
+    maps = bitmaps.where("n_dropped > 0").select(owner, "text_hash", "n_dropped", "keep")
+    joined = TextLookup(maps).join_to(texts.withColumn("text_hash", F.xxhash64("text")), keys, "left")
     split = joined.select("doc_id", "n_dropped", "keep", F.split("text", "\n").alias("lines"))
     numbers = F.sequence(F.lit(0), F.shiftright(F.size("lines") - 1, 6))
     words = F.transform(numbers, lambda word: F.coalesce(F.col("keep")[word], F.lit(-1)))

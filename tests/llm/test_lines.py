@@ -3,6 +3,7 @@
 import math
 import re
 
+from tallyard.llm import tables
 from tallyard.llm.lines import apply_bitmaps, keep_bitmaps
 from tallyard.llm.reports import deduplicated_lines
 from tallyard.sources.scratch import pin
@@ -23,7 +24,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return result
 
 
-def test_odd_rows_and_a_hot_line_equal_brute_force(spark, many_partitions):
+def test_odd_rows_and_hot_lines_equal_brute_force(spark, many_partitions, either_join, monkeypatch):
+    monkeypatch.setattr(tables, "TEXT_BROADCAST_BYTES", -1)
     hot = "All rights reserved"
     long = [hot if at in (0, 63, 64, 19_999) else f"{at}" for at in range(20_000)]
     rows = [(100 + at, f"{hot}\nown line of {at}\n{hot}") for at in range(300)]
@@ -52,7 +54,8 @@ def test_empty_table(spark):
 
 def test_report_matches_its_statement_with_one_range_sort_and_no_python(spark, data_dir):
     report = deduplicated_lines(spark, data_dir)
-    plan = plan_of(report)
+    plan = plan_of(keep_bitmaps(tables.load(spark, data_dir, "documents")))
     assert plan.count("rangepartitioning") == 1 and "hashpartitioning(high_hash" not in plan
-    assert not re.search("Python|Arrow", plan)
+    assert not re.search("Python|Arrow", plan + plan_of(report))
+    assert "partitioning" not in plan_of(report)
     assert_matches_sql(report, "deduplicated_lines", data_dir)
