@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.operators.hashed_neighbors import near_neighbors
 from tallyard.operators.neighbors import nearest_neighbors
-from tallyard.operators.oversampling import synthetic_rows
+from tallyard.operators.oversampling import scaled_neighbors, synthetic_rows
 from tallyard.operators.profiling import group_sizes
 from tallyard.operators.sampling import split_label, undersample
 from tallyard.sources.releases import publish
@@ -20,8 +21,11 @@ KEPT_NORMAL_SHARE = Fraction(1, 10)
 # Oversampling makes 500 frauds of every 102.
 FRAUD_GROWTH = Fraction(500, 102)
 SPLIT_SEED, OVERSAMPLING_SEED = 0, 42
-# An approximate neighbor is at most this much farther away than the true fifth one.
-NEIGHBOR_SLACK = 1.0
+NEIGHBOR_SEARCHES = {
+    "exact": nearest_neighbors,
+    "hashed": near_neighbors,
+    "scaled": scaled_neighbors,
+}
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
@@ -46,10 +50,15 @@ def undersampled(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return undersample(rows, ["txn_id"], F.col("is_fraud") == 0, KEPT_NORMAL_SHARE, seed)
 
 
-def oversampled(rows: DataFrame, seed: int = OVERSAMPLING_SEED) -> DataFrame:
+def oversampled(
+    rows: DataFrame, seed: int = OVERSAMPLING_SEED, neighbors: str = "exact"
+) -> DataFrame:
     """Add synthetic frauds to :func:`examples`; the real rows have ``copy_no`` 0."""
+    if neighbors not in NEIGHBOR_SEARCHES:
+        raise ValueError(f"Neighbors are {' or '.join(NEIGHBOR_SEARCHES)}, not {neighbors}")
     frauds = pin(rows.where(F.col("is_fraud") == 1).select("txn_id", "features"))
-    made = synthetic_rows(frauds, "txn_id", "features", FRAUD_GROWTH, seed)
+    search = NEIGHBOR_SEARCHES[neighbors]
+    made = synthetic_rows(frauds, "txn_id", "features", FRAUD_GROWTH, seed, neighbors=search)
     return (
         rows.withColumn("copy_no", F.lit(0))
         .unionByName(made.withColumn("is_fraud", F.lit(1)), allowMissingColumns=True)
@@ -77,6 +86,11 @@ def fraud_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversampled(load_examples(spark, data_dir))
 
 
+def fraud_oversample_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All payments, and synthetic frauds between real ones that are alike in all their features."""
+    return oversampled(load_examples(spark, data_dir), neighbors="scaled")
+
+
 def fraud_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud's five nearest other frauds."""
     frauds = load_examples(spark, data_dir).where(F.col("is_fraud") == 1)
@@ -84,9 +98,9 @@ def fraud_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near other frauds for each fraud, from a search of far fewer cells."""
+    """Five near other frauds for each fraud, found by random-projection hashing."""
     frauds = load_examples(spark, data_dir).where(F.col("is_fraud") == 1)
-    return nearest_neighbors(frauds, "txn_id", "features", slack=NEIGHBOR_SLACK)
+    return near_neighbors(frauds, "txn_id", "features")
 
 
 def run_fraud_train_test_split(
@@ -114,8 +128,17 @@ def run_fraud_undersample(
 
 
 def run_fraud_oversample(
-    spark: SparkSession, *, transactions: str, output: str, seed: int = OVERSAMPLING_SEED
+    spark: SparkSession,
+    *,
+    transactions: str,
+    output: str,
+    seed: int = OVERSAMPLING_SEED,
+    neighbors: str = "exact",
 ) -> None:
-    """Publish the oversampled table ``sample`` and report its ``class_counts``."""
+    """Publish the oversampled table ``sample`` and report its ``class_counts``.
+
+    ``neighbors`` is ``exact``, ``hashed`` for very many frauds, or ``scaled``, which also hashes
+    and lets every feature count alike.
+    """
     rows = examples(read_table(spark, transactions, "card_transactions"))
-    _publish_sample(oversampled(rows, seed), output)
+    _publish_sample(oversampled(rows, seed, neighbors), output)

@@ -5,7 +5,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tallyard.operators import neighbors
+from tallyard.operators import hashed_neighbors, neighbors
+from tallyard.operators.hashed_neighbors import near_neighbors
 from tallyard.operators.oversampling import synthetic_rows
 from tallyard.plans.fraud import datasets
 from tallyard.sources.releases import current_table
@@ -37,10 +38,11 @@ def test_neighbors_equal_brute_force_across_small_cells(spark, monkeypatch, odd_
     assert_rows(found, brute_force.nearest(odd_points))
 
 
+@pytest.mark.parametrize("search", [neighbors.nearest_neighbors, near_neighbors])
 @pytest.mark.parametrize("count", [0, 1, 3])
-def test_few_points_get_all_others(spark, count):
+def test_few_points_get_all_others(spark, count, search):
     points = {key: [float(key)] for key in range(count)}
-    found = neighbors.nearest_neighbors(frame(spark, POINTS, points.items()), "id", "vector")
+    found = search(frame(spark, POINTS, points.items()), "id", "vector")
     assert_rows(found, brute_force.nearest(points))
 
 
@@ -48,15 +50,65 @@ def test_approximate_neighbors_are_mostly_true_and_never_far(spark, monkeypatch)
     monkeypatch.setattr(neighbors, "CELL_POINTS", 32)
     points = dict(enumerate(np.random.default_rng(1).normal(size=(700, 6)).tolist()))
     df = frame(spark, POINTS, points.items())
-    found = neighbors.nearest_neighbors(df, "id", "vector", slack=datasets.NEIGHBOR_SLACK).collect()
+    found = neighbors.nearest_neighbors(df, "id", "vector", slack=1.0).collect()
     fifth = {key: distance for key, rank, _, distance in brute_force.nearest(points) if rank == 5}
     assert Counter(row.id for row in found) == dict.fromkeys(points, 5)
     stretch = np.array([row.distance / fifth[row.id] for row in found])
-    assert (stretch <= 1 + 1e-12).mean() >= 0.9 and stretch.max() <= 1 + datasets.NEIGHBOR_SLACK
+    assert (stretch <= 1 + 1e-12).mean() >= 0.9 and stretch.max() <= 2
     true_distances = [math.dist(points[row.id], points[row.neighbor_id]) for row in found]
     assert [row.distance for row in found] == pytest.approx(true_distances)
 
 
+def recall_of(found: list, points: np.ndarray) -> float:
+    """Check the rows of a search, and hold those of up to 1,500 points against all distances."""
+    ids, ranks, others, distances = map(np.array, zip(*sorted(found)))
+    assert (ids == np.arange(len(points)).repeat(5)).all() and (ranks[4::5] == 5).all()
+    assert len({*zip(ids, others)}) == len(ids) and (ids != others).all()
+    assert np.allclose(distances, np.linalg.norm(points[ids] - points[others], axis=1))
+    fifth = [np.partition(np.linalg.norm(points - own, axis=1), 5)[5] for own in points[:1500]]
+    return (distances.reshape(-1, 5)[:1500].T <= np.array(fifth) * (1 + 1e-12)).mean()
+
+
+def test_hashing_keeps_its_recall_at_little_more_than_linear_cost(spark, monkeypatch):
+    distances, compare, costs = spark.sparkContext.accumulator(0), neighbors.nearest_among, []
+
+    def count_and_compare(visitors, radii, residents, k):
+        distances.add(len(visitors.ids) * len(residents.ids))
+        return compare(visitors, radii, residents, k)
+
+    monkeypatch.setattr(hashed_neighbors, "nearest_among", count_and_compare)
+    for count in (6_000, 24_000):
+        points, distances.value = np.random.default_rng(2).normal(size=(count, 30)), 0
+        found = near_neighbors(frame(spark, POINTS, enumerate(points.tolist())), "id", "vector")
+        assert recall_of(found.collect(), points) >= 0.9
+        costs.append(distances.value)
+    assert costs[1] < 6 * costs[0] and costs[1] < 0.2 * count**2
+
+
+def test_hashing_copes_with_ties_copies_and_outliers_in_any_layout(spark, monkeypatch, odd_points):
+    monkeypatch.setattr(hashed_neighbors, "SAMPLE_POINTS", 24)
+    spread = np.random.default_rng(3).standard_cauchy((1200, 3))
+    points = np.vstack([list(odd_points.values()), spread])
+    df = frame(spark, POINTS, enumerate(points.tolist()))
+    found = near_neighbors(df, "id", "vector", recall=0.98).collect()
+    assert recall_of(found, points) >= 0.97
+    assert_rows(near_neighbors(df.repartition(3), "id", "vector", recall=0.98), found)
+
+
+def test_scaled_oversampling_draws_neighbors_that_are_near_in_standard_units(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    frauds = vectors(data_dir, 1)
+    units = np.std(list(frauds.values()), axis=0)
+    true = brute_force.nearest({key: (own / units).tolist() for key, own in frauds.items()})
+    near = {(key, other) for key, _, other, _ in true}
+    made = datasets.fraud_oversample_scaled(spark, data_dir).where("copy_no > 0").collect()
+    assert len(made) + len(frauds) == math.ceil(len(frauds) * datasets.FRAUD_GROWTH)
+    assert np.mean([(row.txn_id, row.neighbor_id) in near for row in made]) >= 0.9
+    for row in made:
+        base, end = np.array(frauds[row.txn_id]), np.array(frauds[row.neighbor_id])
+        assert np.allclose(row.features, base + row.gap * (end - base))
+
+
 def test_neighbors_of_the_stored_frauds(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     expected = brute_force.nearest(vectors(data_dir, 1))
