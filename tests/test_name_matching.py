@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from tallyard.functions import similarity
+from tallyard.functions.name_keys import COMMON_FROM, NameKeys
 from tallyard.operators import matching, near_duplicates
 from tallyard.operators.components import connected_components
 from tallyard.plans.companies import names
@@ -61,6 +63,9 @@ def test_batch_scores_equal_the_definition(texts):
     _, scores = similarity.score_pairs(texts, list(map(brute_force.form, texts)), left, right, 0)
     expected = [brute_force.name_scores(texts[a], texts[b]) for a, b in zip(left, right)]
     assert list(map(tuple, scores.T.tolist())) == expected
+    forms = list(map(brute_force.form, texts))
+    ceilings = similarity.score_ceilings(texts * 2, forms * 2, len(texts))
+    assert (ceilings[:, left, right] >= scores).all()
 
 
 def test_large_alphabets_are_handled_in_blocks(monkeypatch):
@@ -69,6 +74,10 @@ def test_large_alphabets_are_handled_in_blocks(monkeypatch):
     left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
     expected = [brute_force.common_length(texts[a], texts[b]) for a, b in zip(left, right)]
     assert similarity.Texts(texts).common(left, right).tolist() == expected
+    forms = list(map(brute_force.form, texts))
+    at_once = similarity.score_ceilings(texts, forms, 8)
+    monkeypatch.setattr(similarity, "_ITEMS_AT_ONCE", 5)
+    assert (similarity.score_ceilings(texts, forms, 8) == at_once).all()
 
 
 @pytest.mark.parametrize("tile", [1_000, 3], ids=["one tile", "many tiles"])
@@ -85,6 +94,37 @@ def test_shortlist_of_the_stored_lists_equals_brute_force(spark, tiny_dir):
     assert_rows(names.shortlist(pairs, 2), expected_shortlist(expected_pairs(market, master), 2))
 
 
+def test_top_matches_equal_brute_force_with_ties_and_odd_names(
+    spark, monkeypatch, either_join, tiny_dir
+):
+    monkeypatch.setattr(matching, "TILE_WANTED", 12)
+    monkeypatch.setattr(matching, "TILE_KNOWN", 50)
+    market = [row["company_name"] for row in stored_rows(tiny_dir, "market_names")[:15]]
+    master = [row["company_name"] for row in stored_rows(tiny_dir, "company_master")]
+    market, master = market + MARKET, master + MASTER + [f"Velmora Steel {at}" for at in range(9)]
+    expected = expected_shortlist(expected_pairs(market, master), 2)
+    assert_rows(names.top_matches(*tables(spark, market, master), 2), expected)
+
+
+def test_top_matches_score_only_a_part_of_the_pairs(spark, monkeypatch, data_root):
+    folder, scored = str(data_root / "sf0.1"), spark.sparkContext.accumulator(0)
+    whole = names.shortlist(names.company_match_scores(spark, folder)).collect()
+    sides = [stored_rows(folder, table) for table in ("market_names", "company_master")]
+    all_pairs = len({row["company_name"] for row in sides[0]}) * len(sides[1])
+    score = matching._scored_rows
+
+    def count_and_score(wanted, known, known_name, pairs, least_sum):
+        scored.add(len(pairs[0]))
+        return score(wanted, known, known_name, pairs, least_sum)
+
+    monkeypatch.setattr(matching, "_scored_rows", count_and_score)
+    assert_rows(names.company_match_top5(spark, folder), whole)
+    assert len(whole) < scored.value < 0.5 * all_pairs
+    scored.value = 0
+    assert names.market_list_accounts(spark, folder).count() == len(sides[0])
+    assert 0 < scored.value < 0.02 * all_pairs
+
+
 def test_beaten_pairs_are_only_counted_and_change_no_rank(spark, monkeypatch):
     rng, stored, pin = random.Random(1), [], matching.pin
     scores = [[rng.randrange(50, 80) for _ in range(4)] for _ in range(900)]
@@ -114,7 +154,7 @@ def test_longer_lists_meet_in_a_smaller_share_of_pairs_and_keep_their_recall(spa
 
     def share_that_meets(companies) -> float:
         own = companies.select("company_name")
-        return matching._sharing_a_band(own, own, 112, 5).count() / own.count() ** 2
+        return matching._sharing_a_band(own, own, 85).count() / own.count() ** 2
 
     assert share_that_meets(master) < 0.5 * share_that_meets(master.where("idm_comp % 8 = 0"))
 
@@ -124,6 +164,37 @@ def test_longer_lists_meet_in_a_smaller_share_of_pairs_and_keep_their_recall(spa
     assert len(strong - set(names.strong_pairs(long_list, master).collect())) <= 0.05 * len(strong)
 
 
+def test_strangers_share_a_band_ever_more_rarely_as_lists_grow(data_root):
+    master = stored_rows(data_root / "sf0.1", "company_master")
+    forms = sorted({brute_force.form(row["company_name"] or "") for row in master} - {""})
+    random.Random(0).shuffle(forms)
+
+    def share_that_meets(count: int, weighted: bool = True) -> float:
+        wanted, known, holders = forms[:count], forms[-count:], defaultdict(set)
+        uses = Counter(word for form in known for word in set(form.split()))
+        common = {word: n for word, n in uses.items() if n > COMMON_FROM}
+        keys = NameKeys(count, common if weighted else {})
+        for row, bands in enumerate(keys.bands(known).tolist()):
+            for band in bands:
+                holders[band].add(row)
+        met = [set().union(*[holders[band] for band in own]) for own in keys.bands(wanted).tolist()]
+        return sum(map(len, met)) / count**2
+
+    small, medium, large = map(share_that_meets, (250, 1000, 4000))
+    assert large < 0.7 * medium and medium < 0.7 * small
+    assert large < 0.7 * share_that_meets(4000, weighted=False)
+
+
+def test_name_variants_equal_brute_force(spark):
+    spellings = sorted(set(MASTER) - {None})
+    strong = [p for p in expected_pairs(spellings, spellings) if p[-1] >= 85 and p[0] != p[2]]
+    closest = {pair[0]: pair for pair in sorted(strong, key=lambda pair: (pair[-1], -pair[1]))}
+    counts = Counter(pair[0] for pair in strong)
+    expected = [(name, counts[name], pair[2], pair[-1]) for name, pair in closest.items()]
+    assert expected
+    assert_rows(names.name_variants(tables(spark)[1]), expected)
+
+
 def chain_names(pattern: str, digits: int) -> tuple[list[str], list[str]]:
     numbers = random.Random(3).sample(range(10 ** (digits - 1), 10**digits), 240)
     made = [pattern.format(number) for number in numbers]
@@ -131,10 +202,18 @@ def chain_names(pattern: str, digits: int) -> tuple[list[str], list[str]]:
 
 
 @pytest.mark.parametrize(
-    "pattern, digits", [("Acme Retail Holdings Store {}", 9), ("Acme Store {}", 4)]
+    "pattern, digits",
+    [
+        ("Acme Retail Holdings Store {}", 9),
+        ("Acme Store {}", 4),
+        ("Acme Store {}", 9),
+        ("Acme Store#{} Ltd", 6),
+        ("AcmeStore{}", 4),
+    ],
 )
 def test_blocking_keeps_its_recall_in_a_long_list_of_chain_names(spark, pattern, digits):
     market, master = chain_names(pattern, digits)
+    market[::10] = [name.replace("Retail", "Retial") for name in market[::10]]
     strong = {pair for pair in expected_pairs(market, master) if pair[-1] >= 85}
     found = list(map(tuple, names.strong_pairs(*tables(spark, market, master)).collect()))
     assert len(found) == len(set(found)) and set(found) <= strong
@@ -158,6 +237,7 @@ def test_blocking_handles_odd_names(spark, either_join):
 def test_an_empty_side_gives_no_pairs(spark, market, master):
     assert_rows(names.plausible_pairs(*tables(spark, market, master)), [])
     assert_rows(names.strong_pairs(*tables(spark, market, master)), [])
+    assert_rows(names.top_matches(*tables(spark, market, master)), [])
 
 
 def test_each_line_gets_its_best_company_and_revenue(spark):
