@@ -2,17 +2,19 @@
 
 from fractions import Fraction
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyard.operators import metrics
 from tallyard.operators.charts import spread_grid
-from tallyard.operators.classifiers import fit, with_class
 from tallyard.operators.encoding import Encoding
 from tallyard.operators.sampling import split_label
+from tallyard.operators.stages import TableEncoder, fit_chain, with_predictions
 from tallyard.sources.files import read_csv
-from tallyard.sources.releases import publish
+from tallyard.sources.releases import current_path, publish
 from tallyard.sources.scratch import pin
 from tallyard.sources.tables import SCHEMAS, load
 
@@ -22,13 +24,9 @@ RISKS = ("High", "Medium", "Low")
 TEST_SHARE = Fraction(1, 4)
 
 
-def _learn(traders: DataFrame) -> Encoding:
-    return Encoding.learn(traders, ["churn_risk", *CATEGORIES], NUMBERS)
-
-
 def prepare(traders: DataFrame) -> DataFrame:
     """Number the label, fill and one-hot encode the categories, and standardize the numbers."""
-    encoding = _learn(traders)
+    encoding = Encoding.learn(traders, ["churn_risk", *CATEGORIES], NUMBERS)
     return traders.select(
         "trader_id",
         encoding.number_of("churn_risk").alias("label"),
@@ -38,23 +36,39 @@ def prepare(traders: DataFrame) -> DataFrame:
     )
 
 
-def predict_risk(traders: DataFrame, seed: int = 0) -> DataFrame:
-    """Predict every trader's risk with a forest of shallow trees.
+def with_split(traders: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``split``: ``test`` for a repeatable quarter of the traders, else ``train``."""
+    return traders.withColumn("split", split_label(traders, ["trader_id"], TEST_SHARE, seed))
 
-    A quarter of the traders are held out as test rows; neither the encoding nor the forest sees
-    them. A missing number counts as the mean.
-    """
-    rows = traders.withColumn("split", split_label(traders, ["trader_id"], TEST_SHARE, seed))
-    is_training = F.col("split") == "train"
-    encoding = _learn(rows.where(is_training))
-    numbers = F.array(*[F.zeroifnull(encoding.standardized(name)) for name in NUMBERS])
-    features = F.concat(encoding.one_hot(CATEGORIES).cast("array<double>"), numbers)
-    rows = rows.withColumns({"risk_no": encoding.number_of("churn_risk"), "features": features})
 
+def train(rows: DataFrame, seed: int = 0) -> PipelineModel:
+    """Fit the preparation and a forest of shallow trees to the labelled training rows alone."""
+    training = rows.where("split = 'train' AND churn_risk IS NOT NULL")
     forest = RandomForestClassifier(numTrees=100, maxDepth=2, seed=seed)
-    model = fit(forest, rows.where(is_training), ["trader_id"], "risk_no")
-    predicted = encoding.value_at("churn_risk", F.col("predicted")).alias("predicted_risk")
-    return with_class(model, rows).select("trader_id", "split", "churn_risk", predicted)
+    encoder = TableEncoder(CATEGORIES, NUMBERS)
+    return fit_chain(encoder, forest, training, ["trader_id"], "churn_risk")
+
+
+def risk_scores(model: PipelineModel, traders: DataFrame, *kept: str) -> DataFrame:
+    """Score traders, which need no label; each row depends on that trader and the model alone.
+
+    A row has the ``kept`` columns, the forest's ``features``, the probability of each risk, which
+    is 0 if no training row had it, and the ``predicted_risk``.
+    """
+    chances = [F.zeroifnull(F.col("probabilities")[risk]) for risk in sorted(RISKS)]
+    inputs = traders.select("trader_id", *kept, *CATEGORIES, *NUMBERS)
+    return with_predictions(model, inputs).select(
+        "trader_id",
+        *kept,
+        "features",
+        *[chance.alias(f"p_{risk.lower()}") for risk, chance in zip(sorted(RISKS), chances)],
+        F.col("predicted").alias("predicted_risk"),
+    )
+
+
+def _predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    scores = risk_scores(model, rows, "split", "churn_risk")
+    return scores.select("trader_id", "split", "churn_risk", "predicted_risk")
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +78,8 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's predicted churn risk."""
-    return predict_risk(load(spark, data_dir, "traders"))
+    rows = with_split(load(spark, data_dir, "traders"))
+    return _predictions(train(rows), rows)
 
 
 def churn_spread_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,18 +93,40 @@ def churn_spread_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_grid(load(spark, data_dir, "traders"), pairs, classes)
 
 
-def run_churn_forest(spark: SparkSession, *, traders: str, output: str, seed: int = 0) -> None:
-    """Predict the churn risk of the traders in CSV files.
+def run_churn_forest(
+    spark: SparkSession, *, traders: str, output: str, seed: int = 0, multiline: bool = False
+) -> None:
+    """Train the churn model on the traders in CSV files, and predict their risk.
 
-    Publishes the table ``predictions``, the report ``unfit_cells`` and, for the test rows, the
-    reports ``confusion_matrix``, ``class_report`` and ``class_frequencies``.
+    Publishes the ``model`` with its preparation and class names, the table ``predictions``, the
+    reports ``quarantined_records`` and ``unfit_cells`` and, for the test rows, the reports
+    ``confusion_matrix``, ``class_report`` and ``class_frequencies``.
     """
-    read = read_csv(spark, traders, SCHEMAS["traders"])
-    predictions = predict_risk(pin(read.rows), seed)
+    read = read_csv(spark, traders, SCHEMAS["traders"], multiline=multiline)
+    rows = with_split(pin(read.rows), seed)
+    model = train(rows, seed)
     with publish(spark, output) as release:
-        release.csv("unfit_cells", read.unfit_cells)
-        tested = release.table("predictions", predictions).where(F.col("split") == "test")
+        release.rejects(read)
+        model.save(release.path("model"))
+        tested = release.table("predictions", _predictions(model, rows)).where("split = 'test'")
         compared = tested, "churn_risk", "predicted_risk"
         release.csv("confusion_matrix", metrics.confusion_matrix(*compared))
         release.csv("class_report", metrics.classification_report(*compared))
         release.csv("class_frequencies", metrics.class_counts(*compared))
+
+
+def run_churn_new_trader_scores(
+    spark: SparkSession, *, model: str, traders: str, output: str, multiline: bool = False
+) -> None:
+    """Score the unlabelled traders in CSV files with a saved model, fitting nothing.
+
+    ``model`` is the output folder of the job ``churn_forest``, whose newest model is taken.
+    Publishes the table ``scores`` and the reports ``quarantined_records`` and ``unfit_cells``.
+    """
+    fields = StructType.fromDDL(SCHEMAS["traders"])
+    unlabelled = StructType([fields[name] for name in ("trader_id", *CATEGORIES, *NUMBERS)])
+    read = read_csv(spark, traders, unlabelled.toDDL(), multiline=multiline)
+    saved = PipelineModel.load(current_path(spark, model, "model"))
+    with publish(spark, output) as release:
+        release.rejects(read)
+        release.table("scores", risk_scores(saved, read.rows))
