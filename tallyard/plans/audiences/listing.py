@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import utc_clock
 from tallyard.functions.text import number_like
 from tallyard.operators.keyed import latest_per_key
+from tallyard.operators.partitioning import shuffle_partitions
 from tallyard.plans.audiences.taxonomy import DEFAULT_SITE, name_attributes
+from tallyard.sources.bucketed import Bucketed, read_bucketed, write_bucketed
 from tallyard.sources.database import TEXT_WIDTH, replace_table
 from tallyard.sources.files import read_escaped_tsv, write_escaped_tsv
 from tallyard.sources.releases import publish
 from tallyard.sources.replies import ENTRY_ORDER, failed_replies, parse_replies, reply_entries
-from tallyard.sources.scratch import pin
-from tallyard.sources.tables import load, read_table
+from tallyard.sources.scratch import pin, scratch_path
+from tallyard.sources.tables import SCHEMAS, load, read_table, table_path
 
 PAGE_SCHEMA = """
     Audience array<struct<
@@ -61,13 +63,24 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     return rejected.select("payload_id", "entry_no", "audience_id", "reason")
 
 
+def read_map(spark: SparkSession, path: str) -> Bucketed:
+    """Read a stored audience map, with its buckets if a refresh has published it."""
+    return read_bucketed(spark, path, SCHEMAS["audience_map"])
+
+
+def _current_rows(stored: Bucketed) -> DataFrame:
+    return latest_per_key(stored.rows, ["audience_id"], ["update_ts"])
+
+
 def refresh_map(
-    entries: DataFrame, stored: DataFrame, run_time: datetime, site: str = DEFAULT_SITE
+    entries: DataFrame, stored: Bucketed, run_time: datetime, site: str = DEFAULT_SITE
 ) -> DataFrame:
-    """Build the new map from the listing's entries; a ``run_time`` without zone means UTC."""
+    """Build the new map from the listing's entries; a ``run_time`` without zone means UTC.
+
+    A map that is stored in buckets is not shuffled; the entries are brought to its buckets.
+    """
     parsed = name_attributes(F.col("listed_name"), site)
-    known = latest_per_key(stored, ["audience_id"], ["update_ts"])
-    known = known.select("audience_id", F.struct(*parsed).alias("known"))
+    known = _current_rows(stored).select("audience_id", F.struct(*parsed).alias("known"))
     attributes = [
         F.when(F.col("known").isNull(), value)
         .otherwise(F.coalesce(F.col("known")[name], F.lit("")))
@@ -76,18 +89,50 @@ def refresh_map(
     ]
     seconds = int(run_time.replace(tzinfo=run_time.tzinfo or UTC).timestamp())
     update_ts = F.timestamp_seconds(F.lit(seconds)).alias("update_ts")
-    return (
-        _judged_newest(entries)
-        .where(F.col("reason").isNull())
-        .join(known, "audience_id", "left")
-        .select("audience_id", display_name(), "cpm", "uniques_30d", *attributes, update_ts)
+    listed = _judged_newest(entries).where(F.col("reason").isNull())
+    if stored.buckets:
+        listed = listed.repartition(stored.buckets, "audience_id")
+    return listed.join(known, "audience_id", "left").select(
+        "audience_id", display_name(), "cpm", "uniques_30d", *attributes, update_ts
     )
 
 
+def map_changes(former: Bucketed, refreshed: Bucketed) -> DataFrame:
+    """List the audiences that were ``added``, ``removed``, ``renamed`` or else ``repriced``.
+
+    Two maps with equally many buckets are compared without any shuffle.
+    """
+    shown = F.struct("audience_name", "cpm")
+    old = _current_rows(former).select("audience_id", shown.alias("old"))
+    new = refreshed.rows.select("audience_id", shown.alias("new"))
+    return old.join(new, "audience_id", "full").selectExpr(
+        "audience_id",
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+            WHEN NOT old.audience_name <=> new.audience_name THEN 'renamed'
+            WHEN NOT old.cpm <=> new.cpm THEN 'repriced' END AS change""",
+        "old.audience_name AS old_name",
+        "new.audience_name AS new_name",
+        "old.cpm AS old_cpm",
+        "new.cpm AS new_cpm",
+    ).dropna(subset="change")
+
+
+def _refreshed_now(spark: SparkSession, folder: str) -> tuple[Bucketed, DataFrame]:
+    entries = listing_entries(listing_pages(load(spark, folder, "landed_payloads")))
+    stored = read_map(spark, table_path(folder, "audience_map"))
+    return stored, refresh_map(entries, stored, datetime.now(UTC))
+
+
 def audience_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience map as refreshed now from all landed listing pages."""
-    entries = listing_entries(listing_pages(load(spark, data_dir, "landed_payloads")))
-    return refresh_map(entries, load(spark, data_dir, "audience_map"), datetime.now(UTC))
+    return _refreshed_now(spark, data_dir)[1]
+
+
+def audience_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audiences that a refresh adds to the map, removes from it, renames or reprices."""
+    stored, refreshed = _refreshed_now(spark, data_dir)
+    path, buckets = scratch_path(spark, "map"), stored.buckets or shuffle_partitions(spark)
+    return map_changes(stored, write_bucketed(refreshed, path, "audience_id", buckets))
 
 
 def run_audience_map_refresh(
@@ -98,18 +143,21 @@ def run_audience_map_refresh(
     output: str,
     run_time: datetime | None = None,
     site: str = DEFAULT_SITE,
+    buckets: int | None = None,
     jdbc_url: str | None = None,
     jdbc_table: str = "audience_map",
 ) -> None:
     """Refresh the audience map and replace the published one.
 
     Publishes the bulk-load files ``staging``, the table ``audience_map`` as loaded from them, and
-    the reports ``failed_pages`` and ``rejected_entries``. With a JDBC URL the database table is
-    replaced too.
+    the reports ``changes``, ``failed_pages`` and ``rejected_entries``. The table is stored in
+    ``buckets``, by default as many as before, so the next refresh need not shuffle it. With a JDBC
+    URL the database table is replaced too.
     """
     pages = pin(listing_pages(read_table(spark, payloads, "landed_payloads")))
     entries = listing_entries(pages)
-    stored = read_table(spark, stored_map, "audience_map")
+    stored = read_map(spark, stored_map)
+    buckets = buckets or stored.buckets or shuffle_partitions(spark)
     refreshed = refresh_map(entries, stored, run_time or datetime.now(UTC), site)
     refreshed = refreshed.withColumn("update_ts", utc_clock(F.col("update_ts")))
     with publish(spark, output) as release:
@@ -117,6 +165,7 @@ def run_audience_map_refresh(
         release.csv("rejected_entries", rejected_entries(entries))
         write_escaped_tsv(refreshed, release.path("staging"))
         staged = read_escaped_tsv(spark, release.path("staging"), refreshed.schema)
-        published = release.table("audience_map", staged)
+        published = write_bucketed(staged, release.path("audience_map"), "audience_id", buckets)
+        release.csv("changes", map_changes(stored, published))
         if jdbc_url:
-            replace_table(published, jdbc_url, jdbc_table, widths={"audience_type": 2})
+            replace_table(published.rows, jdbc_url, jdbc_table, widths={"audience_type": 2})

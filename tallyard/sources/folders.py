@@ -38,10 +38,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Leave a new, empty file in a folder."""
+    file_system, marker = _resolve(spark, f"{folder}/{name}")
+    file_system.create(marker, False).close()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Say that everything in a folder has been written."""
-    file_system, marker = _resolve(spark, f"{folder}/{_MARKER}")
-    file_system.create(marker, False).close()
+    mark(spark, folder, _MARKER)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

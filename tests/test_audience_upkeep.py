@@ -1,15 +1,19 @@
 import json
+import re
 from datetime import datetime
 
 import pytest
 
 from tallyard.plans.audiences import creation, listing, statistics, taxonomy, upkeep
+from tallyard.sources.bucketed import write_bucketed
 from tallyard.sources.releases import appended_table, current_path, current_table
+from tallyard.sources.tables import load, table_path
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     frame,
     payload,
+    plan_of,
     published_csv,
     stored_rows,
     write_table,
@@ -171,6 +175,33 @@ def test_refreshed_map_matches_its_statement(spark, data_dir):
     assert run_time.microsecond == 0
 
 
+@pytest.mark.parametrize("buckets", [3, 11])
+def test_a_bucketed_map_is_refreshed_and_compared_without_being_shuffled(
+    spark, data_dir, tmp_path, settings, buckets
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    entries = listing.listing_entries(
+        listing.listing_pages(load(spark, data_dir, "landed_payloads"))
+    )
+    path, when = f"{tmp_path}/it's a map", datetime(2019, 9, 1)
+    plain = listing.read_map(spark, table_path(data_dir, "audience_map"))
+    write_bucketed(plain.rows, path, "audience_id", buckets)
+    stored = listing.read_map(spark, path)
+    assert (plain.buckets, stored.buckets) == (None, buckets) and not spark.catalog.listTables()
+
+    expected, found = (listing.refresh_map(entries, old, when) for old in (plain, stored))
+    shuffled = r"\) Exchange\nInput [^\n]*(?:vend_dscr|known)"
+    assert re.search(shuffled, plan_of(expected)) and not re.search(shuffled, plan_of(found))
+    assert_rows(found, expected.collect())
+
+    refreshed = write_bucketed(found, str(tmp_path / "new"), "audience_id", buckets)
+    changes = listing.map_changes(stored, refreshed)
+    assert "Exchange" not in plan_of(changes)
+    assert_matches_sql(changes, "audience_map_changes", data_dir)
+    with pytest.raises(FileExistsError):
+        write_bucketed(found, path, "audience_id", buckets)
+
+
 def test_refresh_job_publishes_the_map_from_its_staging_files(spark, tmp_path):
     entries = [
         {"id": "1", "name": "3p|Account|Company|Renamed|", "purchased": "N", "effectiveCPM": 9},
