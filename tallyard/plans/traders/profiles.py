@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import charts, profiling
+from tallyard.operators.bootstrap import bootstrap_interval
 from tallyard.operators.columns import melt, numeric_columns
 from tallyard.operators.ordering import with_position
 from tallyard.sources.files import CsvRecords, read_csv
@@ -14,6 +15,7 @@ from tallyard.sources.scratch import pin
 from tallyard.sources.tables import SCHEMAS, load
 
 LEGACY_ENCODING = "ISO-8859-1"
+MOST_SKEW = 0.48
 TIDY_NAMES = {
     "home_area": "area_name",
     "est_income": "income",
@@ -131,9 +133,22 @@ def trader_density_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trader_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's mean income with a 95% confidence interval."""
-    intervals = charts.mean_interval(load(spark, data_dir, "traders"), "est_income", ["home_area"])
-    return intervals.withColumnRenamed("mean", "mean_income")
+    """Each area's mean income with a bootstrapped 95% confidence interval.
+
+    Resampling all but ignores the risk of having drawn one extreme income too many. So from a
+    hundred incomes on, a bound stays within ``MOST_SKEW`` standard errors of the normal one.
+    """
+    traders = load(spark, data_dir, "traders")
+    intervals = bootstrap_interval(traders, "est_income", ["home_area"], ["trader_id"])
+    mean, error = F.col("mean"), F.col("std") / F.sqrt("n")
+
+    def held(name: str, normal: float) -> Column:
+        least, most = (mean + (normal + side * MOST_SKEW) * error for side in (-1, 1))
+        within = F.greatest(least, F.least(most, name))
+        return F.when(F.col("n") >= 100, within).otherwise(F.col(name)).alias(name)
+
+    bounds = held("ci_low", -1.96), held("ci_high", 1.96)
+    return intervals.select("home_area", "n", mean.alias("mean_income"), *bounds)
 
 
 def run_trader_table_cleanup(

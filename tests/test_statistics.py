@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import distributions
 from tallyard.operators import charts, metrics, profiling, significance
+from tallyard.operators.bootstrap import bootstrap_interval
 from tallyard.plans.companies import attendance
 from tallyard.plans.fraud import exploration
 from tallyard.plans.revenue import rfm
 from tallyard.plans.traders import profiles
-from tests.support import assert_rows, frame, published_csv, stored_rows
+from tallyard.sources.tables import load
+from tests.support import assert_rows, frame, published_csv, stored_rows, write_table
 
 
 def t_tail(t: float, df: float) -> float:
@@ -158,13 +160,53 @@ def test_mean_interval_is_students(spark, data_dir):
     found = charts.mean_interval(frame(spark, "g string, x double", rows), "x", ["g"])
     assert_rows(found, [("a", 2, 2.0, -10.706205, 14.706205), ("b", 1, 5.0, None, None)], 1e-6)
 
-    area = profiles.trader_mean_interval(spark, data_dir).orderBy(F.desc("n")).first()
+    areas = charts.mean_interval(load(spark, data_dir, "traders"), "est_income", ["home_area"])
+    area = areas.orderBy(F.desc("n")).first()
     own = [row for row in stored_rows(data_dir, "traders") if row["home_area"] == area.home_area]
     incomes = [row["est_income"] for row in own if row["est_income"] is not None]
     error = statistics.stdev(incomes) / math.sqrt(len(incomes))
     assert area.ci_high - statistics.fmean(incomes) == pytest.approx(1.96 * error, rel=0.02)
 
 
+@pytest.mark.parametrize("size, replicates, noise", [(150, 20_000, 0.12), (9_000, 1_000, 0.25)])
+def test_bootstrap_agrees_with_plain_resampling_of_skewed_values(spark, size, replicates, noise):
+    generator = np.random.default_rng(4)
+    values = generator.lognormal(0, 2, size)
+    df = frame(spark, "id bigint, x double", enumerate(values.tolist())).withColumn("g", F.lit(0))
+    _, n, mean, std, *bounds = bootstrap_interval(df, "x", ["g"], ["id"], 0.95, replicates).first()
+    assert (n, mean, std) == pytest.approx((size, values.mean(), values.std(ddof=1)))
+
+    means, error = [generator.choice(values, n).mean() for _ in range(20_000)], std / math.sqrt(n)
+    resampled = pytest.approx(np.quantile(means, [0.025, 0.975]), abs=noise * error)
+    assert bounds == resampled
+    if size < 1_000:
+        assert [mean - 1.96 * error, mean + 1.96 * error] != resampled
+
+
+def test_bootstrap_of_odd_groups_is_the_same_in_any_layout(spark):
+    rows = [("one", 5.0), ("one", None), (None, 1.0), ("flat", 2.0), ("flat", 2.0)]
+    rows += [("some", float(at**2)) for at in range(50)]
+    df = frame(spark, "id bigint, g string, x double", [(at, *row) for at, row in enumerate(rows)])
+    flat, one, some = sorted(bootstrap_interval(df, "x", ["g"], ["id"]).collect())
+    assert (flat, one) == (("flat", 2, 2.0, 0.0, 2.0, 2.0), ("one", 1, 5.0, None, None, None))
+    assert_rows(bootstrap_interval(df.repartition(5), "x", ["g"], ["id"]), [flat, one, some])
+
+
+def test_income_intervals_stay_near_the_normal_ones_despite_an_extreme_income(spark, tmp_path):
+    incomes = {"rich": [*range(120), 10**9], "even": range(300), "small": [1, 2, 900], "one": [7]}
+    cells = [(area, float(income)) for area, own in incomes.items() for income in own]
+    rows = [dict(trader_id=at, home_area=a, est_income=x) for at, (a, x) in enumerate(cells)]
+    write_table(tmp_path, "traders", rows)
+    intervals = profiles.trader_mean_interval(spark, str(tmp_path))
+    found = {row.home_area: row[1:] for row in intervals.collect()}
+    assert found["one"] == (1, 7.0, None, None)
+    assert found["small"] == pytest.approx((3, 301, 1, 900))
+    for area in ("rich", "even"):
+        n, mean, *bounds = found[area]
+        error = statistics.stdev(incomes[area]) / math.sqrt(n)
+        assert bounds == pytest.approx([mean - 1.96 * error, mean + 1.96 * error], abs=error / 2)
+
+
 def test_merged_density_is_within_a_percent_of_the_true_one(spark, data_dir):
     customers = rfm.rfm_segments(spark, data_dir).toPandas()
     curves = rfm.rfm_density(spark, data_dir).toPandas().sort_values("point_no")
