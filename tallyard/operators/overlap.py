@@ -2,6 +2,7 @@
 
 Order every set from its rarest member to its most common one. Two sets that share enough members
 then share one near the front of both, so a member of very many sets pairs up few of them.
+Equal sets are compared only once.
 """
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,8 @@ def _prefixes(members: DataFrame, min_shared: int, min_similarity: float) -> Dat
     return pin(in_front.select("member", "owner", F.col("total").alias("size")))
 
 
-def overlapping_sets(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    """Pair the sets of a table of distinct ``owner`` and ``member`` that reach both floors.
-
-    A pair has the lower ``owner`` and the ``other``, their ``size`` and ``other_size``, the number
-    of ``shared`` members and their Jaccard ``similarity``.
-    """
-    members = pin(members)
+def _similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Give the ``shared`` members of pairs of sets, among them all that reach both floors."""
     prefixes = _prefixes(members, min_shared, min_similarity)
     met = lookup_join(prefixes, prefixes.toDF("member", "other", "other_size"), ["member"])
     is_smaller = F.expr("size < other_size OR (size = other_size AND owner < other)")
@@ -37,7 +33,35 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_similarity: float)
     # The members of the smaller set are looked up in the larger one.
     asked = lookup_join(members, candidates, ["owner"])
     found = asked.join(members.toDF("other", "member"), ["other", "member"])
-    pairs = found.groupBy(candidates.columns).agg(F.count("*").alias("shared"))
+    return found.groupBy(candidates.columns).agg(F.count("*").alias("shared"))
+
+
+def _with_twins(members: DataFrame) -> DataFrame:
+    """Give each set its ``size``, and as ``first`` the lowest owner of the same members."""
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)])
+    sets = pin(members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest")))
+    firsts = sets.groupBy("size", "digest").agg(F.min("owner").alias("first"))
+    return pin(lookup_join(sets, firsts, ["size", "digest"]).select("first", "owner", "size"))
+
+
+def overlapping_sets(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Pair the sets of a table of distinct ``owner`` and ``member`` that reach both floors.
+
+    A pair has the lower ``owner`` and the ``other``, their ``size`` and ``other_size``, the number
+    of ``shared`` members and their Jaccard ``similarity``.
+    """
+    members = pin(members)
+    sets = _with_twins(members).where(F.col("size") >= min_shared)
+    firsts = sets.where("owner = first").select("owner", "size")
+    distinct = pin(lookup_join(members, firsts.select("owner"), ["owner"]))
+    alone = firsts.selectExpr("*", "owner AS other", "size AS other_size", "size AS shared")
+    pairs = pin(_similar_pairs(distinct, min_shared, min_similarity).unionByName(alone))
+
+    pairs = pairs.withColumnsRenamed({"owner": "first", "other": "other_first"})
+    pairs = lookup_join(pairs, sets.select("first", "owner"), ["first"])
+    others = sets.selectExpr("first AS other_first", "owner AS other")
+    pairs = lookup_join(pairs, others, ["other_first"])
+    pairs = pairs.where("first <> other_first OR owner < other")
     sides = F.struct("owner", "size"), F.expr("struct(other AS owner, other_size AS size)")
     low, high = F.least(*sides), F.greatest(*sides)
     return pairs.select(
