@@ -33,9 +33,9 @@ def id_words(hits: DataFrame, by: Sequence[str]) -> DataFrame:
     return words.agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("bits"))
 
 
-def count_ids(words: DataFrame, by: Sequence[str], bits: str = "bits") -> DataFrame:
+def count_ids(words: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count the ``hits`` and the ``profiles`` in each group of :func:`id_words`."""
-    hits, profiles = (F.expr(f"sum(if(kind = {kind}, bit_count({bits}), 0))") for kind in (0, 1))
+    hits, profiles = (F.expr(f"sum(if(kind = {kind}, bit_count(bits), 0))") for kind in (0, 1))
     return words.groupBy(*by).agg(hits.alias("hits"), profiles.alias("profiles"))
 
 

@@ -47,10 +47,15 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return _dated(lines).select(*lines.columns, reason.alias("reason")).dropna(subset="reason")
 
 
+def usable_lines(lines: DataFrame) -> DataFrame:
+    """Keep the lines with a customer and a valid month, and add their ``report_date``."""
+    return _dated(lines).dropna(subset=["gb_gc_cn", "report_date"])
+
+
 def monthly_revenue(lines: DataFrame) -> DataFrame:
-    """Sum revenue per customer and ``report_date``, exact to the cent; works on a stream too."""
-    usable = _dated(lines).dropna(subset=["gb_gc_cn", "report_date"])
-    return usable.groupBy("gb_gc_cn", "report_date").agg(F.sum("revenue").alias("revenue"))
+    """Sum revenue per customer and ``report_date``, exact to the cent."""
+    months = usable_lines(lines).groupBy("gb_gc_cn", "report_date")
+    return months.agg(F.sum("revenue").alias("revenue"))
 
 
 def customer_totals(monthly: DataFrame, floor: Decimal = MONTHLY_FLOOR) -> DataFrame:

@@ -1,25 +1,38 @@
 """Audience figures that follow the live behavior log and the service's listing."""
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallyard.functions.dates import month_label, month_start, utc_instant
+from pyspark.sql.streaming.state import GroupState
+
+from tallyard.functions.dates import (
+    from_microseconds,
+    month_label,
+    month_start,
+    to_microseconds,
+    utc_instant,
+)
 from tallyard.operators.circuits import newly_matching
 from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
-from tallyard.plans.audiences.traffic import count_ids, id_words
 from tallyard.sources.replies import ENTRY_ORDER
 from tallyard.sources.scratch import pin, scratch_path
 from tallyard.sources.tables import read_table, table_path
-from tallyard.streaming.runtime import catch_up_in_batches, read_stream
-from tallyard.streaming.upserts import UpsertTable
+from tallyard.streaming.changelog import ChangeLog
+from tallyard.streaming.runtime import (
+    catch_up_in_batches,
+    catch_up_updating,
+    first_arrivals,
+    per_key,
+    read_stream,
+    thinned,
+)
 
-SEEN_IDS = "word bigint, kind int, behavior_id bigint, month date, bits bigint, new_bits bigint"
-COUNTS = "behavior_id bigint, month date, hits bigint, monthly_uniques bigint"
-FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts timestamp_ntz"
 ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp_ntz"
-LISTED = """
-    audience_id bigint, audience_name string, cpm double, uniques_30d double, payload_id bigint"""
+
+_FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts bigint, is_new boolean"
 
 
 def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
@@ -32,26 +45,29 @@ def run_stream_monthly_uniques(
 ) -> DataFrame:
     """Keep the exact hits and unique profiles per behavior and month current.
 
-    The ids seen so far are stored as bitmaps, and a batch counts the bits that it newly sets.
+    Spark's state store remembers the ids seen in each behavior and month, and the counts.
     """
-    group = ["behavior_id", "month"]
-    seen = UpsertTable(spark, f"{output}/seen_ids", SEEN_IDS, ["word", "kind", *group])
-    counts = UpsertTable(spark, f"{output}/monthly_counts", COUNTS, group)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = id_words(batch.withColumn("month", month_start(F.col("hit_ts"))), group)
-        known = seen.read(before=batch_id, matching=arrived.select(*seen.keys))
-        merged = arrived.join(known.selectExpr(*seen.keys, "bits AS old"), seen.keys, "left")
-        bits, old = F.col("bits"), F.zeroifnull("old")
-        both = {"bits": bits.bitwiseOR(old), "new_bits": bits.bitwiseAND(F.bitwise_not(old))}
-        changed = seen.upsert(merged.withColumns(both).drop("old").where("new_bits <> 0"), batch_id)
-        before = counts.read(before=batch_id, matching=changed.select(*group))
-        after = before.union(count_ids(changed, group, "new_bits")).groupBy(*group)
-        counts.upsert(after.sum("hits", "monthly_uniques").toDF(*before.columns), batch_id)
-
-    catch_up_in_batches(_usable_hits(spark, hits), output, handle, every)
-    labelled = counts.read().withColumn("month", month_label(F.col("month")))
-    return labelled.withColumnRenamed("month", "ref_month")
+    group = ["behavior_id", "ref_month"]
+    month = month_label(month_start(F.col("hit_ts"))).alias("ref_month")
+    both_ids = F.posexplode(F.array("hit_id", "profile_id")).alias("kind", "id")
+    new_ids = first_arrivals(_usable_hits(spark, hits).select("behavior_id", month, both_ids))
+    counts = new_ids.groupBy(*group).agg(
+        F.expr("count_if(kind = 0) AS hits"), F.expr("count_if(kind = 1) AS monthly_uniques")
+    )
+    return catch_up_updating(counts, group, output, "monthly_counts", every)
+
+
+def _first_hits(profile: int, hits: Iterator[list], state: GroupState) -> list[tuple]:
+    """Keep a profile's first time per behavior, and pass all of them on whenever one changes."""
+    times, changed = dict(zip(*state.get)) if state.exists else {}, set()
+    for behavior, time in hits:
+        if time < times.get(behavior, math.inf):
+            times[behavior] = time
+            changed.add(behavior)
+    if not changed:
+        return []
+    state.update((list(times), list(times.values())))
+    return [(profile, behavior, time, behavior in changed) for behavior, time in times.items()]
 
 
 def run_stream_audience_entries(
@@ -63,24 +79,18 @@ def run_stream_audience_entries(
     and an OR from the earlier, so a late hit can only add an entry or move one back.
     """
     leaves = pin(rule_leaves(read_table(spark, audiences, "audiences")))
-    first_hits = UpsertTable(
-        spark, f"{output}/first_hits", FIRST_HITS, ["profile_id", "behavior_id"]
-    )
-    entries = UpsertTable(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
+    entries = ChangeLog(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*first_hits.keys, F.col("hit_ts").alias("new_ts"))
-        known = first_hits.read(before=batch_id, matching=arrived.select("profile_id"))
-        earliest = F.least(F.min("first_ts"), F.min("new_ts"))
-        is_new = ~earliest.eqNullSafe(F.min("first_ts"))
-        merged = arrived.unionByName(known, allowMissingColumns=True).groupBy(*first_hits.keys)
-        merged = pin(merged.agg(earliest.alias("first_ts"), is_new.alias("is_new")))
-        entered = newly_matching(merged, leaves, ["profile_id"])
-        entries.upsert(entered.withColumnRenamed("since", "entered_ts"), batch_id)
-        first_hits.upsert(merged.where("is_new").drop("is_new"), batch_id)
+    def handle(first_hits: DataFrame, batch_id: int) -> None:
+        entered = newly_matching(pin(first_hits), leaves, ["profile_id"])
+        since = from_microseconds(F.col("since")).alias("entered_ts")
+        entries.append(entered.select(*entries.keys, since), batch_id)
 
-    catch_up_in_batches(_usable_hits(spark, hits), output, handle, every)
-    return entries.read().withColumn("entered_ts", utc_instant(F.col("entered_ts")))
+    timed = _usable_hits(spark, hits).withColumn("time", to_microseconds(F.col("hit_ts")))
+    earliest = thinned(timed, ["profile_id", "behavior_id"], time="min")
+    changed = per_key(earliest, _first_hits, _FIRST_HITS, "ids array<bigint>, times array<bigint>")
+    catch_up_in_batches(changed, output, handle, every)
+    return entries.current().withColumn("entered_ts", utc_instant(F.col("entered_ts")))
 
 
 def run_stream_audience_upsert(
@@ -94,11 +104,9 @@ def run_stream_audience_upsert(
         .groupBy("audience_id")
         .agg(F.max(version).alias("newest"))
         .select("audience_id", "newest.*")
-        .drop("fetched_ts", "entry_no")
+        .select("audience_id", "audience_name", "cpm", "uniques_30d", "payload_id")
     )
-    table = UpsertTable(spark, f"{output}/audiences", LISTED, ["audience_id"])
-    catch_up_in_batches(newest, output, table.upsert, every)
-    return table.read()
+    return catch_up_updating(newest, ["audience_id"], output, "audiences", every)
 
 
 def stream_monthly_uniques(spark: SparkSession, data_dir: str) -> DataFrame:

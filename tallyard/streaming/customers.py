@@ -1,9 +1,11 @@
 """Customer value and target segments that follow new report lines and data files."""
 
+from collections.abc import Iterator
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tallyard.plans.companies.segment_model import likelihoods_of
 from tallyard.plans.companies.segments import score_businesses
@@ -12,13 +14,13 @@ from tallyard.sources.scratch import scratch_path
 from tallyard.sources.tables import read_table, table_path
 from tallyard.streaming.runtime import (
     catch_up_appending,
-    catch_up_in_batches,
+    catch_up_updating,
     first_arrivals,
+    per_key,
     read_stream,
+    thinned,
 )
-from tallyard.streaming.upserts import UpsertTable
 
-MONTHS = "gb_gc_cn string, report_date date, revenue decimal(28,2)"
 CUSTOMERS = "gb_gc_cn string, last_day int, frequency bigint, monetary decimal(38,2)"
 
 
@@ -32,20 +34,27 @@ def run_stream_rfm_measures(
 ) -> DataFrame:
     """Keep each customer's recency, frequency and monetary value current.
 
-    A batch recomputes only the customers it touches, from their monthly sums, so a late credit can
-    disqualify a month again. A new month changes everyone's recency, so the table stores each
-    customer's last day and recency is worked out on reading.
+    Spark's state store keeps each customer's monthly sums. A batch recomputes the customers that it
+    touches, so a late credit can disqualify a month again. A new month changes everyone's recency,
+    so the table stores each customer's last day and recency is worked out on reading.
     """
-    months = UpsertTable(spark, f"{output}/months", MONTHS, ["gb_gc_cn", "report_date"])
-    customers = UpsertTable(spark, f"{output}/customers", CUSTOMERS, ["gb_gc_cn"])
 
-    def handle(changed_months: DataFrame, batch_id: int) -> None:
-        touched = months.upsert(changed_months, batch_id).select("gb_gc_cn")
-        customers.upsert(rfm.customer_totals(months.read(matching=touched), floor), batch_id)
+    def add_lines(customer: str, amounts: Iterator[list], state: GroupState) -> list[tuple]:
+        sums = dict(zip(*state.get)) if state.exists else {}
+        for day, revenue in amounts:
+            sums[day] = sums.get(day, 0) + revenue
+        state.update((list(sums), list(sums.values())))
+        qualifying = [revenue for revenue in sums.values() if revenue >= floor]
+        return [(customer, max(sums), len(qualifying), sum(qualifying, Decimal()))]
 
-    monthly = rfm.monthly_revenue(read_stream(spark, lines, "revenue_lines"))
-    catch_up_in_batches(monthly, output, handle, every)
-    totals = customers.read()
+    dated = rfm.usable_lines(read_stream(spark, lines, "revenue_lines")).select(
+        "gb_gc_cn",
+        F.unix_date("report_date").alias("day"),
+        F.zeroifnull("revenue").cast("decimal(38,2)").alias("revenue"),
+    )
+    monthly = thinned(dated, ["gb_gc_cn", "day"], revenue="sum")
+    changed = per_key(monthly, add_lines, CUSTOMERS, "days array<int>, sums array<decimal(38,2)>")
+    totals = catch_up_updating(changed, ["gb_gc_cn"], output, "customers", every)
     return rfm.with_double_money(rfm.measures_on(totals, totals.agg(F.max("last_day")).scalar()))
 
 

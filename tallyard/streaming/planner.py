@@ -1,22 +1,41 @@
 """The event budget, kept current while planner records are edited."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+from tallyard.functions.dates import to_microseconds
+from tallyard.functions.evaluation import in_chunks
 from tallyard.plans.feeds.planner import planner_pages, record_versions, whole_number
-from tallyard.sources.replies import ENTRY_ORDER
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.tables import table_path
-from tallyard.streaming.runtime import catch_up_in_batches, read_stream
-from tallyard.streaming.upserts import UpsertTable
+from tallyard.streaming.runtime import THINNED_ROWS, catch_up_updating, per_key, read_stream
+
+# The fields are in the order by which a record's versions follow each other.
+_VERSION = "fetched bigint, payload_id bigint, entry_no int, planning_status string, cost bigint"
+_MOVES = "planning_status string, events int, cost bigint"
+
 
-RECORDS = "record_id string, planning_status string, cost bigint"
-TOTALS = "planning_status string, event_count bigint, total_cost decimal(38,0)"
+def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop outdated versions before the shuffle, as one record may have very many."""
+    for chunk in in_chunks(batches, THINNED_ROWS):
+        ordered = chunk.sort_by([(name, "ascending") for name in chunk.column_names])
+        ends = pc.run_end_encode(ordered["record_id"].combine_chunks()).run_ends
+        yield from ordered.take(pc.subtract(ends, 1)).to_batches(10_000)
 
 
-def _contributions(records: DataFrame, sign: int) -> DataFrame:
-    cost = (sign * F.col("cost")).cast("decimal(38,0)").alias("total_cost")
-    return records.select("planning_status", F.lit(sign).alias("event_count"), cost)
+def _moves(_: str, versions: Iterator[list], state: GroupState) -> list[tuple]:
+    """Keep a record's newest version; take the former one out of the totals and put it in."""
+    newest, former = tuple(max(versions)), state.getOption
+    if former and former >= newest:
+        return []
+    state.update(newest)
+    signed = [(newest, 1), (former, -1)] if former else [(newest, 1)]
+    return [(status, sign, sign * cost) for (*_, status, cost), sign in signed]
 
 
 def run_stream_planner_budget(
@@ -24,32 +43,27 @@ def run_stream_planner_budget(
 ) -> DataFrame:
     """Keep the number and cost of events per planning status current, and return them.
 
-    A batch takes its records' former versions out of the totals and puts the new ones in.
+    Spark's state store holds each record's newest version, and the totals.
     """
-    records = UpsertTable(spark, f"{output}/records", RECORDS, ["record_id"])
-    totals = UpsertTable(spark, f"{output}/totals", TOTALS, ["planning_status"])
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        current = records.upsert(changed, batch_id)
-        former = records.read(before=batch_id, matching=current.select("record_id"))
-        moves = _contributions(current, 1).unionByName(_contributions(former, -1))
-        before = totals.read(before=batch_id, matching=moves.select("planning_status"))
-        after = before.unionByName(moves).groupBy("planning_status").agg(
-            F.sum("event_count").alias("event_count"), F.sum("total_cost").alias("total_cost")
-        )
-        totals.upsert(after, batch_id)
-
     columns = ["planning_status", "total_cost"]
     pages = planner_pages(read_stream(spark, payloads, "landed_payloads"), columns)
-    cost = F.zeroifnull(whole_number("total_cost")).alias("cost")
-    newest = (
-        record_versions(pages, columns)
-        .groupBy("record_id")
-        .agg(F.max(F.struct(*ENTRY_ORDER, "planning_status", cost)).alias("newest"))
-        .select("record_id", "newest.planning_status", "newest.cost")
+    versions = record_versions(pages, columns).select(
+        "record_id",
+        to_microseconds(F.col("fetched_ts")).alias("fetched"),
+        "payload_id",
+        "entry_no",
+        "planning_status",
+        F.zeroifnull(whole_number("total_cost")).alias("cost"),
+    )
+    newest = versions.mapInArrow(_newest_in_task, versions.schema)
+    totals = (
+        per_key(newest, _moves, _MOVES, _VERSION, "append")
+        .groupBy("planning_status")
+        .agg(F.sum("events"), F.sum(F.col("cost").cast("decimal(28,0)")))
+        .toDF("planning_status", "event_count", "total_cost")
     )
-    catch_up_in_batches(newest, output, handle, every)
-    in_use = totals.read().where(F.col("event_count") > 0)
+    current = catch_up_updating(totals, ["planning_status"], output, "totals", every)
+    in_use = current.where(F.col("event_count") > 0)
     return in_use.withColumn("total_cost", F.col("total_cost").cast("bigint"))
 
 

@@ -1,19 +1,23 @@
 """Reading landing folders as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from tallyard.functions.evaluation import in_chunks
 from tallyard.sources import folders
 from tallyard.sources.scratch import temporary_tables
 from tallyard.sources.tables import SCHEMAS
+from tallyard.streaming.changelog import ChangeLog
 
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 FILES_PER_BATCH = 4_000
-# A task removes the copies among this many rows at a time.
+# A task merges the rows of a key among this many rows at a time.
 THINNED_ROWS = 2_000_000
 
 # Late rows always count, so state never expires and belongs on disk rather than on the heap.
@@ -23,6 +27,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This check guards chained stateful steps against watermarks, and no stream here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -35,20 +41,49 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Pass each distinct row, or one row per key, on once, however late and often it comes.
+def thinned(stream: DataFrame, keys: Sequence[str], **merges: str) -> DataFrame:
+    """Let each task merge its rows of equal ``keys``, taking the ``sum`` or ``min`` of columns.
 
-    A streaming ``distinct`` does not combine rows before its shuffle, so each task removes its own
-    copies first and a much repeated row cannot swamp one task. It also sorts what is left, as the
-    state store finds neighboring keys faster than scattered ones.
+    Stateful steps other than aggregations do not combine rows before their shuffle, so a much
+    repeated key would swamp one task. What is left is sorted, as the state store finds neighboring
+    keys faster than scattered ones.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, THINNED_ROWS):
-            distinct = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
-            yield from distinct.sort_by(chunk.column_names[0]).to_batches(10_000)
+            merged = chunk.group_by(keys, use_threads=False).aggregate(list(merges.items()))
+            yield from merged.rename_columns([*keys, *merges]).sort_by(keys[0]).to_batches(10_000)
+
+    narrow = stream.select(*keys, *merges)
+    return narrow.mapInArrow(thin, narrow.schema)
+
+
+def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Pass each distinct row, or one row per key, on once, however late and often it comes."""
+    return thinned(stream, stream.columns).dropDuplicates(keys)
+
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+def per_key(
+    stream: DataFrame,
+    step: Callable[[object, Iterator[list], GroupState], list[tuple]],
+    result: str,
+    state: str,
+    mode: str = "update",
+) -> DataFrame:
+    """Keep a ``state`` in Spark's state store for each value of the stream's first column.
+
+    For every key in a batch, ``step`` gets the key, the other values of its rows and its state, and
+    gives rows of the ``result``. These may be aggregated further if the ``mode`` is ``append``.
+    """
+    names = StructType.fromDDL(result).names
+
+    def apply(key: tuple, batches: Iterable[pd.DataFrame], own: GroupState) -> list[pd.DataFrame]:
+        rows = (row[1:] for batch in batches for row in batch.to_numpy(object).tolist())
+        made = step(key[0], rows, own)
+        return [pd.DataFrame(made, columns=names)] if made else []
+
+    groups = stream.groupBy(stream.columns[0])
+    return groups.applyInPandasWithState(apply, result, state, mode, "NoTimeout")
 
 
 def _catch_up(
@@ -85,6 +120,15 @@ def catch_up_in_batches(
     _catch_up(stream.sparkSession, writer, output, every)
 
 
+def catch_up_updating(
+    stream: DataFrame, keys: Sequence[str], output: str, name: str, every: str | None
+) -> DataFrame:
+    """Log each batch's changed rows in ``<output>/<name>``, and return every key's latest row."""
+    table = ChangeLog(stream.sparkSession, f"{output}/{name}", stream.schema.toDDL(), keys)
+    catch_up_in_batches(stream, output, table.append, every)
+    return table.current()
+
+
 def catch_up_appending(stream: DataFrame, output: str, name: str, every: str | None) -> DataFrame:
     """Append each row exactly once to the Parquet table ``<output>/<name>``, and return that."""
     spark, path = stream.sparkSession, f"{output}/{name}"

@@ -15,8 +15,8 @@ from pyspark.errors import StreamingQueryException
 from tallyard.plans.fraud import models
 from tallyard.plans.fraud.datasets import load_examples, with_split
 from tallyard.sources.tables import table_path
-from tallyard.streaming import audiences, customers, fraud, planner, upserts
-from tallyard.streaming.upserts import UpsertTable
+from tallyard.streaming import audiences, customers, fraud, planner
+from tallyard.streaming.changelog import ChangeLog
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame, stored_rows, write_table
 
@@ -36,14 +36,14 @@ def deliver_and_interrupt(spark, tiny_dir, tmp_path):
         paths = {argument: write_table(tmp_path, table, first), "output": str(tmp_path / "out")}
         job(spark, **paths, **others)
         write_table(tmp_path, table, second, part=1)
-        upsert = UpsertTable.upsert
+        append = ChangeLog.append
 
-        def upsert_and_die(*arguments):
-            upsert(*arguments)
+        def append_and_die(*arguments):
+            append(*arguments)
             raise RuntimeError("stopped for the test")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(UpsertTable, "upsert", upsert_and_die)
+            patch.setattr(ChangeLog, "append", append_and_die)
             job(spark, **paths, **others)
         return job(spark, **paths, **others)
 
@@ -161,41 +161,32 @@ def test_payments_are_scored_once_and_always_by_the_first_model(spark, tiny_dir,
     assert_rows(fraud.stream_fraud_scores(spark, tiny_dir), in_batch.collect())
 
 
-def test_upsert_table_reads_merged_folders_and_ignores_unfinished_writes(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(upserts, "MERGED_FOLDERS", 2)
-    table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"])
-    assert table.read().count() == 0
+def test_change_log_ignores_repeated_batches_and_unfinished_writes(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path / "log"), "key int, value string", ["key"])
+    assert table.current().count() == 0
     batches = {0: [(1, "a"), (2, "a")], 1: [(2, "b")], 2: [(3, "c")], 3: [], 4: [(1, "e")]}
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        rows = batches[batch_id]
-        assert_rows(table.upsert(frame(spark, table.schema, rows), batch_id), rows)
-    unfinished = tmp_path / f"{5:09d}-{1:09d}-stopped"
+        table.append(frame(spark, table.schema, batches[batch_id]), batch_id)
+    unfinished = tmp_path / "log" / "_temporary"
     unfinished.mkdir()
     # A deliberately broken file, as a stopped write could leave it.
     (unfinished / "part-0.parquet").write_text("cut off")
-
-    assert_rows(table.read(), [(1, "e"), (2, "b"), (3, "c")])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert_rows(table.read(before=3), [(1, "a"), (2, "b"), (3, "c")])
-    assert_rows(table.read(before=1), [(1, "a"), (2, "a")])
-
-
-def test_a_small_batch_reads_as_little_of_a_long_history_as_of_a_short_one(
-    spark, tmp_path, settings
-):
-    settings("spark.sql.adaptive.enabled", "false")
-    wanted = frame(spark, "key bigint", [(at * 1_500,) for at in range(12)])
-
-    def rows_read(history: int) -> int:
-        table = UpsertTable(spark, str(tmp_path / str(history)), "key bigint", ["key"])
-        table.upsert(
-            spark.range(history, numPartitions=1).selectExpr(f"id * 7919 % {history} key"), 0
-        )
-        found = table.read(matching=wanted.selectExpr(f"key * {history // 20_000} AS key"))
-        assert len(found.collect()) == 12
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
-
-    assert rows_read(200_000) == rows_read(20_000) <= 12 * upserts.PAGE_ROWS
+    assert_rows(table.current(), [(1, "e"), (2, "b"), (3, "c")])
+
+
+def test_a_batch_writes_only_its_own_keys_and_reads_no_earlier_output(spark, tmp_path):
+    def deliver(part: int, behaviors: int) -> None:
+        hit = {"profile_id": 5, "hit_ts": datetime(2019, 2, 3)}
+        rows = [hit | {"hit_id": 2 * at + part, "behavior_id": at} for at in range(behaviors)]
+        hits = write_table(tmp_path, "behavior_hits", rows, part)
+        audiences.run_stream_monthly_uniques(spark, hits=hits, output=str(tmp_path / "out"))
+
+    deliver(0, 5_000)
+    earlier = set(tmp_path.glob("out/monthly_counts/*.parquet"))
+    for file in earlier:
+        # The files are broken on purpose, so that reading one would fail the batch.
+        file.write_text("unreadable")
+    deliver(1, 1_000)
+    later = set(tmp_path.glob("out/monthly_counts/*.parquet")) - earlier
+    expected = [(at, "20190201", 2, 1, 1) for at in range(1_000)]
+    assert_rows(spark.read.parquet(*map(str, later)), expected)
