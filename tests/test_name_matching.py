@@ -220,6 +220,21 @@ def test_blocking_keeps_its_recall_in_a_long_list_of_chain_names(spark, pattern,
     assert len(found) >= 0.95 * len(strong) > 0
 
 
+def test_blocking_keeps_its_recall_when_every_name_of_a_chain_has_a_slip(spark, data_dir):
+    rng, chain = random.Random(4), "Acme Retail Holdings Store"
+
+    def store() -> str:
+        at = rng.randrange(len(chain))
+        slip = rng.choice(["", "x", f"x{chain[at]}"])
+        return f"{chain[:at]}{slip}{chain[at + 1 :]} {rng.randrange(10**5, 10**6)}"
+
+    others = [row["company_name"] for row in stored_rows(data_dir, "company_master")]
+    sides = tables(spark, [store() for _ in range(150)], others + [store() for _ in range(150)])
+    strong = set(names.plausible_pairs(*sides, 84.9).collect())
+    found = set(names.strong_pairs(*sides).collect())
+    assert found <= strong and len(found) >= 0.95 * len(strong) > 1000
+
+
 def test_a_name_has_the_same_matches_in_a_crowd_as_in_a_short_list(spark, monkeypatch, either_join):
     monkeypatch.setattr(matching, "TILE_KNOWN", 16)
     market, master = chain_names("Acme Store {}", 4)
