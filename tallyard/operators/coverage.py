@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import Lookup, lookup_join
-from tallyard.sources.scratch import pin, pin_measured
+from tallyard.sources.scratch import pin, scratch_path, store, temporary_tables
 
 # Walks the offers, sorted by step and merit, and takes each step's best set that is still free.
 _PICKS = """aggregate(offers, slice(offers, 1, 0), (taken, offer) -> if(
@@ -56,12 +56,14 @@ def greedy_cover(members: DataFrame, picks: int) -> DataFrame:
         raise ValueError(f"A plan needs at least one pick, not {picks}")
     members, nothing = pin(members), F.lit(None).cast("int")
     sizes = members.groupBy("plan", "owner").count().withColumns({"first": nothing, "own": nothing})
-    plans, changed = pin(_picked(sizes, picks)), True
-    while changed:
-        improved = _picked(_first_reached(members, plans.select("plan", F.inline("picks"))), picks)
-        compared = improved.join(plans.selectExpr("plan", "picks.owner AS guessed"), "plan")
-        plans, measured = pin_measured(compared, changed=F.expr("count_if(picks.owner <> guessed)"))
-        changed = measured["changed"]
+    plans, is_final = pin(_picked(sizes, picks)), False
+    while not is_final:
+        guess, path = plans, scratch_path(members.sparkSession, "plans")
+        with temporary_tables(members.sparkSession):
+            counts = _first_reached(members, guess.select("plan", F.inline("picks")))
+            guessed = guess.selectExpr("plan", "picks.owner AS guessed")
+            plans = store(_picked(counts, picks).join(guessed, "plan"), path)
+        is_final = plans.where("picks.owner <> guessed").isEmpty()
 
     reachable = members.groupBy("plan").agg(F.count_distinct("member").alias("reachable"))
     so_far = F.sum("gain").over(Window.partitionBy("plan").orderBy("pick_no"))
