@@ -38,6 +38,7 @@ _WRITTEN = "record_id", "chunk_no", "is_last", "warc_head", "http_head", "chunk"
 _READ = pa.schema(
     {
         "file": pa.string(),
+        "offset": pa.int64(),
         "record_id": pa.string(),
         "chunk_no": pa.int32(),
         "is_last": pa.bool_(),
@@ -185,17 +186,18 @@ def write_archives(chunks: DataFrame, path: str) -> DataFrame:
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Stream the ``.warc`` and ``.warc.gz`` files below ``path`` into chunks.
 
-    A chunk also has its ``file``, and the ``bytes_so_far`` and SHA-256 ``digest_so_far`` of its
-    payload, so a record's last chunk describes the whole. Its ``problem`` is null unless the
-    payload contradicts its declared digest. A damaged file gives its records up to the damage, and
-    then a last row with only the ``file`` and a ``problem``.
+    A chunk also has its ``file``, the ``offset`` from which its record can be read, and the
+    ``bytes_so_far`` and SHA-256 ``digest_so_far`` of its payload, so a record's last chunk
+    describes the whole. Its ``problem`` is null unless the payload contradicts its declared digest.
+    A damaged stretch of a file gives a row with only its place and a ``problem``; the records
+    before and after it are read as usual.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for name in (name for batch in batches for name in batch["path"].to_pylist()):
             file_system, place = _locate(name)
-            with file_system.open_input_stream(place, compression=None) as file:
+            with file_system.open_input_file(place) as file:
                 for row in parse_chunks(file, chunk_bytes):
                     held.append(row | {"file": name})
                     size += sum(len(cell) for cell in row.values() if isinstance(cell, bytes | str))
@@ -213,12 +215,13 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
 def record_index(chunks: DataFrame) -> DataFrame:
     """Describe each record of :func:`read_chunks`, following every revisit to its response.
 
-    A row has the ``file``, ``record_id``, ``record_type``, ``page_id`` and ``url``, the
+    A row has the ``file``, ``offset``, ``record_id``, ``record_type``, ``page_id`` and ``url``, the
     ``payload_bytes`` and ``payload_digest`` of the full payload, the page that a revisit
     ``refers_to``, and any ``problem``, such as a revisit whose response is not among the records.
     """
     records = chunks.where("is_last").select(
         "file",
+        "offset",
         "record_id",
         warc_field("WARC-Type").alias("record_type"),
         warc_field("WARC-Page-ID").try_cast("bigint").alias("page_id"),
@@ -238,3 +241,21 @@ def record_index(chunks: DataFrame) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.isnull("payload_bytes"), "response not found"))
     whole = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("bigint"))
     return whole.unionByName(followed.withColumn("problem", problem)).drop("target")
+
+
+def payload_chunks(chunks: DataFrame) -> DataFrame:
+    """Give each page's ``page_id``, ``url`` and full payload, as ``chunk_no`` and ``chunk``.
+
+    A revisit gets the chunks of its response; only those are shuffled, and no payload is ever put
+    together. A revisit without a response has no rows; :func:`record_index` reports it.
+    """
+    kind, parts = warc_field("WARC-Type"), ["chunk_no", "is_last", "chunk"]
+    page_id = warc_field("WARC-Page-ID").try_cast("bigint").alias("page_id")
+    page = page_id, warc_field("WARC-Target-URI").alias("url")
+    target = warc_field("WARC-Refers-To").alias("record_id")
+    responses = chunks.where(kind == "response")
+    revisits = pin(chunks.where((kind == "revisit") & F.col("is_last")).select(*page, target))
+    wanted = TextLookup(revisits.select("record_id").distinct()).join_to(responses, ["record_id"])
+    shared = wanted.select("record_id", *parts).dropDuplicates(["record_id", "chunk_no"])
+    repeated = lookup_join(revisits, shared, ["record_id"]).drop("record_id")
+    return responses.select(*page, *parts).unionByName(repeated)

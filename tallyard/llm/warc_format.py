@@ -1,7 +1,6 @@
 """The bytes of a WARC file (ISO 28500), written and parsed one bounded chunk at a time."""
 
 import base64
-import gzip
 import hashlib
 import io
 import itertools
@@ -13,7 +12,7 @@ from typing import BinaryIO
 # A head longer than this is taken as damage, so that no search for its end fills the memory.
 MAX_HEAD_BYTES = 2**20
 
-_GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 16 + zlib.MAX_WBITS
+_PLAIN_MAGIC, _GZIP_MAGIC, _GZIP_WINDOW = b"WARC/1.", b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
 _EMPTY_LINES = b"\r\n", b"\n"
 _ALGORITHMS = "md5", "sha1", "sha256", "sha512"
 
@@ -89,17 +88,62 @@ def _read_record(stream: BinaryIO, head: str, chunk_bytes: int) -> Iterator[dict
         }
 
 
+class _Member(io.RawIOBase):
+    """Inflates the gzip member at a file's position, and leaves the file at the member's end."""
+
+    def __init__(self, file: io.BufferedReader):
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not (data or self._inflater.eof):
+            packed = self._inflater.unconsumed_tail or self._file.read1(2**14)
+            data = self._inflater.decompress(packed, len(buffer))
+            if self._inflater.eof:
+                self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+            elif not (data or packed):
+                raise EOFError("the file ends inside a gzip member")
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _seek_next(file: io.BufferedReader, magic: bytes, start: int) -> None:
+    """Go to the first ``magic`` from ``start`` on, or to the end of the file."""
+    file.seek(start)
+    window = b""
+    while block := file.read(2**16):
+        window = window[1 - len(magic) :] + block
+        if (at := window.find(magic)) >= 0:
+            file.seek(at - len(window), io.SEEK_CUR)
+            return
+
+
 def parse_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    """Yield the chunks of a plain or gzipped file. Damage ends it with a ``problem`` alone."""
-    stream = io.BufferedReader(file, 2**20)
-    if stream.peek(2).startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
-    try:
-        while head := _read_head(stream, MAX_HEAD_BYTES):
-            if head not in _EMPTY_LINES:
-                yield from _read_record(stream, head.decode(errors="replace"), chunk_bytes)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"is_last": True, "problem": f"damaged file: {damage}"}
+    """Yield the chunks of a plain or gzipped file, with the ``offset`` of their record or member.
+
+    A damaged stretch yields one ``problem`` alone, and reading goes on at the next record after it.
+    """
+    file, is_lost = io.BufferedReader(file, 2**20), False
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    is_plain = file.peek(1).lstrip().startswith(b"WARC/")
+    while (offset := file.tell()) < size:
+        stream = file if is_plain else io.BufferedReader(_Member(file))
+        try:
+            while head := _read_head(stream, MAX_HEAD_BYTES):
+                if head not in _EMPTY_LINES:
+                    for row in _read_record(stream, head.decode(errors="replace"), chunk_bytes):
+                        yield row | {"offset": offset}
+                    is_lost = False
+                offset = file.tell() if is_plain else offset
+        except (EOFError, zlib.error) as damage:
+            if not is_lost:
+                yield {"offset": offset, "is_last": True, "problem": f"damaged file: {damage}"}
+            is_lost = True
+            _seek_next(file, _PLAIN_MAGIC if is_plain else _GZIP_MAGIC, offset + 1)
 
 
 def write_records(chunks: Iterable[dict], file: BinaryIO) -> int:

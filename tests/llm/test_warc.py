@@ -81,7 +81,7 @@ def test_odd_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, t
     )
     index = warc.record_index(warc.read_chunks(spark, str(folder), 1000))
     assert_rows(
-        index.drop("file", "record_id", "url"),
+        index.drop("file", "offset", "record_id", "url"),
         [
             (kind, at, len((html or "").encode()), sha256(html or ""), None, first)
             for (at, _, html, first), kind in zip(rows, kinds)
@@ -112,6 +112,14 @@ def test_a_payload_that_most_pages_share_survives_lost_tasks(spark, tmp_path, ei
     expected = [(at, 1 if at % 3 and at > 1 else None) for at in range(300)]
     assert_rows(index.select("page_id", "refers_to"), expected)
 
+    payloads = warc.payload_chunks(warc.read_chunks(spark, str(tmp_path / "out"), 64))
+    halves = [
+        (at, url, number, bool(number), html.encode()[64 * number :][:64])
+        for at, url, html in rows
+        for number in range(2)
+    ]
+    assert_rows(payloads, halves)
+
 
 def test_files_of_other_writers_are_read_and_their_faults_reported(spark, tmp_path):
     body, http = bytes(range(256)), "Content-Type: application/http; msgtype=response"
@@ -141,6 +149,18 @@ def test_files_of_other_writers_are_read_and_their_faults_reported(spark, tmp_pa
     assert_rows(index.selectExpr("record_id", "payload_bytes", "split(problem, ':')[0]"), expected)
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bytes])
+def test_reading_goes_on_after_damage_and_every_offset_leads_to_its_record(pack):
+    bodies = [prose(at, 40_000 if at in (1, 2) else 50).encode() for at in range(6)]
+    parts = [pack(foreign("resource", str(at), body)) for at, body in enumerate(bodies)]
+    # Two records are deliberately damaged for the test, and the file is cut off within a third.
+    parts[1], parts[3], parts[5] = parts[1][:12] + parts[1][200:], parts[3][4:], parts[5][:-30]
+    rows = list(parse_chunks(io.BytesIO(b"".join(parts)), 2**20))
+    assert [row["offset"] for row in rows] == [0, *itertools.accumulate(map(len, parts[:-1]))]
+    assert [row["chunk"] for row in rows[::2]] == bodies[::2]
+    assert all(row["problem"].startswith("damaged file") for row in rows[1::2])
+
+
 def test_a_record_far_larger_than_the_memory_in_use_is_written_and_read():
     chunk, count, file = b"a" * 2**18, 256, io.BytesIO()
     head = f"WARC/1.1\r\nContent-Length: {count * len(chunk)}\r\n\r\n"
