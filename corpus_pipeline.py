@@ -19,7 +19,7 @@ from tallyard.llm.sharding import assign_shards, gather_shards
 from tallyard.llm.tables import load
 from tallyard.llm.toxicity import drop_toxic
 from tallyard.session import build_session
-from tallyard.sources.scratch import pin
+from tallyard.sources.scratch import scratch_folder, store, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    *earlier, last = (stage for _, stage in STAGES)
-    docs = load(spark, sf_dir, "documents")
-    for stage in earlier:
-        docs = pin(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Once a result is stored, the stage's intermediate tables and the result before it are freed.
+    """
+    *earlier, (_, last) = STAGES
+    docs, former = load(spark, sf_dir, "documents"), None
+    for name, stage in earlier:
+        folder = scratch_folder(spark, name)
+        with temporary_tables(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder.path}/documents")
+        if former is not None:
+            former.remove()
+        former = folder
     return last(spark, docs, sf_dir)
 
 
