@@ -2,9 +2,11 @@
 
 Copies are folded first, and an LSH forest says which of the remaining texts may have partners.
 Only those texts are read again. They are compared exactly in tiles of bounded size, which count
-links and pass on just enough of them to connect the classes.
+links and pass on just enough of them to connect the classes. In a large crowd, the texts close to
+its consensus are proved to be linked with each other, and so need not meet.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -116,32 +118,83 @@ def _places(members: DataFrame) -> DataFrame:
     return sent.join(routes, "sender").drop("sender").distinct()
 
 
-def _places_at_hubs(candidates: DataFrame) -> DataFrame | None:
-    """Let each block of a home with many blocks meet just one of them; None without such a home."""
+def _with_united_homes(candidates: DataFrame) -> DataFrame:
+    """Merge each home into the largest that probes one of the same crowded branches.
+
+    A crowd that several tasks of the forest share is given many homes. A branch counts for a home
+    if a quarter of its members probe it, so a few texts between two crowds do not merge them.
+    """
+    probes = F.filter("branches", lambda branch: branch["is_crowded"] & branch["is_probed"])
+    votes = candidates.where("in_crowd").select("home", F.explode(probes["branch"]).alias("branch"))
+    counted = votes.groupBy("home", "branch").agg(F.count("*").alias("votes"))
+    sized = counted.join(candidates.groupBy("home").count(), "home")
+    popular = pin(sized.where("4 * votes >= count"))
+    largest = popular.groupBy("branch").agg(F.max(F.struct("count", "home")).alias("largest"))
+    offers = lookup_join(popular, largest, ["branch"])
+    moves = offers.groupBy("home").agg(F.max("largest")["home"].alias("united"))
+    moved = lookup_join(candidates, moves, ["home"], "left")
+    return moved.withColumn("home", F.coalesce("united", "home")).drop("united")
+
+
+def _with_hubs(candidates: DataFrame) -> DataFrame | None:
+    """List the members of all homes with many blocks, of which one is the ``hub``; or give None."""
     members = with_blocks(candidates, "home", _weight(), BLOCK_BYTES)
     blocks = members.select("home", "block").distinct()
-    homes = blocks.groupBy("home").agg(F.min("block").alias("other"), F.count("*").alias("blocks"))
+    homes = blocks.groupBy("home").agg(F.min("block").alias("hub"), F.count("*").alias("blocks"))
     hubs = Lookup(homes.where(F.col("blocks") > FEW_BLOCKS).drop("blocks"))
     if hubs.is_empty:
         return None
-    inward = hubs.join_to(members, ["home"]).select("row_key", "node", "copies", "block", "other")
-    inward = pin(inward)
+    return pin(hubs.join_to(members, ["home"]).select("row_key", "node", "copies", "block", "hub"))
+
+
+def _places_at_hubs(crowded: DataFrame) -> DataFrame:
+    """Let each block meet just its hub."""
+    inward = crowded.withColumnRenamed("hub", "other")
     spokes = inward.where("block <> other").selectExpr("other AS block", "block AS other")
     return inward.unionByName(lookup_join(inward.drop("other"), spokes.distinct(), ["block"]))
 
 
+def _cliques(crowded: DataFrame, sets_of: Callable, threshold: float) -> DataFrame:
+    """Find the ``core`` of each crowd of texts, and tally its links as if all its members had met.
+
+    The consensus ``C`` is the set of shingles in most texts of the hub. Two sets that lack ``r`` of
+    them and add ``a`` others in all have an index of at least ``(|C| - r) / (|C| + a)``. So all
+    sets that use up less than half of the room that this leaves are linked with each other.
+    """
+
+    def consensus(hub: pa.Table) -> pa.Table:
+        shingles, uses = np.unique_counts(sets_of(hub)[0].view(np.int64))
+        return pa.table({"hub": hub["hub"][:1], "shingles": [shingles[2 * uses > len(hub)]]})
+
+    def close_to(block: pa.Table, center: pa.Table) -> pa.Table:
+        (shingles, bounds), common = sets_of(block), center["shingles"][0].values.to_numpy()
+        shared = np.add.reduceat(np.isin(shingles.view(np.int64), common), bounds[:-1], dtype=int)
+        lacking, added = len(common) - shared, np.diff(bounds) - shared
+        is_close = (len(common) - 2 * lacking) / (len(common) + 2 * added) > threshold
+        return block.select(["node", "copies", "hub"]).filter(is_close)
+
+    hubs = crowded.where("block = hub").groupBy("hub")
+    centers = hubs.applyInArrow(consensus, "hub bigint, shingles array<bigint>")
+    centers = pin(crowded.select("block", "hub").distinct()).join(centers.hint("merge"), "hub")
+    blocks = crowded.groupBy("block").cogroup(centers.groupBy("block"))
+    inner = pin(blocks.applyInArrow(close_to, "node bigint, copies bigint, hub bigint"))
+    cores = inner.groupBy("hub").agg(F.sum("copies").alias("total"), F.min("node").alias("leader"))
+    return lookup_join(inner, cores, ["hub"]).selectExpr(
+        "node", "total - copies AS links", "leader", "xxhash64(hub) AS core"
+    )
+
+
 def _components(tallies: DataFrame) -> DataFrame:
     return connected_components(tallies.select("node", "leader").toDF("a", "b"))
 
 
 def _with_cores(candidates: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Make each component of the tallies that outweighs a block a ``core`` with its own home."""
+    """Make each component of the tallies that outweighs a block a ``core``."""
     connected = pin(candidates.join(_components(tallies), "node", "left"))
     weights = connected.groupBy("component").agg(F.sum(_weight()).alias("weight"))
     cores = weights.where(F.col("weight") > BLOCK_BYTES)
     cores = cores.select("component", F.xxhash64("component").alias("core"))
-    cored = lookup_join(connected, cores, ["component"], "left")
-    return cored.withColumn("home", F.coalesce("core", "home"))
+    return lookup_join(connected, cores, ["component"], "left")
 
 
 def _classified(
@@ -150,29 +203,38 @@ def _classified(
     """Class the rows. Without ``count_links``, ``n_links`` only tells whether there are any."""
     rows = _sketches(docs, forest, shingle_words)
 
+    def sets_of(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return shingle_sets(texts["text"].combine_chunks(), shingle_words)
+
     def are_linked(tile: pa.Table, left: slice, right: slice) -> np.ndarray:
-        shingles, bounds = shingle_sets(tile["text"].combine_chunks(), shingle_words)
+        shingles, bounds = sets_of(tile)
         sizes, shared = np.diff(bounds), _intersections(shingles, bounds, left, right)
         return shared / (sizes[left, None] + sizes[right] - shared) >= forest.threshold
 
-    def compare(wanted: DataFrame, places: DataFrame) -> DataFrame:
+    def with_texts(places: DataFrame, wanted: DataFrame) -> DataFrame:
         texts = docs.select(row_key(), F.make_valid_utf8(whole_text()).alias("text"))
-        fetched = TextLookup(wanted).join_to(texts, ["row_key"], hot_in=rows.select("rank.row_key"))
+        keys = TextLookup(wanted.select("row_key"))
+        fetched = keys.join_to(texts, ["row_key"], hot_in=rows.select("rank.row_key"))
         once = fetched.groupBy("row_key").agg(F.first("text").alias("text"))
-        return compare_tiles(once.join(places, "row_key").drop("row_key"), are_linked)
+        return once.join(places, "row_key").drop("row_key")
 
     nodes = fold_copies(rows, ["n_bytes", "labels"], F.monotonically_increasing_id())
     details = nodes.select("node", "copies", "n_bytes", "rank.row_key")
-    candidates = pin(forest.search(nodes).join(details, "node"))
+    candidates = _with_united_homes(pin(forest.search(nodes).join(details, "node")))
 
     passes = []
-    if count_links or (at_hubs := _places_at_hubs(candidates)) is None:
-        homed = candidates.withColumn("core", F.lit(None).cast("bigint"))
+    if (crowded := _with_hubs(candidates)) is None:
+        cored = candidates.withColumn("core", F.lit(None).cast("bigint"))
+    elif count_links:
+        cliques = _cliques(pin(with_texts(crowded, crowded)), sets_of, forest.threshold)
+        passes.append(cliques.drop("core"))
+        cored = pin(candidates.join(cliques.select("node", "core"), "node", "left"))
     else:
-        passes.append(compare(at_hubs.select("row_key").distinct(), at_hubs))
-        homed = _with_cores(candidates, passes[0])
+        passes.append(compare_tiles(with_texts(_places_at_hubs(crowded), crowded), are_linked))
+        cored = _with_cores(candidates, passes[0])
+    homed = cored.withColumn("home", F.coalesce("core", "home"))
     members = with_blocks(homed, "home", _weight(), BLOCK_BYTES)
-    passes.append(compare(candidates.select("row_key"), _places(members)))
+    passes.append(compare_tiles(with_texts(_places(members), candidates), are_linked))
 
     tallies = reduce(DataFrame.union, passes)
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
@@ -187,8 +249,9 @@ def jaccard_join(
 
     Each row gives its ``doc_id``, as ``class_id`` the smallest id that links lead to, the number
     of other rows that it is linked with (``n_links``), and whether it is the one ``kept`` of its
-    class. No link is below the threshold, and no number of partners is too many; the work within
-    a class of different texts grows with the square of their number, spread over many tasks.
+    class. No link is below the threshold, and no number of partners is too many. A crowd of slight
+    variations on one text takes linear work. Texts that stray further from it are compared with the
+    whole crowd, in work that grows with the product of the two numbers and is spread over tasks.
 
     Case and punctuation are ignored, and texts of any length are compared whole. A text shorter
     than a shingle is one shingle. A null text, or one without words, links with nothing. Repeated

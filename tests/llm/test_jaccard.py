@@ -9,10 +9,11 @@ import pytest
 from tallyard.llm import forest, jaccard, tables
 from tallyard.llm.forest import Forest
 from tallyard.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_sets
+from tallyard.llm.reports import near_duplicate_classes
 from tallyard.operators import joins
 from tallyard.sources.scratch import pin_counted
 from tests.llm.support import documents, edited, linked_classes, prose, shingles_of
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def corpus() -> list[tuple]:
@@ -87,6 +88,22 @@ def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark, tile_rows):
     assert sum(tile_rows) < 3 * len(rows)
 
 
+def test_links_in_a_crowd_that_spans_many_batches_are_counted_in_linear_work(
+    spark, tile_rows, settings
+):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    base = prose(1, 150)
+    strays = [edited(base, 20, 50 + at, 100, word=f"stray{at}") for at in range(3)]
+    for count in (400, 1600):
+        crowd = [edited(base, at % 150, word=f"w{at}") for at in range(count)]
+        rows = list(enumerate([*crowd, *strays, crowd[0], crowd[0]]))
+        found = jaccard_join(documents(spark, rows)).collect()
+        if count == 400:
+            assert_rows(found, brute_force(rows))
+    assert {row.class_id for row in found} == {0}
+    assert 0 < tile_rows[1] < 6 * tile_rows[0] and tile_rows[1] < 6 * len(rows)
+
+
 def test_a_text_linked_with_one_member_of_a_crowd_goes_with_it(spark, tile_rows):
     base = prose(1, 150)
     crowd = [f"{base} {prose(1000 + at, 12)}" for at in range(400)]
@@ -126,3 +143,7 @@ def test_a_set_shortens_its_prefixes_to_get_around_crowded_branches(spark):
 def test_an_unreachable_recall_is_refused():
     with pytest.raises(ValueError, match="too few"):
         Forest(threshold=0.3, trees=8)
+
+
+def test_report_matches_its_statement(spark, tiny_dir):
+    assert_matches_sql(near_duplicate_classes(spark, tiny_dir), "near_duplicate_classes", tiny_dir)
