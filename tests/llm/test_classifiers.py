@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.llm import reports, toxicity
+from tallyard.llm import quality, reports, toxicity
 from tallyard.llm.arrays import HashSet
 from tallyard.llm.quality import boost_tables, fit_quality, signals
 from tallyard.llm.toxicity import TermRows, ToxicityModel, drop_toxic, fit_toxicity
@@ -160,6 +160,49 @@ def test_signals_of_a_small_text():
     assert measured["echoed_words"][2] == 0 and np.isfinite(list(measured.values())).all()
 
 
+def best_leaves(trees: list[list[np.ndarray]], sums: np.ndarray) -> tuple[list, np.ndarray]:
+    """Try every tree, given as its leaves' cells; give the best one's leaves and its table."""
+
+    def step(leaf: np.ndarray) -> float:
+        return sums[0][leaf].sum() / (sums[1][leaf].sum() + quality.LEAF_DAMPING)
+
+    best = max(trees, key=lambda leaves: sum(step(leaf) * sums[0][leaf].sum() for leaf in leaves))
+    return best, sum(step(leaf) * leaf for leaf in best)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_shallow_trees_equal_a_search_of_all_cuts(seed):
+    generator, (rows, columns) = np.random.default_rng(seed), np.indices((6, 6))
+    sums = np.stack([generator.normal(size=(6, 6)), generator.random((6, 6))])
+
+    def cuts(cells: np.ndarray | bool, bins: np.ndarray) -> list[list[np.ndarray]]:
+        return [[cells & (bins <= cut), cells & (bins > cut)] for cut in range(bins.max() + 1)]
+
+    def deeper(halves: list[np.ndarray], bins: np.ndarray) -> list[list[np.ndarray]]:
+        return [left + right for left in cuts(halves[0], bins) for right in cuts(halves[1], bins)]
+
+    orders = (rows, columns), (columns, rows)
+    trees = [tree for a, b in orders for top in cuts(True, a) for tree in deeper(top, b)]
+    assert quality._pair_tree(sums)[1] == pytest.approx(best_leaves(trees, sums)[1])
+
+    flat, bins = sums.reshape(2, -1), np.arange(36)
+    trees = deeper(best_leaves(cuts(True, bins), flat)[0], bins)
+    assert quality._signal_tree(flat)[1] == pytest.approx(best_leaves(trees, flat)[1])
+
+
+def test_a_quality_score_is_the_sum_of_one_cell_of_every_table(spark):
+    texts = [f"{prose(at, 5 + at)} {'buy 1! ' * (at % 7)}" for at in range(300)]
+    measured, truth = signals(pa.array(texts)), np.arange(300) % 7 // 4
+    model, expected = boost_tables(measured, truth, pairs=3, cycles=3, rate=0.05), []
+    for row in range(0, 300, 15):
+        log_odds = model.intercept
+        for names, table in model.tables.items():
+            bins = [sum(cut < measured[name][row] for cut in model.cuts[name]) for name in names]
+            log_odds += table[tuple(at * len(table) // quality.BINS for at in bins)]
+        expected.append(1 / (1 + math.exp(-log_odds)))
+    assert scores(spark, model, texts[::15]) == pytest.approx(expected)
+
+
 def test_pair_tables_learn_what_no_sum_of_single_tables_can():
     values = np.random.default_rng(0).random((4, 3000))
     truth = ((values[1] > 0.5) != (values[3] > 0.5)).astype(int)

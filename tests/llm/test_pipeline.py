@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tallyard.llm import reports
 from tallyard.llm.tables import SCHEMAS
 from tallyard.sources.scratch import pin
 from tests.llm.support import documents, edited, prose
@@ -53,3 +55,10 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, []))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "shard_bytes"]
     assert result.count() == 0
+
+
+@pytest.mark.parametrize(
+    "report", [reports.near_duplicate_classes, reports.benchmark_contamination, reports.source_mix]
+)
+def test_the_stages_own_reports_are_empty_for_an_empty_corpus(spark, tmp_path, report):
+    assert report(spark, data_folder(tmp_path, [])).collect() == []

@@ -1,42 +1,54 @@
 """Corpus results depend neither on the rows' layout nor on tasks that die and are run again."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
+import numpy as np
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyard.llm.decontamination import find_passages
+from tallyard.llm.descent import Descent
+from tallyard.llm.embeddings import link_embeddings
 from tallyard.llm.jaccard import jaccard_join
 from tallyard.llm.lines import apply_bitmaps, keep_bitmaps
+from tallyard.llm.quality import fit_quality
 from tallyard.llm.reports import standard_mix
 from tallyard.llm.sharding import assign_shards
-from tests.llm.support import documents, edited, prose
-from tests.support import assert_rows
+from tallyard.llm.tables import SCHEMAS
+from tallyard.llm.toxicity import fit_toxicity
+from tests.llm.support import documents, edited, prose, unreliable
+from tests.support import assert_rows, frame
+
+
+def scored_by(fit, docs: DataFrame, **options) -> DataFrame:
+    labels = docs.selectExpr("doc_id", "int(doc_id % 20 < 5) AS label")
+    return docs.select("doc_id", fit(docs, labels, **options).score(F.col("text")))
+
 
 OPERATORS = {
     "lines": lambda docs: apply_bitmaps(docs, keep_bitmaps(docs)),
     "near duplicates": jaccard_join,
     "mix": lambda docs: standard_mix(docs).documents(),
     "shards": lambda docs: assign_shards(docs, 10_000),
+    "toxicity": lambda docs: scored_by(fit_toxicity, docs, steps=20, mixings=2),
+    "quality": lambda docs: scored_by(fit_quality, docs, cycles=5),
+    "leaks": lambda docs: find_passages(
+        docs, docs.where("doc_id < 3").selectExpr("doc_id AS item_id", "text")
+    ),
 }
 
 
-def unreliable(docs: DataFrame) -> DataFrame:
-    """Give the same rows from tasks whose first attempt passes half of them on and then fails."""
-
-    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(len(batch) // 2)
-                raise RuntimeError("stopped for the test")
-            yield batch
-
-    return docs.repartition(2, "source").mapInArrow(fail_once, docs.schema)
-
-
 @pytest.mark.parametrize("name", OPERATORS)
 def test_result_is_the_same_as_without_failures(spark, name):
     rows = [(at, edited(prose(at % 20, 100), at % 3), f"source {at % 4}") for at in range(100)]
     docs, operator = documents(spark, rows), OPERATORS[name]
-    assert_rows(operator(unreliable(docs)), operator(docs).collect())
+    assert_rows(operator(unreliable(docs, "source")), operator(docs).collect())
+
+
+def test_a_search_that_misses_links_always_misses_the_same_ones(spark):
+    vectors = np.float32(np.random.default_rng(0).normal(size=(900, 4)))
+    rows = [(at, vector, 0) for at, vector in enumerate(vectors.tolist())]
+    table = frame(spark, SCHEMAS["embeddings"], rows)
+    hasty = Descent(recall=0, tables=1, max_steps=0)
+    expected = link_embeddings(table, hasty).collect()
+    assert expected[0].audited_recall < 0.95
+    assert_rows(link_embeddings(unreliable(table, "vec_id"), hasty), expected)
