@@ -7,7 +7,7 @@ with a fingerprint within the Hamming radius, and each is then compared exactly
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +71,18 @@ class _ItemIndex:
         self.matching, self.ids = matching, items["item_id"].combine_chunks().cast(pa.int64())
         self.shingles = ragged(items["shingles"])[0].view(np.uint64)
         self.weights, self.bounds = ragged(items["weights"])
-        self.lengths = np.diff(self.bounds)
+        self.lengths, self.by_size = np.diff(self.bounds), {}
 
-    @cached_property
-    def by_size(self) -> dict[int, tuple[HammingIndex, np.ndarray]]:
-        """Index the items' windows of each size; this first happens in the task that needs it."""
-        sizes, indexes = np.array([window_size(length) for length in self.lengths]), {}
+    def _index_windows(self) -> None:
+        """Index the items' windows of each size, in the task that needs them."""
+        sizes = np.array([window_size(length) for length in self.lengths])
         limits = self.matching.radius, self.matching.reach
         for size in np.unique(sizes).tolist():
-            firsts, lengths = self.bounds[:-1][sizes == size], self.lengths[sizes == size]
-            own, whole = ranges(firsts, lengths), ranges(bounds_of(lengths)[:-1], lengths - size + 1)
+            lengths = self.lengths[sizes == size]
+            own = ranges(self.bounds[:-1][sizes == size], lengths)
+            whole = ranges(bounds_of(lengths)[:-1], lengths - size + 1)
             windows = [each for *_, each in window_simhashes(self.shingles[own], [size])]
-            indexes[size] = HammingIndex(np.concatenate(windows)[whole], *limits), own[whole]
-        return indexes
+            self.by_size[size] = HammingIndex(np.concatenate(windows)[whole], *limits), own[whole]
 
     def _near(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pair the windows of texts and of items whose fingerprints are within the radius."""
@@ -135,6 +134,8 @@ class _ItemIndex:
 
     def passages(self, texts: pa.Array) -> pa.Array:
         """List each text's passages. Of those that overlap and match one item, the best stays."""
+        if not self.by_size:
+            self._index_windows()
         words = Words.of(texts)
         shingles, bounds = words.shingles(self.matching.shingle_words)
         best = []

@@ -115,9 +115,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     # Unlike bare ids, structs are equal if both hold a null.
     keys, owner = ["owner", "text_hash"], F.struct("doc_id").alias("owner")
-    texts = docs.select("doc_id", owner, whole_text().alias("text"))
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    texts = docs.select("doc_id", owner, whole_text().alias("text"), text_hash)
     maps = bitmaps.where("n_dropped > 0").select(owner, "text_hash", "n_dropped", "keep")
-    joined = TextLookup(maps).join_to(texts.withColumn("text_hash", F.xxhash64("text")), keys, "left")
+    joined = TextLookup(maps).join_to(texts, keys, "left")
     split = joined.select("doc_id", "n_dropped", "keep", F.split("text", "\n").alias("lines"))
     numbers = F.sequence(F.lit(0), F.shiftright(F.size("lines") - 1, 6))
     words = F.transform(numbers, lambda word: F.coalesce(F.col("keep")[word], F.lit(-1)))
