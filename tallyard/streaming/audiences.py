@@ -15,10 +15,12 @@ from tallyard.functions.dates import (
     utc_instant,
 )
 from tallyard.operators.circuits import newly_matching
+from tallyard.operators.joins import lookup_join
 from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
+from tallyard.sources.releases import complete_releases, current_table, publish
 from tallyard.sources.replies import ENTRY_ORDER
-from tallyard.sources.scratch import pin, scratch_path
+from tallyard.sources.scratch import pin, pin_counted, scratch_path
 from tallyard.sources.tables import read_table, table_path
 from tallyard.streaming.changelog import ChangeLog
 from tallyard.streaming.runtime import (
@@ -31,8 +33,12 @@ from tallyard.streaming.runtime import (
 )
 
 ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp_ntz"
+# A profile has a state per set of rules with about this many leaves, which bounds even a crawler's.
+RULE_SET_LEAVES = 100_000
 
-_FIRST_HITS = "profile_id bigint, behavior_id bigint, first_ts bigint, is_new boolean"
+_TIMES = "behaviors array<bigint>, times array<bigint>"
+_FIRST_HITS = """
+    profile_id bigint, rule_set bigint, behavior_id bigint, first_ts bigint, is_new boolean"""
 
 
 def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +63,21 @@ def run_stream_monthly_uniques(
     return catch_up_updating(counts, group, output, "monthly_counts", every)
 
 
-def _first_hits(profile: int, hits: Iterator[list], state: GroupState) -> list[tuple]:
+def _adopted_leaves(spark: SparkSession, audiences: str, output: str) -> DataFrame:
+    """Give the leaves of the rules as the first run found them, each with its ``rule_set``."""
+    if not any(complete_releases(spark, output)):
+        leaves, count = pin_counted(rule_leaves(read_table(spark, audiences, "audiences")))
+        rule_set = F.pmod(F.xxhash64("audience_id"), 1 + count // RULE_SET_LEAVES)
+        with publish(spark, output) as release:
+            release.table("leaves", leaves.withColumn("rule_set", rule_set))
+    return current_table(spark, output, "leaves")
+
+
+def _within_rule_sets(df: DataFrame) -> DataFrame:
+    return df.withColumn("behavior_id", F.struct("rule_set", "behavior_id")).drop("rule_set")
+
+
+def _first_hits(key: tuple, hits: Iterator[list], state: GroupState) -> list[tuple]:
     """Keep a profile's first time per behavior, and pass all of them on whenever one changes."""
     times, changed = dict(zip(*state.get)) if state.exists else {}, set()
     for behavior, time in hits:
@@ -67,7 +87,7 @@ def _first_hits(profile: int, hits: Iterator[list], state: GroupState) -> list[t
     if not changed:
         return []
     state.update((list(times), list(times.values())))
-    return [(profile, behavior, time, behavior in changed) for behavior, time in times.items()]
+    return [(*key, behavior, time, behavior in changed) for behavior, time in times.items()]
 
 
 def run_stream_audience_entries(
@@ -76,19 +96,23 @@ def run_stream_audience_entries(
     """Add profiles to audiences as their hits arrive, with the time each first qualified.
 
     Only a profile's first hit on each behavior matters. An AND holds from the later of two times
-    and an OR from the earlier, so a late hit can only add an entry or move one back.
+    and an OR from the earlier, so a late hit can only add an entry or move one back. The first run
+    keeps a copy of the rules below ``output``, with which later runs continue.
     """
-    leaves = pin(rule_leaves(read_table(spark, audiences, "audiences")))
+    leaves = _adopted_leaves(spark, audiences, f"{output}/rules")
     entries = ChangeLog(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
 
     def handle(first_hits: DataFrame, batch_id: int) -> None:
-        entered = newly_matching(pin(first_hits), leaves, ["profile_id"])
+        entered = newly_matching(*map(_within_rule_sets, (pin(first_hits), leaves)), ["profile_id"])
         since = from_microseconds(F.col("since")).alias("entered_ts")
         entries.append(entered.select(*entries.keys, since), batch_id)
 
     timed = _usable_hits(spark, hits).withColumn("time", to_microseconds(F.col("hit_ts")))
     earliest = thinned(timed, ["profile_id", "behavior_id"], time="min")
-    changed = per_key(earliest, _first_hits, _FIRST_HITS, "ids array<bigint>, times array<bigint>")
+    users = leaves.select("behavior_id", "rule_set").distinct()
+    landed = read_table(spark, hits, "behavior_hits")
+    dealt = lookup_join(earliest, users, ["behavior_id"], hot_in=landed)
+    changed = per_key(dealt, ["profile_id", "rule_set"], _first_hits, _FIRST_HITS, _TIMES)
     catch_up_in_batches(changed, output, handle, every)
     return entries.current().withColumn("entered_ts", utc_instant(F.col("entered_ts")))
 

@@ -21,6 +21,7 @@ from tallyard.streaming.runtime import (
     thinned,
 )
 
+MONTHS = "days array<int>, sums array<decimal(38,2)>"
 CUSTOMERS = "gb_gc_cn string, last_day int, frequency bigint, monetary decimal(38,2)"
 
 
@@ -39,13 +40,13 @@ def run_stream_rfm_measures(
     so the table stores each customer's last day and recency is worked out on reading.
     """
 
-    def add_lines(customer: str, amounts: Iterator[list], state: GroupState) -> list[tuple]:
+    def add_lines(customer: tuple, amounts: Iterator[list], state: GroupState) -> list[tuple]:
         sums = dict(zip(*state.get)) if state.exists else {}
         for day, revenue in amounts:
             sums[day] = sums.get(day, 0) + revenue
         state.update((list(sums), list(sums.values())))
         qualifying = [revenue for revenue in sums.values() if revenue >= floor]
-        return [(customer, max(sums), len(qualifying), sum(qualifying, Decimal()))]
+        return [(*customer, max(sums), len(qualifying), sum(qualifying, Decimal()))]
 
     dated = rfm.usable_lines(read_stream(spark, lines, "revenue_lines")).select(
         "gb_gc_cn",
@@ -53,7 +54,7 @@ def run_stream_rfm_measures(
         F.zeroifnull("revenue").cast("decimal(38,2)").alias("revenue"),
     )
     monthly = thinned(dated, ["gb_gc_cn", "day"], revenue="sum")
-    changed = per_key(monthly, add_lines, CUSTOMERS, "days array<int>, sums array<decimal(38,2)>")
+    changed = per_key(monthly, ["gb_gc_cn"], add_lines, CUSTOMERS, MONTHS)
     totals = catch_up_updating(changed, ["gb_gc_cn"], output, "customers", every)
     return rfm.with_double_money(rfm.measures_on(totals, totals.agg(F.max("last_day")).scalar()))
 

@@ -28,7 +28,7 @@ def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from ordered.take(pc.subtract(ends, 1)).to_batches(10_000)
 
 
-def _moves(_: str, versions: Iterator[list], state: GroupState) -> list[tuple]:
+def _moves(_: tuple, versions: Iterator[list], state: GroupState) -> list[tuple]:
     """Keep a record's newest version; take the former one out of the totals and put it in."""
     newest, former = tuple(max(versions)), state.getOption
     if former and former >= newest:
@@ -57,7 +57,7 @@ def run_stream_planner_budget(
     )
     newest = versions.mapInArrow(_newest_in_task, versions.schema)
     totals = (
-        per_key(newest, _moves, _MOVES, _VERSION, "append")
+        per_key(newest, ["record_id"], _moves, _MOVES, _VERSION, "append")
         .groupBy("planning_status")
         .agg(F.sum("events"), F.sum(F.col("cost").cast("decimal(28,0)")))
         .toDF("planning_status", "event_count", "total_cost")

@@ -65,12 +65,13 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def per_key(
     stream: DataFrame,
-    step: Callable[[object, Iterator[list], GroupState], list[tuple]],
+    keys: Sequence[str],
+    step: Callable[[tuple, Iterator[list], GroupState], list[tuple]],
     result: str,
     state: str,
     mode: str = "update",
 ) -> DataFrame:
-    """Keep a ``state`` in Spark's state store for each value of the stream's first column.
+    """Keep a ``state`` per key in Spark's state store; its size must have a bound.
 
     For every key in a batch, ``step`` gets the key, the other values of its rows and its state, and
     gives rows of the ``result``. These may be aggregated further if the ``mode`` is ``append``.
@@ -78,11 +79,11 @@ def per_key(
     names = StructType.fromDDL(result).names
 
     def apply(key: tuple, batches: Iterable[pd.DataFrame], own: GroupState) -> list[pd.DataFrame]:
-        rows = (row[1:] for batch in batches for row in batch.to_numpy(object).tolist())
-        made = step(key[0], rows, own)
+        rows = (row[len(key) :] for batch in batches for row in batch.to_numpy(object).tolist())
+        made = step(key, rows, own)
         return [pd.DataFrame(made, columns=names)] if made else []
 
-    groups = stream.groupBy(stream.columns[0])
+    groups = stream.select(*keys, *stream.drop(*keys).columns).groupBy(*keys)
     return groups.applyInPandasWithState(apply, result, state, mode, "NoTimeout")
 
 

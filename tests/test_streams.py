@@ -72,7 +72,10 @@ def test_customer_measures_survive_a_stop(deliver_and_interrupt, tiny_dir):
     assert_matches_sql(measures, "stream_rfm_measures", tiny_dir)
 
 
-def test_late_hits_move_audience_entries_back(spark, deliver_and_interrupt, tiny_dir):
+def test_late_hits_move_audience_entries_back(
+    spark, deliver_and_interrupt, tiny_dir, either_join, monkeypatch
+):
+    monkeypatch.setattr(audiences, "RULE_SET_LEAVES", 50)
     job, rules = audiences.run_stream_audience_entries, table_path(tiny_dir, "audiences")
     rows = deliver_and_interrupt(job, "hits", "behavior_hits", audiences=rules).collect()
     tables = stored_rows(tiny_dir, "audiences"), stored_rows(tiny_dir, "behavior_hits")
