@@ -1,78 +1,42 @@
 """A top-k similarity join: each wanted name's best matches, without scoring the hopeless pairs.
 
-Cheap ceilings on the scores guide up to three passes over the tiles. The first scores a few
-promising pairs, whose ``k``-th best scores are floors for the true ones. The second scores the
-pairs whose ceilings reach a floor, and so finds the best. A pair that is among the best by one
-score may be far down by another, so the third scores the pairs that might outrank it there.
+Cheap ceilings on the scores guide two passes over the tiles. The first scores a few promising
+pairs, whose ``k``-th best score is a floor for the true one. The second scores only the pairs whose
+ceiling reaches their name's floor, and nothing at all in a tile without such a pair.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.similarity import SCORES
-from tallyard.operators.joins import Lookup, lookup_join
+from tallyard.operators.joins import Lookup
 from tallyard.operators.matching import Comparison
-from tallyard.sources.scratch import pin
 
 # The first pass scores this many times ``k`` pairs per name and tile.
 SEEDS_PER_RANK = 2
 
 
-def _kth_best(pairs: DataFrame, by: str, scores: Sequence[str], rank: int) -> DataFrame:
-    """Give as ``floors`` the ``rank``-th best of each score, for groups with so many pairs."""
-    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in scores]))
-    place = F.row_number().over(Window.partitionBy(by, "pos").orderBy(F.desc("col")))
-    kth = pairs.select(by, values).withColumn("place", place).where(F.col("place") == rank)
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "col")))
-    return kth.groupBy(by).agg(in_order["col"].alias("floors"))
-
-
-def _weakest_of_best(pairs: DataFrame, by: str, scores: Sequence[str], rank: int) -> DataFrame:
-    """Give as ``weakest`` the least of each score among the pairs that reach ``rank`` on any."""
-    margins = [F.col(name) - F.zeroifnull(F.col("floors")[at]) for at, name in enumerate(scores)]
-    floored = lookup_join(pairs, _kth_best(pairs, by, scores, rank), [by], "left")
-    weakest = F.array(*[F.min(name).cast("double") for name in scores]).alias("weakest")
-    return floored.where(F.array_max(F.array(*margins)) >= 0).groupBy(by).agg(weakest)
-
+def contending_pairs(comparison: Comparison, score: str, rank: int) -> DataFrame:
+    """Give all pairs that reach ``rank`` for their name by a score, ties included, and a few more.
 
-def contending_pairs(comparison: Comparison, scores: Sequence[str], rank: int) -> DataFrame:
-    """Give the pairs that reach ``rank`` for their name on any score, and all that outrank those.
-
-    Some other pairs come along. Ranking the result gives the same best pairs, ties and ranks as
-    ranking all pairs would. ``scores`` are among :data:`SCORES` and ``ratio_avg``.
+    The ``score`` is one of :data:`SCORES` or their mean, ``ratio_avg``.
     """
     by = comparison.wanted_name
-    chosen = [(*SCORES, "ratio_avg").index(name) for name in scores]
-
-    def margins(ceilings: np.ndarray, limits: pa.ChunkedArray) -> np.ndarray:
-        """Give the most by which a ceiling of each pair exceeds its name's limit."""
-        limits = limits.combine_chunks().flatten().to_numpy().reshape(-1, len(scores)).T
-        with_mean = [*ceilings, ceilings.mean(axis=0)]
-        return np.max([with_mean[at] - limit[:, None] for at, limit in zip(chosen, limits)], axis=0)
+    parts = list(range(len(SCORES))) if score == "ratio_avg" else [SCORES.index(score)]
 
     def promising(ceilings: np.ndarray, _: pa.Table) -> np.ndarray:
-        seeds = np.argsort(-ceilings.sum(axis=0, dtype=np.int16), kind="stable")
+        seeds = np.argsort(-ceilings[parts].sum(axis=0, dtype=np.int16), kind="stable")
         is_seed = np.zeros(seeds.shape, bool)
         np.put_along_axis(is_seed, seeds[:, : SEEDS_PER_RANK * rank], True, axis=1)
         return is_seed
 
     def may_be_best(ceilings: np.ndarray, names: pa.Table) -> np.ndarray:
-        return margins(ceilings, names["floors"]) >= 0
-
-    def may_outrank(ceilings: np.ndarray, names: pa.Table) -> np.ndarray:
-        return (margins(ceilings, names["weakest"]) > 0) & ~may_be_best(ceilings, names)
+        return ceilings[parts].mean(axis=0) >= names["floor"].to_numpy()[:, None]
 
-    floors = _kth_best(comparison.scored(choose=promising), by, scores, rank)
-    no_floors = F.lit([0.0] * len(scores))
-    names = comparison.names.table.join(floors, by, "left")
-    names = Lookup(names.withColumn("floors", F.coalesce("floors", no_floors)))
-    contenders = comparison.scored(names, may_be_best)
-    if len(scores) == 1:
-        return contenders
-    contenders = pin(contenders)
-    ranked = Lookup(names.table.join(_weakest_of_best(contenders, by, scores, rank), by))
-    return contenders.union(comparison.scored(ranked, may_outrank))
+    place = F.row_number().over(Window.partitionBy(by).orderBy(F.desc(score)))
+    seeded = comparison.scored(choose=promising).withColumn("place", place)
+    floors = seeded.where(F.col("place") == rank).select(by, F.col(score).alias("floor"))
+    floored = comparison.names.table.join(floors, by, "left").fillna(0, "floor")
+    return comparison.scored(Lookup(floored), may_be_best)

@@ -102,13 +102,15 @@ def test_top_matches_equal_brute_force_with_ties_and_odd_names(
     market = [row["company_name"] for row in stored_rows(tiny_dir, "market_names")[:15]]
     master = [row["company_name"] for row in stored_rows(tiny_dir, "company_master")]
     market, master = market + MARKET, master + MASTER + [f"Velmora Steel {at}" for at in range(9)]
-    expected = expected_shortlist(expected_pairs(market, master), 2)
-    assert_rows(names.top_matches(*tables(spark, market, master), 2), expected)
+    ranked = expected_shortlist(expected_pairs(market, master), 2)
+    for score in ("partial_ratio", "ratio_avg"):
+        at = 9 + names.RANKED_SCORES.index(score)
+        expected = [(*row[:9], row[at]) for row in ranked if row[at] <= 2]
+        assert_rows(names.top_matches(*tables(spark, market, master), score, 2), expected)
 
 
 def test_top_matches_score_only_a_part_of_the_pairs(spark, monkeypatch, data_root):
     folder, scored = str(data_root / "sf0.1"), spark.sparkContext.accumulator(0)
-    whole = names.shortlist(names.company_match_scores(spark, folder)).collect()
     sides = [stored_rows(folder, table) for table in ("market_names", "company_master")]
     all_pairs = len({row["company_name"] for row in sides[0]}) * len(sides[1])
     score = matching._scored_rows
@@ -118,11 +120,12 @@ def test_top_matches_score_only_a_part_of_the_pairs(spark, monkeypatch, data_roo
         return score(wanted, known, known_name, pairs, least_sum)
 
     monkeypatch.setattr(matching, "_scored_rows", count_and_score)
-    assert_rows(names.company_match_top5(spark, folder), whole)
-    assert len(whole) < scored.value < 0.5 * all_pairs
+    shortlist = names.company_match_top5(spark, folder).collect()
+    assert len(shortlist) < scored.value < 0.5 * all_pairs
     scored.value = 0
-    assert names.market_list_accounts(spark, folder).count() == len(sides[0])
-    assert 0 < scored.value < 0.02 * all_pairs
+    expected = [(*row[:9], row.ratio_avg_rank) for row in shortlist if row.ratio_avg_rank <= 5]
+    assert_rows(names.company_match_closest(spark, folder), expected)
+    assert len(expected) < scored.value < 0.1 * all_pairs
 
 
 def test_beaten_pairs_are_only_counted_and_change_no_rank(spark, monkeypatch):
