@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.tables import whole_text
 from tallyard.operators.joins import lookup_join
+from tallyard.operators.partitioning import shuffle_partitions
 from tallyard.sources.scratch import pin_measured
 
 SHARD_BYTES = 64 * 2**20
@@ -100,7 +101,8 @@ def assign_shards(
     rows, measured = pin_measured(
         docs.select(_hash(keys), size.alias("size")), total=F.zeroifnull(F.sum("size"))
     )
-    slot_bits = (measured["total"] // max_bytes).bit_length() + SPARE_BITS
+    even_depth = (measured["total"] // max_bytes).bit_length()
+    slot_bits, evenly_filled = even_depth + SPARE_BITS, 2**even_depth
     hashed = docs.select(F.struct("*").alias("row"), _hash(keys))
     slotted = hashed.withColumn("slot", _prefix(slot_bits))
     slots = rows.select(_prefix(slot_bits).alias("slot"))
@@ -108,16 +110,21 @@ def assign_shards(
     kept = [name for name in docs.columns if name.lower() not in ("shard", "shard_bytes")]
     return placed.where(f"shiftright(hash, {HASH_BITS} - depth) = prefix").select(
         *[F.col("row")[name].alias(name) for name in kept],
-        F.expr("shiftleft(1L, depth) + prefix").alias("shard"),
+        F.expr("shiftleft(1L, depth) + prefix").alias("shard", metadata={"count": evenly_filled}),
         "shard_bytes",
     )
 
 
 def gather_shards(assigned: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Bring each shard's rows together in one task; only a shard beyond the limit stays spread."""
+    """Bring each shard's rows together in one task; only a shard beyond the limit stays spread.
+
+    There are at least about as many tasks as shards, whatever the session's shuffle partitions.
+    """
+    shards = assigned.schema["shard"].metadata.get("count", 1)
+    tasks = max(shards, shuffle_partitions(assigned.sparkSession))
     spread = F.when(F.col("shard_bytes") > max_bytes, F.spark_partition_id())
     rows = assigned.select(F.struct("*").alias("row"), "shard", spread.alias("spread"))
-    return rows.repartition("shard", "spread").select("row.*").sortWithinPartitions("shard")
+    return rows.repartition(tasks, "shard", "spread").select("row.*").sortWithinPartitions("shard")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, **options) -> DataFrame:

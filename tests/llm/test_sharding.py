@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm import sharding
 from tallyard.llm.reports import shard_manifest
-from tallyard.llm.sharding import write_shards
+from tallyard.llm.sharding import assign_shards, gather_shards, write_shards
 from tests.llm.support import documents
 from tests.support import assert_rows, stored_rows
 
@@ -39,6 +39,13 @@ def test_written_shards_of_odd_rows_equal_recursive_splitting(spark, monkeypatch
     assert all(files[f"shard={shard}"] == 1 for *_, shard, size in expected if size <= 2000)
 
 
+def test_the_tasks_follow_the_number_of_shards(spark):
+    docs = documents(spark, [(at, f"{at} " * 20) for at in range(600)])
+    gathered = gather_shards(assign_shards(docs, 1000), 1000)
+    per_task = gathered.select("shard", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(per_task) > 48 and max(Counter(row.task for row in per_task).values()) <= 5
+
+
 def test_empty_table(spark, tmp_path):
     assert_rows(write_shards(documents(spark, []), str(tmp_path / "shards")), [])
 
