@@ -100,19 +100,33 @@ def _slide(symbols: Column, characters: CharacterClass) -> Column:
     The entropy is ``log2(window) - total / window``, where ``total`` sums ``c * log2(c)`` over the
     counts. The result has the ``least`` total of the windows that look random, and the ``start``
     of the first and the ``end`` of the last of them; all three are null if none does.
+
+    The counts are packed into a few 64-bit words, so a step copies only those.
     """
-    window = characters.window
+    window, bits = characters.window, (characters.window + 1).bit_length()
     terms = [round(count * math.log2(max(count, 1)) * _SCALE) for count in range(window + 2)]
     gains = F.lit([more - fewer for fewer, more in zip(terms, terms[1:])])
     most_total = (math.log2(window) - characters.min_entropy) * window * _SCALE
 
+    def first_bit(symbol: Column) -> Column:
+        return (64 * F.floor(symbol / (63 // bits)) + F.pmod(symbol, 63 // bits) * bits).cast("int")
+
     def step(state: Column, move: Column) -> Column:
         counts, entering, leaving = state["counts"], move["entering"], move["leaving"]
-        loss = F.when(leaving >= 0, gains[counts[leaving] - 1]).otherwise(0)
-        change = F.when(entering != leaving, gains[counts[entering]] - loss).otherwise(0)
 
-        def recount(count: Column, symbol: Column) -> Column:
-            return count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+        def count_at(bit: Column) -> Column:
+            shifted = F.call_function("shiftright", counts[F.shiftright(bit, 6)], bit % 64)
+            return (shifted % 2**bits).cast("int")
+
+        def recount(word: Column, at: Column) -> Column:
+            up, down = (
+                F.call_function("shiftleft", (F.shiftright(bit, 6) == at).cast("bigint"), bit % 64)
+                for bit in (entering, leaving)
+            )
+            return word + up - down
+
+        loss = F.when(leaving >= 0, gains[count_at(leaving) - 1]).otherwise(0)
+        change = F.when(entering != leaving, gains[count_at(entering)] - loss).otherwise(0)
 
         def next_state(total: Column) -> Column:
             is_random = (move["end"] >= window) & (total <= most_total)
@@ -127,11 +141,13 @@ def _slide(symbols: Column, characters: CharacterClass) -> Column:
         return _let(state["total"] + change, next_state)
 
     def move_to(symbol: Column, at: Column) -> Column:
-        leaving = F.coalesce(F.get(symbols, at - window), F.lit(-1))
-        return F.struct(symbol.alias("entering"), leaving.alias("leaving"), (at + 1).alias("end"))
+        entering = first_bit(symbol).alias("entering")
+        leaving = first_bit(F.coalesce(F.get(symbols, at - window), F.lit(-1))).alias("leaving")
+        return F.struct(entering, leaving, (at + 1).alias("end"))
 
+    words = math.ceil(len(characters.alphabet) / (63 // bits))
     empty_window = F.struct(
-        F.array_repeat(F.lit(0), len(characters.alphabet)).alias("counts"),
+        F.array_repeat(F.lit(0).cast("bigint"), words).alias("counts"),
         F.lit(0).cast("bigint").alias("total"),
         F.lit(None).cast("bigint").alias("least"),
         F.lit(None).cast("int").alias("start"),
