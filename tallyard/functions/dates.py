@@ -62,15 +62,11 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"), instant)
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
-
-
 def to_microseconds(clock: Column) -> Column:
     """Count a timestamp without zone from 1970, which pandas can hold for any year."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), clock)
+    return F.unix_micros(utc_instant(clock))
 
 
 def from_microseconds(count: Column) -> Column:
     """Undo :func:`to_microseconds`."""
-    return F.timestamp_add("MICROSECOND", count, _epoch())
+    return F.timestamp_add("MICROSECOND", count, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -88,6 +88,20 @@ def test_late_hits_move_audience_entries_back(
     assert_rows(audiences.stream_audience_entries(spark, tiny_dir), rows)
 
 
+def test_entry_times_do_not_depend_on_the_sessions_time_zone(spark, tmp_path, settings):
+    settings("spark.sql.session.timeZone", "America/New_York")
+    # That zone's clocks skipped this time.
+    skipped = datetime(2019, 3, 10, 2, 30, 0, 123_456)
+    rule = {"component": [{"complexAudienceBehavior": {"behavior": {"id": "7"}}}]}
+    (entry,) = audiences.run_stream_audience_entries(
+        spark,
+        audiences=write_table(tmp_path, "audiences", [(1, 9, "one", None, json.dumps(rule))]),
+        hits=write_table(tmp_path, "behavior_hits", [(1, 5, 7, skipped)]),
+        output=str(tmp_path / "out"),
+    ).collect()
+    assert entry.entered_ts.astimezone(UTC) == skipped.replace(tzinfo=UTC)
+
+
 def test_late_credit_removes_a_customer_and_a_new_month_ages_the_others(spark, tmp_path):
     def line(customer: str, month: str, revenue: str) -> dict:
         return dict(gb_gc_cn=customer, rev_year="2019", rev_month=month, revenue=Decimal(revenue))
