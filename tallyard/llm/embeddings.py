@@ -165,5 +165,5 @@ def link_embeddings(embeddings: DataFrame, descent: Descent = Descent()) -> Data
         "n_links",
         F.col("first").alias("component_id"),
         F.col("rank").eqNullSafe(F.col("first")).alias("kept"),
-        F.lit(graph.recall).alias("audited_recall"),
+        F.lit(graph.recall).cast("double").alias("audited_recall"),
     )

@@ -156,6 +156,7 @@ def test_an_audit_that_sees_no_link_claims_no_recall(spark):
     rows = [(at, vector, 1) for at, vector in enumerate([*vectors, [0.01 + x for x in vectors[0]]])]
     found = link_embeddings(frame(spark, SCHEMAS["embeddings"], rows), Descent(audit_rows=3))
     assert_rows(found, [(*row, None) for row in brute_force(rows)])
+    assert found.dtypes[-1] == ("audited_recall", "double")
 
 
 def test_empty_table(spark):
