@@ -1,17 +1,9 @@
 """Grouping names that nearly agree, without comparing all pairs and without missing a link.
 
-Two linked names differ by at most ``k`` inserted or deleted characters, where ``k`` follows from
-their length. Deal the alphabet into ``k + m`` classes: at least ``m`` classes are untouched by
-those edits, and both names read the same when reduced to the letters of these. So a name's
-signatures are its reductions to every choice of ``m`` classes, and only names with a common
-signature are compared. A signature samples the whole name, so frequent words such as "group" do
-not crowd a bucket.
+Only names with a common signature are compared, and linked names are sure to have one; see
+:mod:`tallyard.functions.name_signatures`.
 """
 
-import itertools
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,66 +15,15 @@ from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.keyed import latest_per_key
 from tallyard.operators.name_chains import chain_links, chain_members
+from tallyard.operators.name_crowds import bucket_entries, shared_buckets, thinned
 from tallyard.sources.scratch import pin, pin_measured
 
-# Latin letters from frequent to rare. The order only evens out the classes; any is correct.
-LETTERS_BY_FREQUENCY = " earinlotscmudpghvbfkywzjxq"
 # The members of a crowded bucket are compared in slices of this size, each in its own task.
 SLICE_ROWS = 512
 # Beyond this average, it pays to find the crowds before comparing.
 COMPARISONS_PER_MEMBER = 20
 
 
-def _kept_classes(edits: int) -> int:
-    """Keep as many classes as a modest number of signatures allows; long names need two."""
-    if edits > 4:
-        return 2 if edits < len(LETTERS_BY_FREQUENCY) else 1
-    return max(kept for kept in range(1, 6) if math.comb(edits + kept, kept) <= 9 * edits)
-
-
-def _reductions(forms: list[str], edits: int) -> Iterator[np.ndarray]:
-    """Yield, for each choice of classes, a hash of every form's letters in these classes."""
-    texts, kept = Texts(forms), _kept_classes(edits)
-    classes = edits + kept
-    rank = np.arange(max(texts.points.max(), 127) + 1)
-    rank[list(map(ord, LETTERS_BY_FREQUENCY))] = range(len(LETTERS_BY_FREQUENCY))
-    turn = rank[texts.points] % (2 * classes)
-    class_of = np.minimum(turn, 2 * classes - 1 - turn)
-    weights = np.random.PCG64(edits).random_raw(texts.lengths.max() + 1)
-    for choice_no, chosen in enumerate(itertools.combinations(range(classes), kept)):
-        is_kept = np.isin(class_of, chosen)
-        place = np.cumsum(is_kept)
-        place -= np.repeat((place - is_kept)[texts.starts], texts.lengths)
-        hashes = np.add.reduceat(weights[place] * texts.points * is_kept, texts.starts)
-        # Single classes share their buckets, or the many empty ones would repeat one comparison.
-        yield hashes + weights[0] + (choice_no if kept > 1 else 0)
-
-
-def _signatures(forms: DataFrame, threshold: int) -> DataFrame:
-    """Give each form's signatures, for its own edit budget and those of its longer partners."""
-
-    def budget(length: Column) -> Column:
-        return F.floor(2 * length * (100 - threshold) / 100)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            budgets = batch["edits"].to_numpy()
-            for edits in np.unique(budgets).tolist():
-                rows = batch.filter(budgets == edits)
-                hashes = np.sort(np.column_stack([*_reductions(rows["form"].to_pylist(), edits)]))
-                row, place = np.nonzero(np.diff(hashes, prepend=~hashes[:, :1]))
-                signatures = hashes[row, place].view(np.int64)
-                yield pa.record_batch({"id": rows["id"].take(row), "signature": signatures})
-
-    length = F.length("form")
-    longest_partner = F.floor(length * (200 - threshold) / threshold)
-    return (
-        forms.withColumn("edits", F.explode(F.sequence(budget(length), budget(longest_partner))))
-        .where(F.col("edits") > 0)
-        .mapInArrow(sign, "id bigint, signature bigint")
-    )
-
-
 def _is_linked(form: Column | str, other: Column | str, threshold: int) -> Column:
     def compare(forms: pa.Array, others: pa.Array) -> pa.Array:
         # Two forms that share many signatures come many times, but are compared once.
@@ -97,21 +38,23 @@ def _is_linked(form: Column | str, other: Column | str, threshold: int) -> Colum
     return F.arrow_udf(compare, "boolean").asNondeterministic()(form, other)
 
 
-def _compared_with_pivots(forms: DataFrame, threshold: int) -> DataFrame:
-    """Give the members of every shared bucket, and whether each links to the bucket's first."""
-    entries = pin(_signatures(forms, threshold))
-    buckets = entries.groupBy("signature").agg(
-        F.count("*").alias("size"), F.min("id").alias("pivot_id")
-    )
+def _compared_with_pivots(
+    entries: DataFrame, forms: DataFrame, threshold: int
+) -> tuple[DataFrame, bool]:
+    """Give the members of every shared bucket, and whether each links to the bucket's first.
+
+    Also tell whether those that do not would need many comparisons.
+    """
     pivots = forms.select(F.col("id").alias("pivot_id"), F.col("form").alias("pivot_form"))
-    buckets = buckets.where(F.col("size") > 1).join(pivots, "pivot_id")
-    return (
-        lookup_join(entries, buckets, ["signature"])
+    members, measured = pin_measured(
+        lookup_join(entries, shared_buckets(entries).join(pivots, "pivot_id"), ["signature"])
         .where(F.col("id") != F.col("pivot_id"))
         .join(forms.select("id", "form"), "id")
         .withColumn("in_core", _is_linked("form", "pivot_form", threshold))
-        .drop("pivot_form")
+        .drop("pivot_form"),
+        comparisons=F.avg(F.when(F.col("in_core"), 0).otherwise(F.col("size"))),
     )
+    return members, (measured["comparisons"] or 0) > COMPARISONS_PER_MEMBER
 
 
 def _parts(forms: DataFrame, components: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
@@ -168,17 +111,18 @@ def similar_forms(forms: DataFrame, threshold: int) -> DataFrame:
 
     Members of a bucket that are known to be connected, its core, are not compared with each other.
     At first the core is whatever links to the bucket's first member. If that leaves many
-    comparisons, these links are followed through all buckets, which gathers a crowd of near copies
-    into one core, and chains of numbered names are linked on their own and become cores too. A
-    crowd so costs about one comparison per member.
+    comparisons, crowds are signed again on the letters in which they differ, which parts the names
+    that are not linked. If many are still left, the links are followed through all buckets, which
+    gathers a crowd of near copies into one core, and chains of numbered names are linked on their
+    own and become cores too. A crowd so costs about one comparison per member.
     """
-    members, measured = pin_measured(
-        _compared_with_pivots(forms, threshold),
-        comparisons=F.avg(F.when(F.col("in_core"), 0).otherwise(F.col("size"))),
-    )
+    entries = pin(bucket_entries(forms, threshold))
+    members, is_costly = _compared_with_pivots(entries, forms, threshold)
+    if is_costly and (thinner := thinned(entries, forms, threshold)) is not None:
+        members, is_costly = _compared_with_pivots(pin(thinner), forms, threshold)
     links = members.where("in_core").selectExpr("id AS a", "pivot_id AS b")
     members = members.withColumn("part", F.col("id"))
-    if (measured["comparisons"] or 0) > COMPARISONS_PER_MEMBER:
+    if is_costly:
         links = pin(connected_components(links).toDF("a", "b"))
         parts, within_chains = _parts(forms, links.toDF("id", "component"), threshold)
         members, links = _around_largest_parts(members, parts), links.unionByName(within_chains)
