@@ -15,7 +15,6 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyard.llm.tables import TextLookup
 from tallyard.llm.warc_format import field_pattern, parse_chunks, write_records
+from tallyard.llm.warc_splits import locate, spread, stretches_of
 from tallyard.operators.joins import lookup_join
 from tallyard.sources import folders
-from tallyard.sources.scratch import pin, store
+from tallyard.sources.scratch import pin, pin_counted, store
 
 CHUNK_BYTES = 2**20
 # A task hands the chunks that it reads to Spark in batches of about this size.
 BATCH_BYTES = 2**23
+# A larger archive is shared among several tasks. Crawlers commonly close theirs at about 1 GB.
+SPLIT_BYTES = 2**31
 # A shorter payload takes less room than the fields that would refer to it.
 MIN_REVISIT_BYTES = 100
 
@@ -145,12 +147,6 @@ def gather_records(chunks: DataFrame, archives: int) -> DataFrame:
     return distinct.repartition(archives, "record_id").sortWithinPartitions("record_id", "chunk_no")
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Turn a path as Spark spells it in full into Arrow's file system and path."""
-    scheme, place = path.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(place, safe='/:@')}")
-
-
 def write_archives(chunks: DataFrame, path: str) -> DataFrame:
     """Stream each partition into ``<path>/part-<number>.warc.gz``, with a gzip member per record.
 
@@ -170,7 +166,7 @@ def write_archives(chunks: DataFrame, path: str) -> DataFrame:
         rows = (row for part in slices for row in part.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        file_system, place = _locate(folder)
+        file_system, place = locate(folder)
         name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
         unfinished = f"{place}/.{uuid.uuid4().hex}.unfinished"
         file_system.create_dir(place)
@@ -183,33 +179,56 @@ def write_archives(chunks: DataFrame, path: str) -> DataFrame:
     return store(written, f"{folder}/manifest")
 
 
-def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Stream the ``.warc`` and ``.warc.gz`` files below ``path`` into chunks.
-
-    A chunk also has its ``file``, the ``offset`` from which its record can be read, and the
-    ``bytes_so_far`` and SHA-256 ``digest_so_far`` of its payload, so a record's last chunk
-    describes the whole. Its ``problem`` is null unless the payload contradicts its declared digest.
-    A damaged stretch of a file gives a row with only its place and a ``problem``; the records
-    before and after it are read as usual.
-    """
+def _read(stretches: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Stream the records that begin in each ``file`` from ``start`` and before ``stop``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for name in (name for batch in batches for name in batch["path"].to_pylist()):
-            file_system, place = _locate(name)
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            file_system, place = locate(stretch["file"])
             with file_system.open_input_file(place) as file:
-                for row in parse_chunks(file, chunk_bytes):
-                    held.append(row | {"file": name})
+                for row in parse_chunks(file, chunk_bytes, stretch["start"], stretch["stop"]):
+                    held.append(row | {"file": stretch["file"]})
                     size += sum(len(cell) for cell in row.values() if isinstance(cell, bytes | str))
                     if size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(held, _READ)
                         held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, _READ)
 
+    return stretches.mapInArrow(read, from_arrow_schema(_READ))
+
+
+def read_chunks(
+    spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Stream the ``.warc`` and ``.warc.gz`` files below ``path`` into chunks.
+
+    A chunk also has its ``file``, the ``offset`` from which its record can be read, and the
+    ``bytes_so_far`` and SHA-256 ``digest_so_far`` of its payload, so a record's last chunk
+    describes the whole. Its ``problem`` is null unless the payload contradicts its declared digest.
+    A damaged stretch of a file gives a row with only its place and a ``problem``; the records
+    before and after it are read as usual.
+
+    A file beyond ``split_bytes`` is read by several tasks, after one more pass has found where they
+    start. The records are the same, but damage across a cut may be reported on both of its sides.
+    A file that was gzipped as a whole has no place to cut.
+    """
     files = spark.read.load(
         path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    return files.select("path").mapInArrow(read, from_arrow_schema(_READ))
+    return _read(stretches_of(files.selectExpr("path AS file", "length"), split_bytes), chunk_bytes)
+
+
+def read_records(places: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Give the chunks at each ``file`` and ``offset``, as chosen from a :func:`record_index`.
+
+    Nothing else of the files is parsed; records that share a gzip member come together. A repeated
+    place is read once, and one with a null or beyond its file's end not at all. A place at which
+    no record begins gives a ``problem``. Other columns are ignored, and no rows give no rows.
+    """
+    distinct, count = pin_counted(places.select("file", "offset").dropna().distinct())
+    stretches = distinct.selectExpr("file", "offset AS start", "offset + 1 AS stop")
+    return _read(spread(stretches, count), chunk_bytes)
 
 
 def record_index(chunks: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ import base64
 import hashlib
 import io
 import itertools
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from typing import BinaryIO
 
 # A head longer than this is taken as damage, so that no search for its end fills the memory.
@@ -121,29 +122,48 @@ def _seek_next(file: io.BufferedReader, magic: bytes, start: int) -> None:
             return
 
 
-def parse_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+def parse_chunks(
+    file: BinaryIO, chunk_bytes: int, start: int = 0, stop: float = math.inf
+) -> Generator[dict, None, int]:
     """Yield the chunks of a plain or gzipped file, with the ``offset`` of their record or member.
 
     A damaged stretch yields one ``problem`` alone, and reading goes on at the next record after it.
+    Reading begins at ``start``. It ends at the file's end or before the first record from ``stop``
+    on, and returns that place.
     """
-    file, is_lost = io.BufferedReader(file, 2**20), False
+    file, is_lost = io.BufferedReader(file, min(max(stop - start, 2**14), 2**20)), False
     size = file.seek(0, io.SEEK_END)
     file.seek(0)
     is_plain = file.peek(1).lstrip().startswith(b"WARC/")
-    while (offset := file.tell()) < size:
+    file.seek(start)
+    while (offset := file.tell()) < min(size, stop):
         stream = file if is_plain else io.BufferedReader(_Member(file))
         try:
             while head := _read_head(stream, MAX_HEAD_BYTES):
                 if head not in _EMPTY_LINES:
+                    if offset >= stop:
+                        return offset
                     for row in _read_record(stream, head.decode(errors="replace"), chunk_bytes):
+                        is_lost = False
                         yield row | {"offset": offset}
-                    is_lost = False
                 offset = file.tell() if is_plain else offset
         except (EOFError, zlib.error) as damage:
             if not is_lost:
                 yield {"offset": offset, "is_last": True, "problem": f"damaged file: {damage}"}
             is_lost = True
             _seek_next(file, _PLAIN_MAGIC if is_plain else _GZIP_MAGIC, offset + 1)
+    return offset
+
+
+def skim(file: BinaryIO, start: int, stop: int) -> tuple[int, int]:
+    """Give where a stretch's first record begins and where its reading ends; equal without any."""
+    rows, first = parse_chunks(file, 2**20, start, stop), math.inf
+    try:
+        while True:
+            if "chunk" in (row := next(rows)):
+                first = min(first, row["offset"])
+    except StopIteration as end:
+        return min(first, end.value), end.value
 
 
 def write_records(chunks: Iterable[dict], file: BinaryIO) -> int:

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import itertools
+import random
 import tracemalloc
 import zlib
 from datetime import UTC, datetime
@@ -161,6 +162,54 @@ def test_reading_goes_on_after_damage_and_every_offset_leads_to_its_record(pack)
     assert all(row["problem"].startswith("damaged file") for row in rows[1::2])
 
 
+def test_a_record_that_is_cut_off_right_after_other_damage_is_reported_too():
+    # Deliberately damaged for the test: junk, and then a record of which only two chunks are left.
+    data = foreign("resource", "a", b"a") + b"junk" + foreign("resource", "b", b"b" * 90)[:-30]
+    rows = list(parse_chunks(io.BytesIO(data), 30))
+    assert [row.get("chunk_no") for row in rows] == [0, None, 0, 1, None]
+
+
+def test_large_files_are_shared_among_tasks_without_changing_a_record(spark, tmp_path):
+    def stored(data: bytes) -> bytes:
+        return gzip.compress(data, compresslevel=0)
+
+    rng = random.Random(0)
+    bodies = [rng.randbytes(rng.choice([0, 40, 300, 2500])) for _ in range(60)]
+    records = [foreign("resource", str(at), body) for at, body in enumerate(bodies)]
+    for name, pack in {"plain.warc": bytes, "stored.warc.gz": stored}.items():
+        # One payload is itself an archive, whose records a task could take for those of the file.
+        inner = b"".join(pack(foreign("resource", "inner", b"x" * 50)) for _ in range(30))
+        parts = [*records[:20], foreign("resource", "outer", inner[:-9]), *records[20:]]
+        (tmp_path / name).write_bytes(b"".join(map(pack, parts)))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "small.warc").write_bytes(foreign("resource", "small", b"a"))
+    # Deliberately damaged for the test.
+    packed = b"".join(map(gzip.compress, records))
+    (tmp_path / "damaged.warc.gz").write_bytes(packed[:9000] + bytes(3000) + packed[12_000:-10])
+
+    at_once, split = (warc.read_chunks(spark, str(tmp_path), 512, size) for size in (2**30, 1000))
+    found = split.selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = at_once.where("problem IS NULL").collect()
+    assert_rows([row[:-1] for row in found if row.problem is None], expected)
+    assert {row.file.rsplit("/")[-1] for row in found if row.problem} == {"damaged.warc.gz"}
+    assert "<inner>" not in {row.record_id for row in found} and len(expected) > 4 * len(records)
+    assert len({row.task for row in found if row.file.endswith("plain.warc")}) > 3
+
+
+def test_records_are_fetched_by_their_places_in_the_index(spark, tmp_path):
+    parts = [gzip.compress(foreign("resource", str(at), b"%d" % at * 9)) for at in range(5)]
+    (tmp_path / "five.warc.gz").write_bytes(b"".join(parts))
+    chunks = warc.read_chunks(spark, str(tmp_path), 4)
+    index, is_wanted = warc.record_index(chunks), "record_id IN ('<1>', '<4>')"
+    wanted = index.where(is_wanted)
+    assert_rows(warc.read_records(wanted.union(wanted), 4), chunks.where(is_wanted).collect())
+
+    odd = index.selectExpr("file", "explode(array(3L, 1000000L, NULL)) AS offset", "0 AS start")
+    problems = warc.read_records(odd).selectExpr("offset", "split(problem, ':')[0]")
+    assert_rows(problems, [(3, "damaged file")])
+    assert_rows(warc.read_records(index.limit(0)), [])
+
+
 def test_a_record_far_larger_than_the_memory_in_use_is_written_and_read():
     chunk, count, file = b"a" * 2**18, 256, io.BytesIO()
     head = f"WARC/1.1\r\nContent-Length: {count * len(chunk)}\r\n\r\n"
