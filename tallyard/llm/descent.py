@@ -11,15 +11,17 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyard.llm.arrays import GOLDEN, mix, portions, ragged, run_bounds
+from tallyard.functions.evaluation import in_chunks
+from tallyard.llm.arrays import GOLDEN, mix, portions, ragged, row_numbers, run_bounds
 from tallyard.llm.hyperplanes import cut_into_cells, unit_vectors
+from tallyard.operators.joins import lookup_join
 from tallyard.sources.scratch import pin_measured
 
 log = logging.getLogger(__name__)
@@ -28,8 +30,12 @@ log = logging.getLogger(__name__)
 LEAF, MAX_LEAF = 64, 256
 # A task multiplies matrices of about this many cells at a time.
 CELLS_AT_ONCE = 2**19
+# A space's pivots are dealt into regions, one for about this many numbers in its vectors. A point's
+# list counts as LIST_CELLS numbers more.
+REGION_CELLS, LIST_CELLS = 2**20, 32
 # Every link is at least as close as _LINKED, and every neighbor closer than _FAR.
 _LINKED, _FAR = 2.0, -2.0
+_OFFERS = pa.schema({"node": pa.int64(), "neighbor": pa.int64(), "closeness": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -74,19 +80,6 @@ def _by_space(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarr
         yield spaces[rows[0]], rows, unit_vectors(flat, bounds[rows], lengths[rows[0]])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut rows that are sorted by ``pivot`` anew, so that no pivot's rows are parted."""
-    held = []
-    for batch in filter(len, batches):
-        table = pa.Table.from_batches([*held, batch])
-        last = run_bounds(table["pivot"].to_numpy())[-2]
-        held = table[last:].to_batches()
-        if last:
-            yield table[:last]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _introduce(
     descent: Descent, nodes: np.ndarray, units: np.ndarray, is_new: np.ndarray, floors: np.ndarray
 ) -> pa.RecordBatch:
@@ -103,25 +96,41 @@ def _introduce(
     has_room = (np.arange(order.shape[2]) < descent.neighbors) | (best >= _LINKED)
     group, one, _ = offered = np.nonzero(has_room & (best > floors[:, :, None]))
     columns = [nodes[group, one], nodes[group, order[offered]], best[offered]]
-    return pa.record_batch(columns, ["node", "neighbor", "closeness"])
+    return pa.record_batch(columns, _OFFERS)
 
 
-def _local_joins(descent: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_joins(descent: Descent, region: pa.Table) -> Iterator[pa.RecordBatch]:
     """Compare within each pivot that has a new member, many pivots of one shape at a time."""
-    for table in _whole_groups(batches):
-        names = "pivot", "node", "is_new", "floor"
-        pivots, nodes, is_new, floors = (table[name].to_numpy() for name in names)
-        flat, bounds = ragged(table["vector"])
-        members = run_bounds(pivots, nodes)[:-1]
-        groups = run_bounds(pivots[members])
-        sizes, lengths = np.diff(groups), np.diff(bounds)[members[groups[:-1]]]
-        is_active = (sizes > 1) & np.logical_or.reduceat(is_new[members], groups[:-1])
-        for size, length in set(zip(sizes[is_active].tolist(), lengths[is_active].tolist())):
-            firsts = groups[:-1][is_active & (sizes == size) & (lengths == length)]
-            for part in portions(np.full(len(firsts), size * (size + length)), CELLS_AT_ONCE):
-                rows = members[firsts[part, None] + np.arange(size)]
-                units = unit_vectors(flat, bounds[rows], length)
-                yield _introduce(descent, nodes[rows], units, is_new[rows], floors[rows])
+    (flat, bounds), (pivots, entries) = ragged(region["vector"]), ragged(region["pivots"])
+    nodes, floors = region["node"].to_numpy(), region["floor"].to_numpy()
+    points, is_new = row_numbers(entries), ragged(region["is_new"])[0]
+    order = np.lexsort((~is_new, nodes[points], pivots))
+    distinct = order[run_bounds(pivots[order], points[order])[:-1]]
+    points, is_new, groups = points[distinct], is_new[distinct], run_bounds(pivots[distinct])
+    sizes, lengths = np.diff(groups), np.diff(bounds)[points[groups[:-1]]]
+    is_active = (sizes > 1) & np.logical_or.reduceat(is_new, groups[:-1])
+    for size, length in set(zip(sizes[is_active].tolist(), lengths[is_active].tolist())):
+        firsts = groups[:-1][is_active & (sizes == size) & (lengths == length)]
+        for part in portions(np.full(len(firsts), size * (size + length)), CELLS_AT_ONCE):
+            members = firsts[part, None] + np.arange(size)
+            rows = points[members]
+            units = unit_vectors(flat, bounds[rows], length)
+            yield _introduce(descent, nodes[rows], units, is_new[members], floors[rows])
+
+
+def _best_offers(descent: Descent, offers: pa.Table) -> pa.Table:
+    """Drop repeated offers, and those that better ones would keep out of a list of any length."""
+    pairs = offers.group_by(["node", "neighbor"], use_threads=False)
+    distinct = pairs.aggregate([("closeness", "max")]).rename_columns(_OFFERS.names)
+    ranked = distinct.sort_by(
+        [("node", "ascending"), ("closeness", "descending"), ("neighbor", "ascending")]
+    )
+    lists = run_bounds(ranked["node"].to_numpy())
+    owners, is_link = row_numbers(lists), ranked["closeness"].to_numpy() >= _LINKED
+    # Links fill at least half of a list that was doubled.
+    others = max(descent.neighbors, descent.max_neighbors // 2)
+    room = np.minimum(np.bincount(owners, is_link) + others, descent.max_neighbors)
+    return ranked.filter(np.arange(len(ranked)) - lists[owners] < room[owners])
 
 
 def _leaves(points: DataFrame, tables: int, seed: int) -> DataFrame:
@@ -141,13 +150,39 @@ def _neighborhoods(lists: DataFrame, neighbors: int) -> DataFrame:
     return members.toDF("pivot", "node", "is_new")
 
 
+def _with_regions(points: DataFrame) -> DataFrame:
+    """Give each point the number of ``regions`` that its space has."""
+    cells = F.sum(F.size("vector") + LIST_CELLS)
+    regions = points.groupBy("space").agg(F.ceil(cells / REGION_CELLS).alias("regions"))
+    return lookup_join(points.select("node", "space", "vector"), regions, ["space"])
+
+
+def _regional_members(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Give one row per node and ``region``, however many of its ``pivots`` lie there."""
+    region = F.xxhash64("space", F.pmod(F.xxhash64("pivot"), F.col("regions"))).alias("region")
+    placed = members.repartition("node").join(vectors.select("node", "space", "regions"), "node")
+    entries = F.collect_list(F.struct("pivot", "is_new")).alias("entries")
+    return (
+        placed.groupBy("node", region)
+        .agg(entries)
+        .selectExpr("node", "region", "entries.pivot AS pivots", "entries.is_new")
+        .join(vectors.select("node", "vector", "floor"), "node")
+    )
+
+
 def _offers(descent: Descent, members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Join the members of each pivot with each other; an offer must beat its node's ``floor``."""
-    groups = members.join(vectors, "node").repartition("pivot")
-    ordered = groups.sortWithinPartitions("pivot", "node", F.desc("is_new"))
-    schema = "node bigint, neighbor bigint, closeness double"
-    offers = ordered.mapInArrow(partial(_local_joins, descent), schema)
-    return offers.selectExpr("*", "true AS is_new")
+    """Join the members of each pivot with each other; an offer must beat its node's ``floor``.
+
+    Pivots are small and a region has a bounded number of them, so it fits into a task.
+    """
+
+    def offer(region: pa.Table) -> pa.Table:
+        made = in_chunks(filter(len, _local_joins(descent, region)), 2 * CELLS_AT_ONCE)
+        best = [_best_offers(descent, offers) for offers in made]
+        return pa.concat_tables([_OFFERS.empty_table(), *best])
+
+    regions = _regional_members(members, vectors).groupBy("region")
+    return regions.applyInArrow(offer, from_arrow_schema(_OFFERS)).selectExpr("*", "true AS is_new")
 
 
 def _best_lists(descent: Descent, entries: DataFrame) -> DataFrame:
@@ -207,7 +242,7 @@ def neighbor_graph(points: DataFrame, descent: Descent) -> NeighborGraph:
         "saturated": F.count_if(is_saturated & (F.col("place") == 1)),
     }
 
-    vectors, leaves = points.select("node", "vector"), _leaves(points, descent.tables, 0)
+    vectors, leaves = _with_regions(points), _leaves(points, descent.tables, 0)
     entries = _offers(descent, leaves, vectors.withColumn("floor", F.lit(_FAR)))
     for step in range(descent.max_steps + 1):
         lists, measured = pin_measured(_best_lists(descent, entries), **progress)
