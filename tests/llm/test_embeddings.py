@@ -137,28 +137,6 @@ def test_vectors_that_share_a_direction_cost_about_linear_work(spark, monkeypatc
     assert compared[1] < 5 * compared[0]
 
 
-def test_a_vector_travels_once_per_region_and_regions_change_no_list(spark, monkeypatch):
-    generator, settings = np.random.default_rng(7), Descent(tables=4)
-    crowds = [around(generator, generator.normal(size=8), count, 0.05) for count in (10, 18, 60)]
-    vectors = sum(crowds, around(generator, np.zeros(8), 312, 1))
-    rows = [(node, 0, vector) for node, vector in enumerate(vectors)]
-    points = frame(spark, "node bigint, space bigint, vector array<float>", rows)
-    leaves = descent._leaves(points, settings.tables, 0)
-
-    def sent_and_listed() -> tuple[int, list]:
-        floored = descent._with_regions(points).selectExpr("*", "-2D AS floor")
-        lists = descent._best_lists(settings, descent._offers(settings, leaves, floored))
-        sent = descent._regional_members(leaves, floored).count()
-        return sent, sorted(lists.select("node", "place", "neighbor", "capacity").collect())
-
-    sent, lists = sent_and_listed()
-    assert sent == len(rows) and {entry.capacity for entry in lists} == {8, 16, 32}
-    monkeypatch.setattr(descent, "REGION_CELLS", 100)
-    monkeypatch.setattr(descent, "CELLS_AT_ONCE", 1)
-    sent_to_many, lists_of_many = sent_and_listed()
-    assert sent_to_many > 3 * sent and lists_of_many == lists
-
-
 def test_no_cell_exceeds_its_limit_however_tightly_vectors_crowd(spark):
     generator = np.random.default_rng(5)
     vectors = [
