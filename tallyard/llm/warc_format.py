@@ -28,7 +28,7 @@ def _field(head: str, name: str) -> str:
     return found[1] if found else ""
 
 
-class _RunningDigest:
+class RunningDigest:
     """Hashes a payload as it passes, by SHA-256 and by whatever algorithm its record declares."""
 
     def __init__(self, head: str):
@@ -70,7 +70,7 @@ def _read_record(stream: BinaryIO, head: str, chunk_bytes: int) -> Iterator[dict
         raise EOFError("no record begins here")
     is_http = _field(head, "Content-Type").lower().startswith("application/http")
     http_head = _read_head(stream, min(int(length), MAX_HEAD_BYTES) if is_http else 0)
-    size, done, digest = int(length) - len(http_head), 0, _RunningDigest(head)
+    size, done, digest = int(length) - len(http_head), 0, RunningDigest(head)
     for chunk_no in range(max(-(-size // chunk_bytes), 1)):
         wanted = min(chunk_bytes, size - done)
         if len(chunk := stream.read(wanted)) < wanted:
