@@ -1,12 +1,37 @@
-"""Moving tables between a database and Parquet files."""
+"""Moving whole tables between a database, CSV files and Parquet files."""
 
 from pyspark.sql import SparkSession
 
 from tallyard.operators.columns import snake_case
+from tallyard.sources.csv_inference import read_inferred
 from tallyard.sources.database import CONNECTIONS, append_rows, read_query, replace_table
 from tallyard.sources.releases import publish
 
 
+def run_csv_file_load(
+    spark: SparkSession,
+    *,
+    files: str,
+    output: str,
+    separator: str = ",",
+    encoding: str = "UTF-8",
+    multiline: bool = False,
+    tolerance: float = 0.0,
+) -> None:
+    """Load any CSV files with a header as one table, finding its columns and their types.
+
+    Publishes the table ``rows`` and the reports ``columns``, ``quarantined_records`` and
+    ``unfit_cells``. A column keeps a type if at most the share ``tolerance`` of its cells do not
+    fit it. With ``multiline``, quoted cells may hold line breaks.
+    """
+    dialect = {"separator": separator, "encoding": encoding, "multiline": multiline}
+    read = read_inferred(spark, files, **dialect, tolerance=tolerance)
+    with publish(spark, output) as release:
+        release.table("rows", read.rows)
+        release.csv("columns", read.columns)
+        release.rejects(read)
+
+
 def run_database_extract(
     spark: SparkSession,
     *,

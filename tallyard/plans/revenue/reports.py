@@ -10,6 +10,7 @@ from tallyard.functions.dates import report_date
 from tallyard.functions.text import number_like
 from tallyard.operators.columns import conform
 from tallyard.operators.keyed import rows_not_listed
+from tallyard.operators.type_inference import infer_types
 from tallyard.sources import delimited
 from tallyard.sources.files import TypedLines
 from tallyard.sources.releases import appended_table, publish
@@ -27,6 +28,8 @@ HEADINGS = {
     "MONTH": "rev_month",
     "REVENUE": "revenue",
 }
+# A column of the delivered files still has a type if this share of its cells is junk.
+JUNK_SHARE = 0.05
 
 
 def read_reports(
@@ -96,6 +99,12 @@ def revenue_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.unionByName(lines.withColumn("reason", F.lit("too many cells")))
 
 
+def revenue_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that the delivered files bring, with its type and its missing and junk cells."""
+    cells = delimited.read_all_cells(_files(spark, data_dir))
+    return infer_types(cells, ["column_name"], JUNK_SHARE)
+
+
 def run_revenue_file_load(spark: SparkSession, *, payloads: str, output: str) -> None:
     """Load the delivered revenue files that no earlier run has loaded.
 

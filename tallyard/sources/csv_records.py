@@ -5,6 +5,7 @@ gives a whole file to one task if cells may hold line breaks. So files are read
 any number of tasks can share, and each record is judged from its text by column expressions.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,10 +23,14 @@ LOADED = "loaded"
 MAX_RECORD_LINES = 10_000
 
 _INSIDE = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE}"|(?!")[^,\n]*+)'
-_FIRST_LINE = rf'(?:{_CELL},)*+"{_INSIDE}'
-_LAST_LINE = rf'{_INSIDE}"(?:,{_CELL})*+\r?'
-_RECORD = rf"{_CELL}(?:,{_CELL})*+\r?"
+
+
+def _line_patterns(separator: str) -> tuple[str, str, str]:
+    """Give the patterns of a record's first line, of its last line, and of the whole."""
+    gap = re.escape(separator)
+    cell = rf'(?:"{_INSIDE}"|(?!")[^{gap}\n]*+)'
+    further_cells = rf"(?:{gap}{cell})*+\r?"
+    return f'(?:{cell}{gap})*+"{_INSIDE}', f'{_INSIDE}"{further_cells}', cell + further_cells
 
 
 def _has_open_quote(text: Column) -> Column:
@@ -87,13 +92,14 @@ def _continued_lines(numbered: DataFrame) -> DataFrame:
     return ends.select("file", "first_line", each_line)
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
+def _joined_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Join the lines that together make a well-formed record. All others stay as they are."""
     text, is_odd = F.col("text"), F.col("is_odd")
+    first_line, last_line, record = _line_patterns(separator)
     marked = lines.withColumn("is_odd", _has_open_quote(text)).select(
         "*",
-        (is_odd & full_match(text, _FIRST_LINE)).alias("may_begin"),
-        (is_odd & full_match(text, _LAST_LINE)).alias("may_end"),
+        (is_odd & full_match(text, first_line)).alias("may_begin"),
+        (is_odd & full_match(text, last_line)).alias("may_end"),
     )
     marked, measured = pin_measured(marked, beginnings=F.count_if("may_begin"))
     if not measured["beginnings"]:
@@ -105,23 +111,11 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     gathered = placed.dropna(subset="first_line").groupBy("file", "first_line").agg(parts)
     whole = F.array_join("parts.text", "\n")
     as_one = F.array(F.col("parts")[0].withField("text", whole))
-    records = F.inline(F.when(full_match(whole, _RECORD), as_one).otherwise(F.col("parts")))
+    records = F.inline(F.when(full_match(whole, record), as_one).otherwise(F.col("parts")))
     single = placed.where(F.isnull("first_line")).select(lines.columns)
     return pin(single.union(gathered.select("file", records)))
 
 
-def _records(spark: SparkSession, path: str, encoding: str, multiline: bool) -> DataFrame:
-    """Give the text of each record that is not blank, without its terminator."""
-    if multiline:
-        # A carriage return inside a cell is data, so it is dropped only at the end of a record.
-        joined = _joined_lines(_lines(spark, path, encoding, "\n"))
-        without_return = "if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-        records = joined.withColumn("text", F.expr(without_return))
-    else:
-        records = _lines(spark, path, encoding, None)
-    return records.where(F.btrim("text", F.lit(" \t")) != "")
-
-
 def _cell_text(cell: Column) -> Column:
     """Read an empty cell as null, but a quoted one as empty text."""
     is_quoted = cell.startswith('"') & full_match(cell, f'"{_INSIDE}"')
@@ -129,30 +123,103 @@ def _cell_text(cell: Column) -> Column:
     return F.when(is_quoted, inner).when(cell != "", cell)
 
 
-def _layouts(records: DataFrame, wanted: Sequence[str | int], optional: Sequence[str]) -> Lookup:
-    """Find each file's ``header``, its ``width`` and the ``positions`` of the wanted cells."""
-
-    def position(cell: str | int) -> Column:
-        return F.lit(cell) if isinstance(cell, int) else F.array_position("headings", cell)
-
-    first_blocks = records.where(F.col("block") == 0).groupBy("file")
-    cells = split_cells(F.col("header"), ",")
-    headings = computed_once(F.transform(cells, lambda cell: snake_cased(_cell_text(cell))))
-    headers = (
-        first_blocks.agg(F.min_by("text", "place").alias("header"))
-        .withColumn("headings", headings)
-        .withColumn("positions", F.array(*map(position, wanted)).cast("array<int>"))
-        .withColumn("width", F.greatest(F.size("headings"), F.array_max("positions")))
-    )
-    least = F.array(*[F.min(F.col("positions")[at]) for at in range(len(wanted))])
-    unsplit = F.max(F.when(F.col("header").rlike(r"\r(?!\n)"), F.col("file")))
-    layouts = Lookup(headers.drop("headings"), least=least, unsplit=unsplit)
-    if file := layouts.measured["unsplit"]:
-        raise ValueError(f"Lines must end in a line feed if cells may span them: {file}")
-    absent = [cell for cell, at in zip(wanted, layouts.measured["least"]) if not at]
-    if missing := [cell for cell in absent if isinstance(cell, str) and cell not in optional]:
-        raise MissingColumnsError(missing)
-    return layouts
+class CsvScan:
+    """The records of the files at a path, of which each begins with a header of its own."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, encoding: str, multiline: bool, separator: str = ","
+    ):
+        if len(separator) != 1 or separator in '"\r\n':
+            raise ValueError(f"{separator!r} cannot separate cells")
+        if multiline:
+            # A carriage return inside a cell is data, so only one that ends a record is dropped.
+            joined = _joined_lines(_lines(spark, path, encoding, "\n"), separator)
+            without_return = "if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+            records = joined.withColumn("text", F.expr(without_return))
+        else:
+            records = _lines(spark, path, encoding, None)
+        self._records = records.where(F.btrim("text", F.lit(" \t")) != "")
+        self._separator = separator
+
+    def headers(self) -> DataFrame:
+        """Give each file's ``header`` and its ``headings`` in snake case, all different.
+
+        An empty heading is ``unnamed``. It and a repeated one end in their position: ``cost__4``.
+        """
+
+        def distinct(name: Column, before: Column) -> Column:
+            is_first = F.array_position("names", name) == before + 1
+            numbered = F.concat_ws("__", F.coalesce(name, F.lit("unnamed")), before + 1)
+            return F.when(is_first, name).otherwise(numbered)
+
+        cells = split_cells(F.col("header"), self._separator)
+        names = F.transform(cells, lambda cell: F.nullif(snake_cased(_cell_text(cell)), F.lit("")))
+        return (
+            self._records.where(F.col("block") == 0)
+            .groupBy("file")
+            .agg(F.min_by("text", "place").alias("header"))
+            .withColumn("names", computed_once(names))
+            .withColumn("headings", computed_once(F.transform("names", distinct)))
+            .drop("names")
+        )
+
+    def _layouts(self, wanted: Sequence[str | int], optional: Sequence[str]) -> Lookup:
+        """Find each file's ``header``, its ``width`` and the ``positions`` of the wanted cells."""
+
+        def position(cell: str | int) -> Column:
+            return F.lit(cell) if isinstance(cell, int) else F.array_position("headings", cell)
+
+        headers = (
+            self.headers()
+            .withColumn("positions", F.array(*map(position, wanted)).cast("array<int>"))
+            .withColumn("width", F.greatest(F.size("headings"), F.array_max("positions")))
+        )
+        least = F.array(*[F.min(F.col("positions")[at]) for at in range(len(wanted))])
+        unsplit = F.max(F.when(F.col("header").rlike(r"\r(?!\n)"), F.col("file")))
+        layouts = Lookup(headers.drop("headings"), least=least, unsplit=unsplit)
+        if file := layouts.measured["unsplit"]:
+            raise ValueError(f"Lines must end in a line feed if cells may span them: {file}")
+        absent = [cell for cell, at in zip(wanted, layouts.measured["least"]) if not at]
+        if missing := [cell for cell in absent if isinstance(cell, str) and cell not in optional]:
+            raise MissingColumnsError(missing)
+        return layouts
+
+    def _judged(self, layouts: Lookup) -> DataFrame:
+        """Add to each record but the headers its layout, its ``cells`` and its ``status``."""
+        text = F.col("text")
+        status = (
+            F.when(_has_open_quote(text), "open_quote")
+            .when(F.size("cells") > F.zeroifnull("width"), "too_many_cells")
+            .when(~F.is_valid_utf8(text), "bad_encoding")
+            .otherwise(LOADED)
+        )
+        return (
+            layouts.join_to(self._records, ["file"], "left")
+            .where(~text.eqNullSafe(F.col("header")))
+            .withColumn("cells", computed_once(split_cells(text, self._separator)))
+            .withColumn("status", status)
+        )
+
+    def cells(self, columns: Mapping[str, str | int], optional: Sequence[str] = ()) -> DataFrame:
+        """Give a row per record with the text of the ``columns``, as :func:`read_cells` says."""
+        is_loaded = F.col("status") == LOADED
+        cells = [
+            _cell_text(F.when(is_loaded, F.get("cells", F.col("positions")[at] - 1))).alias(name)
+            for at, name in enumerate(columns)
+        ]
+        return self._judged(self._layouts(list(columns.values()), optional)).select(
+            *cells,
+            "file",
+            F.struct("file", "block", "place").alias("line_order"),
+            "status",
+            F.when(~is_loaded, F.make_valid_utf8("text")).alias("raw_record"),
+        )
+
+    def all_cells(self, headers: DataFrame) -> DataFrame:
+        """Give each well-formed record's ``text`` under each ``column_name`` of its header."""
+        records = loaded(self._judged(Lookup(headers.withColumn("width", F.size("headings")))))
+        pairs = records.select(F.inline(F.arrays_zip("headings", "cells")))
+        return pairs.select("headings", _cell_text(F.col("cells"))).toDF("column_name", "text")
 
 
 def read_cells(
@@ -178,32 +245,7 @@ def read_cells(
     With ``multiline``, a quoted cell may hold line breaks. A quote that no later line closes
     properly then costs only its own line. Either way, a large file is shared among many tasks.
     """
-    records, text = _records(spark, path, encoding, multiline), F.col("text")
-    layouts = _layouts(records, list(columns.values()), optional)
-    status = (
-        F.when(_has_open_quote(text), "open_quote")
-        .when(F.size("cells") > F.zeroifnull("width"), "too_many_cells")
-        .when(~F.is_valid_utf8(text), "bad_encoding")
-        .otherwise(LOADED)
-    )
-    judged = (
-        layouts.join_to(records, ["file"], "left")
-        .where(~text.eqNullSafe(F.col("header")))
-        .withColumn("cells", computed_once(split_cells(text, ",")))
-        .withColumn("status", status)
-    )
-    is_loaded = F.col("status") == LOADED
-    cells = [
-        _cell_text(F.when(is_loaded, F.get("cells", F.col("positions")[at] - 1))).alias(name)
-        for at, name in enumerate(columns)
-    ]
-    return judged.select(
-        *cells,
-        "file",
-        F.struct("file", "block", "place").alias("line_order"),
-        "status",
-        F.when(~is_loaded, F.make_valid_utf8(text)).alias("raw_record"),
-    )
+    return CsvScan(spark, path, encoding, multiline).cells(columns, optional)
 
 
 def loaded(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 They arrive as text in a column or lie in a folder. Cells may be quoted, but hold no line breaks.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,11 @@ _LAYOUT = ["is_tsv", "width", "positions"]
 
 def split_cells(line: Column, separator: str) -> Column:
     """Split at the separators outside quoted cells, which keep their quotes."""
-    cell = f"({_QUOTED}|[^{separator}]*+){separator}"
+    gap = re.escape(separator)
+    cell = f"({_QUOTED}|[^{gap}]*+){gap}"
     return F.when(
         line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(cell))
-    ).otherwise(F.split(line, separator))
+    ).otherwise(F.split(line, gap))
 
 
 def _cells(line: Column) -> Column:
@@ -88,6 +90,24 @@ def read_lines(files: DataFrame, required: Sequence[str]) -> DataFrame:
     return _with_cells(lines, [*keep, "line_no"], required)
 
 
+def read_all_cells(files: DataFrame) -> DataFrame:
+    """Give the ``text`` that each line has under each ``column_name`` of its file's header.
+
+    Empty lines, lines with extra cells and columns without a name are left out.
+    """
+    lines = with_header(files, []).select(
+        "is_tsv", "header", F.posexplode(F.split("body", r"\r?\n")).alias("pos", "line")
+    )
+    return (
+        lines.where("pos > 0 AND line <> ''")
+        .withColumn("cells", computed_once(_cells(F.col("line"))))
+        .where(F.size("cells") <= F.size("header"))
+        .select(F.inline(F.arrays_zip("header", "cells")))
+        .select(F.col("header").alias("column_name"), _cell_text(F.col("cells")).alias("text"))
+        .dropna(subset="column_name")
+    )
+
+
 def read_folder(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Like :func:`read_lines` for files of any number and size at ``path``, each named as ``file``.
 
