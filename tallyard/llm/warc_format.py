@@ -8,6 +8,7 @@ import math
 import re
 import zlib
 from collections.abc import Generator, Iterable, Iterator
+from functools import cache
 from typing import BinaryIO
 
 # A head longer than this is taken as damage, so that no search for its end fills the memory.
@@ -23,8 +24,13 @@ def field_pattern(name: str) -> str:
     return rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)"
 
 
+@cache
+def _compiled_field(name: str) -> re.Pattern:
+    return re.compile(field_pattern(name))
+
+
 def _field(head: str, name: str) -> str:
-    found = re.search(field_pattern(name), head)
+    found = _compiled_field(name).search(head)
     return found[1] if found else ""
 
 
@@ -50,9 +56,10 @@ class RunningDigest:
         """Tell whether the record declares another digest, be it in base 16 or base 32."""
         if self._algorithm not in self._hashes:
             return False
-        digest = self._hashes[self._algorithm].digest()
-        spellings = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
-        return self._declared.rstrip("= ") not in spellings
+        digest, declared = self._hashes[self._algorithm].digest(), self._declared.rstrip("= ")
+        if declared == digest.hex():
+            return False
+        return declared != base64.b32encode(digest).decode().lower().rstrip("=")
 
 
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
