@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from tallyard.functions.name_keys import COMMON_FROM, NameKeys
 from tallyard.operators import matching, near_duplicates
 from tallyard.operators.components import connected_components
 from tallyard.plans.companies import names
+from tallyard.sources import scratch
 from tallyard.sources.tables import load
 from tests import brute_force
 from tests.support import assert_rows, frame, published_csv, stored_rows
@@ -246,6 +248,33 @@ def test_a_name_has_the_same_matches_in_a_crowd_as_in_a_short_list(spark, monkey
     assert_rows(crowded.where(crowded["market_name"].isin(few)), alone.collect())
 
 
+def test_keys_that_no_other_name_shares_are_never_stored(spark, monkeypatch):
+    rng, store, stored = random.Random(5), scratch.store, []
+    strangers = ["".join(rng.choices(string.ascii_lowercase, k=14)) for _ in range(2_000)]
+
+    def store_and_weigh(df, path):
+        table = store(df, path)
+        stored.append(table.toArrow().nbytes)
+        return table
+
+    monkeypatch.setattr(scratch, "store", store_and_weigh)
+    found = names.name_variants(tables(spark, [], [*strangers, *MASTER[:3], "Velmora Steel"])[1])
+    assert "Velmora Steel" in {row.company_name for row in found.collect()}
+    assert sum(stored) < 200 * len(strangers)
+
+
+@pytest.mark.parametrize("listed", [20, 1_000])
+def test_mirrored_lists_give_the_same_pairs_however_the_work_is_cut(spark, monkeypatch, listed):
+    master = tables(spark, [], [*chain_names("Acme Store {}", 9)[0][:70], *MASTER])[1]
+    sides = master.selectExpr("company_name AS name"), master, "name", "company_name", 85
+    expected = matching.match_by_blocking(*sides).where("name <> company_name").collect()
+    assert len(expected) > 10
+    cuts = {"LISTED_NAMES": listed, "TILE_KNOWN": 8, "KEYS_PER_SLOT": 900, "BLOCK_NAMES": (30, 30)}
+    for name, value in cuts.items():
+        monkeypatch.setattr(matching, name, value)
+    assert_rows(matching.match_by_blocking(*sides, mirrored=True), expected)
+
+
 def test_blocking_handles_odd_names(spark, either_join):
     strong = [pair for pair in expected_pairs() if pair[-1] >= 85]
     assert_rows(names.strong_pairs(*tables(spark)), strong)
