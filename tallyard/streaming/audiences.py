@@ -1,8 +1,9 @@
 """Audience figures that follow the live behavior log and the service's listing."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
@@ -27,18 +28,19 @@ from tallyard.streaming.runtime import (
     catch_up_in_batches,
     catch_up_updating,
     first_arrivals,
-    per_key,
     read_stream,
     thinned,
 )
 
 ENTRIES = "audience_id bigint, profile_id bigint, entered_ts timestamp_ntz"
-# A profile has a state per set of rules with about this many leaves, which bounds even a crawler's.
+# State is kept per set of rules with about this many leaves, which bounds even a crawler's share.
 RULE_SET_LEAVES = 100_000
+# Each state costs a call of Python, so profiles share one in groups. A set of rules has this many
+# groups, or more if the first run finds more than this many hits for each.
+LEAST_GROUPS, HITS_PER_GROUP = 1_024, 5_000
 
-_TIMES = "behaviors array<bigint>, times array<bigint>"
-_FIRST_HITS = """
-    profile_id bigint, rule_set bigint, behavior_id bigint, first_ts bigint, is_new boolean"""
+_HIT = ["profile_id", "use_no", "first_ts"]
+_FIRST_HITS = "profile_id bigint, use_no bigint, first_ts bigint, is_new boolean"
 
 
 def _usable_hits(spark: SparkSession, path: str) -> DataFrame:
@@ -63,31 +65,43 @@ def run_stream_monthly_uniques(
     return catch_up_updating(counts, group, output, "monthly_counts", every)
 
 
-def _adopted_leaves(spark: SparkSession, audiences: str, output: str) -> DataFrame:
-    """Give the leaves of the rules as the first run found them, each with its ``rule_set``."""
+def _adopted_leaves(landed: DataFrame, audiences: str, output: str) -> DataFrame:
+    """Give the leaves of the rules as the first run found them.
+
+    Each has its ``rule_set``, the set's number of profile ``groups``, and a ``use_no`` that stands
+    for its behavior within that set.
+    """
+    spark, use = landed.sparkSession, ["behavior_id", "rule_set"]
     if not any(complete_releases(spark, output)):
         leaves, count = pin_counted(rule_leaves(read_table(spark, audiences, "audiences")))
-        rule_set = F.pmod(F.xxhash64("audience_id"), 1 + count // RULE_SET_LEAVES)
+        sets = 1 + count // RULE_SET_LEAVES
+        groups = max(LEAST_GROUPS, landed.count() // (sets * HITS_PER_GROUP))
+        leaves = leaves.withColumn("rule_set", F.pmod(F.xxhash64("audience_id"), sets))
+        numbers = {"use_no": F.monotonically_increasing_id(), "groups": F.lit(groups)}
+        uses = leaves.select(use).distinct().withColumns(numbers)
         with publish(spark, output) as release:
-            release.table("leaves", leaves.withColumn("rule_set", rule_set))
+            release.table("leaves", lookup_join(leaves, uses, use))
     return current_table(spark, output, "leaves")
 
 
 def _within_rule_sets(df: DataFrame) -> DataFrame:
-    return df.withColumn("behavior_id", F.struct("rule_set", "behavior_id")).drop("rule_set")
-
-
-def _first_hits(key: tuple, hits: Iterator[list], state: GroupState) -> list[tuple]:
-    """Keep a profile's first time per behavior, and pass all of them on whenever one changes."""
-    times, changed = dict(zip(*state.get)) if state.exists else {}, set()
-    for behavior, time in hits:
-        if time < times.get(behavior, math.inf):
-            times[behavior] = time
-            changed.add(behavior)
-    if not changed:
+    return df.drop("behavior_id").withColumnRenamed("use_no", "behavior_id")
+
+
+def _first_hits(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> list[pd.DataFrame]:
+    """Keep each profile's first time per behavior, and pass all its times on if one changes."""
+    known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_HIT))
+    arrived = [np.column_stack([batch[name].to_numpy() for name in _HIT]) for batch in batches]
+    hits = np.concatenate([known, *arrived])
+    # The sort is stable, so a known time comes before its repeats.
+    order = np.lexsort(hits.T[::-1])
+    firsts = order[np.append(True, np.diff(hits[order, :2], axis=0).any(axis=1))]
+    hits, is_new = hits[firsts], firsts >= len(known)
+    if not is_new.any():
         return []
-    state.update((list(times), list(times.values())))
-    return [(*key, behavior, time, behavior in changed) for behavior, time in times.items()]
+    state.update((hits.tobytes(),))
+    passed = np.isin(hits[:, 0], hits[is_new, 0])
+    return [pd.DataFrame(dict(zip(_HIT, hits[passed].T), is_new=is_new[passed]))]
 
 
 def run_stream_audience_entries(
@@ -99,7 +113,8 @@ def run_stream_audience_entries(
     and an OR from the earlier, so a late hit can only add an entry or move one back. The first run
     keeps a copy of the rules below ``output``, with which later runs continue.
     """
-    leaves = _adopted_leaves(spark, audiences, f"{output}/rules")
+    landed = read_table(spark, hits, "behavior_hits")
+    leaves = _adopted_leaves(landed, audiences, f"{output}/rules")
     entries = ChangeLog(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
 
     def handle(first_hits: DataFrame, batch_id: int) -> None:
@@ -107,12 +122,16 @@ def run_stream_audience_entries(
         since = from_microseconds(F.col("since")).alias("entered_ts")
         entries.append(entered.select(*entries.keys, since), batch_id)
 
-    timed = _usable_hits(spark, hits).withColumn("time", to_microseconds(F.col("hit_ts")))
-    earliest = thinned(timed, ["profile_id", "behavior_id"], time="min")
-    users = leaves.select("behavior_id", "rule_set").distinct()
-    landed = read_table(spark, hits, "behavior_hits")
-    dealt = lookup_join(earliest, users, ["behavior_id"], hot_in=landed)
-    changed = per_key(dealt, ["profile_id", "rule_set"], _first_hits, _FIRST_HITS, _TIMES)
+    timed = _usable_hits(spark, hits).withColumn("first_ts", to_microseconds(F.col("hit_ts")))
+    earliest = thinned(timed, ["profile_id", "behavior_id"], first_ts="min")
+    uses = leaves.select("behavior_id", "rule_set", "use_no", "groups").distinct()
+    dealt = lookup_join(earliest, uses, ["behavior_id"], hot_in=landed)
+    group = F.col("rule_set") * F.col("groups") + F.pmod(F.xxhash64("profile_id"), "groups")
+    changed = (
+        dealt.select(group.alias("group"), *_HIT)
+        .groupBy("group")
+        .applyInPandasWithState(_first_hits, _FIRST_HITS, "hits binary", "update", "NoTimeout")
+    )
     catch_up_in_batches(changed, output, handle, every)
     return entries.current().withColumn("entered_ts", utc_instant(F.col("entered_ts")))
 

@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -102,6 +104,35 @@ def test_entry_times_do_not_depend_on_the_sessions_time_zone(spark, tmp_path, se
     assert entry.entered_ts.astimezone(UTC) == skipped.replace(tzinfo=UTC)
 
 
+def test_profiles_share_a_state_and_only_changed_ones_are_passed_on():
+    state = SimpleNamespace(exists=False)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+
+    def deliver(*hits: tuple) -> list[tuple]:
+        batches = [pd.DataFrame([hit], columns=audiences._HIT) for hit in hits]
+        passed = audiences._first_hits((0,), batches, state)
+        return [row for rows in passed for row in rows.itertuples(index=False, name=None)]
+
+    one, other = 2**62 + 1, -(2**63)
+    first = deliver((one, 7, 50), (other, 7, 30), (one, 8, 60), (one, 7, 40))
+    assert first == [(other, 7, 30, True), (one, 7, 40, True), (one, 8, 60, True)]
+    assert deliver((one, 7, 40), (other, 7, 31)) == []
+    assert deliver((one, 8, 10), (other, 7, 30)) == [(one, 7, 40, False), (one, 8, 10, True)]
+
+
+def test_many_profiles_take_few_states(spark, tmp_path):
+    rule, seen = {"complexAudienceBehavior": {"behavior": {"id": "7"}}}, datetime(2019, 2, 3)
+    rules = [(1, 9, "one", None, json.dumps({"component": [rule]}))]
+    paths = {"audiences": write_table(tmp_path, "audiences", rules), "output": f"{tmp_path}/out"}
+    profiles = range(2**62, 2**62 + 10_001)
+    for part, some in enumerate([profiles[:-1], profiles]):
+        hits = write_table(tmp_path, "behavior_hits", [(who, who, 7, seen) for who in some], part)
+        entries = audiences.run_stream_audience_entries(spark, hits=hits, **paths)
+    assert_rows(entries.select("profile_id"), zip(profiles))
+    states = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
+    assert states.count() < len(profiles) / 5
+
+
 def test_late_credit_removes_a_customer_and_a_new_month_ages_the_others(spark, tmp_path):
     def line(customer: str, month: str, revenue: str) -> dict:
         return dict(gb_gc_cn=customer, rev_year="2019", rev_month=month, revenue=Decimal(revenue))
