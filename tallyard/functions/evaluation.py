@@ -1,6 +1,6 @@
 """Control over when Spark evaluates an expression, and over how much a task takes at a time."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,12 +16,14 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather a task's Arrow batches into tables of about ``rows`` rows."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], size: int, measure: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Gather a task's Arrow batches into tables of about ``size``, by default measured in rows."""
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= rows:
+        if sum(map(measure, held)) >= size:
             yield pa.Table.from_batches(held)
             held = []
     if held:

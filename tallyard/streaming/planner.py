@@ -13,7 +13,7 @@ from tallyard.functions.evaluation import in_chunks
 from tallyard.plans.feeds.planner import planner_pages, record_versions, whole_number
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.tables import table_path
-from tallyard.streaming.runtime import THINNED_ROWS, catch_up_updating, per_key, read_stream
+from tallyard.streaming.runtime import THINNED_BYTES, catch_up_updating, per_key, read_stream
 
 # The fields are in the order by which a record's versions follow each other.
 _VERSION = "fetched bigint, payload_id bigint, entry_no int, planning_status string, cost bigint"
@@ -22,7 +22,7 @@ _MOVES = "planning_status string, events int, cost bigint"
 
 def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop outdated versions before the shuffle, as one record may have very many."""
-    for chunk in in_chunks(batches, THINNED_ROWS):
+    for chunk in in_chunks(batches, THINNED_BYTES, lambda batch: batch.nbytes):
         ordered = chunk.sort_by([(name, "ascending") for name in chunk.column_names])
         ends = pc.run_end_encode(ordered["record_id"].combine_chunks()).run_ends
         yield from ordered.take(pc.subtract(ends, 1)).to_batches(10_000)

@@ -17,8 +17,8 @@ from tallyard.streaming.changelog import ChangeLog
 
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 FILES_PER_BATCH = 4_000
-# A task merges the rows of a key among this many rows at a time.
-THINNED_ROWS = 2_000_000
+# A task merges the rows of a key among this many bytes at a time; merging takes many times as much.
+THINNED_BYTES = 8 * 2**20
 
 # Late rows always count, so state never expires and belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -50,7 +50,7 @@ def thinned(stream: DataFrame, keys: Sequence[str], **merges: str) -> DataFrame:
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, THINNED_ROWS):
+        for chunk in in_chunks(batches, THINNED_BYTES, lambda batch: batch.nbytes):
             merged = chunk.group_by(keys, use_threads=False).aggregate(list(merges.items()))
             yield from merged.rename_columns([*keys, *merges]).sort_by(keys[0]).to_batches(10_000)
 

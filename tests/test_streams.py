@@ -17,7 +17,7 @@ from pyspark.errors import StreamingQueryException
 from tallyard.plans.fraud import models
 from tallyard.plans.fraud.datasets import load_examples, with_split
 from tallyard.sources.tables import table_path
-from tallyard.streaming import audiences, customers, fraud, planner
+from tallyard.streaming import audiences, customers, fraud, planner, runtime
 from tallyard.streaming.changelog import ChangeLog
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame, stored_rows, write_table
@@ -238,3 +238,9 @@ def test_a_batch_writes_only_its_own_keys_and_reads_no_earlier_output(spark, tmp
     later = set(tmp_path.glob("out/monthly_counts/*.parquet")) - earlier
     expected = [(at, "20190201", 2, 1, 1) for at in range(1_000)]
     assert_rows(spark.read.parquet(*map(str, later)), expected)
+
+
+def test_a_task_thins_wide_rows_a_few_at_a_time(spark):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("repeat('x', 1000) AS key", "1L AS copies")
+    merged = [row.copies for row in runtime.thinned(rows, ["key"], copies="sum").collect()]
+    assert sum(merged) == 60_000 and max(merged) <= 20_000
