@@ -2,10 +2,11 @@
 
 Order every set from its rarest member to its most common one. Two sets that share enough members
 then share one near the front of both, so a member of very many sets pairs up few of them.
-Equal sets are compared only once.
+What two fronts share also bounds what the whole sets can, which rules out the pairs that met by
+chance before their members are looked up. Equal sets are compared only once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup_join
@@ -13,22 +14,43 @@ from tallyard.operators.ordering import with_position
 from tallyard.sources.scratch import pin
 
 
+def _needed(size: str, min_shared: int, min_similarity: float) -> Column:
+    """Give a number of members that a set shares at least with any partner."""
+    return F.greatest(F.floor(F.col(size) * min_similarity), F.lit(max(min_shared, 1)))
+
+
 def _prefixes(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Give the front of each set, with the set's ``size`` and how many members are ``behind``."""
     uses = members.groupBy("member").agg(F.count("*").alias("uses"))
     counted = pin(lookup_join(members, uses, ["member"]))
     ranked = with_position(counted, ["uses", "member"], ["owner"])
-    needed = F.greatest(F.floor(F.col("total") * min_similarity), F.lit(min_shared))
+    needed = _needed("total", min_shared, min_similarity)
     in_front = ranked.where((F.col("position") <= F.col("total") - needed) & (F.col("uses") > 1))
-    return pin(in_front.select("member", "owner", F.col("total").alias("size")))
+    return pin(
+        in_front.selectExpr("member", "owner", "total AS size", "total - position - 1 AS behind")
+    )
+
+
+def _candidates(prefixes: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Pair the sets whose fronts share enough for both floors to be within reach."""
+    others = prefixes.toDF("member", "other", "other_size", "other_behind")
+    is_smaller = F.expr("size < other_size OR (size = other_size AND owner < other)")
+    is_near_in_size = F.col("size") / F.col("other_size") >= min_similarity
+    met = lookup_join(prefixes, others, ["member"]).where(is_smaller & is_near_in_size)
+
+    # Any further shared member comes after those found, and beyond the front that ends first.
+    after_found = F.min(F.least("behind", "other_behind"))
+    beyond_front = _needed("other_size", min_shared, min_similarity) - 1
+    most = (F.count("*") + F.least(after_found, beyond_front)).alias("most")
+    bounded = met.groupBy("owner", "size", "other", "other_size").agg(most)
+    may_be_similar = F.expr("most / (size + other_size - most)") >= min_similarity
+    return bounded.where((F.col("most") >= min_shared) & may_be_similar).drop("most")
 
 
 def _similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     """Give the ``shared`` members of pairs of sets, among them all that reach both floors."""
     prefixes = _prefixes(members, min_shared, min_similarity)
-    met = lookup_join(prefixes, prefixes.toDF("member", "other", "other_size"), ["member"])
-    is_smaller = F.expr("size < other_size OR (size = other_size AND owner < other)")
-    is_near_in_size = F.col("size") / F.col("other_size") >= min_similarity
-    candidates = met.where(is_smaller & is_near_in_size).drop("member").distinct()
+    candidates = _candidates(prefixes, min_shared, min_similarity)
 
     # The members of the smaller set are looked up in the larger one.
     asked = lookup_join(members, candidates, ["owner"])

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from tallyard.operators import coverage
+from tallyard.operators import coverage, overlap
 from tallyard.operators.overlap import overlapping_sets
 from tallyard.plans.audiences import campaigns
 from tallyard.sources.tables import table_path
@@ -80,3 +80,24 @@ def test_overlaps_equal_brute_force_at_both_floors(spark, either_join):
     assert {(0, 1, 10, 20, 10, 0.5), (3, 4, 15, 15, 10, 0.5)} < set(expected)
     table = members(spark, [dict(enumerate(sets))]).drop("plan")
     assert_rows(overlapping_sets(table, 10, 0.5), expected)
+
+
+def test_sets_that_meet_by_chance_are_not_compared_member_by_member(spark):
+    rng = random.Random(7)
+    sets = {owner: set(rng.sample(range(2_000), 100)) for owner in range(60)}
+    sets[60] = set(sorted(sets[0])[:80])
+    compared = overlap._similar_pairs(members(spark, [sets]).drop("plan"), 10, 0.5)
+    assert_rows(compared.select("owner", "other", "shared"), [(60, 0, 80)])
+
+
+@pytest.mark.parametrize("least, similarity", [(1, 0.0), (3, 1 / 3), (1, 0.7)])
+def test_overlaps_equal_brute_force_at_other_floors(spark, least, similarity):
+    rng = random.Random(8)
+    sets = [set(rng.sample(range(24), rng.randrange(1, 22))) for _ in range(80)]
+    expected = [
+        (one, other, len(a), len(b), len(a & b), len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if len(a & b) >= least and len(a & b) / len(a | b) >= similarity
+    ]
+    table = members(spark, [dict(enumerate(sets))]).drop("plan")
+    assert_rows(overlapping_sets(table, least, similarity), expected)
