@@ -189,13 +189,20 @@ def matching(
     return found.union(met(pairing.closed_intricate_wires(wires), connects))
 
 
-def newly_matching(first_hits: DataFrame, leaves: DataFrame, subject: Sequence[str]) -> DataFrame:
+def newly_matching(
+    first_hits: DataFrame,
+    leaves: DataFrame,
+    subject: Sequence[str],
+    *,
+    hot_in: DataFrame | None = None,
+) -> DataFrame:
     """Like :func:`matching`, with the time ``since`` which the rule holds.
 
     ``first_hits`` has one row per subject and behavior, with the time of its first hit as
     ``first_ts`` and whether that time ``is_new``. Matches that rest on no new time are left out.
+    Finding its hot behaviors and subjects takes passes over it, unless ``hot_in`` lists them.
     """
-    pairing = _Pairing(first_hits, first_hits, subject, RULE_KEY)
+    pairing = _Pairing(first_hits if hot_in is None else hot_in, first_hits, subject, RULE_KEY)
     wires = _measured(_sized_wires(leaves, first_hits, RULE_KEY))
 
     in_time = Window.partitionBy(*pairing.keys).orderBy("first_ts", "is_new")

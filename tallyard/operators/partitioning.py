@@ -1,7 +1,8 @@
 """Sizing shuffles, and finding the keys that would hold one up."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +41,25 @@ def has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     frequent = F.expr(f"approx_top_k(key, {most}, {3 * most})")
     found, rows = df.select(key_hash.alias("key")).agg(frequent, F.count("*")).first()
     return key_hash.isin([key for key, count in found if count >= share * rows / 2])
+
+
+@contextmanager
+def hot_values(df: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """List the hot values of each of the ``columns``, beside the number of ``rows`` in ``df``.
+
+    The list is so short that :func:`has_hot_key` finds all its values hot, so it stands in for
+    ``df`` on any one of the columns. It takes one pass, when it is first used inside the block.
+    """
+    share = min(max(1 / shuffle_partitions(df.sparkSession), LEAST_HOT_SHARE), MOST_HOT_SHARE)
+    most = math.ceil(2 / share)
+    sketches = [F.expr(f"approx_top_k({name}, {most}, {3 * most})").alias(name) for name in columns]
+    hot = {
+        name: F.filter(name, lambda top: top["count"] >= share * F.col("rows") / 2)["item"]
+        for name in columns
+    }
+    lists = df.agg(F.count("*").alias("rows"), *sketches).withColumns(hot)
+    listed = lists.select("rows", F.inline_outer(F.arrays_zip(*columns))).cache()
+    try:
+        yield listed
+    finally:
+        listed.unpersist()

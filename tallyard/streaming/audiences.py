@@ -16,7 +16,8 @@ from tallyard.functions.dates import (
     utc_instant,
 )
 from tallyard.operators.circuits import newly_matching
-from tallyard.operators.joins import lookup_join
+from tallyard.operators.joins import Lookup, lookup_join
+from tallyard.operators.partitioning import hot_values
 from tallyard.operators.rules import rule_leaves
 from tallyard.plans.audiences.listing import display_name, listing_entries, listing_pages
 from tallyard.sources.releases import complete_releases, current_table, publish
@@ -65,22 +66,24 @@ def run_stream_monthly_uniques(
     return catch_up_updating(counts, group, output, "monthly_counts", every)
 
 
-def _adopted_leaves(landed: DataFrame, audiences: str, output: str) -> DataFrame:
+def _adopted_leaves(landed: DataFrame, hot: DataFrame, audiences: str, output: str) -> DataFrame:
     """Give the leaves of the rules as the first run found them.
 
     Each has its ``rule_set``, the set's number of profile ``groups``, and a ``use_no`` that stands
-    for its behavior within that set.
+    for its behavior within that set. ``hot`` has the hot behaviors of the ``landed`` hits.
     """
     spark, use = landed.sparkSession, ["behavior_id", "rule_set"]
     if not any(complete_releases(spark, output)):
         leaves, count = pin_counted(rule_leaves(read_table(spark, audiences, "audiences")))
         sets = 1 + count // RULE_SET_LEAVES
-        groups = max(LEAST_GROUPS, landed.count() // (sets * HITS_PER_GROUP))
         leaves = leaves.withColumn("rule_set", F.pmod(F.xxhash64("audience_id"), sets))
-        numbers = {"use_no": F.monotonically_increasing_id(), "groups": F.lit(groups)}
-        uses = leaves.select(use).distinct().withColumns(numbers)
+        numbers = F.monotonically_increasing_id()
+        uses = Lookup(leaves.select(use).distinct().withColumn("use_no", numbers))
+        # Too many uses to broadcast call for the hot behaviors, whose pass also counts the hits.
+        hits = landed.count() if uses.is_small else hot.first()["rows"]
+        groups = max(LEAST_GROUPS, hits // (sets * HITS_PER_GROUP))
         with publish(spark, output) as release:
-            release.table("leaves", lookup_join(leaves, uses, use))
+            release.table("leaves", uses.join_to(leaves, use).withColumn("groups", F.lit(groups)))
     return current_table(spark, output, "leaves")
 
 
@@ -114,18 +117,21 @@ def run_stream_audience_entries(
     keeps a copy of the rules below ``output``, with which later runs continue.
     """
     landed = read_table(spark, hits, "behavior_hits")
-    leaves = _adopted_leaves(landed, audiences, f"{output}/rules")
+    timed = _usable_hits(spark, hits).withColumn("first_ts", to_microseconds(F.col("hit_ts")))
+    earliest = thinned(timed, ["profile_id", "behavior_id"], first_ts="min")
+    with hot_values(landed, ["behavior_id"]) as hot:
+        leaves = _adopted_leaves(landed, hot, audiences, f"{output}/rules")
+        uses = leaves.select("behavior_id", "rule_set", "use_no", "groups").distinct()
+        dealt = lookup_join(earliest, uses, ["behavior_id"], hot_in=hot)
     entries = ChangeLog(spark, f"{output}/entries", ENTRIES, ["audience_id", "profile_id"])
 
     def handle(first_hits: DataFrame, batch_id: int) -> None:
-        entered = newly_matching(*map(_within_rule_sets, (pin(first_hits), leaves)), ["profile_id"])
+        stored, rules = map(_within_rule_sets, (pin(first_hits), leaves))
+        with hot_values(stored, ["behavior_id", "profile_id"]) as hot_in_batch:
+            entered = newly_matching(stored, rules, ["profile_id"], hot_in=hot_in_batch)
         since = from_microseconds(F.col("since")).alias("entered_ts")
         entries.append(entered.select(*entries.keys, since), batch_id)
 
-    timed = _usable_hits(spark, hits).withColumn("first_ts", to_microseconds(F.col("hit_ts")))
-    earliest = thinned(timed, ["profile_id", "behavior_id"], first_ts="min")
-    uses = leaves.select("behavior_id", "rule_set", "use_no", "groups").distinct()
-    dealt = lookup_join(earliest, uses, ["behavior_id"], hot_in=landed)
     group = F.col("rule_set") * F.col("groups") + F.pmod(F.xxhash64("profile_id"), "groups")
     changed = (
         dealt.select(group.alias("group"), *_HIT)

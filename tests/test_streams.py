@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyard.operators import circuits, joins, partitioning
 from tallyard.plans.fraud import models
 from tallyard.plans.fraud.datasets import load_examples, with_split
 from tallyard.sources.tables import table_path
@@ -133,6 +134,47 @@ def test_many_profiles_take_few_states(spark, tmp_path):
     assert states.count() < len(profiles) / 5
 
 
+@pytest.mark.parametrize("rows", [0, 20_000])
+def test_one_list_gives_the_hot_keys_of_several_columns(spark, rows):
+    hits = spark.range(rows).selectExpr(
+        "CASE WHEN id % 5 < 2 THEN id % 5 WHEN id % 5 = 2 THEN NULL ELSE id END AS behavior_id",
+        "if(id % 7 = 0, -1, id) AS profile_id",
+        "id AS hit_id",
+    )
+    with partitioning.hot_values(hits, hits.columns) as hot:
+        assert hot.first()["rows"] == rows
+        for name, values in {"behavior_id": [0, 1], "profile_id": [-1], "hit_id": []}.items():
+            for source in (hot, hits):
+                found = hits.where(partitioning.has_hot_key(source, [name])).select(name).dropna()
+                assert_rows(found.distinct(), zip(values if rows else []))
+    assert not hot.storageLevel.useMemory
+
+
+def test_hits_are_not_read_again_for_each_hot_key(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(joins, "TINY_BYTES", -1)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    passes = []
+
+    def has_hot_key(df, keys):
+        if {"hit_ts", "first_ts"} & set(df.columns):
+            passes.append(keys)
+        return partitioning.has_hot_key(df, keys)
+
+    for module in (circuits, joins):
+        monkeypatch.setattr(module, "has_hot_key", has_hot_key)
+    rule = {"component": [{"complexAudienceBehavior": {"behavior": {"id": "7"}}}]}
+    rules = [(1, 9, "one", None, json.dumps(rule)), (2, 9, "none", None, None)]
+    paths = {"audiences": write_table(tmp_path, "audiences", rules), "output": f"{tmp_path}/out"}
+    seen = datetime(2019, 2, 3)
+    usable = [(1, 5, 7, seen), (1, 5, 7, seen), (2, 6, 7, seen)]
+    unusable = [(3, None, 7, seen), (4, 8, None, seen), (5, 9, 7, None)]
+    for part, rows in enumerate([usable + unusable, unusable]):
+        hits = write_table(tmp_path, "behavior_hits", rows, part)
+        entries = audiences.run_stream_audience_entries(spark, hits=hits, **paths)
+        assert_rows(entries.select("audience_id", "profile_id"), [(1, 5), (1, 6)])
+    assert passes == []
+
+
 def test_late_credit_removes_a_customer_and_a_new_month_ages_the_others(spark, tmp_path):
     def line(customer: str, month: str, revenue: str) -> dict:
         return dict(gb_gc_cn=customer, rev_year="2019", rev_month=month, revenue=Decimal(revenue))
