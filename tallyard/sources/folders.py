Let records share a state, for stream_planner_budget

Symptom: Nearly all of the stream's CPU went to Python, although it only compares two versions of each record.
Evidence: On 59,025 records the profiler gave 6,165 CPU seconds a GB. The stateful stage took 118 of 124 task seconds with 3 in the JVM, as Spark builds pandas frames for every key that has a state.
Fix: per_key can hash keys into groups that share one state, so that cost is paid once per group. The first run fixes the number of groups by its input size and shuffle partitions. Outputs with a state per record continue as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1589 -> 353 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8309 -> 676 s, shuffle 0.14 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1637 -> 360 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,6 +30,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Add up the sizes of the files at or below a path, which may be a pattern."""
+    file_system, resolved = _resolve(spark, path)
+    matches = file_system.globStatus(resolved) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """List a folder in name order; a folder that is not there has no children."""
     file_system, resolved = _resolve(spark, path)

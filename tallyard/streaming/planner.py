@@ -1,6 +1,6 @@
 """The event budget, kept current while planner records are edited."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,11 +13,20 @@ from tallyard.functions.evaluation import in_chunks
 from tallyard.plans.feeds.planner import planner_pages, record_versions, whole_number
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.tables import table_path
-from tallyard.streaming.runtime import THINNED_BYTES, catch_up_updating, per_key, read_stream
+from tallyard.streaming.runtime import (
+    THINNED_BYTES,
+    KeyState,
+    catch_up_updating,
+    per_key,
+    read_stream,
+    state_groups,
+)
 
 # The fields are in the order by which a record's versions follow each other.
 _VERSION = "fetched bigint, payload_id bigint, entry_no int, planning_status string, cost bigint"
 _MOVES = "planning_status string, events int, cost bigint"
+# A missing time or payload number sorts last, in the state as it does within a task.
+_IF_MISSING = {"fetched": 2**63 - 1, "payload_id": 2**63 - 1}
 
 
 def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,7 +37,7 @@ def _newest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from ordered.take(pc.subtract(ends, 1)).to_batches(10_000)
 
 
-def _moves(_: tuple, versions: Iterator[list], state: GroupState) -> list[tuple]:
+def _moves(_: tuple, versions: Iterable[list], state: GroupState | KeyState) -> list[tuple]:
     """Keep a record's newest version; take the former one out of the totals and put it in."""
     newest, former = tuple(max(versions)), state.getOption
     if former and former >= newest:
@@ -55,9 +64,10 @@ def run_stream_planner_budget(
         "planning_status",
         F.zeroifnull(whole_number("total_cost")).alias("cost"),
     )
-    newest = versions.mapInArrow(_newest_in_task, versions.schema)
+    newest = versions.mapInArrow(_newest_in_task, versions.schema).fillna(_IF_MISSING)
+    groups = state_groups(spark, payloads, output)
     totals = (
-        per_key(newest, ["record_id"], _moves, _MOVES, _VERSION, "append")
+        per_key(newest, ["record_id"], _moves, _MOVES, _VERSION, "append", groups=groups)
         .groupBy("planning_status")
         .agg(F.sum("events"), F.sum(F.col("cost").cast("decimal(28,0)")))
         .toDF("planning_status", "event_count", "total_cost")

@@ -1,15 +1,19 @@
 """Reading landing folders as streams, and running a stream until it has caught up."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tallyard.functions.evaluation import in_chunks
+from tallyard.operators.partitioning import shuffle_partitions
 from tallyard.sources import folders
 from tallyard.sources.scratch import temporary_tables
 from tallyard.sources.tables import SCHEMAS
@@ -19,6 +23,10 @@ from tallyard.streaming.changelog import ChangeLog
 FILES_PER_BATCH = 4_000
 # A task merges the rows of a key among this many bytes at a time; merging takes many times as much.
 THINNED_BYTES = 8 * 2**20
+# Keys that share states get a group for this much input, which holds some hundred of them at most.
+BYTES_PER_GROUP = 16 * 2**10
+# A stream that starts small still gets groups enough to grow, and to load its tasks evenly.
+LEAST_GROUPS, GROUPS_PER_TASK = 1_024, 16
 
 # Late rows always count, so state never expires and belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -63,28 +71,91 @@ def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFram
     return thinned(stream, stream.columns).dropDuplicates(keys)
 
 
+def state_groups(spark: SparkSession, path: str, output: str) -> int | None:
+    """Give the number of groups for :func:`per_key`, or None if ``output`` has a state per key.
+
+    A key must stay in its group, so the first run fixes the number by what has landed at ``path``.
+    """
+    folder = f"{output}/state_groups"
+    if not (folders.child_names(spark, folder) or folders.exists(spark, f"{output}/checkpoint")):
+        least = max(LEAST_GROUPS, GROUPS_PER_TASK * shuffle_partitions(spark))
+        groups = max(least, folders.total_bytes(spark, path) // BYTES_PER_GROUP)
+        folders.mark(spark, folder, str(groups))
+    return next((int(name) for name in folders.child_names(spark, folder) if name.isdigit()), None)
+
+
+@dataclass
+class KeyState:
+    """One key's part of a shared state, read and written like Spark's ``GroupState``."""
+
+    getOption: tuple | None
+
+    def update(self, values: tuple) -> None:
+        """Replace the key's values."""
+        self.getOption = values
+
+
+def _rows_by_key(batch: pd.DataFrame, width: int) -> dict[tuple, list[list]]:
+    """Split rows that begin with their group and a key of ``width`` columns."""
+    rows = defaultdict(list)
+    for _, *row in batch.to_numpy(object).tolist():
+        rows[tuple(row[:width])].append(row[width:])
+    return rows
+
+
 def per_key(
     stream: DataFrame,
     keys: Sequence[str],
-    step: Callable[[tuple, Iterator[list], GroupState], list[tuple]],
+    step: Callable[[tuple, Iterable[list], GroupState | KeyState], list[tuple]],
     result: str,
     state: str,
     mode: str = "update",
+    *,
+    groups: int | None = None,
 ) -> DataFrame:
     """Keep a ``state`` per key in Spark's state store; its size must have a bound.
 
     For every key in a batch, ``step`` gets the key, the other values of its rows and its state, and
     gives rows of the ``result``. These may be aggregated further if the ``mode`` is ``append``.
+
+    Each stored state costs a call through pandas, which takes far longer than a step. With
+    ``groups``, the keys share that many states. A key's rows may then come in several steps, of
+    which only the last one's result counts in ``update`` mode. Number columns must have no nulls,
+    for which pandas would round the values of the whole group to floats.
     """
-    names = StructType.fromDDL(result).names
+    names, width = StructType.fromDDL(result).names, len(keys)
 
     def apply(key: tuple, batches: Iterable[pd.DataFrame], own: GroupState) -> list[pd.DataFrame]:
-        rows = (row[len(key) :] for batch in batches for row in batch.to_numpy(object).tolist())
+        rows = (row[width:] for batch in batches for row in batch.to_numpy(object).tolist())
         made = step(key, rows, own)
         return [pd.DataFrame(made, columns=names)] if made else []
 
-    groups = stream.select(*keys, *stream.drop(*keys).columns).groupBy(*keys)
-    return groups.applyInPandasWithState(apply, result, state, mode, "NoTimeout")
+    def apply_to_group(
+        _: tuple, batches: Iterable[pd.DataFrame], shared: GroupState
+    ) -> list[pd.DataFrame]:
+        stored = {row[:width]: row[width:] for row in zip(*(shared.getOption or ()))}
+        states, made = dict(stored), defaultdict(list)
+        for batch in batches:
+            for key, rows in _rows_by_key(batch, width).items():
+                own = KeyState(states.get(key))
+                earlier = made[key] if mode == "append" else []
+                made[key] = earlier + step(key, rows, own)
+                if own.getOption is not None:
+                    states[key] = own.getOption
+        if states != stored:
+            columns = zip(*(key + values for key, values in states.items()))
+            shared.update(tuple(map(list, columns)))
+        rows = [row for of_key in made.values() for row in of_key]
+        return [pd.DataFrame(rows, columns=names)] if rows else []
+
+    keyed = stream.select(*keys, *stream.drop(*keys).columns)
+    if groups is None:
+        return keyed.groupBy(*keys).applyInPandasWithState(apply, result, state, mode, "NoTimeout")
+    # A shared state is a small table: a list for each column of the key and of the state.
+    fields = [*keyed.schema[:width], *StructType.fromDDL(state)]
+    lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
+    grouped = keyed.select(F.pmod(F.xxhash64(*keys), groups).alias("_group"), "*").groupBy("_group")
+    return grouped.applyInPandasWithState(apply_to_group, result, lists, mode, "NoTimeout")
 
 
 def _catch_up(

@@ -21,7 +21,7 @@ from tallyard.sources.tables import table_path
 from tallyard.streaming import audiences, customers, fraud, planner, runtime
 from tallyard.streaming.changelog import ChangeLog
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, stored_rows, write_table
+from tests.support import assert_matches_sql, assert_rows, frame, payload, stored_rows, write_table
 
 
 def deliveries(data_dir: str, table: str) -> list[list[dict]]:
@@ -223,6 +223,79 @@ def test_edited_record_leaves_its_former_status(spark, tmp_path):
     assert_rows(deliver(1, "Idea", 99), [("Confirmed", 1, 12)])
 
 
+def planner_page(number: int, *records: tuple, **columns) -> dict:
+    """Make up a page of records, each given as its id, status and cost."""
+    listed = [
+        {"id": record_id, "fields": {"Planning Status": status, "Total Cost": cost}}
+        for record_id, status, cost in records
+    ]
+    return payload(number, "planner", {"records": listed}, **columns)
+
+
+def stored_states(spark, output: Path, operator: int = 0) -> int:
+    reader = spark.read.format("statestore").option("operatorId", operator)
+    return reader.load(str(output / "checkpoint")).count()
+
+
+@pytest.fixture
+def few_groups(monkeypatch, settings):
+    """Let all keys share two states, and bring a group's rows to Python a few at a time."""
+    monkeypatch.setattr(runtime, "LEAST_GROUPS", 2)
+    monkeypatch.setattr(runtime, "GROUPS_PER_TASK", 0)
+    settings("spark.sql.shuffle.partitions", "2")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+
+
+def test_records_share_states_and_odd_ones_leave_the_others_exact(spark, tmp_path, few_groups):
+    def deliver(part: int, *pages: dict) -> str:
+        return write_table(tmp_path, "landed_payloads", pages, part)
+
+    ids, big, noon = ["", " ", "r", "R", "\U0001f4c5", "s"], 10**17 + 1, datetime(2022, 1, 1, 12)
+    drafts = [(record_id, "Draft", big) for record_id in [*ids, None]]
+    page = planner_page(1, *drafts, payload_id=2**62 + 1, fetched_ts=noon)
+    undated = planner_page(2, *[(f"u{at}", None, None) for at in range(4)], fetched_ts=None)
+    paths = {"payloads": deliver(0, page, page, undated), "output": str(tmp_path / "out")}
+    run = partial(planner.run_stream_planner_budget, spark, **paths)
+    assert_rows(run(), [("Draft", 6, 6 * big), ("No Value", 4, 0)])
+
+    # These pages differ from the first by less than a float could tell.
+    deliver(1, planner_page(1, ("r", "Idea", 1), payload_id=2**62, fetched_ts=noon), undated)
+    for part in range(2, 7):
+        edits = [("R", f"Edit {part}", part), ("\U0001f4c5", "Done", part)]
+        deliver(part, planner_page(1, *edits, payload_id=2**62 + part, fetched_ts=noon), page)
+    edited = [("Edit 6", 1, 6), ("Done", 1, 6)]
+    assert_rows(run(), [("Draft", 4, 4 * big), ("No Value", 4, 0), *edited])
+    assert stored_states(spark, tmp_path / "out", operator=1) == 2
+
+
+def test_the_first_run_fixes_the_groups_by_the_size_of_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "BYTES_PER_GROUP", 10)
+    landed = tmp_path / "landed"
+    landed.mkdir()
+
+    def groups(output: str, path: Path = landed) -> int:
+        return runtime.state_groups(spark, str(path), str(tmp_path / output))
+
+    assert groups("early") == runtime.LEAST_GROUPS
+    # Only the size of these made-up files matters.
+    for name in ("a", "b"):
+        (landed / name).write_bytes(bytes(30_000))
+    assert groups("early") == runtime.LEAST_GROUPS
+    assert groups("late") == groups("pattern", landed / "*") == 6_000
+    assert groups("file", landed / "a") == 3_000
+
+
+def test_an_output_with_a_state_per_record_is_continued(spark, tmp_path, few_groups):
+    first = planner_page(1, *[(name, "Draft", 10) for name in "abc"])
+    paths = {"payloads": write_table(tmp_path, "landed_payloads", [first])}
+    run = partial(planner.run_stream_planner_budget, spark, **paths, output=str(tmp_path / "out"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(planner, "state_groups", lambda *_: None)
+        run()
+    write_table(tmp_path, "landed_payloads", [planner_page(2, ("a", "Done", 12))], part=1)
+    assert_rows(run(), [("Draft", 2, 20), ("Done", 1, 12)])
+
+
 def test_a_business_is_tagged_once_across_deliveries(spark, tiny_dir, tmp_path):
     first, second = deliveries(tiny_dir, "firmographics")
     for part, rows in enumerate([first, second + first[:20]]):
