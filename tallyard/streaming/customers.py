@@ -1,6 +1,6 @@
 """Customer value and target segments that follow new report lines and data files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,13 @@ from tallyard.plans.revenue import rfm
 from tallyard.sources.scratch import scratch_path
 from tallyard.sources.tables import read_table, table_path
 from tallyard.streaming.runtime import (
+    KeyState,
     catch_up_appending,
     catch_up_updating,
     first_arrivals,
     per_key,
     read_stream,
+    state_groups,
     thinned,
 )
 
@@ -40,8 +42,10 @@ def run_stream_rfm_measures(
     so the table stores each customer's last day and recency is worked out on reading.
     """
 
-    def add_lines(customer: tuple, amounts: Iterator[list], state: GroupState) -> list[tuple]:
-        sums = dict(zip(*state.get)) if state.exists else {}
+    def add_lines(
+        customer: tuple, amounts: Iterable[list], state: GroupState | KeyState
+    ) -> list[tuple]:
+        sums = dict(zip(*(state.getOption or ())))
         for day, revenue in amounts:
             sums[day] = sums.get(day, 0) + revenue
         state.update((list(sums), list(sums.values())))
@@ -54,7 +58,8 @@ def run_stream_rfm_measures(
         F.zeroifnull("revenue").cast("decimal(38,2)").alias("revenue"),
     )
     monthly = thinned(dated, ["gb_gc_cn", "day"], revenue="sum")
-    changed = per_key(monthly, ["gb_gc_cn"], add_lines, CUSTOMERS, MONTHS)
+    groups = state_groups(spark, lines, output)
+    changed = per_key(monthly, ["gb_gc_cn"], add_lines, CUSTOMERS, MONTHS, groups=groups)
     totals = catch_up_updating(changed, ["gb_gc_cn"], output, "customers", every)
     return rfm.with_double_money(rfm.measures_on(totals, totals.agg(F.max("last_day")).scalar()))
 

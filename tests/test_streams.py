@@ -296,6 +296,34 @@ def test_an_output_with_a_state_per_record_is_continued(spark, tmp_path, few_gro
     assert_rows(run(), [("Draft", 2, 20), ("Done", 1, 12)])
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_customers_share_states_unless_an_output_began_without(spark, tmp_path, few_groups, shared):
+    def deliver(part: int, *lines: tuple) -> str:
+        rows = [
+            dict(gb_gc_cn=who, rev_year="2019", rev_month=month, revenue=amount and Decimal(amount))
+            for who, month, amount in lines
+        ]
+        return write_table(tmp_path, "revenue_lines", rows, part)
+
+    codes, output = ["", "a", "A", "A ", "\U0001f4c5"], tmp_path / "out"
+    halves = [(who, str(month), "5000.01") for who in [*codes, None] for month in range(1, 6)]
+    odd = [("a", "13", "99999"), ("a", None, "99999"), ("A", "6", None), ("B", "1", None)]
+    paths = {"lines": deliver(0, *halves, *halves, *odd), "output": str(output)}
+    run = partial(customers.run_stream_rfm_measures, spark, **paths)
+    expected = {who: (who, 0 if who == "A" else 31, 5, 50_000.10) for who in codes}
+    with pytest.MonkeyPatch.context() as patch:
+        if not shared:
+            patch.setattr(customers, "state_groups", lambda *_: None)
+        assert_rows(run(), list(expected.values()))
+
+    deliver(1, ("", "01", "-0.03"), ("B", "1", "10000"), (None, "7", "10000"))
+    expected |= {"": ("", 31, 4, 40_000.08), "B": ("B", 151, 1, 10_000.0)}
+    assert_rows(run(), list(expected.values()))
+    written = spark.read.parquet(str(output / "customers")).where("batch_id = 1")
+    assert_rows(written.select("gb_gc_cn"), [("",), ("B",)])
+    assert stored_states(spark, output) == (2 if shared else 6)
+
+
 def test_a_business_is_tagged_once_across_deliveries(spark, tiny_dir, tmp_path):
     first, second = deliveries(tiny_dir, "firmographics")
     for part, rows in enumerate([first, second + first[:20]]):
